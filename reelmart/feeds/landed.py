@@ -7,7 +7,7 @@ from pyspark.sql.types import StructField
 from reelmart.functions.dates import compact_date
 from reelmart.functions.numbers import is_plain_number
 from reelmart.functions.text import non_empty
-from reelmart.operators.columns import with_computed_once
+from reelmart.functions.tuning import unfused
 from reelmart.operators.joins import lookup
 from reelmart.operators.latest import latest_per_key, top_per_key
 from reelmart.schemas import DAILY_BOXOFFICE, TEXT, chart_width
@@ -47,15 +47,14 @@ def checked_records(files: DataFrame) -> DataFrame:
     keep their ``cells``, for :func:`record_errors`.
     """
     faults = [_fault(_cell(position), field) for position, field in enumerate(DAILY_BOXOFFICE)]
-    first_fault = F.coalesce(F.when(_is_misshapen(), "field_count"), *faults)
+    first_fault = F.coalesce(F.when(unfused(_is_misshapen()), "field_count"), *faults)
     columns = {
         field.name: _cell(position).try_cast(field.dataType.simpleString())
         for position, field in enumerate(DAILY_BOXOFFICE)
     }
     columns["load_dt"] = compact_date(F.col("target_dt")).cast("string")
     columns["cells"] = F.when(F.col("fault").isNotNull(), F.col("cells"))
-    records = with_computed_once(csv_records(files, "file_text"), "fault", first_fault)
-    return records.withColumns(columns)
+    return csv_records(files, "file_text").withColumn("fault", first_fault).withColumns(columns)
 
 
 def record_errors(records: DataFrame) -> DataFrame:
@@ -73,10 +72,10 @@ def record_errors(records: DataFrame) -> DataFrame:
             for position, field in enumerate(DAILY_BOXOFFICE)
         )
     )
-    errors = F.inline(F.when(_is_misshapen(), of_record).otherwise(of_cells))
     return (
         records.where(F.col("fault").isNotNull())
-        .select("target_dt", "file_id", "record_no", errors)
+        .withColumn("errors", F.when(unfused(_is_misshapen()), of_record).otherwise(of_cells))
+        .select("target_dt", "file_id", "record_no", F.inline_outer("errors"))
         .where(F.col("reason").isNotNull())
     )
 

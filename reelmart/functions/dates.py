@@ -1,13 +1,14 @@
 """Dates, date ranges and week keys. Text that is not a real date gives null.
 
-Dates are checked by pattern and then cast. That is about twice as fast as a date format, and
+Dates are checked by pattern and then cast. That is several times faster than a date format, and
 depends neither on the session's time zone nor on its parser policy.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_COMPACT = r"\A(?!0000)[0-9]{8}\z"
+_COMPACT_START = r"\A(?!0000)[0-9]{8}"
+_COMPACT = rf"{_COMPACT_START}\z"
 _ISO = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _WEEK_KEY = r"\A(?!0000)[0-9]{6}\z"
 _SECONDS_PER_DAY = 24 * 60 * 60
@@ -23,16 +24,24 @@ def iso_date_sql(text: str) -> str:
     return f"CASE WHEN {text} RLIKE r'{_ISO}' THEN try_cast({text} AS DATE) END"
 
 
+def _leading_date(text: Column, pattern: str) -> Column:
+    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    return F.when(text.rlike(pattern), dashed.try_cast("date"))
+
+
+def _leading_date_sql(text: str, pattern: str) -> str:
+    dashed = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
+    return f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({dashed} AS DATE) END"
+
+
 def compact_date(text: Column) -> Column:
     """Read ``yyyyMMdd``."""
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(_COMPACT), dashed.try_cast("date"))
+    return _leading_date(text, _COMPACT)
 
 
 def compact_date_sql(text: str) -> str:
     """:func:`compact_date` as SQL, for stored views."""
-    dashed = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
-    return f"CASE WHEN {text} RLIKE r'{_COMPACT}' THEN try_cast({dashed} AS DATE) END"
+    return _leading_date_sql(text, _COMPACT)
 
 
 def either_date(text: Column) -> Column:
@@ -62,7 +71,12 @@ def compact_text(day: Column) -> Column:
 
 def chart_day(show_range: Column) -> Column:
     """The day that a daily chart describes: the first eight characters of its range."""
-    return compact_date(show_range.substr(1, 8))
+    return _leading_date(show_range, _COMPACT_START)
+
+
+def chart_day_sql(show_range: str) -> str:
+    """:func:`chart_day` as SQL, for stored views."""
+    return _leading_date_sql(show_range, _COMPACT_START)
 
 
 def range_bounds(show_range: Column) -> tuple[Column, Column]:

@@ -32,7 +32,8 @@ def range_bound(text: str, piece: int) -> str:
 def coerce_number(text: str, kind: DataType) -> str:
     """Read a number as the service sends it."""
     numeral = f"trim({text}, ' ')"
-    is_whole = "true" if isinstance(kind, DecimalType) else f"TRY_CAST({numeral} AS DOUBLE) % 1 = 0"
+    exact = f"TRY_CAST({numeral} AS DECIMAL(38, 19))"
+    is_whole = "true" if isinstance(kind, DecimalType) else f"{exact} = floor({exact})"
     return rf"""
         CASE WHEN regexp_full_match({numeral}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
             AND {is_whole}

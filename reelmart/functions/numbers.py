@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
+from reelmart.functions.tuning import unfused
+
 _NUMERAL = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]{1,3})? *\z"
 _PADDED_INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _PLAIN_INTEGER = r"\A[+-]?[0-9]+\z"
@@ -25,7 +27,9 @@ def coerce_number(text: Column, kind: DataType) -> Column:
         return numeral.try_cast(target)
     plain, wide = text.try_cast(target), numeral.try_cast(_WIDE)
     # Nearly every value is plain digits, which the first branch takes without a pattern match.
-    return F.when(plain.cast("string") == text, plain).when(wide % 1 == 0, wide.try_cast(target))
+    return F.when(plain.cast("string") == text, plain).otherwise(
+        unfused(F.when(wide % 1 == 0, wide.try_cast(target)))
+    )
 
 
 def padded_integer_sql(text: str) -> str:

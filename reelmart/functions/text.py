@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmart.functions.tuning import unfused
+
 _LONGEST_CODE_POINT = 4
 
 
@@ -18,7 +20,7 @@ def cut_to_width(text: Column, width: int) -> Column:
         F.try_validate_utf8(encoded.substr(1, width - spare).cast("string"))
         for spare in range(_LONGEST_CODE_POINT)
     ]
-    return F.when(F.octet_length(text) > width, F.coalesce(*cuts)).otherwise(text)
+    return F.when(F.octet_length(text) > width, unfused(F.coalesce(*cuts))).otherwise(text)
 
 
 def title_key(title: Column) -> Column:

@@ -1,0 +1,14 @@
+"""Expressions that change how fast a plan runs, never what it returns."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def unfused(value: Column) -> Column:
+    """The same value, marked so that Spark compiles its projection in small pieces.
+
+    Whole-stage code generation puts a projection into one method. With a dozen checked conversions
+    that method outgrows what the JVM will compile, and runs about six times slower. Spark leaves
+    any projection with a lambda out of the fused stage. Mark a part that is cheap or rarely needed.
+    """
+    return F.get(F.transform(F.array(value), lambda same: same), 0)

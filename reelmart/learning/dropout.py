@@ -3,13 +3,19 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import monday_of
 from reelmart.functions.numbers import at_least_zero
-from reelmart.learning.features import RIDGE, feature_list, last_chart_day, log_ratio, vectors
+from reelmart.learning.features import (
+    RIDGE,
+    feature_list,
+    last_chart_day,
+    linear_score,
+    log_ratio,
+    vectors,
+)
 from reelmart.models.current import current_daily
 from reelmart.runtime import materialize
 
@@ -57,7 +63,7 @@ def dropout_risk(raw: DataFrame, split_on: date) -> DataFrame:
     seen, dropped = training.agg(F.count("*"), F.count_if("dropped")).first()
     if 0 < dropped < seen:
         model = LogisticRegression(regParam=RIDGE, maxIter=_FIT_ITERATIONS).fit(vectors(training))
-        scored, risk = model.transform(vectors(scored)), vector_to_array(F.col("probability"))[1]
+        risk = 1 / (1 + F.exp(-linear_score(model)))
     else:
         risk = F.lit((dropped + 1) / (seen + 2))
     return scored.select("week_start", "movie_cd", "dropped", risk.alias("risk"))

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,6 +62,12 @@ def vectors(examples: DataFrame) -> DataFrame:
     return examples.withColumn("features", array_to_vector(F.col("features")))
 
 
+def linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """A fitted model's weighted sum of ``features``, as a plain expression that needs no model."""
+    terms = (float(weight) * F.col("features")[n] for n, weight in enumerate(model.coefficients))
+    return sum(terms, F.lit(model.intercept))
+
+
 def regress(training: DataFrame, cases: DataFrame) -> DataFrame:
     """Add a linear ``prediction`` of the training rows' ``label`` to the cases.
 
@@ -70,5 +77,5 @@ def regress(training: DataFrame, cases: DataFrame) -> DataFrame:
     if low == high:
         return cases.withColumn("prediction", F.lit(low or 0.0))
     model = LinearRegression(regParam=RIDGE, solver="normal").fit(vectors(training))
-    within_seen = F.greatest(F.lit(low), F.least(F.lit(high), F.col("prediction")))
-    return model.transform(vectors(cases)).withColumn("prediction", within_seen)
+    within_seen = F.greatest(F.lit(low), F.least(F.lit(high), linear_score(model)))
+    return cases.withColumn("prediction", within_seen)

@@ -1,5 +1,7 @@
 """Grouping movies by how their audience spreads over their first four weeks."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,30 +25,32 @@ def run_shapes(raw: DataFrame) -> DataFrame:
     return opening_days(raw, "audi_cnt").groupBy("movie_cd").agg(*shares).dropna()
 
 
-def shape_clusters(raw: DataFrame, clusters: int = 4) -> DataFrame:
-    """:func:`run_shapes` with a k-means ``cluster_no``, numbered from the most front-loaded shape.
+def _centers(shapes: DataFrame, clusters: int) -> list[list[float]]:
+    """The best k-means centres of several starts.
 
     K-means runs on the weighted means of a fine grid over the shares, so its many passes cost the
-    same for any number of movies. The best of several starts is kept.
+    same for any number of movies.
     """
-    shapes = materialize(run_shapes(raw))
-    cell = [F.floor(F.col(name) * _GRID_STEPS) for name in SHARES]
-    means = F.array(*(F.avg(name) for name in SHARES))
-    grid = materialize(
-        shapes.groupBy(F.array(*cell).alias("cell")).agg(
-            means.alias("features"), F.count("*").alias("movies")
-        )
-    )
-    if grid.isEmpty():
-        return shapes.withColumn("cluster_no", F.lit(0))
+    cell = F.array(*(F.floor(F.col(name) * _GRID_STEPS) for name in SHARES)).alias("cell")
+    means = F.array(*map(F.avg, SHARES)).alias("features")
+    grid = materialize(shapes.groupBy(cell).agg(means, F.count("*").alias("movies")))
+    first_cells = grid.take(clusters + 1)
+    if len(first_cells) <= clusters:
+        return [row.features for row in first_cells]
 
     starts = [KMeans(k=clusters, seed=seed, weightCol="movies") for seed in _SEEDS]
-    models = concurrently(
-        raw.sparkSession, *(lambda start=start: start.fit(vectors(grid)) for start in starts)
-    )
+    models = concurrently(grid.sparkSession, *(partial(start.fit, vectors(grid)) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    first_shares = [center[0] for center in best.clusterCenters()]
-    order = sorted(range(len(first_shares)), key=first_shares.__getitem__, reverse=True)
-    cluster_no = F.array_position(F.lit(order), F.col("prediction")).cast("int") - 1
-    assigned = best.transform(vectors(shapes.withColumn("features", F.array(*SHARES))))
-    return assigned.select("movie_cd", *SHARES, cluster_no.alias("cluster_no"))
+    return [center.tolist() for center in best.clusterCenters()]
+
+
+def shape_clusters(raw: DataFrame, clusters: int = 4) -> DataFrame:
+    """:func:`run_shapes` with a ``cluster_no``, counted from the most front-loaded cluster."""
+    shapes = materialize(run_shapes(raw))
+    squared_distances = [
+        sum(F.pow(F.col(name) - value, 2) for name, value in zip(SHARES, center))
+        for center in sorted(_centers(shapes, clusters), reverse=True)
+    ]
+    distances = F.array(*squared_distances).cast("array<double>")
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return shapes.withColumn("cluster_no", nearest.cast("int"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import chart_day, either_date
-from reelmart.operators.columns import with_model_names
+from reelmart.operators.columns import with_computed_once, with_model_names
 from reelmart.operators.latest import latest_per_key
 from reelmart.schemas import DAILY_RECORD, DATE, WEEKLY_RECORD, Fields, model_fields
 
@@ -35,10 +35,10 @@ def version_fields(record: Fields) -> Fields:
 
 def daily_versions(raw: DataFrame) -> DataFrame:
     """Every raw daily row that names a day and a movie, with ``dt`` and a parsed ``load_dt``."""
-    dates = {"dt": chart_day(F.col("show_range")), "load_dt": either_date(F.col("load_dt"))}
+    rows = with_model_names(raw, DAILY_RECORD)
     return (
-        with_model_names(raw, DAILY_RECORD)
-        .withColumns(dates)
+        with_computed_once(rows, "dt", chart_day(F.col("show_range")))
+        .withColumn("load_dt", either_date(F.col("load_dt")))
         .where(F.col("movie_cd").isNotNull() & F.col("dt").isNotNull())
     )
 

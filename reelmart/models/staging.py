@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from reelmart.functions.dates import compact_date_sql, either_date_sql, iso_date_sql
+from reelmart.functions.dates import chart_day_sql, compact_date_sql, either_date_sql, iso_date_sql
 from reelmart.functions.numbers import padded_integer_sql
 from reelmart.schemas import (
     DAILY_ENTRY,
@@ -49,7 +49,7 @@ def daily_chart_sql(source: str) -> str:
     """The typed daily chart, with one row per range text and movie."""
     columns = {
         "show_range": "showrange",
-        "dt": compact_date_sql("substr(showrange, 1, 8)"),
+        "dt": chart_day_sql("showrange"),
         **_ENTRY_COLUMNS,
     }
     return _latest_loads(source, DAILY_RECORD, "showrange", columns)

@@ -13,8 +13,8 @@ from reelmart.feeds import charts, schedule
 from reelmart.operators.columns import union_all
 from reelmart.operators.joins import unknown_in
 from reelmart.sources.datasets import SCHEMAS, DataFolder
+from reelmart.sources.paths import path_exists
 from reelmart.sources.service import chart_resource, resource
-from reelmart.sources.warehouse import path_exists
 
 _CHART_REQUEST = ("feed", "request_id", "target_dt", "week_gb")
 

@@ -250,7 +250,7 @@ def warehouse_round_trip(
     spark: SparkSession, data_dir: str, database: SqlWarehouse | None = None
 ) -> DataFrame:
     """The weekly fact as read back from the SQL warehouse that it was published to."""
-    database = database or SqlWarehouse.of_session(spark)
+    database = database or SqlWarehouse.configured(spark) or SqlWarehouse.embedded(spark)
     spec = tables.WEEKLY_FACT
     with cached(models.fact_weekly_movie_stats(spark, data_dir)) as fact:
         database.publish(fact, spec.name)

@@ -31,12 +31,16 @@ def staged(warehouse: Warehouse, view: str) -> DataFrame:
     return warehouse.spark.table(warehouse.raw_name(view))
 
 
+def _rebuild_dimension(warehouse: Warehouse) -> Table:
+    dimension = warehouse.table(tables.DIM_MOVIE)
+    dimension.replace(marts.movie_dimension(staged(warehouse, "stg_movie_info")))
+    return dimension
+
+
 def rebuild_marts(warehouse: Warehouse) -> list[Table]:
     """Rebuild the dimension and then both facts from the staging views, and return the three."""
-    dimension, daily, weekly = map(
-        warehouse.table, (tables.DIM_MOVIE, tables.DAILY_FACT, tables.WEEKLY_FACT)
-    )
-    dimension.replace(marts.movie_dimension(staged(warehouse, "stg_movie_info")))
+    dimension = _rebuild_dimension(warehouse)
+    daily, weekly = warehouse.table(tables.DAILY_FACT), warehouse.table(tables.WEEKLY_FACT)
     daily_rows = marts.daily_fact(staged(warehouse, "stg_daily_boxoffice"), dimension.read())
     weekly_rows = marts.weekly_fact(staged(warehouse, "stg_weekly_boxoffice"), dimension.read())
     concurrently(
@@ -45,6 +49,16 @@ def rebuild_marts(warehouse: Warehouse) -> list[Table]:
     return [dimension, daily, weekly]
 
 
+def extend_marts(warehouse: Warehouse) -> list[Table]:
+    """Like :func:`rebuild_marts`, but only append newer days and weeks to the facts."""
+    dimension = _rebuild_dimension(warehouse)
+    return [
+        dimension,
+        extend_daily_fact(warehouse, staged(warehouse, "stg_daily_boxoffice"), dimension.read()),
+        extend_weekly_fact(warehouse, staged(warehouse, "stg_weekly_boxoffice"), dimension.read()),
+    ]
+
+
 def days_after(daily_chart: DataFrame, latest: date | None) -> DataFrame:
     """The staged rows of days after ``latest``, or all rows if that is None."""
     if latest is None:

@@ -329,3 +329,14 @@ PEOPLE_INFLUENCE = f"""
     SELECT a AS person_nm, partners, strength, score AS influence
     FROM scores JOIN nodes USING (a) WHERE step = 20
 """
+
+EXACT_DISTINCT_MOVIES = f"""
+    SELECT ['month_genre', 'month', 'genre', 'all'][grouping(month_start, genre_nm) + 1] AS grain,
+        month_start, genre_nm, count(DISTINCT movie_cd) AS movies
+    FROM ({PROFILED_DAILY}) GROUP BY CUBE (month_start, genre_nm)
+"""
+
+SORTED_AUDIENCE_PER_SHOW = f"""
+    SELECT genre_nm, list_sort(list(audi_cnt / show_cnt)) AS audience_per_show
+    FROM ({PROFILED_DAILY}) WHERE audi_cnt >= 0 AND show_cnt > 0 GROUP BY genre_nm
+"""

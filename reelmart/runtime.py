@@ -13,6 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def open_session(name: str) -> SparkSession:
+    """The running session, or a new one without Spark's web page. spark-submit decides the rest."""
+    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 
 from reelmart.runtime import cached
 from reelmart.schemas import FLAG, TEXT, struct
-from reelmart.sources.warehouse import path_exists
+from reelmart.sources.paths import path_exists
 
 MANIFEST = struct(entries=ArrayType(struct(url=TEXT, mandatory=FLAG)))
 

@@ -29,16 +29,16 @@ class SqlWarehouse:
     connections: int = 8
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> "SqlWarehouse":
-        """The database that the ``spark.reelmart.jdbc.*`` settings name.
-
-        Without a URL this is a new in-memory Derby database. Only its own process can see that,
-        so it serves local sessions alone.
-        """
+    def configured(cls, spark: SparkSession) -> "SqlWarehouse | None":
+        """The database that the ``spark.reelmart.jdbc.*`` settings name, if they name one."""
         settings = {name: spark.conf.get(SETTING_PREFIX + name, None) for name in _SETTINGS}
         url = settings.pop("url")
-        if url:
-            return cls(spark, url, {name: value for name, value in settings.items() if value})
+        login = {name: value for name, value in settings.items() if value}
+        return cls(spark, url, login) if url else None
+
+    @classmethod
+    def embedded(cls, spark: SparkSession) -> "SqlWarehouse":
+        """A new in-memory Derby database. Only its own process sees it, so Spark must be local."""
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"Set {SETTING_PREFIX}url to a database that executors can reach.")
         # Derby would otherwise leave a log file in the working directory.

@@ -9,12 +9,13 @@ import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart.operators.joins import unknown_in
 from reelmart.runtime import scratch_folder
+from reelmart.sources.paths import absolute_path, path_exists
 
 RAW_SCHEMA = "raw_data"
 MART_SCHEMA = "analytics"
@@ -51,10 +52,19 @@ class TableSpec:
     is_mart: bool = False
 
 
+def _partition_in(path: str) -> Partition:
+    value = path.rpartition("=")[2].partition("/")[0]
+    return None if value == _NULL_PARTITION else value
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _qualified(schema_name: str, name: str) -> str:
+    return f"{_identifier(schema_name)}.{_identifier(name)}"
+
+
 def _literal(text: str | None) -> str:
     return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -71,7 +81,9 @@ class Table:
         """The rows of the whole table, or of the given partitions alone."""
         rows = self.spark.table(self.name)
         if partitions is not None:
-            rows = rows.where(self._label().isin([name or _NULL_PARTITION for name in partitions]))
+            value = F.col(self.spec.partitioning.column).cast("string")
+            names = [partition or _NULL_PARTITION for partition in partitions]
+            rows = rows.where(F.coalesce(value, F.lit(_NULL_PARTITION)).isin(names))
         return rows.select(*self.spec.schema.names)
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
@@ -81,8 +93,7 @@ class Table:
     def partitions(self) -> set[Partition]:
         """The partitions that the catalog lists for the table."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        values = {row.partition.split("=", 1)[1] for row in listed}
-        return {None if value == _NULL_PARTITION else value for value in values}
+        return {_partition_in(row.partition) for row in listed}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong in."""
@@ -95,7 +106,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to those already stored."""
-        self._write(self._laid_out(rows), overwrite=False)
+        self._write(rows, overwrite=False)
 
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Add the rows whose key is not stored yet, so that a repeated call adds nothing."""
@@ -106,17 +117,11 @@ class Table:
 
         Partitions in ``covering`` that get no rows are emptied; all others stay as they are.
         """
-        laid_out = self._laid_out(rows)
-        if not covering:
-            self._write(laid_out, overwrite=True)
-            return
-        written = Observation()
-        filled = F.collect_set(self._label()).alias("partitions")
-        self._write(laid_out.observe(written, filled), overwrite=True)
-        refilled = set(written.get["partitions"])
-        for partition in covering:
-            if (partition or _NULL_PARTITION) not in refilled:
-                self.clear(partition)
+        earlier_files = self._files(covering)
+        self._write(rows, overwrite=True)
+        # A file that outlived the write lies in a partition that got no rows.
+        for partition in {_partition_in(file) for file in earlier_files & self._files(covering)}:
+            self.clear(partition)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace everything that the table holds."""
@@ -131,24 +136,20 @@ class Table:
             f"SELECT {blanks} WHERE false"
         )
 
-    def _label(self) -> Column:
-        value = F.col(self.spec.partitioning.column).cast("string")
-        return F.coalesce(value, F.lit(_NULL_PARTITION))
+    def _files(self, partitions: Collection[Partition]) -> set[str]:
+        return set(self.read(partitions).inputFiles()) if partitions else set()
 
     def _partition(self) -> Column:
         partitioning = self.spec.partitioning
         return partitioning.value() if partitioning.value else F.col(partitioning.column)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rows in storage order, grouped into well-sized files with large partitions split."""
+    def _write(self, rows: DataFrame, overwrite: bool) -> None:
         column = self.spec.partitioning.column
         others = [name for name in self.spec.schema.names if name != column]
-        ordered = rows.select(*others, self._partition().alias(column))
-        if self.spec.partitioning is SINGLE_PARTITION:
-            return ordered
-        return ordered.hint("rebalance", column)
-
-    def _write(self, laid_out: DataFrame, overwrite: bool) -> None:
+        laid_out = rows.select(*others, self._partition().alias(column))
+        if self.spec.partitioning is not SINGLE_PARTITION:
+            # Gathers each partition into few files, yet splits a large one over many tasks.
+            laid_out = laid_out.hint("rebalance", column)
         laid_out.write.insertInto(self.name, overwrite=overwrite)
         # A stream writes through a session of its own, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(self.name)
@@ -170,17 +171,17 @@ class Warehouse:
         return cls(spark, scratch_folder(spark), f"{RAW_SCHEMA}_{suffix}", f"{MART_SCHEMA}_{suffix}")
 
     def path(self, *parts: str) -> str:
-        """A path inside the warehouse."""
-        return "/".join([self.root.rstrip("/"), *parts])
+        """A path inside the warehouse. It is absolute, as the catalog would misplace a relative one."""
+        return "/".join([absolute_path(self.spark, self.root), *parts])
 
     def raw_name(self, name: str) -> str:
         """The qualified name of a table or view in the raw schema."""
-        return f"{_identifier(self.raw_schema)}.{_identifier(name)}"
+        return _qualified(self.raw_schema, name)
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table for writing, creating its schema and itself if they are absent."""
-        schema_name = self.mart_schema if spec.is_mart else self.raw_schema
-        name = f"{_identifier(schema_name)}.{_identifier(spec.name)}"
+        schema_name = self._schema_of(spec)
+        name = _qualified(schema_name, spec.name)
         self._create_schema(schema_name)
         if self.spark.catalog.tableExists(name):
             self._require_staged_overwrite(name)
@@ -188,11 +189,22 @@ class Warehouse:
             self._create_table(name, spec, self.path(schema_name, spec.name))
         return Table(self.spark, name, spec)
 
+    def existing(self, spec: TableSpec) -> Table:
+        """Open a table that this or an earlier session created. A missing one is an error."""
+        schema_name = self._schema_of(spec)
+        is_known = self.spark.catalog.tableExists(_qualified(schema_name, spec.name))
+        if not is_known and not path_exists(self.spark, self.path(schema_name, spec.name)):
+            raise LookupError(f"There is no table {schema_name}.{spec.name} in {self.root}.")
+        return self.table(spec)
+
     def attach(self, name: str, path: str, schema: StructType) -> None:
         """Expose Parquet data that lies elsewhere as a raw table, for reading only."""
         self._create_schema(self.raw_schema)
         self.spark.catalog.createTable(self.raw_name(name), path, "parquet", schema)
 
+    def _schema_of(self, spec: TableSpec) -> str:
+        return self.mart_schema if spec.is_mart else self.raw_schema
+
     def _create_schema(self, schema_name: str) -> None:
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS {_identifier(schema_name)} "
@@ -219,9 +231,3 @@ class Warehouse:
                 f"{name} lacks the option partitionOverwriteMode 'dynamic', "
                 "so replacing one partition would erase the others."
             )
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything lies at ``path``, on whichever file system it names."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)

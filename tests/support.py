@@ -1,11 +1,14 @@
 """Comparing Spark's results with DuckDB's."""
 
 import math
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
+from reelmart import catalogue
 from reelmart.sources.datasets import SCHEMAS
 
 
@@ -49,3 +52,15 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, got, wanted)), f"got {got}\nwanted {wanted}"
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
+
+
+def expected_sql(name: str) -> str | None:
+    """The DuckDB statement that lies beside a query, if it has one."""
+    module = catalogue.queries()[name].__module__.rpartition(".")[0] + ".duckdb_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+
+
+def expected_rows(name: str, data_dir: str) -> pa.Table:
+    """What DuckDB makes of a query's statement over a data folder."""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(expected_sql(name)).to_arrow_table()
