@@ -29,7 +29,10 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], least_share: float)
         .groupBy("_group")
         .agg(F.count("*").alias("_rows"), *each("approx_top_k_accumulate", _TRACKED_VALUES))
     )
-    merged = partial.agg(F.sum("_rows").alias("_rows"), *each("approx_top_k_combine", _TRACKED_VALUES))
+    # Grouping by a constant gives no row for an empty input, where merging no sketches would fail.
+    merged = partial.groupBy(F.lit(True)).agg(
+        F.sum("_rows").alias("_rows"), *each("approx_top_k_combine", _TRACKED_VALUES)
+    )
     # One more than can reach the share, because null takes a place too.
     tops = merged.select("_rows", *each("approx_top_k_estimate", math.ceil(1 / least_share) + 1))
     return (
