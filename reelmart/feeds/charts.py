@@ -4,7 +4,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from reelmart import schemas
 from reelmart.feeds.responses import RECENCY, is_accepted, was_answered
@@ -21,9 +21,6 @@ from reelmart.sources.json_text import with_json_object
 # The columns of :func:`chart_rows` that order the entries of one period and movie, oldest first.
 ENTRY_RECENCY = ("target_dt", *RECENCY, "position")
 
-# Entries are read as maps, because a struct could not tell an absent key from a null value.
-_ANY_ENTRY = MapType(TEXT, TEXT)
-
 
 @dataclass(frozen=True)
 class ChartFeed:
@@ -46,6 +43,11 @@ class ChartFeed:
         """The columns of the feed's raw table."""
         return struct(**schemas.raw_fields(self.record))
 
+    @property
+    def sent_entry(self) -> StructType:
+        """An entry as the service sends it, with every value as text."""
+        return struct(**dict.fromkeys(self.entry, TEXT))
+
 
 DAILY = ChartFeed(
     "daily", "dailyBoxOfficeList", schemas.DAILY_HEADERS, schemas.DAILY_ENTRY, schemas.DAILY_RECORD
@@ -65,8 +67,8 @@ WEEKDAY = replace(WEEKLY, name="weekday", week_mode="2")
 WEEK_MODES = {feed.week_mode: feed for feed in (WEEKLY, WEEKEND, WEEKDAY)}
 
 
-def with_entries(responses: DataFrame, feed: ChartFeed, entry: DataType = _ANY_ENTRY) -> DataFrame:
-    """Add each body as ``envelope`` and its chart list as ``entries``."""
+def with_entries(responses: DataFrame, feed: ChartFeed, entry: DataType) -> DataFrame:
+    """Add each body as ``envelope`` and its chart list as ``entries`` of the given type."""
     result = struct(**feed.headers, **{feed.list_key: ArrayType(entry)})
     parsed = with_json_object(responses, "envelope", "body", struct(boxOfficeResult=result))
     return parsed.withColumn("entries", _result()[feed.list_key])
@@ -81,11 +83,12 @@ def _incompleteness(feed: ChartFeed) -> Column:
     if feed.is_weekly:
         headers = F.array(*(_result()[header] for header in feed.headers))
         return F.when(F.exists(headers, F.isnull), "missing_header")
-    all_occur = F.forall(
-        F.lit(list(feed.entry)),
-        lambda key: F.exists("entries", lambda entry: F.map_contains_key(entry, key)),
-    )
-    return F.when(~all_occur, "missing_column")
+    all_have_values = " AND ".join(f"array_max(entries.{key}) IS NOT NULL" for key in feed.entry)
+    # A column without any value may be absent or null. Only then is the body read for its keys.
+    path = f"$.boxOfficeResult.{feed.list_key}"
+    sent = F.try_variant_get(F.try_parse_json("body"), path, "array<map<string, variant>>")
+    absent = F.array_except(F.lit(list(feed.entry)), F.flatten(F.transform(sent, F.map_keys)))
+    return F.when(~F.expr(all_have_values) & (F.array_size(absent) > 0), "missing_column")
 
 
 def judge_charts(responses: DataFrame, feed: ChartFeed) -> DataFrame:
@@ -95,7 +98,7 @@ def judge_charts(responses: DataFrame, feed: ChartFeed) -> DataFrame:
     rows small, only rejected responses keep their ``body`` and only accepted ones have entries.
     """
     reason = (
-        F.when(compact_date(F.col("target_dt")).isNull(), "bad_date")
+        F.when(compact_date("target_dt").isNull(), "bad_date")
         .when(~was_answered(), "http_error")
         .when(F.col("envelope").isNull(), "not_json")
         .when(_result().isNull(), "no_result")
@@ -108,7 +111,7 @@ def judge_charts(responses: DataFrame, feed: ChartFeed) -> DataFrame:
         "entries": F.when(is_accepted(), F.col("entries")),
         "body": F.when(~is_accepted(), F.col("body")),
     }
-    judged = with_computed_once(with_entries(responses, feed), "reason", reason)
+    judged = with_computed_once(with_entries(responses, feed, feed.sent_entry), "reason", reason)
     return judged.withColumns(kept).drop("envelope")
 
 
@@ -118,8 +121,9 @@ def drop_superseded(judged: DataFrame) -> DataFrame:
     return latest_per_key(judged, ["request_id", own_group_if_rejected], RECENCY)
 
 
-def typed_value(text: Column, field: str, kind: DataType) -> Column:
-    """An entry's value as its raw table stores it. Empty and unreadable values are null."""
+def typed_value(field: str, kind: DataType) -> Column:
+    """A field of ``entry`` as its raw table stores it. Empty and unreadable values are null."""
+    text = f"entry.{field}"
     if field == "openDt":
         return coerce_date(text).cast("string")
     return non_empty(text) if kind == TEXT else coerce_number(text, kind)
@@ -131,27 +135,25 @@ def chart_rows(judged: DataFrame, feed: ChartFeed) -> DataFrame:
     ``load_dt`` is the requested date. The responses' own columns stay, and a rejected response
     stays as one row with its ``reason``, so that a single pass serves the table and the quarantine.
     """
-    columns = {header.lower(): non_empty(F.col("headers")[header]) for header in feed.headers}
-    for field, kind in feed.entry.items():
-        columns[field.lower()] = typed_value(F.col("entry")[field], field, kind)
+    shared = {header.lower(): non_empty(f"headers.{header}") for header in feed.headers}
+    shared["load_dt"] = compact_date("target_dt").cast("string")
     if feed.is_weekly:
-        start, end = range_bounds(F.col("headers.showRange"))
-        columns.update(startrange=start.cast("string"), endrange=end.cast("string"))
-    columns["load_dt"] = compact_date(F.col("target_dt")).cast("string")
-    columns["position"] = F.col("position") + 1
-
-    entries = judged.select("*", F.posexplode_outer("entries").alias("position", "entry"))
-    return entries.withColumns(columns).drop("headers", "entries", "entry")
+        start, end = range_bounds("headers.showRange")
+        shared.update(startrange=start.cast("string"), endrange=end.cast("string"))
+    typed = {field.lower(): typed_value(field, kind) for field, kind in feed.entry.items()}
+    return (
+        judged.withColumns(shared)
+        .select("*", F.posexplode_outer("entries").alias("position", "entry"))
+        .withColumns({**typed, "position": F.col("position") + 1})
+        .drop("headers", "entries", "entry")
+    )
 
 
 def is_too_wide(feed: ChartFeed) -> Column:
     """Whether any text of a raw chart row is wider than its column."""
-    excess = [
-        F.octet_length(field.name) - schemas.chart_width(field.name)
-        for field in feed.raw_schema
-        if field.dataType == TEXT
-    ]
-    return F.greatest(*excess, F.lit(0)) > 0
+    texts = [field.name for field in feed.raw_schema if field.dataType == TEXT]
+    any_wider = " OR ".join(f"octet_length({name}) > {schemas.chart_width(name)}" for name in texts)
+    return F.expr(f"({any_wider}) IS TRUE")
 
 
 def sightings(daily_responses: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def newest_documents(judged: DataFrame) -> DataFrame:
     return latest_per_key(documents, ["movieCd"], RECENCY).drop(*RECENCY)
 
 
-def stored_code(code: Column) -> Column:
+def stored_code(code: str) -> Column:
     """A movie code as the detail table stores it."""
     return cut_to_width(code, DETAIL_WIDTHS["movieCd"])
 
@@ -77,7 +77,7 @@ def stored_code(code: Column) -> Column:
 def as_stored(documents: DataFrame, *keep: str) -> DataFrame:
     """Documents as rows of the detail table, with over-wide text cut, after the ``keep`` columns."""
     scalars = [
-        cut_to_width(F.col(field), width).alias(field.lower())
+        cut_to_width(field, width).alias(field.lower())
         for field, width in DETAIL_WIDTHS.items()
     ]
     return documents.select(*keep, *scalars, *DETAIL_LISTS)

@@ -4,80 +4,89 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from reelmart.feeds.charts import DAILY, is_too_wide
 from reelmart.functions.dates import compact_date
 from reelmart.functions.numbers import is_plain_number
 from reelmart.functions.text import non_empty
-from reelmart.functions.tuning import unfused
 from reelmart.operators.joins import lookup
 from reelmart.operators.latest import latest_per_key, top_per_key
-from reelmart.schemas import DAILY_BOXOFFICE, TEXT, chart_width
+from reelmart.schemas import BIGINT, DAILY_BOXOFFICE, INT, PERCENT, TEXT, chart_width
 from reelmart.sources.csv_text import csv_records
 
 # The columns that order the versions of a file from oldest to newest.
 VERSION_ORDER = ("landed_at", "file_id")
 SAMPLED_ERRORS = 100
 
+# For each type, the numerals that are too short to overflow it.
+_SHORT_NUMERALS = {INT: r"-?\d{1,9}", BIGINT: r"-?\d{1,18}", PERCENT: r"-?\d{1,15}(?:\.\d+)?"}
+_NUMBERS = [field for field in DAILY_BOXOFFICE if field.dataType != TEXT]
+
 
 def newest_versions(files: DataFrame) -> DataFrame:
     """The version of each file that landed last."""
     return latest_per_key(files, ["object_key"], VERSION_ORDER)
 
 
-def _cell(position: int) -> Column:
-    return non_empty(F.get("cells", position))
+def _error(column: str, value: str, reason: str) -> Column:
+    return F.expr(f"struct('{column}' AS column_name, {value} AS raw_value, {reason} AS reason)")
 
 
-def _fault(cell: Column, field: StructField) -> Column:
-    if field.dataType == TEXT:
-        return F.when(F.octet_length(cell) > chart_width(field.name), "too_long")
-    overflows = cell.isNotNull() & cell.try_cast(field.dataType.simpleString()).isNull()
-    return F.when(~is_plain_number(cell, field.dataType), "not_numeric").when(
-        overflows, "out_of_range"
-    )
+def _cell_error(field: StructField) -> Column:
+    """What is wrong with a cell. The reason is null if nothing is."""
+    cell, kind = field.name, field.dataType
+    if kind == TEXT:
+        reason = f"CASE WHEN octet_length({cell}) > {chart_width(cell)} THEN 'too_long' END"
+    else:
+        reason = f"""CASE
+            WHEN {cell} IS NULL THEN NULL
+            WHEN NOT {is_plain_number.sql(cell, kind)} THEN 'not_numeric'
+            WHEN try_cast({cell} AS {kind.simpleString()}) IS NULL THEN 'out_of_range'
+        END"""
+    return _error(cell, cell, reason)
 
 
-def _is_misshapen() -> Column:
-    return ~F.array_size("cells").eqNullSafe(len(DAILY_BOXOFFICE))
+def _is_clearly_sound() -> Column:
+    """One pattern for all numbers of a record, which spares nearly every record the cell checks."""
+    numbers = ", ".join(f"coalesce({field.name}, '0')" for field in _NUMBERS)
+    pattern = ",".join(_SHORT_NUMERALS[field.dataType] for field in _NUMBERS)
+    return F.expr(f"concat_ws(',', {numbers})").rlike(rf"\A{pattern}\z") & ~is_too_wide(DAILY)
+
+
+def _errors() -> Column:
+    is_misshapen = (F.size("cells") != len(DAILY_BOXOFFICE)) | F.element_at("cells", -1).isNull()
+    of_cells = F.array(*map(_cell_error, DAILY_BOXOFFICE))
+    return (
+        F.when(is_misshapen, F.array(_error("*", "string(NULL)", "'field_count'")))
+        .when(_is_clearly_sound(), F.array())
+        .otherwise(F.filter(of_cells, lambda error: error["reason"].isNotNull()))
+    )
 
 
 def checked_records(files: DataFrame) -> DataFrame:
-    """One row per record, with the raw table's columns and its first ``fault``, null if it has none.
+    """One row per record, with the raw table's columns and the list of its ``errors``.
 
-    ``load_dt`` is the date of the file's snapshot, whatever the record says. Only faulty records
-    keep their ``cells``, for :func:`record_errors`.
+    ``load_dt`` is the date of the file's snapshot, whatever the record says.
     """
-    faults = [_fault(_cell(position), field) for position, field in enumerate(DAILY_BOXOFFICE)]
-    first_fault = F.coalesce(F.when(unfused(_is_misshapen()), "field_count"), *faults)
-    columns = {
-        field.name: _cell(position).try_cast(field.dataType.simpleString())
-        for position, field in enumerate(DAILY_BOXOFFICE)
-    }
-    columns["load_dt"] = compact_date(F.col("target_dt")).cast("string")
-    columns["cells"] = F.when(F.col("fault").isNotNull(), F.col("cells"))
-    return csv_records(files, "file_text").withColumn("fault", first_fault).withColumns(columns)
+    texts = {name: non_empty(f"get(cells, {n})") for n, name in enumerate(DAILY_BOXOFFICE.names)}
+    typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in _NUMBERS}
+    snapshot_date = compact_date("target_dt").cast("string")
+    return (
+        csv_records(files, "file_text")
+        .withColumns(texts)
+        .withColumns({**typed, "load_dt": snapshot_date, "errors": _errors()})
+        .drop("cells")
+    )
+
+
+def first_fault() -> Column:
+    """The reason of a checked record's first error, or null if it has none."""
+    return F.get("errors", 0)["reason"]
 
 
 def record_errors(records: DataFrame) -> DataFrame:
     """One row per bad cell of the checked records, or a single one if a record is misshapen."""
-
-    def error(column: str, value: Column, reason: Column) -> Column:
-        return F.struct(
-            F.lit(column).alias("column_name"), value.alias("raw_value"), reason.alias("reason")
-        )
-
-    of_record = F.array(error("*", F.lit(None).cast("string"), F.lit("field_count")))
-    of_cells = F.array(
-        *(
-            error(field.name, _cell(position), _fault(_cell(position), field))
-            for position, field in enumerate(DAILY_BOXOFFICE)
-        )
-    )
-    return (
-        records.where(F.col("fault").isNotNull())
-        .withColumn("errors", F.when(unfused(_is_misshapen()), of_record).otherwise(of_cells))
-        .select("target_dt", "file_id", "record_no", F.inline_outer("errors"))
-        .where(F.col("reason").isNotNull())
-    )
+    errors = records.select("target_dt", "file_id", "record_no", F.inline_outer("errors"))
+    return errors.where(F.col("reason").isNotNull())
 
 
 def error_sample(errors: DataFrame, size: int = SAMPLED_ERRORS) -> DataFrame:

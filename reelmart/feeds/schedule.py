@@ -79,7 +79,7 @@ def missing_charts(runs: DataFrame, daily: DataFrame, weekly: DataFrame) -> Data
         .join(runs_per_day, "day", "left")
         .withColumn("year_week_time", week_key(F.col("day")))
     )
-    loaded_days = daily.select("showrange").distinct().select(chart_day(F.col("showrange")))
+    loaded_days = daily.select("showrange").distinct().select(chart_day("showrange"))
     loaded_weeks = weekly.select("yearweektime").distinct()
     sundays = period.where(F.weekday("day") == _SUNDAY)
 

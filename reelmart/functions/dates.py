@@ -7,6 +7,8 @@ depends neither on the session's time zone nor on its parser policy.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmart.functions.expressions import SqlFunction
+
 _COMPACT_START = r"\A(?!0000)[0-9]{8}"
 _COMPACT = rf"{_COMPACT_START}\z"
 _ISO = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -14,75 +16,56 @@ _WEEK_KEY = r"\A(?!0000)[0-9]{6}\z"
 _SECONDS_PER_DAY = 24 * 60 * 60
 
 
-def iso_date(text: Column) -> Column:
-    """Read ``yyyy-MM-dd``."""
-    return F.when(text.rlike(_ISO), text.try_cast("date"))
+def _leading_date(text: str, pattern: str) -> str:
+    dashed = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
+    return f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({dashed} AS DATE) END"
 
 
-def iso_date_sql(text: str) -> str:
-    """:func:`iso_date` as SQL, for stored views."""
+@SqlFunction
+def iso_date(text: str) -> str:
+    """Read ``yyyy-MM-dd``."""
     return f"CASE WHEN {text} RLIKE r'{_ISO}' THEN try_cast({text} AS DATE) END"
 
 
-def _leading_date(text: Column, pattern: str) -> Column:
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(pattern), dashed.try_cast("date"))
-
-
-def _leading_date_sql(text: str, pattern: str) -> str:
-    dashed = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
-    return f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({dashed} AS DATE) END"
-
-
-def compact_date(text: Column) -> Column:
+@SqlFunction
+def compact_date(text: str) -> str:
     """Read ``yyyyMMdd``."""
     return _leading_date(text, _COMPACT)
 
 
-def compact_date_sql(text: str) -> str:
-    """:func:`compact_date` as SQL, for stored views."""
-    return _leading_date_sql(text, _COMPACT)
-
-
-def either_date(text: Column) -> Column:
+@SqlFunction
+def either_date(text: str) -> str:
     """Read ``yyyy-MM-dd`` or ``yyyyMMdd``, the two spellings of load and release dates."""
-    return F.coalesce(iso_date(text), compact_date(text))
+    return f"if(octet_length({text}) = 8, {compact_date.sql(text)}, {iso_date.sql(text)})"
 
 
-def either_date_sql(text: str) -> str:
-    """:func:`either_date` as SQL, for stored views."""
-    return f"coalesce({iso_date_sql(text)}, {compact_date_sql(text)})"
-
-
-def coerce_date(text: Column) -> Column:
+@SqlFunction
+def coerce_date(text: str) -> str:
     """Read a date as the service sends it: in either spelling, perhaps padded with spaces."""
-    return either_date(F.trim(text))
+    return either_date.sql(f"trim({text})")
 
 
-def respell_as_iso(text: Column) -> Column:
+@SqlFunction
+def respell_as_iso(text: str) -> str:
     """Rewrite a ``yyyyMMdd`` date as ``yyyy-MM-dd`` and leave any other text alone."""
-    return F.coalesce(compact_date(text).cast("string"), text)
-
-
-def compact_text(day: Column) -> Column:
-    """Write a date as ``yyyyMMdd``."""
-    return F.replace(day.cast("string"), F.lit("-"))
+    return f"coalesce(string({compact_date.sql(text)}), {text})"
 
 
-def chart_day(show_range: Column) -> Column:
+@SqlFunction
+def chart_day(show_range: str) -> str:
     """The day that a daily chart describes: the first eight characters of its range."""
     return _leading_date(show_range, _COMPACT_START)
 
 
-def chart_day_sql(show_range: str) -> str:
-    """:func:`chart_day` as SQL, for stored views."""
-    return _leading_date_sql(show_range, _COMPACT_START)
+def range_bounds(show_range: str) -> tuple[Column, Column]:
+    """The first and last day of a ``yyyyMMdd~yyyyMMdd`` range, each read on its own."""
+    first, last = (f"trim(split_part({show_range}, '~', {piece}))" for piece in (1, 2))
+    return compact_date(first), compact_date(last)
 
 
-def range_bounds(show_range: Column) -> tuple[Column, Column]:
-    """The first and last day of a ``yyyyMMdd~yyyyMMdd`` range, each read on its own."""
-    pieces = F.split(show_range, "~")
-    return compact_date(F.trim(F.get(pieces, 0))), compact_date(F.trim(F.get(pieces, 1)))
+def compact_text(day: Column) -> Column:
+    """Write a date as ``yyyyMMdd``."""
+    return F.replace(day.cast("string"), F.lit("-"))
 
 
 def monday_of(day: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
-from reelmart.functions.tuning import unfused
+from reelmart.functions.expressions import SqlFunction, unfused
 
 _NUMERAL = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]{1,3})? *\z"
 _PADDED_INTEGER = r"\A *[+-]?[0-9]+ *\z"
@@ -19,27 +19,29 @@ _PLAIN_DECIMAL = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
 _WIDE = "decimal(38,19)"
 
 
-def coerce_number(text: Column, kind: DataType) -> Column:
-    """Read a service value. Decimals go half away from zero; ``12.0`` is an integer, not ``12.7``."""
+@SqlFunction
+def coerce_number(text: str, kind: DataType) -> str:
+    """Read a service value. Decimals go half away from zero; ``12.0`` is whole, ``12.7`` is not."""
     target = kind.simpleString()
-    numeral = F.when(text.rlike(_NUMERAL), text)
+    is_numeral, plain = f"{text} RLIKE r'{_NUMERAL}'", f"try_cast({text} AS {target})"
     if isinstance(kind, DecimalType):
-        return numeral.try_cast(target)
-    plain, wide = text.try_cast(target), numeral.try_cast(_WIDE)
-    # Nearly every value is plain digits, which the first branch takes without a pattern match.
-    return F.when(plain.cast("string") == text, plain).otherwise(
-        unfused(F.when(wide % 1 == 0, wide.try_cast(target)))
-    )
+        return f"CASE WHEN {is_numeral} THEN {plain} END"
+    wide = f"try_cast({text} AS {_WIDE})"
+    whole = f"CASE WHEN {is_numeral} AND {wide} % 1 = 0 THEN try_cast({wide} AS {target}) END"
+    # Nearly every value is plain digits, which need no pattern match.
+    return f"if(string({plain}) = {text}, {plain}, {unfused.sql(whole)})"
 
 
-def padded_integer_sql(text: str) -> str:
-    """SQL that reads an optional sign and digits, ignoring outer spaces."""
+@SqlFunction
+def padded_integer(text: str) -> str:
+    """Read an optional sign and digits, ignoring outer spaces."""
     return f"CASE WHEN {text} RLIKE r'{_PADDED_INTEGER}' THEN try_cast({text} AS INT) END"
 
 
-def is_plain_number(cell: Column, kind: DataType) -> Column:
+@SqlFunction
+def is_plain_number(cell: str, kind: DataType) -> str:
     """Whether a CSV cell is a sign and digits, with a fraction in decimal columns only."""
-    return cell.rlike(_PLAIN_DECIMAL if isinstance(kind, DecimalType) else _PLAIN_INTEGER)
+    return f"({cell} RLIKE r'{_PLAIN_DECIMAL if isinstance(kind, DecimalType) else _PLAIN_INTEGER}')"
 
 
 def or_zero(value: Column | str) -> Column:

@@ -3,24 +3,26 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelmart.functions.tuning import unfused
+from reelmart.functions.expressions import SqlFunction, unfused
 
 _LONGEST_CODE_POINT = 4
 
 
-def non_empty(text: Column) -> Column:
+@SqlFunction
+def non_empty(text: str) -> str:
     """Turn empty text into null."""
-    return F.when(text != "", text)
+    return f"CASE WHEN {text} != '' THEN {text} END"
 
 
-def cut_to_width(text: Column, width: int) -> Column:
+@SqlFunction
+def cut_to_width(text: str, width: int) -> str:
     """The longest run of whole code points from the start that fits ``width`` UTF-8 bytes."""
-    encoded = text.cast("binary")
-    cuts = [
-        F.try_validate_utf8(encoded.substr(1, width - spare).cast("string"))
+    cuts = ", ".join(
+        f"try_validate_utf8(string(substr(binary({text}), 1, {width - spare})))"
         for spare in range(_LONGEST_CODE_POINT)
-    ]
-    return F.when(F.octet_length(text) > width, unfused(F.coalesce(*cuts))).otherwise(text)
+    )
+    longest_valid = unfused.sql(f"coalesce({cuts})")
+    return f"if(octet_length({text}) > {width}, {longest_valid}, {text})"
 
 
 def title_key(title: Column) -> Column:

@@ -37,8 +37,8 @@ def daily_versions(raw: DataFrame) -> DataFrame:
     """Every raw daily row that names a day and a movie, with ``dt`` and a parsed ``load_dt``."""
     rows = with_model_names(raw, DAILY_RECORD)
     return (
-        with_computed_once(rows, "dt", chart_day(F.col("show_range")))
-        .withColumn("load_dt", either_date(F.col("load_dt")))
+        with_computed_once(rows, "dt", chart_day("show_range"))
+        .withColumn("load_dt", either_date("load_dt"))
         .where(F.col("movie_cd").isNotNull() & F.col("dt").isNotNull())
     )
 
@@ -47,7 +47,7 @@ def weekly_versions(raw: DataFrame) -> DataFrame:
     """Every raw weekly row that names a week and a movie, with a parsed ``load_dt``."""
     return (
         with_model_names(raw, WEEKLY_RECORD)
-        .withColumn("load_dt", either_date(F.col("load_dt")))
+        .withColumn("load_dt", either_date("load_dt"))
         .where(F.col("movie_cd").isNotNull() & F.col("year_week_time").isNotNull())
     )
 
@@ -67,4 +67,4 @@ def current_weekly(raw: DataFrame, *columns: str) -> DataFrame:
 def chart_days(raw: DataFrame) -> DataFrame:
     """The days on which any movie charted. This reads two columns and settles no restatement."""
     ranges = raw.where(F.col("moviecd").isNotNull()).select("showrange").distinct()
-    return ranges.select(chart_day(F.col("showrange")).alias("dt")).dropna().distinct()
+    return ranges.select(chart_day("showrange").alias("dt")).dropna().distinct()

@@ -18,7 +18,7 @@ def movie_profiles(details: DataFrame) -> DataFrame:
         F.min("movienm").alias("movie_nm"),
         F.min(main_name("genres", "genreNm")).alias("genre_nm"),
         F.min(main_name("nations", "nationNm")).alias("nation_nm"),
-        F.min(compact_date(F.col("opendt"))).alias("open_dt"),
+        F.min(compact_date("opendt")).alias("open_dt"),
     )
 
 
@@ -59,17 +59,15 @@ def movie_people(details: DataFrame) -> DataFrame:
 
 def lists_as_json(details: DataFrame, width: int = JSON_COLUMN_WIDTH) -> DataFrame:
     """Each movie's nations and genres as JSON text cut to ``width`` bytes, flagging any loss."""
-    nations, genres = F.col("nations"), F.col("genres")
+    widest = F.greatest(F.octet_length("nations"), F.octet_length("genres"), F.lit(0))
     return (
-        details.select("moviecd", nations, genres)
+        details.select("moviecd", "nations", "genres")
         .distinct()
-        .withColumns({"nations": as_json(nations), "genres": as_json(genres)})
+        .withColumns({"nations": as_json("nations"), "genres": as_json("genres")})
         .select(
             F.col("moviecd").alias("movie_cd"),
-            cut_to_width(nations, width).alias("nations_json"),
-            cut_to_width(genres, width).alias("genres_json"),
-            (F.greatest(F.octet_length(nations), F.octet_length(genres), F.lit(0)) > width).alias(
-                "was_cut"
-            ),
+            cut_to_width("nations", width).alias("nations_json"),
+            cut_to_width("genres", width).alias("genres_json"),
+            (widest > width).alias("was_cut"),
         )
     )

@@ -8,8 +8,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from reelmart.functions.dates import chart_day_sql, compact_date_sql, either_date_sql, iso_date_sql
-from reelmart.functions.numbers import padded_integer_sql
+from reelmart.functions.dates import chart_day, compact_date, either_date, iso_date
+from reelmart.functions.numbers import padded_integer
 from reelmart.schemas import (
     DAILY_ENTRY,
     DAILY_RECORD,
@@ -23,7 +23,7 @@ from reelmart.schemas import (
 
 _ENTRY_COLUMNS = {
     **{snake_case(field): field.lower() for field in DAILY_ENTRY},
-    "open_dt": iso_date_sql("trim(opendt)"),
+    "open_dt": iso_date.sql("trim(opendt)"),
 }
 
 
@@ -39,7 +39,7 @@ def _latest_loads(source: str, record: Fields, period: str, columns: dict[str, s
         SELECT {_select_list(columns)}, loaded_on AS load_dt
         FROM (
             SELECT *, row_number() OVER (PARTITION BY moviecd, {period} ORDER BY {order}) AS recency
-            FROM (SELECT *, {either_date_sql("load_dt")} AS loaded_on FROM {source})
+            FROM (SELECT *, {either_date.sql("load_dt")} AS loaded_on FROM {source})
         )
         WHERE recency = 1
     """
@@ -49,7 +49,7 @@ def daily_chart_sql(source: str) -> str:
     """The typed daily chart, with one row per range text and movie."""
     columns = {
         "show_range": "showrange",
-        "dt": chart_day_sql("showrange"),
+        "dt": chart_day.sql("showrange"),
         **_ENTRY_COLUMNS,
     }
     return _latest_loads(source, DAILY_RECORD, "showrange", columns)
@@ -61,8 +61,8 @@ def weekly_chart_sql(source: str) -> str:
         "show_range": "showrange",
         "year_week_time": "yearweektime",
         **_ENTRY_COLUMNS,
-        "start_range": iso_date_sql("trim(startrange)"),
-        "end_range": iso_date_sql("trim(endrange)"),
+        "start_range": iso_date.sql("trim(startrange)"),
+        "end_range": iso_date.sql("trim(endrange)"),
     }
     return _latest_loads(source, WEEKLY_RECORD, "yearweektime", columns)
 
@@ -77,9 +77,9 @@ def movie_info_sql(source: str) -> str:
         "movie_nm": "movienm",
         "movie_nm_en": "movienmen",
         "movie_nm_og": "movienmog",
-        "prdt_year": padded_integer_sql("prdtyear"),
-        "show_tm": padded_integer_sql("showtm"),
-        "open_dt": compact_date_sql("opendt"),
+        "prdt_year": padded_integer.sql("prdtyear"),
+        "show_tm": padded_integer.sql("showtm"),
+        "open_dt": compact_date.sql("opendt"),
         "prdt_stat_nm": "prdtstatnm",
         "type_nm": "typenm",
         **{name: name for name in DETAIL_LISTS},

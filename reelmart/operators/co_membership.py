@@ -21,9 +21,15 @@ _ITERATIONS_PER_PLAN = 4
 
 
 def shared_seats(memberships: DataFrame) -> DataFrame:
-    """The distinct ``member`` and ``group`` rows of groups with two or more, with their ``size``."""
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    return materialize(lookup(memberships, sizes.where(F.col("size") > 1), "group", "inner"))
+    """The distinct ``member`` and ``group`` rows of groups with two or more, with their ``size``.
+
+    Each row gets a number, ``seat_no``. The least of a group's is its ``group_no``.
+    """
+    seats = materialize(memberships.withColumn("seat_no", F.monotonically_increasing_id()))
+    groups = seats.groupBy("group").agg(
+        F.count("*").alias("size"), F.min("seat_no").alias("group_no")
+    )
+    return materialize(lookup(seats, groups.where(F.col("size") > 1), "group", "inner"))
 
 
 def partner_counts(seats: DataFrame, listed_group_size: int = LISTED_GROUP_SIZE) -> DataFrame:
@@ -65,19 +71,12 @@ def partner_counts(seats: DataFrame, listed_group_size: int = LISTED_GROUP_SIZE)
     )
 
 
-def member_strengths(seats: DataFrame) -> DataFrame:
-    """Each ``member``'s number of shared ``groups``, and ``strength``: its ties, repeats counted."""
-    return seats.groupBy("member").agg(
-        F.count("*").alias("groups"), F.sum(F.col("size") - 1).alias("strength")
-    )
-
-
 @dataclass(frozen=True)
 class _Flow:
     """Weighted links along which each ``node`` passes its value to every ``target``."""
 
     links: DataFrame
-    hot_nodes: list[str]
+    hot_nodes: list[int]
 
     @classmethod
     def along(cls, links: DataFrame, hot_node_links: int) -> "_Flow":
@@ -105,26 +104,33 @@ class _Flow:
 def page_rank(
     seats: DataFrame, iterations: int, damping: float, hot_node_links: int = HOT_NODE_LINKS
 ) -> DataFrame:
-    """Each ``member``'s PageRank ``score``, with ties weighted by the number of groups shared.
+    """Each ``member``'s ``strength`` and PageRank ``score``. A tie weighs the groups it shares.
 
     A member pays its score over its strength into each of its groups and draws each group's whole
-    pool. What it would so draw from itself is taken off again through a private pool.
+    pool. What it would so draw from itself is taken off again through a private pool. Members and
+    pools travel as numbers, which keeps the many shuffles narrow.
     """
-    members = materialize(member_strengths(seats))
+    members = materialize(
+        seats.groupBy("member").agg(
+            F.min("seat_no").alias("node"),
+            F.count("*").alias("groups"),
+            F.sum(F.col("size") - 1).alias("strength"),
+        )
+    )
     share = (1 / F.col("strength")).alias("pays")
     shared_pools = lookup(seats, members, "member").select(
-        "member", F.concat(F.lit("+"), "group").alias("pool"), share, F.lit(1.0).alias("draws")
+        "node", F.col("group_no").alias("pool"), share, F.lit(1.0).alias("draws")
     )
-    private_pools = members.select("member", F.concat(F.lit("-"), "member"), share, -F.col("groups"))
+    private_pools = members.select("node", -1 - F.col("node"), share, -F.col("groups"))
     links = materialize(shared_pools.union(private_pools))
-    paying = _Flow.along(links.select("member", "pool", "pays"), hot_node_links)
-    drawing = _Flow.along(links.select("pool", "member", "draws"), hot_node_links)
+    paying = _Flow.along(links.select("node", "pool", "pays"), hot_node_links)
+    drawing = _Flow.along(links.select("pool", "node", "draws"), hot_node_links)
 
     even_score = 1 / max(members.count(), 1)
     damped = (1 - damping) * even_score + damping * F.col("value")
-    scores = members.select(F.col("member").alias("node"), F.lit(even_score).alias("value"))
+    scores = members.select("node", F.lit(even_score).alias("value"))
     for iteration in range(1, iterations + 1):
         scores = drawing.carry(paying.carry(scores)).withColumn("value", damped)
         if iteration % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
-    return scores.toDF("member", "score")
+    return members.join(scores, "node").select("member", "strength", F.col("value").alias("score"))

@@ -40,7 +40,7 @@ def import_history(warehouse: Warehouse, feed: ChartFeed, raw: DataFrame) -> Tab
     """Take over raw rows that were loaded elsewhere, spelling their load dates one way."""
     table = warehouse.table(tables.raw_chart(feed))
     rows = conform(raw, feed.raw_schema)
-    table.replace_partitions(rows.withColumn("load_dt", respell_as_iso(F.col("load_dt"))))
+    table.replace_partitions(rows.withColumn("load_dt", respell_as_iso("load_dt")))
     return table
 
 
@@ -90,7 +90,7 @@ def load_landed_files(warehouse: Warehouse, files: DataFrame, dates: Dates = Non
     newest = requested_on(landed.newest_versions(files), dates)
     with cached(landed.checked_records(newest)) as records:
         store_errors(warehouse, records)
-        return _load_dates(warehouse, DAILY, records, F.col("fault").isNotNull())
+        return _load_dates(warehouse, DAILY, records, landed.first_fault().isNotNull())
 
 
 def store_errors(warehouse: Warehouse, records: DataFrame) -> Table:

@@ -41,7 +41,7 @@ def quarantine(warehouse: Warehouse, judged: DataFrame) -> Table:
 
 def not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows whose ``movie_cd``, as it would be stored, is not among the stored details."""
-    keyed = rows.withColumn("moviecd", details.stored_code(F.col("movie_cd")))
+    keyed = rows.withColumn("moviecd", details.stored_code("movie_cd"))
     return unknown_in(keyed, stored, "moviecd").drop("moviecd")
 
 
@@ -96,7 +96,7 @@ def refresh_details(warehouse: Warehouse, detail_responses: DataFrame) -> DataFr
     Returns each refreshed ``moviecd`` with its ``change_kind``: inserted, updated or unchanged.
     """
     table = warehouse.table(tables.MOVIE_DETAILS)
-    by_stored_code = detail_responses.withColumn("movie_cd", details.stored_code(F.col("movie_cd")))
+    by_stored_code = detail_responses.withColumn("movie_cd", details.stored_code("movie_cd"))
     newest = details.as_stored(details.newest_documents(details.accepted_details(by_stored_code)))
 
     whole_row = F.struct(*MOVIE_DETAILS.names)

@@ -46,7 +46,7 @@ def upsert_daily_fact(warehouse: Warehouse, raw: DataFrame, stored_details: Data
 def compact_daily(warehouse: Warehouse, raw: DataFrame) -> Table:
     """Store raw daily rows with one spelling of load dates and exact repeats counted in ``copies``."""
     table = warehouse.table(tables.COMPACTED_DAILY)
-    respelled = raw.withColumn("load_dt", respell_as_iso(F.col("load_dt")))
+    respelled = raw.withColumn("load_dt", respell_as_iso("load_dt"))
     table.replace(respelled.groupBy(*DAILY_BOXOFFICE.names).agg(F.count("*").alias("copies")))
     return table
 
@@ -92,7 +92,7 @@ def rebuild_movie_history(warehouse: Warehouse, detail_responses: DataFrame) ->
         "response_id",
         F.col("info.movieNm").alias("movie_nm"),
         F.col("info.prdtStatNm").alias("prdt_stat_nm"),
-        compact_date(F.col("info.openDt")).alias("open_dt"),
+        compact_date("info.openDt").alias("open_dt"),
         main_name("info.genres", "genreNm").alias("genre_nm"),
         main_name("info.nations", "nationNm").alias("nation_nm"),
     )

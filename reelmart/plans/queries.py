@@ -33,7 +33,7 @@ def _open(spark: SparkSession, data_dir: str) -> tuple[DataFolder, Warehouse]:
 
 def loaded_by(day: date) -> Column:
     """Whether a raw chart row has a readable load date on or before ``day``."""
-    return F.coalesce(either_date(F.col("load_dt")) <= day, F.lit(False))
+    return F.coalesce(either_date("load_dt") <= day, F.lit(False))
 
 
 def daily_chart_to_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from reelmart.schemas import BIGINT, DATE, INSTANT, INT, TEXT, struct
 from reelmart.sources.warehouse import Partitioning, TableSpec
 
 # load_dt is free text and stays as it came. Unreadable values share the null partition.
-BY_LOAD_DAY = Partitioning("load_day", lambda: either_date(F.col("load_dt")))
+BY_LOAD_DAY = Partitioning("load_day", lambda: either_date("load_dt"))
 BY_DAY = Partitioning("dt")
 
 _REJECTION = {"fetched_at": INSTANT, "http_status": INT, "body": TEXT, "reason": TEXT}

@@ -1,12 +1,14 @@
 """What the loads would hide: values lost to typing, drifting keys and movies never described."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from reelmart.feeds import charts, details
 from reelmart.feeds.charts import ChartFeed
 from reelmart.feeds.responses import was_answered
 from reelmart.functions.lists import is_list_of_objects
+from reelmart.functions.text import non_empty
 from reelmart.operators.columns import union_all
 from reelmart.schemas import TEXT
 
@@ -14,33 +16,26 @@ from reelmart.schemas import TEXT
 def coercion_losses(responses: DataFrame, feed: ChartFeed) -> DataFrame:
     """Per typed field of the accepted entries: how many values are blank, and how many are lost."""
     typed = {field: kind for field, kind in feed.entry.items() if kind != TEXT or field == "openDt"}
-    text = F.col("entry")[F.col("field_name")]
-    cells = (
-        charts.judge_charts(responses, feed)
-        .select(F.explode("entries").alias("entry"))
-        .withColumn("field_name", F.explode(F.lit(list(typed))))
-        .select("field_name", text.alias("text"))
-    )
-    unreadable_by_type = []
-    for kind in dict.fromkeys(typed.values()):
-        fields = [field for field in typed if typed[field] == kind]
-        value = charts.typed_value(F.col("text"), fields[0], kind)
-        unreadable_by_type.append(F.when(F.col("field_name").isin(fields), value.isNull()))
-    is_blank = F.coalesce(F.trim("text") == "", F.lit(True))
-    lost_text = F.when(~is_blank & F.coalesce(*unreadable_by_type), F.col("text"))
+    outcomes = {}
+    for field, kind in typed.items():
+        text = f"entry.{field}"
+        is_filled = F.isnotnull(non_empty(f"trim({text})"))
+        is_lost = is_filled & F.isnull(charts.typed_value(field, kind))
+        outcomes.update({f"filled_{field}": is_filled, f"lost_{field}": F.when(is_lost, F.col(text))})
+
+    def figures(field: str) -> Column:
+        return F.expr(f"""struct(
+            '{feed.name}' AS feed, '{field}' AS field_name, count(*) AS entry_count,
+            count_if(NOT filled_{field}) AS blank, count(lost_{field}) AS lost,
+            min(lost_{field}) AS example
+        )""")
 
-    # Counting first keeps the good values, nearly all of them, out of the search for an example.
-    outcomes = cells.groupBy("field_name", is_blank.alias("is_blank"), lost_text.alias("lost_text"))
-    count = F.col("count")
     return (
-        outcomes.count()
-        .groupBy(F.lit(feed.name).alias("feed"), "field_name")
-        .agg(
-            F.sum(count).alias("entry_count"),
-            F.sum(F.when(F.col("is_blank"), count).otherwise(0)).alias("blank"),
-            F.sum(F.when(F.col("lost_text").isNotNull(), count).otherwise(0)).alias("lost"),
-            F.min("lost_text").alias("example"),
-        )
+        charts.judge_charts(responses, feed)
+        .select(F.explode("entries").alias("entry"))
+        .withColumns(outcomes)
+        .select(F.inline(F.array(*map(figures, typed))))
+        .where(F.col("entry_count") > 0)
     )
 
 
@@ -54,7 +49,7 @@ def schema_drift(responses: DataFrame, feed: ChartFeed) -> DataFrame:
         F.array_except(present, declared),
     )
     per_response = (
-        charts.with_entries(responses.where(was_answered()), feed)
+        charts.with_entries(responses.where(was_answered()), feed, MapType(TEXT, TEXT))
         .where(is_list_of_objects(F.col("entries")))
         .select("response_id", "target_dt", F.explode("entries").alias("entry"))
         .where(present != declared)

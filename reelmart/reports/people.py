@@ -95,6 +95,4 @@ def influence(details: DataFrame, iterations: int = 20, damping: float = 0.85) -
         lambda: materialize(co_membership.partner_counts(seats)),
         lambda: co_membership.page_rank(seats, iterations, damping),
     )
-    strengths = co_membership.member_strengths(seats).drop("groups")
-    people = partners.join(strengths, "member").join(scores, "member")
-    return people.toDF("person_nm", "partners", "strength", "influence")
+    return partners.join(scores, "member").toDF("person_nm", "partners", "strength", "influence")

@@ -18,23 +18,22 @@ _OPEN_QUOTE = rf'\A"{_IN_QUOTES}\z'
 
 
 def _unquoted(cell: Column) -> Column:
-    inner = F.regexp_replace(cell, rf'\A"({_IN_QUOTES})"', "$1")
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    inner = F.replace(F.regexp_replace(cell, rf'\A"({_IN_QUOTES})"', "$1"), F.lit('""'), F.lit('"'))
+    return F.when(~cell.startswith('"'), cell).when(~cell.rlike(_OPEN_QUOTE), inner)
 
 
 def _cells(record: Column) -> Column:
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    return F.when(~record.contains('"'), F.split(record, ",")).when(
-        ~F.element_at(quoted, -1).rlike(_OPEN_QUOTE), F.transform(quoted, _unquoted)
-    )
+    plain = F.split(record, ",")
+    return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(plain)
 
 
 def csv_records(files: DataFrame, text: str) -> DataFrame:
     """One row per record of each file, with ``record_no`` and ``cells`` in place of ``text``.
 
     The byte order mark, the header and blank lines are skipped. Lines end in LF or CRLF, quotes
-    are doubled, and quoted commas and line breaks are data. ``cells`` is null for a record whose
-    quote stays open to the end of the file.
+    are doubled, and quoted commas and line breaks are data. A cell whose quote stays open to the
+    end of the file is null.
     """
     lines = F.array_remove(F.regexp_extract_all(F.col(text), F.lit(_RECORD), 1), "")
     others = [column for column in files.columns if column != text]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart import schemas
 from reelmart.schemas import BIGINT, INSTANT, INT, TEXT, struct
+from reelmart.sources.paths import file_size
 
 _ANSWER = {"fetched_at": INSTANT, "http_status": INT, "body": TEXT}
 _CHART_REQUEST = {"response_id": BIGINT, "request_id": BIGINT, "target_dt": TEXT}
@@ -28,13 +29,23 @@ SCHEMAS = {
     ),
 }
 
+_DOCUMENT_COLUMNS = {"body", "file_text"}
+# Parsing this many compressed bytes of documents is worth a task of its own.
+_DOCUMENT_BYTES_PER_TASK = 1 << 18
+_ROW_GROUP_BYTES = 1 << 27
+
 
 @dataclass(frozen=True)
 class DataFolder:
-    """The inputs under ``root``, which may be any path that Spark can read."""
+    """The inputs under ``root``, which may be any path that Spark can read.
+
+    Spark cannot split a Parquet row group, so one task would parse all documents of a modest
+    file. Such an input is dealt out over the cores, unless ``spread_documents`` is off.
+    """
 
     spark: SparkSession
     root: str
+    spread_documents: bool = True
 
     def path(self, name: str) -> str:
         """Where an input lies."""
@@ -42,7 +53,7 @@ class DataFolder:
 
     def read(self, name: str) -> DataFrame:
         """A whole input."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self._arranged(name, self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An input as a stream of its files."""
@@ -50,7 +61,18 @@ class DataFolder:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        return reader.parquet(re.sub(r"parquet\Z", "{parquet}", self.path(name)))
+        pattern = re.sub(r"parquet\Z", "{parquet}", self.path(name))
+        return self._arranged(name, reader.parquet(pattern))
+
+    def _arranged(self, name: str, scan: DataFrame) -> DataFrame:
+        columns = SCHEMAS[name].names
+        rows = scan.select(*columns)
+        if not self.spread_documents or _DOCUMENT_COLUMNS.isdisjoint(columns):
+            return rows
+        cores = self.spark.sparkContext.defaultParallelism
+        size = file_size(self.spark, self.path(name)) or 0
+        tasks = min(cores, size // _DOCUMENT_BYTES_PER_TASK)
+        return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

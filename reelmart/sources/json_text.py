@@ -1,10 +1,9 @@
 """Reading JSON documents that arrive as a text column."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from reelmart.operators.columns import with_computed_once
 from reelmart.schemas import FLAG, TEXT, struct
 
 _STRICT = {
@@ -26,16 +25,18 @@ def with_json_object(
     # the document breaks the frame or keeps the reader from reaching its closing field.
     framed = F.concat(F.lit('{"documents":['), F.col(text), F.lit('],"closed":true}'))
     frame_schema = struct(documents=ArrayType(schema), closed=FLAG, misfit=TEXT)
-    rows = with_computed_once(rows, "_typed", F.from_json(framed, frame_schema, _STRICT))
-
-    # The typed reader is fast but can lose its place after a misshapen part. The few documents
-    # that it flags are read again as variants, which convert part by part.
-    misfit = F.col("_typed.misfit")
-    reread = F.try_variant_get(F.try_parse_json(misfit), "$", frame_schema.simpleString())
-    rows = with_computed_once(
-        rows, "_frame", F.when(misfit.isNull(), F.col("_typed")).otherwise(reread)
-    )
-
-    documents = F.col("_frame.documents")
-    is_whole = F.col("_frame.closed") & (F.size(documents) == 1)
-    return rows.withColumn(name, F.when(is_whole, F.get(documents, 0))).drop("_typed", "_frame")
+
+    def mended(frame: Column) -> Column:
+        # The typed reader is fast but can lose its place after a misshapen part. The few
+        # documents that it flags are read again as variants, which convert part by part.
+        variant = F.try_parse_json(frame["misfit"])
+        reread = F.try_variant_get(variant, "$", frame_schema.simpleString())
+        return F.when(frame["misfit"].isNull(), frame).otherwise(reread)
+
+    def document(frame: Column) -> Column:
+        documents = frame["documents"]
+        return F.when(frame["closed"] & (F.size(documents) == 1), F.get(documents, 0))
+
+    # Going through an array of one parses each text once, however often the result is used.
+    frames = F.array(F.from_json(framed, frame_schema, _STRICT))
+    return rows.withColumn(name, F.explode(F.transform(F.transform(frames, mended), document)))

@@ -1,4 +1,4 @@
-"""The two things about paths that Spark's Python API cannot answer, asked of its file systems."""
+"""What Spark's Python API cannot say about a path, asked of the file system that holds it."""
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +14,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes in the file at ``path``, or None if a folder or nothing lies there."""
+    file_system, location = _located(spark, path)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """``path`` in full, with its scheme and without a trailing slash."""
     file_system, location = _located(spark, path)

@@ -186,14 +186,14 @@ class Warehouse:
         if self.spark.catalog.tableExists(name):
             self._require_staged_overwrite(name)
         else:
-            self._create_table(name, spec, self.path(schema_name, spec.name))
+            self._create_table(name, spec, self._location(spec))
         return Table(self.spark, name, spec)
 
     def existing(self, spec: TableSpec) -> Table:
         """Open a table that this or an earlier session created. A missing one is an error."""
         schema_name = self._schema_of(spec)
         is_known = self.spark.catalog.tableExists(_qualified(schema_name, spec.name))
-        if not is_known and not path_exists(self.spark, self.path(schema_name, spec.name)):
+        if not is_known and not path_exists(self.spark, self._location(spec)):
             raise LookupError(f"There is no table {schema_name}.{spec.name} in {self.root}.")
         return self.table(spec)
 
@@ -205,6 +205,10 @@ class Warehouse:
     def _schema_of(self, spec: TableSpec) -> str:
         return self.mart_schema if spec.is_mart else self.raw_schema
 
+    def _location(self, spec: TableSpec) -> str:
+        # Named like an input, so that every report can take the raw schema as its data folder.
+        return self.path(self._schema_of(spec), f"{spec.name}.parquet")
+
     def _create_schema(self, schema_name: str) -> None:
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS {_identifier(schema_name)} "

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmart.feeds import charts, details, schedule
 from reelmart.feeds.charts import DAILY, WEEK_MODES
 from reelmart.functions import dates, lists
-from reelmart.functions.numbers import padded_integer_sql
+from reelmart.functions.numbers import padded_integer
 from reelmart.models import marts
 from reelmart.models import queries as models
 from reelmart.schemas import DETAIL_LISTS, TEXT
@@ -35,50 +35,50 @@ def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The release date of every accepted daily entry, as sent and as read."""
-    entries = _judged_daily(spark, data_dir).select("response_id", F.explode("entries").alias("entry"))
-    sent = F.col("entry")["openDt"]
-    return entries.select("response_id", sent.alias("sent"), dates.coerce_date(sent).alias("open_dt"))
+    sent = F.explode("entries.openDt").alias("sent")
+    entries = _judged_daily(spark, data_dir).select("response_id", sent)
+    return entries.withColumn("open_dt", dates.coerce_date("sent"))
 
 
 def try_cast_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored production year and running time, as text and as a number."""
-    return _read(spark, data_dir, "movie_details").selectExpr(
+    return _read(spark, data_dir, "movie_details").select(
         "moviecd",
         "prdtyear",
         "showtm",
-        f"{padded_integer_sql('prdtyear')} AS prdt_year",
-        f"{padded_integer_sql('showtm')} AS show_tm",
+        padded_integer("prdtyear").alias("prdt_year"),
+        padded_integer("showtm").alias("show_tm"),
     )
 
 
 def split_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last day in each raw weekly row's range."""
-    start, end = dates.range_bounds(F.col("showrange"))
+    start, end = dates.range_bounds("showrange")
     raw = _read(spark, data_dir, "weekly_boxoffice")
     return raw.select("moviecd", "showrange", start.alias("start_dt"), end.alias("end_dt"))
 
 
 def period_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day that each raw daily row describes."""
-    day = dates.chart_day(F.col("showrange")).alias("dt")
+    day = dates.chart_day("showrange").alias("dt")
     return _read(spark, data_dir, "daily_boxoffice").select("moviecd", "showrange", day)
 
 
 def parse_compact_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The release date in each movie's stored details."""
-    day = dates.compact_date(F.col("opendt")).alias("open_dt")
+    day = dates.compact_date("opendt").alias("open_dt")
     return _read(spark, data_dir, "movie_details").select("moviecd", "opendt", day)
 
 
 def parse_iso_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The release date in each raw daily row."""
-    day = dates.iso_date(F.trim("opendt")).alias("open_dt")
+    day = dates.iso_date("trim(opendt)").alias("open_dt")
     return _read(spark, data_dir, "daily_boxoffice").select("moviecd", "opendt", day)
 
 
 def parse_load_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load date of each raw daily row, in whichever spelling it has."""
-    day = dates.either_date(F.col("load_dt")).alias("loaded_on")
+    day = dates.either_date("load_dt").alias("loaded_on")
     return _read(spark, data_dir, "daily_boxoffice").select("moviecd", "load_dt", day)
 
 

@@ -72,7 +72,7 @@ def keep_daily_fact(warehouse: Warehouse, response_stream: DataFrame, details: D
             quarantine(warehouse, DAILY, rows)
             entries = (
                 with_model_names(rows, DAILY.record)
-                .withColumn("dt", chart_day(F.col("show_range")))
+                .withColumn("dt", chart_day("show_range"))
                 .dropna(subset=list(current.DAILY_KEY))
                 .select(*current.DAILY_KEY, "movie_nm", *schemas.MEASURES, *ENTRY_RECENCY)
             )

@@ -45,6 +45,6 @@ def stream_new_movie_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three services' timeouts and HTTP errors, hour by hour."""
-    folder = DataFolder(spark, data_dir)
+    folder = DataFolder(spark, data_dir, spread_documents=False)
     streams = {feed: folder.stream(f"{feed}_responses") for feed in ("daily", "weekly", "detail")}
     return monitors.keep_feed_health(Warehouse.scratch(spark), streams).read()

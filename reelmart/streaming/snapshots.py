@@ -25,12 +25,13 @@ LANDED_VERSIONS = TableSpec(
 
 
 def _judged(files: DataFrame, records: DataFrame) -> DataFrame:
-    faulty_record = F.when(F.col("fault").isNotNull(), F.col("record_no"))
+    fault = landed.first_fault()
+    faulty_record = F.when(fault.isNotNull(), F.col("record_no"))
     contents = records.groupBy("file_id").agg(
-        F.count("*").alias("records"), F.min_by("fault", faulty_record).alias("fault")
+        F.count("*").alias("records"), F.min_by(fault, faulty_record).alias("fault")
     )
     reason = (
-        F.when(compact_date(F.col("target_dt")).isNull(), "bad_date")
+        F.when(compact_date("target_dt").isNull(), "bad_date")
         .when(F.col("records").isNull(), "no_records")
         .otherwise(F.col("fault"))
     )

@@ -23,39 +23,28 @@ def check(request, spark):
 
     def check(function, expected):
         given = table_of(session, "value string", [(value,) for value in expected])
-        assert dict(given.select("value", function(F.col("value"))).collect()) == expected
+        assert dict(given.select("value", function("value")).collect()) == expected
 
     return check
 
 
-def as_column(sql_function):
-    return lambda _: F.expr(sql_function("value"))
-
-
 @pytest.mark.parametrize(
-    ("function", "sql_function", "expected"),
+    ("function", "expected"),
     [
         (
             dates.iso_date,
-            dates.iso_date_sql,
             {"2025-10-01": DAY, "2025-10-1": None, "2025-10-01 ": None, "2025-10-01\n": None},
         ),
         (
             dates.compact_date,
-            dates.compact_date_sql,
             {"20251001": DAY, "2025101": None, "202510011": None, "-20251001": None},
         ),
-        (dates.either_date, dates.either_date_sql, {"20251001": DAY, "2025-10-01": DAY}),
-        (
-            dates.chart_day,
-            dates.chart_day_sql,
-            {"20251001~20251002": DAY, "20251001": DAY, " 20251001": None},
-        ),
+        (dates.either_date, {"20251001": DAY, "2025-10-01": DAY, "2025-1-1": None}),
+        (dates.chart_day, {"20251001~20251002": DAY, "20251001": DAY, " 20251001": None}),
     ],
 )
-def test_dates_read_alike_as_columns_and_as_sql(check, function, sql_function, expected):
+def test_dates_are_read_in_their_exact_spelling_only(check, function, expected):
     check(function, expected | NOT_DATES)
-    check(as_column(sql_function), expected | NOT_DATES)
 
 
 def test_service_dates_may_be_padded(check):
@@ -75,7 +64,8 @@ def test_week_keys_follow_the_iso_week_year(check):
     keys = {"2025-12-28": "202552", "2025-12-29": "202601", "2021-01-03": "202053"}
     check(lambda value: dates.week_key(dates.iso_date(value)), keys)
     mondays = {"202601": date(2025, 12, 29), "202053": date(2020, 12, 28)}
-    check(dates.week_key_monday, mondays | dict.fromkeys(["202553", "202500", "20251", "abcdef", ""]))
+    no_weeks = dict.fromkeys(["202553", "202500", "20251", "abcdef", ""])
+    check(lambda value: dates.week_key_monday(F.col(value)), mondays | no_weeks)
 
 
 def test_integers_take_a_zero_fraction_but_no_other(check):
@@ -93,7 +83,7 @@ def test_decimals_go_half_away_from_zero(check):
 
 def test_stored_integers_may_only_be_padded(check):
     expected = {"121": 121, " +9 ": 9, "98.5": None, "": None, "n/a": None, "9" * 11: None}
-    check(as_column(numbers.padded_integer_sql), expected)
+    check(numbers.padded_integer, expected)
 
 
 def test_text_is_cut_between_code_points(check):
@@ -102,7 +92,8 @@ def test_text_is_cut_between_code_points(check):
 
 
 def test_title_keys_ignore_case_spacing_and_composition(check):
-    check(text.title_key, {DECOMPOSED: "가을바다", " Autumn\n SEA": "autumnsea", None: ""})
+    expected = {DECOMPOSED: "가을바다", " Autumn\n SEA": "autumnsea", None: ""}
+    check(lambda value: text.title_key(F.col(value)), expected)
 
 
 def test_lists_survive_null_and_empty(spark):

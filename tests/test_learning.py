@@ -72,7 +72,7 @@ def test_clusters_explain_most_of_the_spread(spark, data_dir):
 def test_later_figures_change_no_earlier_prediction(spark, samples, model, day, days_seen):
     split_on, changed_from = date(2026, 1, 26), date(2026, 2, 9)
     raw = DataFolder(spark, str(samples / "sf0.01")).read("daily_boxoffice")
-    is_later = chart_day(F.col("showrange")) >= changed_from
+    is_later = chart_day("showrange") >= changed_from
     changed = raw.withColumns({n: F.when(is_later, 7).otherwise(F.col(n)) for n in ("audicnt", "showcnt")})
 
     def earlier_predictions(rows):
