@@ -1,231 +1,115 @@
-"""The command line: one job per call, for any scheduler to run.
+"""The command line: one job or query per call, for any scheduler to run.
 
-The exit status is 1 if a job left out a date or a manifest, even though it loaded the others.
+The exit status is 1 if a job left out a date or a manifest, even though it loaded the others, and
+2 if an option or a setting is missing.
 """
 
 import argparse
 import logging
-import os
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date, timedelta
+from inspect import getdoc, signature
 
 from reelmart import catalogue
-from reelmart.feeds import schedule
-from reelmart.feeds.charts import DAILY, WEEK_MODES, WEEKLY
-from reelmart.plans import chart_loads, collection, detail_loads, maintenance, refresh, tables
-from reelmart.plans.backfill import backfill
-from reelmart.plans.chart_loads import LoadReport
+from reelmart.commands import COMMANDS, IncompleteLoad, MissingSetting
+from reelmart.feeds.charts import WEEK_MODES
 from reelmart.runtime import open_session
 from reelmart.sources.datasets import DataFolder
-from reelmart.sources.jdbc import SqlWarehouse
-from reelmart.sources.service import Fetcher, HttpTransport, RequestPolicy
 from reelmart.sources.warehouse import MART_SCHEMA, RAW_SCHEMA, Warehouse
-from reelmart.streaming import charts as live_charts
-from reelmart.streaming import monitors, snapshots
-
-SERVICE_KEY_VARIABLE = "REELMART_SERVICE_KEY"
 
 log = logging.getLogger(__name__)
 
 
-class IncompleteLoad(Exception):
-    """A job finished, but left part of its input out."""
-
-
-def _require_complete(*reports: LoadReport) -> None:
-    for report in reports:
-        log.info("Loaded %d rows on %d dates", sum(report.loaded.values()), len(report.loaded))
-    failed = [str(day) for report in reports for day in report.failed]
-    if failed:
-        raise IncompleteLoad(f"These dates were not loaded: {', '.join(sorted(failed))}")
-
-
-@dataclass(frozen=True)
-class Jobs:
-    """Each public method is a command, and its docstring that command's help."""
-
-    inputs: DataFolder
-    warehouse: Warehouse
-    options: argparse.Namespace
-
-    def collect(self) -> None:
-        """Call the services for the runs in the run log, and add the answers to the inputs."""
-        if not self.options.service_url or SERVICE_KEY_VARIABLE not in os.environ:
-            raise SystemExit(f"collect needs --service-url and {SERVICE_KEY_VARIABLE}")
-        transport = HttpTransport(self.options.service_url, os.environ[SERVICE_KEY_VARIABLE])
-        fetcher = Fetcher(transport, RequestPolicy(attempts=3, pause_seconds=0.2), self.options.workers)
-        runs = self.inputs.read("job_runs")
-        if self.options.dates:
-            runs = runs.where(schedule.target_day().isin(self.options.dates))
-        sent = collection.collect_feeds(
-            fetcher, runs, self._stored_details(), self.inputs, [self.options.week_mode]
-        )
-        sent.groupBy("feed", "error").count().orderBy("feed", "error").show()
-
-    def import_raw(self) -> None:
-        """Take over the three raw tables among the inputs."""
-        for feed in (DAILY, WEEKLY):
-            history = self.inputs.read(tables.raw_chart(feed).name)
-            chart_loads.import_history(self.warehouse, feed, history)
-        details = self.warehouse.table(tables.MOVIE_DETAILS)
-        details.append_new(self.inputs.read("movie_details"), "moviecd")
-
-    def publish_snapshots(self) -> None:
-        """Publish the daily responses as one CSV snapshot per date."""
-        responses = self.inputs.read("daily_responses")
-        published = chart_loads.publish_snapshots(self.warehouse, DAILY, responses, self.options.dates)
-        log.info("Published %d snapshots", len(published))
-
-    def load_daily(self) -> None:
-        """Load the daily responses into the raw daily table."""
-        responses = self.inputs.read("daily_responses")
-        _require_complete(chart_loads.load_daily_responses(self.warehouse, responses, self.options.dates))
-
-    def load_files(self) -> None:
-        """Load the landed CSV files into the raw daily table."""
-        files = self.inputs.read("daily_files")
-        _require_complete(chart_loads.load_landed_files(self.warehouse, files, self.options.dates))
-
-    def load_weekly(self) -> None:
-        """Load one week mode's responses into its raw table."""
-        responses, options = self.inputs.read("weekly_responses"), self.options
-        _require_complete(
-            chart_loads.load_weekly_responses(self.warehouse, responses, options.dates, options.week_mode)
-        )
-
-    def load_details(self) -> None:
-        """Add details for the charted movies that have none."""
-        responses = map(self.inputs.read, ("daily_responses", "detail_responses"))
-        detail_loads.add_new_movies(self.warehouse, *responses, self.options.dates)
-
-    def load_manifests(self) -> None:
-        """Add the movie documents that the landed manifests list."""
-        landed = map(self.inputs.read, ("load_manifests", "detail_files"))
-        failed = detail_loads.load_manifests(self.warehouse, *landed).count()
-        if failed:
-            raise IncompleteLoad(f"{failed} manifests failed; see {tables.FAILED_MANIFESTS.name}")
-
-    def refresh_details(self) -> None:
-        """Replace stored details by the newest responses, and rebuild the movie history."""
-        responses = self.inputs.read("detail_responses")
-        detail_loads.refresh_details(self.warehouse, responses)
-        maintenance.rebuild_movie_history(self.warehouse, responses)
-
-    def refresh_staging(self) -> None:
-        """Publish the staging views."""
-        for spec in (tables.raw_chart(DAILY), tables.raw_chart(WEEKLY), tables.MOVIE_DETAILS):
-            self.warehouse.existing(spec)
-        refresh.publish_staging(self.warehouse)
-
-    def refresh_marts(self) -> None:
-        """Publish the staging views, and rebuild the dimension and both facts."""
-        self.refresh_staging()
-        refresh.mart_summary(refresh.rebuild_marts(self.warehouse)).show(truncate=False)
-
-    def extend_marts(self) -> None:
-        """Rebuild the dimension, and append only newer days and weeks to the facts."""
-        self.refresh_staging()
-        refresh.mart_summary(refresh.extend_marts(self.warehouse)).show(truncate=False)
-
-    def upsert_fact(self) -> None:
-        """Merge the raw daily rows of the given load dates into the current daily fact."""
-        load_days = self.options.dates and [day.isoformat() for day in self.options.dates]
-        raw = self.warehouse.existing(tables.raw_chart(DAILY)).read(load_days)
-        maintenance.upsert_daily_fact(self.warehouse, raw, self._stored_details())
-
-    def repair_fact(self) -> None:
-        """Fill in the daily fact rows of movies whose details are fetched but not stored."""
-        late = maintenance.late_movies(self._stored_details(), self.inputs.read("detail_responses"))
-        maintenance.repair_daily_fact(self.warehouse, late)
+def _days(text: str) -> list[date]:
+    """The days of ``FIRST..LAST``, both included, or a single one."""
+    first, _, last = text.partition("..")
+    start, end = date.fromisoformat(first), date.fromisoformat(last or first)
+    if end < start:
+        raise argparse.ArgumentTypeError(f"{text} ends before it starts")
+    return [start + timedelta(days) for days in range((end - start).days + 1)]
 
-    def compact(self) -> None:
-        """Write a copy of the raw daily table without exact repeats."""
-        maintenance.compact_daily(self.warehouse, self.warehouse.existing(tables.raw_chart(DAILY)).read())
 
-    def backfill(self) -> None:
-        """Load all three feeds from their responses, and rebuild the star schema."""
-        logs = map(self.inputs.read, ("daily_responses", "weekly_responses", "detail_responses"))
-        reports = backfill(self.warehouse, *logs, self.options.dates)
-        _require_complete(reports["daily"], reports["weekly"])
-
-    def publish_weekly_fact(self) -> None:
-        """Publish the stored weekly fact to the database in the spark.reelmart.jdbc.* settings."""
-        database = SqlWarehouse.configured(self.warehouse.spark)
-        if database is None:
-            raise SystemExit("publish-weekly-fact needs the setting spark.reelmart.jdbc.url")
-        fact = self.warehouse.existing(tables.WEEKLY_FACT)
-        database.publish(fact.read(), tables.WEEKLY_FACT.name)
-
-    def stream_files(self) -> None:
-        """Load the CSV files that have landed since the last run."""
-        snapshots.ingest_landed_files(self.warehouse, self._stream("daily_files"))
-
-    def stream_daily_fact(self) -> None:
-        """Bring the live daily fact up to date with newly saved responses."""
-        live_charts.keep_daily_fact(self.warehouse, self._stream("daily_responses"), self._stored_details())
-
-    def stream_weekly_chart(self) -> None:
-        """Bring the live weekly chart up to date with newly arrived raw rows."""
-        live_charts.keep_weekly_chart(self.warehouse, self._stream("weekly_boxoffice"))
-
-    def stream_genre_totals(self) -> None:
-        """Bring the daily genre totals up to date with newly arrived raw rows."""
-        loads = self._stream("daily_boxoffice")
-        live_charts.keep_genre_totals(self.warehouse, loads, self._stored_details())
-
-    def stream_movie_queue(self) -> None:
-        """Bring the queue of movies that wait for details up to date."""
-        streams = map(self._stream, ("daily_responses", "detail_responses"))
-        monitors.keep_movie_queue(self.warehouse, *streams, self._stored_details())
-
-    def stream_feed_health(self) -> None:
-        """Bring the services' hourly failure counts up to date."""
-        streams = {feed: self._stream(f"{feed}_responses") for feed in ("daily", "weekly", "detail")}
-        monitors.keep_feed_health(self.warehouse, streams)
-
-    def _stream(self, name: str) -> DataFrame:
-        return self.inputs.stream(name, self.options.files_per_batch)
-
-    def _stored_details(self) -> DataFrame:
-        return self.warehouse.table(tables.MOVIE_DETAILS).read()
-
-
-def _commands() -> dict[str, Callable[[Jobs], None]]:
-    members = vars(Jobs).items()
-    return {name.replace("_", "-"): job for name, job in members if not name.startswith("_")}
+# The option behind each parameter that a command can have.
+_OPTIONS = {
+    "warehouse": ("--warehouse", {"required": True, "help": "folder of tables and checkpoints"}),
+    "inputs": ("--data", {"help": "folder of the inputs; default: WAREHOUSE/inputs"}),
+    "dates": (
+        "--date",
+        {"type": _days, "action": "extend", "help": "YYYY-MM-DD or FIRST..LAST; default: all"},
+    ),
+    "week_mode": (
+        "--week-mode",
+        {"choices": WEEK_MODES, "default": "0", "help": "full week (default), weekend or weekdays"},
+    ),
+    "service_url": ("--service-url", {"required": True, "help": "base URL of the services"}),
+    "workers": ("--workers", {"type": int, "default": 8, "help": "requests in flight"}),
+    "files_per_batch": (
+        "--files-per-batch",
+        {"type": int, "default": 1_000, "help": "most files in one batch"},
+    ),
+}
+
+
+def _summary(function: Callable) -> str:
+    return getdoc(function).partition("\n")[0]
+
+
+def _list_queries(options: argparse.Namespace) -> None:
+    queries = catalogue.queries()
+    if options.name:
+        print(getdoc(queries[options.name]))
+        return
+    for name, query in queries.items():
+        print(f"{name:30}{_summary(query)}")
+
+
+def _run_query(options: argparse.Namespace) -> None:
+    query = catalogue.queries()[options.name]
+    parameters = signature(query).parameters.values()
+    dated = [parameter.name for parameter in parameters if parameter.annotation is date]
+    if options.cutoff and not dated:
+        raise MissingSetting(f"{options.name} has no date for --cutoff to set.")
+    cutoff = dict.fromkeys(dated, options.cutoff) if options.cutoff else {}
+    result = query(open_session(f"reelmart {options.name}"), options.data, **cutoff)
+    if options.out:
+        result.write.parquet(options.out)
+    else:
+        result.show(truncate=False)
+
+
+def _run_job(options: argparse.Namespace) -> None:
+    spark = open_session(f"reelmart {options.command}")
+    job = COMMANDS[options.command]
+    arguments = {name: getattr(options, name) for name in signature(job).parameters}
+    warehouse = Warehouse(spark, options.warehouse, options.raw_schema, options.mart_schema)
+    arguments["warehouse"] = warehouse
+    if "inputs" in arguments:
+        arguments["inputs"] = DataFolder(spark, options.inputs or warehouse.path("inputs"))
+    job(**arguments)
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--warehouse", required=True, help="folder of the tables and checkpoints")
-    shared.add_argument("--data", help="folder of the inputs; default: WAREHOUSE/inputs")
-    shared.add_argument(
-        "--date",
-        dest="dates",
-        metavar="YYYY-MM-DD",
-        type=date.fromisoformat,
-        action="append",
-        help="a date to collect or load; may be repeated; default: all",
-    )
-    shared.add_argument("--week-mode", choices=WEEK_MODES, default="0", help="week, weekend, weekdays")
-    shared.add_argument("--raw-schema", default=RAW_SCHEMA)
-    shared.add_argument("--mart-schema", default=MART_SCHEMA)
-    shared.add_argument("--service-url", help="base URL of the services, for collect")
-    shared.add_argument("--workers", type=int, default=8, help="requests in flight, for collect")
-    shared.add_argument("--files-per-batch", type=int, help="largest batch, for the streams")
-
     parser = argparse.ArgumentParser(prog="reelmart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in _commands().items():
-        commands.add_parser(name, parents=[shared], help=job.__doc__, description=job.__doc__)
+    for name, job in COMMANDS.items():
+        command = commands.add_parser(name, help=_summary(job), description=getdoc(job))
+        for parameter in signature(job).parameters:
+            flag, settings = _OPTIONS[parameter]
+            command.add_argument(flag, dest=parameter, **settings)
+        command.add_argument("--raw-schema", default=RAW_SCHEMA, help="default: %(default)s")
+        command.add_argument("--mart-schema", default=MART_SCHEMA, help="default: %(default)s")
+        command.set_defaults(run=_run_job)
+
     query = commands.add_parser("query", help="Run a report, audit or step on a data folder.")
     query.add_argument("name", choices=catalogue.queries(), metavar="NAME")
-    query.add_argument("--data", required=True, help="folder of the inputs")
-    query.add_argument("--out", help="new folder for the result as Parquet; default: show its start")
-    commands.add_parser("list", help="List the names that query takes.")
+    query.add_argument("--data", required=True, help="folder of inputs, or WAREHOUSE/raw_data")
+    query.add_argument("--cutoff", type=date.fromisoformat, help="the as-of or split date, if any")
+    query.add_argument("--out", help="new folder for the result as Parquet; default: show it")
+    query.set_defaults(run=_run_query)
+
+    listing = commands.add_parser("list", help="List the queries, or describe one.")
+    listing.add_argument("name", nargs="?", choices=catalogue.queries(), metavar="NAME")
+    listing.set_defaults(run=_list_queries)
     return parser
 
 
@@ -234,25 +118,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("reelmart").setLevel(logging.INFO)
-    if options.command == "list":
-        for name, query in catalogue.queries().items():
-            print(f"{name:30}{query.__doc__}")
-        return 0
-
-    spark = open_session(f"reelmart {options.command}")
-    if options.command == "query":
-        result = catalogue.queries()[options.name](spark, options.data)
-        if options.out:
-            result.write.parquet(options.out)
-        else:
-            result.show(truncate=False)
-        return 0
-
-    warehouse = Warehouse(spark, options.warehouse, options.raw_schema, options.mart_schema)
-    inputs = DataFolder(spark, options.data or warehouse.path("inputs"))
     try:
-        _commands()[options.command](Jobs(inputs, warehouse, options))
-    except IncompleteLoad as shortfall:
-        log.error("%s", shortfall)
-        return 1
+        options.run(options)
+    except (IncompleteLoad, MissingSetting) as problem:
+        log.error("%s", problem)
+        return 1 if isinstance(problem, IncompleteLoad) else 2
     return 0

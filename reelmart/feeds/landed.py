@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from reelmart.feeds.charts import DAILY, is_too_wide
+from reelmart.feeds.responses import Dates, requested_on
 from reelmart.functions.dates import compact_date
 from reelmart.functions.numbers import is_plain_number
 from reelmart.functions.text import non_empty
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import known_in, lookup
 from reelmart.operators.latest import latest_per_key, top_per_key
 from reelmart.schemas import BIGINT, DAILY_BOXOFFICE, INT, PERCENT, TEXT, chart_width
 from reelmart.sources.csv_text import csv_records
@@ -22,9 +23,14 @@ _SHORT_NUMERALS = {INT: r"-?\d{1,9}", BIGINT: r"-?\d{1,18}", PERCENT: r"-?\d{1,1
 _NUMBERS = [field for field in DAILY_BOXOFFICE if field.dataType != TEXT]
 
 
-def newest_versions(files: DataFrame) -> DataFrame:
-    """The version of each file that landed last."""
-    return latest_per_key(files, ["object_key"], VERSION_ORDER)
+def newest_versions(files: DataFrame, dates: Dates = None) -> DataFrame:
+    """The version of each file that landed last, if it is for one of the dates."""
+    newest = latest_per_key(files, ["object_key"], VERSION_ORDER)
+    if dates is None:
+        return newest
+    # A later version may have moved a file to another date, so all versions compete, but only by
+    # their ids. The text is read for the wanted dates alone.
+    return known_in(requested_on(files, dates), requested_on(newest, dates), "file_id")
 
 
 def _error(column: str, value: str, reason: str) -> Column:

@@ -1,6 +1,6 @@
 """What the logs of saved responses have in common."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 RECENCY = ("fetched_at", "response_id")
 FIRST_ERROR_STATUS = 400
 
-Dates = date | Iterable[date] | None
+# The dates that a job is to handle: one, several, or None for all.
+Dates = date | Collection[date] | None
 
 
 def was_answered() -> Column:
@@ -23,9 +24,18 @@ def is_accepted() -> Column:
     return F.col("reason").isNull()
 
 
-def requested_on(rows: DataFrame, dates: Dates) -> DataFrame:
-    """The rows whose ``target_dt`` is the given date or one of them; all rows for None."""
+def iso_dates(dates: Dates) -> list[str] | None:
+    """The given date or dates as ``yyyy-MM-dd``, each once and in order."""
     if dates is None:
-        return rows
-    days = [dates] if isinstance(dates, date) else dates
-    return rows.where(F.col("target_dt").isin([f"{day:%Y%m%d}" for day in days]))
+        return None
+    return sorted({day.isoformat() for day in ([dates] if isinstance(dates, date) else dates)})
+
+
+def target_dates(dates: Dates) -> list[str]:
+    """The given date or dates as the service takes them, ``yyyyMMdd``."""
+    return [day.replace("-", "") for day in iso_dates(dates) or ()]
+
+
+def requested_on(rows: DataFrame, dates: Dates) -> DataFrame:
+    """The rows whose ``target_dt`` is among the dates."""
+    return rows if dates is None else rows.where(F.col("target_dt").isin(target_dates(dates)))

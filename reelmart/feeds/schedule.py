@@ -1,15 +1,20 @@
-"""Which charts to ask for. Everything follows from the run log; nothing here reads a clock."""
+"""Which charts to ask for. It follows from the run log or given dates, never from a clock."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.feeds.responses import Dates, target_dates
 from reelmart.functions.dates import chart_day, compact_text, local_date, week_key
 from reelmart.functions.numbers import or_zero
 
 MARKET_ZONE = "Asia/Seoul"
 
+# The job that fetches each feed's chart.
+CHART_JOBS = {"daily": "daily_extract", "weekly": "weekly_load"}
+
+_FULL_WEEK = "0"
 _SUNDAY = 6
 
 # What each job derives from its target date: its request, and where its snapshot is kept.
@@ -53,25 +58,41 @@ def run_requests(runs: DataFrame, zone: str = MARKET_ZONE, lag_days: int = 1) ->
     return dated.withColumns({name: by_job(patterns) for name, patterns in _NAMES_BY_JOB.items()})
 
 
-def chart_requests(runs: DataFrame, week_modes: Sequence[str]) -> DataFrame:
-    """The distinct chart requests that the runs make. A date and mode always gets the same id."""
+def _as_requests(asked: DataFrame) -> DataFrame:
+    """Add ``feed`` and ``request_id`` to dates and week modes. The same pair keeps the same id."""
+    return asked.select(
+        "target_dt",
+        "week_gb",
+        F.when(F.col("week_gb").isNull(), "daily").otherwise("weekly").alias("feed"),
+        F.concat_ws("", "target_dt", "week_gb").cast("bigint").alias("request_id"),
+    )
+
+
+def chart_requests(runs: DataFrame, week_modes: Sequence[str] = (_FULL_WEEK,)) -> DataFrame:
+    """The distinct chart requests that the runs make."""
     job = F.col("job_name")
     modes = F.when(job == "weekly_load", F.lit(list(week_modes))).when(
-        job.isin("daily_extract", "detail_load"), F.array(F.lit(None).cast("string"))
-    )
-    return (
-        runs.select(compact_text(target_day()).alias("target_dt"), F.explode(modes).alias("week_gb"))
-        .distinct()
-        .withColumn("feed", F.when(F.col("week_gb").isNull(), "daily").otherwise("weekly"))
-        .withColumn("request_id", F.concat_ws("", "target_dt", "week_gb").cast("bigint"))
+        job.isin("daily_extract", "detail_load"), F.lit([None])
     )
+    day = compact_text(target_day()).alias("target_dt")
+    return _as_requests(runs.select(day, F.explode(modes).alias("week_gb")).distinct())
+
+
+def requests_for_dates(spark: SparkSession, dates: Dates, week_modes: Sequence[str]) -> DataFrame:
+    """A daily request for each date, and a weekly one in each week mode."""
+    asked = [(day, mode) for day in target_dates(dates) for mode in (None, *week_modes)]
+    return _as_requests(spark.createDataFrame(asked, "target_dt string, week_gb string"))
+
+
+def requests_for_gaps(gaps: DataFrame) -> DataFrame:
+    """The requests that would fill the rows of :func:`missing_charts`."""
+    return _as_requests(gaps.withColumn("week_gb", F.when(F.col("feed") == "weekly", _FULL_WEEK)))
 
 
 def missing_charts(runs: DataFrame, daily: DataFrame, weekly: DataFrame) -> DataFrame:
     """The days and Sundays of the scheduled period without chart rows, and the runs made for them."""
     runs_per_day = runs.groupBy(target_day().alias("day")).agg(
-        F.count_if(F.col("job_name") == "daily_extract").alias("daily"),
-        F.count_if(F.col("job_name") == "weekly_load").alias("weekly"),
+        *(F.count_if(F.col("job_name") == job).alias(feed) for feed, job in CHART_JOBS.items())
     )
     period = (
         runs_per_day.select(F.sequence(F.min("day"), F.max("day")).alias("days"))

@@ -4,7 +4,7 @@ The facts carry the measures as the service reported them. A movie stored with c
 has several dimension rows and so multiplies its fact rows; ``detail_key_conflicts`` reports those.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import week_center
@@ -31,11 +31,12 @@ def daily_fact(daily_chart: DataFrame, dimension: DataFrame) -> DataFrame:
     return enrich(daily_chart, dimension).select(*DAILY_FACT)
 
 
+def week_dates(start: Column, end: Column) -> dict[str, Column]:
+    """The weekly fact's columns for a week's first, last and middle day."""
+    return {"week_start_dt": start, "week_end_dt": end, "week_center_dt": week_center(start)}
+
+
 def weekly_fact(weekly_chart: DataFrame, dimension: DataFrame) -> DataFrame:
-    """How each movie did in each week, with the week's first, last and middle day."""
-    week_dates = {
-        "week_start_dt": F.col("start_range"),
-        "week_end_dt": F.col("end_range"),
-        "week_center_dt": week_center(F.col("start_range")),
-    }
-    return enrich(weekly_chart, dimension).withColumns(week_dates).select(*WEEKLY_FACT)
+    """How each movie did in each week."""
+    dated = weekly_chart.withColumns(week_dates(F.col("start_range"), F.col("end_range")))
+    return enrich(dated, dimension).select(*WEEKLY_FACT)

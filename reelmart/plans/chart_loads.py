@@ -7,15 +7,16 @@ that load date, so reruns add nothing. If it fails, or has no rows, the stored o
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.feeds import charts, landed
 from reelmart.feeds.charts import DAILY, WEEK_MODES, ChartFeed
-from reelmart.feeds.responses import Dates, is_accepted, requested_on
-from reelmart.functions.dates import respell_as_iso
+from reelmart.feeds.responses import Dates, is_accepted, iso_dates, requested_on
+from reelmart.functions.dates import compact_date, respell_as_iso
 from reelmart.operators.columns import conform
 from reelmart.plans import tables
 from reelmart.runtime import cached
@@ -27,13 +28,21 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The rows of each loaded date and the bad rows of each failed one, by ``yyyy-MM-dd``.
+    """What became of each date, by ``yyyy-MM-dd``.
 
-    Rows whose date is not a real one fail under None.
+    ``loaded`` counts the stored rows of the dates that passed, and ``failed`` the bad rows of those
+    that did not; rows whose date is not a real one fail under None. ``empty`` has the dates that
+    were asked for but brought no rows at all.
     """
 
     loaded: dict[str, int]
     failed: dict[str | None, int]
+    empty: set[str]
+
+    @property
+    def left_out(self) -> list[str]:
+        """The failed and the empty dates, in order."""
+        return sorted(map(str, [*self.failed, *self.empty]))
 
 
 def import_history(warehouse: Warehouse, feed: ChartFeed, raw: DataFrame) -> Table:
@@ -49,20 +58,19 @@ def snapshots_of(warehouse: Warehouse, feed: ChartFeed) -> SnapshotFolder:
     return SnapshotFolder(warehouse.spark, warehouse.path("snapshots", feed.name), feed.record)
 
 
-def quarantine(warehouse: Warehouse, feed: ChartFeed, judged: DataFrame) -> Table:
-    """Store the rejected ones among judged responses, each once, and return their table."""
-    table = warehouse.table(tables.chart_quarantine(feed))
-    table.append_new(judged.where(~is_accepted()), "response_id")
-    return table
-
-
 def publish_snapshots(
     warehouse: Warehouse, feed: ChartFeed, responses: DataFrame, dates: Dates = None
-) -> list[str]:
-    """Publish a CSV snapshot for each requested date that has rows, and return those dates."""
+) -> LoadReport:
+    """Publish a CSV snapshot for each requested date that has rows. No date fails here."""
     with _extracted(warehouse, feed, requested_on(responses, dates)) as rows:
-        snapshots_of(warehouse, feed).publish(rows)
-        return sorted(row.load_dt for row in rows.select("load_dt").distinct().collect())
+        snapshots_of(warehouse, feed).publish(rows.where(is_accepted()))
+        return _check_dates(rows, F.when(is_accepted(), False), dates)
+
+
+def load_snapshots(warehouse: Warehouse, feed: ChartFeed, dates: Dates = None) -> LoadReport:
+    """Load a feed's published snapshots into its raw table."""
+    rows = snapshots_of(warehouse, feed).read(iso_dates(dates))
+    return _store_dates(warehouse, feed, rows, _check_dates(rows, charts.is_too_wide(feed), dates))
 
 
 def load_daily_responses(
@@ -70,7 +78,8 @@ def load_daily_responses(
 ) -> LoadReport:
     """Load saved daily responses straight into the raw daily table."""
     with _extracted(warehouse, DAILY, requested_on(responses, dates)) as rows:
-        return _load_dates(warehouse, DAILY, rows, charts.is_too_wide(DAILY))
+        report = _check_dates(rows, F.when(is_accepted(), charts.is_too_wide(DAILY)), dates)
+        return _store_dates(warehouse, DAILY, rows.where(is_accepted()), report)
 
 
 def load_weekly_responses(
@@ -80,17 +89,26 @@ def load_weekly_responses(
     feed = WEEK_MODES[week_mode]
     of_mode = responses.where(F.col("week_gb") == week_mode)
     published = publish_snapshots(warehouse, feed, of_mode, dates)
-    rows = snapshots_of(warehouse, feed).read(published)
-    return _load_dates(warehouse, feed, rows, charts.is_too_wide(feed))
+    report = load_snapshots(warehouse, feed, [date.fromisoformat(day) for day in published.loaded])
+    return replace(report, empty=published.empty)
 
 
 def load_landed_files(warehouse: Warehouse, files: DataFrame, dates: Dates = None) -> LoadReport:
     """Load the newest version of each landed daily CSV file, and store the errors found."""
-    # A file's newest version counts even if it moved the file to another date.
-    newest = requested_on(landed.newest_versions(files), dates)
+    newest = landed.newest_versions(files, dates)
+    file_dates = newest.select(compact_date("target_dt").cast("string").alias("load_dt"))
     with cached(landed.checked_records(newest)) as records:
         store_errors(warehouse, records)
-        return _load_dates(warehouse, DAILY, records, landed.first_fault().isNotNull())
+        evidence = records.unionByName(file_dates, allowMissingColumns=True)
+        report = _check_dates(evidence, F.array_size("errors") > 0, dates)
+        return _store_dates(warehouse, DAILY, records, report)
+
+
+def quarantine(warehouse: Warehouse, feed: ChartFeed, judged: DataFrame) -> Table:
+    """Store the rejected ones among judged responses, each once, and return their table."""
+    table = warehouse.table(tables.chart_quarantine(feed))
+    table.append_new(judged.where(~is_accepted()), "response_id")
+    return table
 
 
 def store_errors(warehouse: Warehouse, records: DataFrame) -> Table:
@@ -102,23 +120,31 @@ def store_errors(warehouse: Warehouse, records: DataFrame) -> Table:
 
 @contextmanager
 def _extracted(warehouse: Warehouse, feed: ChartFeed, responses: DataFrame) -> Iterator[DataFrame]:
-    """Parse responses once, quarantine the rejects and yield the rows of the newest good ones."""
+    """Parse responses once, quarantine the rejects and yield the rows of all but superseded ones."""
     judged = charts.drop_superseded(charts.judge_charts(responses, feed))
     with cached(charts.chart_rows(judged, feed)) as rows:
         quarantine(warehouse, feed, rows)
-        yield rows.where(is_accepted())
+        yield rows
 
 
-def _load_dates(warehouse: Warehouse, feed: ChartFeed, rows: DataFrame, is_bad: Column) -> LoadReport:
-    table = warehouse.table(tables.raw_chart(feed))
-    bad_rows = F.count_if(is_bad | F.col("load_dt").isNull())
-    per_date = rows.groupBy("load_dt").agg(F.count("*"), bad_rows).collect()
-    report = LoadReport(
-        loaded={day: count for day, count, bad in per_date if not bad},
+def _check_dates(rows: DataFrame, is_bad: Column, dates: Dates) -> LoadReport:
+    """Decide each ``load_dt``. A row on which ``is_bad`` is null only shows that it was asked for."""
+    is_bad = F.when(is_bad.isNotNull(), is_bad | F.col("load_dt").isNull())
+    per_date = rows.groupBy("load_dt").agg(F.count(is_bad), F.count_if(is_bad)).collect()
+    asked = {day for day, _, _ in per_date if day}.union(iso_dates(dates) or ())
+    return LoadReport(
+        loaded={day: count for day, count, bad in per_date if count and not bad},
         failed={day: bad for day, _, bad in per_date if bad},
+        empty=asked - {day for day, count, _ in per_date if count},
     )
-    if report.failed:
-        log.warning("%s keeps its rows for these dates with bad rows: %s", table.name, report.failed)
+
+
+def _store_dates(
+    warehouse: Warehouse, feed: ChartFeed, rows: DataFrame, report: LoadReport
+) -> LoadReport:
+    table = warehouse.table(tables.raw_chart(feed))
+    if report.left_out:
+        log.warning("%s keeps its rows for these dates: %s", table.name, report.left_out)
     if report.loaded:
         table.replace_partitions(rows.where(F.col("load_dt").isin(list(report.loaded))))
     return report

@@ -3,13 +3,12 @@
 Fetching and loading are kept apart so that a load can be repeated without spending a request.
 """
 
-from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.feeds import charts, schedule
+from reelmart.feeds import charts
 from reelmart.operators.columns import union_all
 from reelmart.operators.joins import unknown_in
 from reelmart.sources.datasets import SCHEMAS, DataFolder
@@ -39,18 +38,14 @@ def fetch_unknown_details(service: Service, charted: DataFrame, stored: DataFram
 
 
 def collect_feeds(
-    service: Service,
-    runs: DataFrame,
-    stored_details: DataFrame,
-    logs: DataFolder,
-    week_modes: Sequence[str] = ("0",),
+    service: Service, requests: DataFrame, stored_details: DataFrame, logs: DataFolder
 ) -> DataFrame:
-    """Fetch the charts that ``runs`` ask for, then details of the unknown movies in the daily ones.
+    """Fetch the requested charts, then the details of the unknown movies in the daily ones.
 
     All answers, failures included, are added to the three response logs in ``logs``. Returns one
     row per request with its status, its error and the size of its body.
     """
-    chart_answers = fetch_chart_requests(service, schedule.chart_requests(runs, week_modes))
+    chart_answers = fetch_chart_requests(service, requests)
     answers = {
         feed: _add_to_log(logs, f"{feed}_responses", chart_answers.where(F.col("feed") == feed))
         for feed in ("daily", "weekly")

@@ -2,7 +2,7 @@
 
 from reelmart.feeds import duckdb_sql as feeds
 from reelmart.feeds.charts import DAILY, WEEKDAY, WEEKEND, WEEKLY, ChartFeed
-from reelmart.functions.duckdb_sql import compact_date, cut_to_width
+from reelmart.functions.duckdb_sql import compact_date, cut_to_width, iso_date
 from reelmart.models import duckdb_sql as models
 from reelmart.schemas import TEXT, chart_width
 
@@ -177,6 +177,14 @@ FACT_DAILY_UPSERT = f"""
     FROM ({models.CURRENT_DAILY}) LEFT JOIN ({models.MOVIE_PROFILES}) USING (movie_cd)
 """
 
+FACT_WEEKLY_UPSERT = f"""
+    SELECT year_week_time, movie_cd, coalesce(movie_nm, stored_nm) AS movie_nm,
+        {iso_date("trim(start_range, ' ')")} AS week_start_dt,
+        {iso_date("trim(end_range, ' ')")} AS week_end_dt, week_start_dt + 3 AS week_center_dt,
+        {models.MEASURE_LIST}, genre_nm, nation_nm, load_dt
+    FROM ({models.CURRENT_WEEKLY}) LEFT JOIN ({models.MOVIE_PROFILES}) USING (movie_cd)
+"""
+
 RAW_DAILY_COMPACTION = f"""
     SELECT *, count(*) AS copies FROM ({respelled("daily_boxoffice")}) GROUP BY ALL
 """

@@ -6,31 +6,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.feeds import details
-from reelmart.functions.dates import compact_date, respell_as_iso
+from reelmart.functions.dates import compact_date, iso_date, respell_as_iso
 from reelmart.functions.lists import main_name
-from reelmart.models import current, movies
+from reelmart.models import current, marts, movies
 from reelmart.operators.joins import known_in, lookup
 from reelmart.operators.latest import latest_per_key
 from reelmart.operators.versions import version_history
 from reelmart.plans import tables
 from reelmart.plans.detail_loads import not_stored
-from reelmart.runtime import materialize
-from reelmart.schemas import DAILY_BOXOFFICE, DAILY_RECORD
+from reelmart.runtime import cached, materialize
+from reelmart.schemas import DAILY_BOXOFFICE, DAILY_RECORD, WEEKLY_RECORD
 from reelmart.sources.warehouse import Table, Warehouse
 
 
-def merge_daily_rows(
-    table: Table, arriving: DataFrame, precedence: Sequence[str], stored_details: DataFrame
+def merge_chart_rows(
+    table: Table,
+    arriving: DataFrame,
+    key: Sequence[str],
+    precedence: Sequence[str],
+    stored_details: DataFrame,
 ) -> None:
-    """Merge chart rows into a fact that has exactly one row per day and movie.
+    """Merge chart rows into a fact that has exactly one row per ``key``, a period and a movie.
 
-    Only the days in the batch are rewritten. Stored and arriving rows compete by the same
+    Only the periods in the batch are rewritten. Stored and arriving rows compete by the same
     ``precedence``, so neither the order of batches nor repeating one matters.
     """
     arriving = arriving.withColumnRenamed("movie_nm", "reported_nm")
     order = ["reported_nm" if column == "movie_nm" else column for column in precedence]
     stored = table.read_beside(arriving).select(*arriving.columns)
-    winners = latest_per_key(stored.unionByName(arriving), current.DAILY_KEY, order)
+    winners = latest_per_key(stored.unionByName(arriving), key, order)
     named = winners.withColumn("movie_nm", F.col("reported_nm"))
     table.replace_partitions(movies.labelled(named, stored_details))
 
@@ -38,8 +42,18 @@ def merge_daily_rows(
 def upsert_daily_fact(warehouse: Warehouse, raw: DataFrame, stored_details: DataFrame) -> Table:
     """Merge late and restated raw rows into the current daily fact. The latest load wins."""
     table = warehouse.table(tables.CURRENT_DAILY_FACT)
-    precedence = current.precedence(DAILY_RECORD)
-    merge_daily_rows(table, current.daily_versions(raw), precedence, stored_details)
+    versions, precedence = current.daily_versions(raw), current.precedence(DAILY_RECORD)
+    merge_chart_rows(table, versions, current.DAILY_KEY, precedence, stored_details)
+    return table
+
+
+def upsert_weekly_fact(warehouse: Warehouse, raw: DataFrame, stored_details: DataFrame) -> Table:
+    """Merge raw rows into the current weekly fact, so that final figures replace provisional ones."""
+    table = warehouse.table(tables.CURRENT_WEEKLY_FACT)
+    dates = marts.week_dates(iso_date("trim(start_range)"), iso_date("trim(end_range)"))
+    versions = current.weekly_versions(raw).withColumns(dates)
+    precedence = current.precedence(WEEKLY_RECORD)
+    merge_chart_rows(table, versions, current.WEEKLY_KEY, precedence, stored_details)
     return table
 
 
@@ -96,9 +110,7 @@ def rebuild_movie_history(warehouse: Warehouse, detail_responses: DataFrame) ->
         main_name("info.genres", "genreNm").alias("genre_nm"),
         main_name("info.nations", "nationNm").alias("nation_nm"),
     )
-    one_per_instant = latest_per_key(observed, ["movie_cd", "fetched_at"], ["response_id"])
-    table = warehouse.table(tables.MOVIE_HISTORY)
-    table.replace(
-        version_history(one_per_instant, "movie_cd", "fetched_at", list(tables.TRACKED_ATTRIBUTES))
-    )
+    table, tracked = warehouse.table(tables.MOVIE_HISTORY), list(tables.TRACKED_ATTRIBUTES)
+    with cached(latest_per_key(observed, ["movie_cd", "fetched_at"], ["response_id"])) as instants:
+        table.replace(version_history(instants, "movie_cd", "fetched_at", tracked))
     return table

@@ -219,6 +219,18 @@ def fact_daily_upsert(
     return table.read().drop(*tables.TIE_BREAKERS)
 
 
+def fact_weekly_upsert(
+    spark: SparkSession, data_dir: str, first_batch_through: date = FIRST_BATCH_THROUGH
+) -> DataFrame:
+    """One row per week and movie, after merging the loads up to a date and then all others."""
+    warehouse = Warehouse.scratch(spark)
+    raw, stored_details = read_inputs(spark, data_dir, "weekly_boxoffice", "movie_details")
+    is_early = loaded_by(first_batch_through)
+    maintenance.upsert_weekly_fact(warehouse, raw.where(is_early), stored_details)
+    table = maintenance.upsert_weekly_fact(warehouse, raw.where(~is_early), stored_details)
+    return table.read().select(*schemas.WEEKLY_FACT, "load_dt")
+
+
 def raw_daily_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw daily table with its load dates spelled one way and exact repeats collapsed."""
     folder, warehouse = _open(spark, data_dir)

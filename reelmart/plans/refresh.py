@@ -79,7 +79,9 @@ def extend_daily_fact(warehouse: Warehouse, daily_chart: DataFrame, dimension: D
     Stored rows never change, so late rows and restatements wait for the next full rebuild.
     """
     table = warehouse.table(tables.DAILY_FACT)
-    table.append(marts.daily_fact(days_after(daily_chart, _greatest(table, "dt")), dimension))
+    latest = table.last_partition()
+    newer = days_after(daily_chart, date.fromisoformat(latest) if latest else None)
+    table.append(marts.daily_fact(newer, dimension))
     return table
 
 
@@ -89,15 +91,11 @@ def extend_weekly_fact(warehouse: Warehouse, weekly_chart: DataFrame, dimension:
     A week that was stored with provisional figures keeps them until the next full rebuild.
     """
     table = warehouse.table(tables.WEEKLY_FACT)
-    newer = weeks_after(weekly_chart, _greatest(table, "year_week_time"))
-    table.append(marts.weekly_fact(newer, dimension))
+    latest = table.read().agg(F.max("year_week_time")).first()[0] if table.partitions() else None
+    table.append(marts.weekly_fact(weeks_after(weekly_chart, latest), dimension))
     return table
 
 
-def _greatest(table: Table, column: str) -> date | str | None:
-    return table.read().agg(F.max(column)).first()[0] if table.partitions() else None
-
-
 def staging_summary(warehouse: Warehouse) -> DataFrame:
     """The rows, movies, date span and revenue of each staging view."""
     dates = dict(zip(STAGING_VIEWS, ("dt", "start_range", "open_dt")))

@@ -4,13 +4,14 @@ from pyspark.sql import functions as F
 
 from reelmart import schemas
 from reelmart.feeds.charts import ChartFeed
-from reelmart.functions.dates import either_date
+from reelmart.functions.dates import either_date, week_key_monday
 from reelmart.schemas import BIGINT, DATE, INSTANT, INT, TEXT, struct
 from reelmart.sources.warehouse import Partitioning, TableSpec
 
 # load_dt is free text and stays as it came. Unreadable values share the null partition.
 BY_LOAD_DAY = Partitioning("load_day", lambda: either_date("load_dt"))
 BY_DAY = Partitioning("dt")
+BY_WEEK_KEY = Partitioning("monday", lambda: week_key_monday(F.col("year_week_time")))
 
 _REJECTION = {"fetched_at": INSTANT, "http_status": INT, "body": TEXT, "reason": TEXT}
 
@@ -61,7 +62,7 @@ WEEKLY_FACT = TableSpec(
     is_mart=True,
 )
 
-# Raw columns that the current fact keeps only to settle ties with rows that arrive later.
+# Raw columns that the current facts keep only to settle ties with rows that arrive later.
 TIE_BREAKERS = {
     "boxoffice_type": TEXT,
     "show_range": TEXT,
@@ -77,6 +78,13 @@ CURRENT_DAILY_FACT = TableSpec(
     is_mart=True,
 )
 
+CURRENT_WEEKLY_FACT = TableSpec(
+    "fact_weekly_current",
+    struct(**schemas.WEEKLY_FACT, load_dt=DATE, **TIE_BREAKERS, start_range=TEXT, end_range=TEXT),
+    BY_WEEK_KEY,
+    is_mart=True,
+)
+
 # The attributes of a movie whose changes are tracked.
 TRACKED_ATTRIBUTES = {
     "movie_nm": TEXT,

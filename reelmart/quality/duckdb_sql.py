@@ -181,3 +181,30 @@ DETAIL_KEY_CONFLICTS = f"""
         FROM ({models.STG_DAILY_BOXOFFICE}) GROUP BY movie_cd
     ) USING (movie_cd)
 """
+
+REQUEST_COVERAGE = f"""
+    SELECT feed, week_gb, target_dt, count(DISTINCT request_id) AS requests,
+        count(DISTINCT request_id) FILTER (reason IS NULL) AS answered,
+        count(*) AS responses, count(reason) AS rejected,
+        CASE answered WHEN requests THEN 'complete' WHEN 0 THEN 'unanswered' ELSE 'partial'
+        END AS verdict
+    FROM (
+        SELECT 'daily' AS feed, * FROM ({feeds.judged_charts(DAILY)})
+        UNION ALL BY NAME SELECT 'weekly' AS feed, * FROM ({feeds.judged_charts(WEEKLY)})
+    ) GROUP BY feed, week_gb, target_dt
+"""
+
+SOURCE_FRESHNESS = f"""
+    SELECT *, (due_dt - last_load_dt)::INT AS days_behind FROM (
+        SELECT 'daily' AS feed, max(dt) AS last_period_dt, max(load_dt) AS last_load_dt, (
+            SELECT max(day) FROM ({feeds.RUN_TARGET_DAYS}) WHERE job_name = 'daily_extract'
+        ) AS due_dt
+        FROM ({DAILY_LOADS})
+        UNION ALL
+        SELECT 'weekly', max(monday::DATE), max(load_dt),
+            (SELECT max(day) FROM ({feeds.RUN_TARGET_DAYS}) WHERE job_name = 'weekly_load')
+        FROM ({models.WEEKLY_LOADS})
+        LEFT JOIN range(DATE '1900-01-01', DATE '2200-01-01', INTERVAL 7 DAY) weeks(monday)
+            ON strftime(monday, '%G%V') = year_week_time
+    )
+"""

@@ -6,7 +6,7 @@ from pyspark.sql.types import MapType
 
 from reelmart.feeds import charts, details
 from reelmart.feeds.charts import ChartFeed
-from reelmart.feeds.responses import was_answered
+from reelmart.feeds.responses import is_accepted, was_answered
 from reelmart.functions.lists import is_list_of_objects
 from reelmart.functions.text import non_empty
 from reelmart.operators.columns import union_all
@@ -66,6 +66,31 @@ def schema_drift(responses: DataFrame, feed: ChartFeed) -> DataFrame:
     )
 
 
+def coverage(responses: DataFrame, feed: ChartFeed) -> DataFrame:
+    """Per requested date and week mode: how many requests were made, and how many got a chart."""
+    mode = F.col("week_gb") if feed.is_weekly else F.lit(None).cast("string")
+    requests = (
+        charts.judge_charts(responses, feed)
+        .groupBy(mode.alias("week_gb"), "target_dt", "request_id")
+        .agg(F.count("*").alias("responses"), F.count_if(~is_accepted()).alias("rejected"))
+    )
+    verdict = (
+        F.when(F.col("answered") == F.col("requests"), "complete")
+        .when(F.col("answered") > 0, "partial")
+        .otherwise("unanswered")
+    )
+    return (
+        requests.groupBy(F.lit(feed.name).alias("feed"), "week_gb", "target_dt")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(F.col("rejected") < F.col("responses")).alias("answered"),
+            F.sum("responses").alias("responses"),
+            F.sum("rejected").alias("rejected"),
+        )
+        .withColumn("verdict", verdict)
+    )
+
+
 def detail_job_counts(
     daily_responses: DataFrame, detail_responses: DataFrame, stored_details: DataFrame
 ) -> DataFrame:

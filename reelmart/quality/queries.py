@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.feeds.charts import DAILY, WEEKLY, ChartFeed
 from reelmart.models import queries as models
-from reelmart.quality import feed_audits, integrity, restatements
+from reelmart.quality import feed_audits, freshness, integrity, restatements
 from reelmart.sources.datasets import read_inputs
 
 
@@ -28,6 +28,17 @@ def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return _on_both_charts(feed_audits.schema_drift, spark, data_dir)
 
 
+def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether all, some or none of each date's chart requests got a usable answer."""
+    return _on_both_charts(feed_audits.coverage, spark, data_dir)
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each raw chart's latest load lies behind the schedule."""
+    inputs = read_inputs(spark, data_dir, "job_runs", "daily_boxoffice", "weekly_boxoffice")
+    return freshness.chart_freshness(*inputs)
+
+
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes received, codes new and documents written by the detail job on each date."""
     inputs = read_inputs(spark, data_dir, "daily_responses", "detail_responses", "movie_details")

@@ -340,3 +340,13 @@ SORTED_AUDIENCE_PER_SHOW = f"""
     SELECT genre_nm, list_sort(list(audi_cnt / show_cnt)) AS audience_per_show
     FROM ({PROFILED_DAILY}) WHERE audi_cnt >= 0 AND show_cnt > 0 GROUP BY genre_nm
 """
+
+WEEKLY_CHART_FROM_DAILY = f"""
+    SELECT *, rank() OVER (PARTITION BY year_week_time ORDER BY audi_cnt DESC)::INT AS rank FROM (
+        SELECT strftime(dt, '%G%V') AS year_week_time, movie_cd, count(*) AS chart_days,
+            coalesce(sum(sales_amt), 0)::BIGINT AS sales_amt,
+            coalesce(sum(audi_cnt), 0)::BIGINT AS audi_cnt,
+            coalesce(sum(show_cnt), 0)::BIGINT AS show_cnt
+        FROM ({CURRENT_DAILY}) GROUP BY ALL
+    ) ANTI JOIN weekly_boxoffice ON year_week_time = yearweektime
+"""

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from reelmart.feeds import charts
 from reelmart.feeds.charts import WEEKDAY, WEEKEND, WEEKLY
-from reelmart.functions.dates import week_key_monday
-from reelmart.functions.numbers import at_least_zero
+from reelmart.functions.dates import chart_day, week_key, week_key_monday
+from reelmart.functions.numbers import at_least_zero, or_zero
 from reelmart.models.current import current_daily, current_weekly
-from reelmart.operators.joins import lookup
 from reelmart.operators.latest import latest_per_key, top_per_key
 from reelmart.operators.ranking import numbered_days, with_rank
 
@@ -118,6 +117,24 @@ def rebuilt_ranks(raw: DataFrame) -> DataFrame:
     )
 
 
+def weeks_from_days(raw_daily: DataFrame, raw_weekly: DataFrame) -> DataFrame:
+    """A weekly chart added up from the daily ones, for each week that has no weekly rows at all."""
+    weeks = raw_weekly.select(F.col("yearweektime").alias("loaded_week")).distinct()
+    # Real weeks only, so the calendar bounds the broadcast. It spares their days the shuffle.
+    loaded = F.broadcast(weeks.where(week_key_monday(F.col("loaded_week")).isNotNull()))
+    in_loaded_week = week_key(chart_day("showrange")) == F.col("loaded_week")
+    totalled = ("sales_amt", "audi_cnt", "show_cnt")
+    movies = (
+        current_daily(raw_daily.join(loaded, in_loaded_week, "left_anti"), *totalled)
+        .groupBy(week_key(F.col("dt")).alias("year_week_time"), "movie_cd")
+        .agg(
+            F.count("*").alias("chart_days"),
+            *(or_zero(F.sum(name)).alias(name) for name in totalled),
+        )
+    )
+    return with_rank(movies, "year_week_time", -F.col("audi_cnt"), "rank")
+
+
 def _band(rank: Column) -> Column:
     band = F.when(rank.isNull() | (rank < 1), "unranked")
     for name, lowest in RANK_BANDS.items():

@@ -31,6 +31,11 @@ def chart_rank_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.rebuilt_ranks(*read_inputs(spark, data_dir, _DAILY))
 
 
+def weekly_chart_from_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stand-in chart for each week that was never loaded, added up from its days."""
+    return market.weeks_from_days(*read_inputs(spark, data_dir, _DAILY, _WEEKLY))
+
+
 def rank_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How movies move between rank bands from one weekly chart to the next."""
     return market.band_transitions(*read_inputs(spark, data_dir, _WEEKLY))

@@ -95,6 +95,11 @@ class Table:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return {_partition_in(row.partition) for row in listed}
 
+    def last_partition(self) -> Partition:
+        """The greatest non-null partition that has rows, found without reading the others."""
+        newest_first = sorted(self.partitions() - {None}, reverse=True)
+        return next((value for value in newest_first if not self.read([value]).isEmpty()), None)
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong in."""
         return {row[0] for row in rows.select(self._partition().cast("string")).distinct().collect()}

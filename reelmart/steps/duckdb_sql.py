@@ -206,6 +206,8 @@ MATERIALIZE_VIEW = models.STG_DAILY_BOXOFFICE
 
 MATERIALIZE_TABLE = models.DIM_MOVIE
 
+WAREHOUSE_JDBC = models.DIM_MOVIE
+
 REFRESH_STAR_SCHEMA = models.FACT_DAILY_MOVIE_STATS
 
 INCREMENTAL_FILE_INGEST = f"""

@@ -11,6 +11,7 @@ from reelmart.plans import chart_loads, detail_loads, refresh, tables
 from reelmart.plans.queries import staged_in_place
 from reelmart.sources.datasets import DataFolder
 from reelmart.sources.documents import DocumentFolder
+from reelmart.sources.jdbc import SqlWarehouse
 from reelmart.sources.snapshots import SnapshotFolder
 from reelmart.sources.warehouse import Warehouse
 from reelmart.streaming import snapshots as landing
@@ -110,6 +111,13 @@ def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def warehouse_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movie dimension as read back from the SQL warehouse that it was published to."""
+    database = SqlWarehouse.configured(spark) or SqlWarehouse.embedded(spark)
+    database.publish(models.dim_movie(spark, data_dir), tables.DIM_MOVIE.name)
+    return database.read(tables.DIM_MOVIE.name, tables.DIM_MOVIE.schema, split_by="open_dt")
+
+
 def refresh_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily fact after publishing the staging views and rebuilding all marts."""
     _, daily_fact, _ = refresh.rebuild_marts(staged_in_place(spark, data_dir))

@@ -6,18 +6,18 @@ from pyspark.sql import functions as F
 from reelmart import schemas
 from reelmart.feeds import charts
 from reelmart.feeds.charts import DAILY, ENTRY_RECENCY
-from reelmart.functions.dates import chart_day, week_key_monday
+from reelmart.functions.dates import chart_day
 from reelmart.functions.numbers import or_zero
 from reelmart.models import current
 from reelmart.models.movies import with_profile
 from reelmart.operators.columns import with_model_names
 from reelmart.operators.latest import latest_per_key
 from reelmart.plans.chart_loads import quarantine
-from reelmart.plans.maintenance import merge_daily_rows
-from reelmart.plans.tables import BY_DAY
+from reelmart.plans.maintenance import merge_chart_rows
+from reelmart.plans.tables import BY_DAY, BY_WEEK_KEY
 from reelmart.runtime import cached
 from reelmart.schemas import BIGINT, DATE, INSTANT, INT, TEXT, struct
-from reelmart.sources.warehouse import Partitioning, Table, TableSpec, Warehouse
+from reelmart.sources.warehouse import Table, TableSpec, Warehouse
 from reelmart.streaming.runner import drain
 
 # Columns that the live fact keeps only to weigh a stored row against entries that arrive later.
@@ -41,7 +41,7 @@ LIVE_WEEKLY_CHART = TableSpec(
         rows_seen=BIGINT,
         batch_no=BIGINT,
     ),
-    Partitioning("monday", lambda: week_key_monday(F.col("year_week_time"))),
+    BY_WEEK_KEY,
     is_mart=True,
 )
 
@@ -76,7 +76,7 @@ def keep_daily_fact(warehouse: Warehouse, response_stream: DataFrame, details: D
                 .dropna(subset=list(current.DAILY_KEY))
                 .select(*current.DAILY_KEY, "movie_nm", *schemas.MEASURES, *ENTRY_RECENCY)
             )
-            merge_daily_rows(table, entries, ENTRY_RECENCY, details)
+            merge_chart_rows(table, entries, current.DAILY_KEY, ENTRY_RECENCY, details)
 
     drain(warehouse, LIVE_DAILY_FACT.name, response_stream, store)
     return table

@@ -9,6 +9,13 @@ from pyspark.sql import SparkSession
 from reelmart.sources.warehouse import Warehouse
 from tests import awkward
 
+# The tests run thousands of tiny plans, so compiling them costs more than running them.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,6 +27,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.enabled", "false")
+        .config(map=QUICK_START)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -1,12 +1,29 @@
-"""The command line, from saved responses to marts."""
+"""The command line, from the service's answers to marts and reports."""
 
+import json
 import uuid
+from datetime import UTC, datetime
 
 import pytest
 
+from reelmart import commands
 from reelmart.cli import main
+from reelmart.sources.datasets import SCHEMAS
+from reelmart.sources.jdbc import SqlWarehouse
+from reelmart.sources.service import Answer
 from tests import awkward
-from tests.rows import daily_answer, detail_answer, entry, values, weekly_answer
+from tests.rows import (
+    csv_line,
+    daily_answer,
+    daily_row,
+    detail_answer,
+    entry,
+    landed_file,
+    movie,
+    values,
+    weekly_answer,
+    weekly_row,
+)
 
 
 @pytest.fixture
@@ -19,22 +36,108 @@ def data_dir(tmp_path):
         ],
         "weekly_responses": [weekly_answer(1, entry("1"))],
         "detail_responses": [detail_answer(1, "1", {"genres": [{"genreNm": "SF"}]})],
+        "daily_boxoffice": [daily_row("1", "20250930", "20250930")] * 2,
+        "weekly_boxoffice": [weekly_row("1", "202539", "20250928")],
+        "movie_details": [movie("2")],
+        "daily_files": [landed_file(1, "a", "20251004", csv_line("1", showRange="20251004"))],
+        "detail_files": [{"url": "a", "file_text": '{"movieCd": "3"}'}],
+        "load_manifests": [{"manifest_id": 1, "file_text": '{"entries": [{"url": "a"}]}'}],
+        "job_runs": [{"run_id": 1, "execution_date": datetime(2025, 10, 12, 15, tzinfo=UTC)}],
     }
-    return awkward.write_folder(tmp_path / "inputs", inputs)
+    for name in SCHEMAS:
+        awkward.write_rows(tmp_path / "inputs" / f"{name}.parquet" / "0.parquet", name, inputs[name])
+    return str(tmp_path / "inputs")
 
 
-def test_a_day_of_jobs(spark, tmp_path, data_dir):
-    raw, mart = (f"{layer}_{uuid.uuid4().hex}" for layer in ("raw", "mart"))
+class Shell:
+    """Runs commands on one warehouse, and reads its tables."""
 
-    def run(*arguments):
-        return main([*arguments, "--warehouse", str(tmp_path), "--raw-schema", raw, "--mart-schema", mart])
+    def __init__(self, spark, root):
+        self.spark, self.root = spark, root
+        self.raw, self.mart = (f"{layer}_{uuid.uuid4().hex}" for layer in ("raw", "mart"))
 
-    assert run("backfill", "--date", "2025-10-01") == 0
-    assert run("load-daily", "--date", "2025-10-02", "--date", "2025-10-03") == 1
-    assert run("extend-marts") == 0
-    assert run("upsert-fact", "--date", "2025-10-02") == 0
-    assert values(spark.table(f"{mart}.fact_daily_movie_stats"), "genre_nm") == ["SF", "SF"]
-    assert spark.table(f"{mart}.fact_daily_current").count() == 1
+    def run(self, line: str) -> int:
+        schemas = ["--raw-schema", self.raw, "--mart-schema", self.mart]
+        return main([*line.split(), "--warehouse", str(self.root), *schemas])
+
+    def raw_values(self, table: str, *columns: str) -> list:
+        return values(self.spark.table(f"{self.raw}.{table}"), *columns)
+
+    def mart_values(self, table: str, *columns: str) -> list:
+        return values(self.spark.table(f"{self.mart}.{table}"), *columns)
+
+
+@pytest.fixture
+def shell(spark, tmp_path, data_dir):
+    return Shell(spark, tmp_path)
+
+
+def test_a_day_of_jobs(spark, shell, tmp_path):
+    assert shell.run("backfill --date 2025-10-01") == 0
+    assert shell.run("load-daily --date 2025-10-02 --date 2025-10-03") == 1
+    assert shell.run("load-weekly --date 2025-10-09") == 1
+    assert shell.run("extend-marts") == 0
+    assert shell.run("upsert-fact --date 2025-10-02") == 0
+    assert shell.mart_values("fact_daily_movie_stats", "genre_nm") == ["SF", "SF"]
+    assert shell.mart_values("fact_daily_current", "movie_cd") == ["1"]
+
+    stored, out = str(tmp_path / shell.raw), str(tmp_path / "top")
+    assert main(["query", "monthly_top_movies", "--data", stored, "--out", out]) == 0
+    assert values(spark.read.parquet(out), "genre_nm", "chart_days") == [("SF", 2)]
+
+
+def test_loading_from_files_and_keeping_the_tables_up(shell, monkeypatch, capsys):
+    database = SqlWarehouse.embedded(shell.spark)
+    monkeypatch.setattr(SqlWarehouse, "configured", lambda _: database)
+    lines = [
+        "import-raw",
+        "publish-snapshots --date 2025-10-01..2025-10-02",
+        "load-snapshots",
+        "load-files",
+        "load-manifests",
+        "refresh-marts",
+        "repair-fact",
+        "check-marts",
+        "publish-marts",
+        "export-documents",
+        "refresh-details",
+        "upsert-weekly-fact",
+        "compact",
+    ]
+    assert {line: shell.run(line) for line in lines} == dict.fromkeys(lines, 0)
+    assert "orphan_movie" in capsys.readouterr().out
+    assert shell.raw_values("movie_details", "moviecd") == ["1", "2", "3"]
+    assert shell.raw_values("daily_boxoffice_compacted", "copies") == [1, 1, 1, 2]
+    assert shell.mart_values("fact_weekly_current", "genre_nm") == ["SF"]
+    fact = shell.spark.table(f"{shell.mart}.fact_daily_movie_stats")
+    published = database.read("fact_daily_movie_stats", fact.schema, "dt")
+    assert values(published, "genre_nm") == ["SF"] * 4
+
+
+def test_the_streaming_commands(shell):
+    streaming = [name for name in commands.COMMANDS if name.startswith("stream-")]
+    assert {name: shell.run(name) for name in streaming} == dict.fromkeys(streaming, 0)
+    assert shell.mart_values("fact_daily_live", "movie_cd") == ["1"] * 3
+    assert shell.raw_values("new_movie_queue", "movie_cd", "is_pending") == [("1", False)]
+
+
+def test_collecting_given_dates_and_gaps(shell, monkeypatch):
+    def transport(request, _):
+        if "movie_cd" in request:
+            return Answer(200, json.dumps({"movieInfoResult": {"movieInfo": {"movieNm": "New"}}}))
+        return Answer(200, chart)
+
+    chart = daily_answer(1, "20251012", entry("new"))["body"]
+    monkeypatch.setattr(commands, "HttpTransport", lambda *_: transport)
+    # A key and an address made up for this test.
+    monkeypatch.setenv(commands.SERVICE_KEY_VARIABLE, "made-up-key")
+    service = "--service-url https://charts.invalid --workers 2"
+    assert shell.run(f"collect --date 2025-10-11 {service}") == 0
+    assert shell.run(f"collect-missing {service}") == 0
+    assert shell.run("load-daily --date 2025-10-11..2025-10-12") == 0
+    assert shell.run("load-details --date 2025-10-12") == 0
+    assert shell.raw_values("daily_boxoffice", "load_dt") == ["2025-10-11", "2025-10-12"]
+    assert shell.raw_values("movie_details", "moviecd", "movienm") == [("new", "New")]
 
 
 def test_queries_are_listed_and_written(spark, tmp_path, data_dir, capsys):
@@ -45,6 +148,19 @@ def test_queries_are_listed_and_written(spark, tmp_path, data_dir, capsys):
     assert values(spark.read.parquet(out), "movie_cd", "sightings") == [("1", 3)]
 
 
-def test_collecting_needs_an_address_and_a_key(spark, tmp_path):
-    with pytest.raises(SystemExit, match="service-url"):
-        main(["collect", "--warehouse", str(tmp_path)])
+def test_a_cutoff_reaches_only_queries_that_have_one(spark, data_dir, capsys):
+    options = ["--data", data_dir, "--cutoff", "2025-09-29"]
+    assert main(["query", "daily_chart_as_of", *options]) == 0
+    assert "not_yet_known" in capsys.readouterr().out
+    assert main(["query", "dim_movie", *options]) == 2
+
+
+def test_jobs_say_what_they_lack(shell, monkeypatch, caplog):
+    monkeypatch.delenv(commands.SERVICE_KEY_VARIABLE, raising=False)
+    for line in ("collect", "compact --date 2025-10-01", "load-daily --date 2025-10-02..2025-10-01"):
+        with pytest.raises(SystemExit, match="2"):
+            shell.run(line)
+    assert shell.run("collect --service-url https://charts.invalid") == 2
+    assert shell.run("publish-marts") == 2
+    assert commands.SERVICE_KEY_VARIABLE in caplog.text
+    assert "spark.reelmart.jdbc.url" in caplog.text

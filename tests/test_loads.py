@@ -50,7 +50,9 @@ def test_responses_replace_whole_dates_and_failed_or_empty_dates_stay(spark, war
     )
     for _ in range(2):
         report = chart_loads.load_daily_responses(warehouse, responses)
-        assert report == LoadReport(loaded={"2025-10-01": 2}, failed={"2025-10-02": 1})
+        assert report == LoadReport(
+            loaded={"2025-10-01": 2}, failed={"2025-10-02": 1}, empty={"2025-10-03"}
+        )
         assert values(table.read(), "load_dt", "moviecd") == FIRST_DATE_RELOADED
     rejects = warehouse.table(tables.chart_quarantine(DAILY)).read()
     assert values(rejects, "response_id", "body", "reason") == [(4, "{}", "no_result")]
@@ -63,7 +65,23 @@ def test_a_load_takes_one_date_or_many(spark, warehouse):
     assert report.loaded == {"2025-10-02": 1}
     chosen = [date(2025, 10, 1), date(2025, 10, 3), date(2025, 10, 4)]
     published = chart_loads.publish_snapshots(warehouse, DAILY, responses, chosen)
-    assert published == ["2025-10-01", "2025-10-03"]
+    assert published == LoadReport({"2025-10-01": 1, "2025-10-03": 1}, {}, {"2025-10-04"})
+    report = chart_loads.load_snapshots(warehouse, DAILY, chosen[1:])
+    assert report == LoadReport({"2025-10-03": 1}, {}, {"2025-10-04"})
+    assert values(warehouse.table(tables.raw_chart(DAILY)).read(), "moviecd") == ["2", "3"]
+
+
+def test_a_file_that_moved_to_another_date_is_not_loaded_under_its_old_one(spark, warehouse):
+    files = frame(
+        spark,
+        "daily_files",
+        landed_file(1, "a", "20251001", csv_line("moved")),
+        landed_file(2, "a", "20251002", csv_line("moved")),
+        landed_file(3, "b", "20251001", csv_line("stayed")),
+    )
+    report = chart_loads.load_landed_files(warehouse, files, date(2025, 10, 1))
+    assert report == LoadReport({"2025-10-01": 1}, {}, set())
+    assert values(warehouse.table(tables.raw_chart(DAILY)).read(), "moviecd") == ["stayed"]
 
 
 def test_landed_files_load_by_date_and_their_errors_are_kept(spark, warehouse):
@@ -80,7 +98,9 @@ def test_landed_files_load_by_date_and_their_errors_are_kept(spark, warehouse):
     )
     for _ in range(2):
         report = chart_loads.load_landed_files(warehouse, files)
-        assert report == LoadReport(loaded={"2025-10-01": 2}, failed={"2025-10-02": 1, None: 1})
+        assert report == LoadReport(
+            loaded={"2025-10-01": 2}, failed={"2025-10-02": 1, None: 1}, empty={"2025-10-03"}
+        )
         assert values(table.read(), "load_dt", "moviecd") == FIRST_DATE_RELOADED
     assert values(warehouse.table(tables.LOAD_ERRORS).read(), "file_id", "raw_value") == [(4, "12.0")]
 

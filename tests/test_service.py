@@ -8,6 +8,7 @@ from urllib.error import HTTPError, URLError
 
 import pytest
 
+from reelmart.feeds import schedule
 from reelmart.plans import collection, tables
 from reelmart.plans.backfill import backfill
 from reelmart.sources.datasets import DataFolder
@@ -102,9 +103,9 @@ def test_collected_answers_feed_a_backfill(spark, warehouse, tmp_path):
     ended = datetime(2025, 10, 1, 15, tzinfo=UTC)
     jobs = ["daily_extract", "daily_extract", "detail_load", "weekly_load", "daily_load"]
     runs = frame(spark, "job_runs", *({"job_name": job, "data_interval_end": ended} for job in jobs))
-    logs = DataFolder(spark, str(tmp_path))
+    requests, logs = schedule.chart_requests(runs), DataFolder(spark, str(tmp_path))
     for _ in range(2):
-        sent = collection.collect_feeds(fetcher, runs, frame(spark, "movie_details"), logs)
+        sent = collection.collect_feeds(fetcher, requests, frame(spark, "movie_details"), logs)
         assert values(sent, "feed", "error") == [("daily", None), ("detail", None), ("weekly", None)]
 
     saved = [logs.read(f"{feed}_responses") for feed in ("daily", "weekly", "detail")]
