@@ -60,13 +60,11 @@ def newest_documents(judged: DataFrame) -> DataFrame:
 
     The code is the requested one, since the body's may be absent or wrong.
     """
-    columns = {field: F.col("info")[field] for field in DETAIL_RECORD}
-    columns.update({name: or_empty(columns[name]) for name in DETAIL_LISTS})
-    columns.update(movieCd=F.col("movie_cd"), actors=leading(F.col("info.actors"), LEAD_ACTORS))
-    documents = judged.where(is_accepted()).select(
-        *(value.alias(field) for field, value in columns.items()), *RECENCY
-    )
-    return latest_per_key(documents, ["movieCd"], RECENCY).drop(*RECENCY)
+    settled = {name: or_empty(name) for name in DETAIL_LISTS}
+    settled.update(movieCd=F.col("movie_cd"), actors=leading("actors", LEAD_ACTORS))
+    accepted = judged.where(is_accepted()).select("movie_cd", "info.*", *RECENCY)
+    documents = accepted.withColumns(settled)
+    return latest_per_key(documents, ["movieCd"], RECENCY).drop("movie_cd", *RECENCY)
 
 
 def stored_code(code: str) -> Column:
@@ -75,12 +73,9 @@ def stored_code(code: str) -> Column:
 
 
 def as_stored(documents: DataFrame, *keep: str) -> DataFrame:
-    """Documents as rows of the detail table, with over-wide text cut, after the ``keep`` columns."""
-    scalars = [
-        cut_to_width(field, width).alias(field.lower())
-        for field, width in DETAIL_WIDTHS.items()
-    ]
-    return documents.select(*keep, *scalars, *DETAIL_LISTS)
+    """The ``keep`` columns, then each document as a row of the detail table, cut to its widths."""
+    texts = [f"{cut_to_width.sql(name, size)} AS {name.lower()}" for name, size in DETAIL_WIDTHS.items()]
+    return documents.selectExpr(*keep, *texts, *DETAIL_LISTS)
 
 
 def bind_documents(files: DataFrame, text: str) -> DataFrame:
@@ -93,16 +88,15 @@ def bind_documents(files: DataFrame, text: str) -> DataFrame:
     parsed = with_computed_once(parsed, "_keys", F.transform(F.map_keys("_texts"), F.lower))
     parsed = parsed.withColumn("_variants", F.from_json(text, MapType(TEXT, VariantType())))
 
-    def value(members: str, field: str) -> Column:
-        place = F.array_position("_keys", field.lower()).cast("int")
-        return F.get(F.map_values(members), place - 1)
+    def value(members: str, field: str) -> str:
+        return f"get(map_values({members}), int(array_position(_keys, '{field.lower()}')) - 1)"
 
-    def items(field: str) -> Column:
+    def items(field: str) -> str:
         kind = DETAIL_RECORD[field].simpleString()
-        return or_empty(F.try_variant_get(value("_variants", field), "$", kind))
+        return f"coalesce(try_variant_get({value('_variants', field)}, '$', '{kind}'), array())"
 
-    return parsed.select(
-        *(column for column in files.columns if column != text),
-        *(value("_texts", field).alias(field) for field in DETAIL_WIDTHS),
-        *(items(field).alias(field) for field in DETAIL_LISTS),
+    return parsed.selectExpr(
+        f"* EXCEPT ({text}, _texts, _keys, _variants)",
+        *(f"{value('_texts', field)} AS {field}" for field in DETAIL_WIDTHS),
+        *(f"{items(field)} AS {field}" for field in DETAIL_LISTS),
     )

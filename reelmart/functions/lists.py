@@ -4,12 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def or_empty(items: Column) -> Column:
+def or_empty(items: Column | str) -> Column:
     """Turn a missing list into an empty one."""
     return F.coalesce(items, F.array())
 
 
-def leading(items: Column, count: int) -> Column:
+def leading(items: Column | str, count: int) -> Column:
     """The first ``count`` elements in their order; a missing list has none."""
     return F.slice(or_empty(items), 1, count)
 

@@ -12,7 +12,7 @@ from reelmart.schemas import Fields, snake_case
 
 def project(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns in its order. A missing one is an error."""
-    return rows.select(*schema.names)
+    return rows.selectExpr(*schema.names)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -54,7 +54,7 @@ def fan_out(
     Adaptive execution cannot split the right side of a left join, so its most crowded keys are
     salted. Only that list is broadcast, and its limit bounds it; other keys join as they are.
     """
-    partners = partners.dropna(subset=key)
+    partners = partners.where(F.col(key).isNotNull())
     hot_keys = F.broadcast(
         partners.groupBy(key)
         .count()

@@ -18,7 +18,7 @@ from reelmart.operators.sets import fingerprint
 from reelmart.runtime import materialize
 
 # A link with up to this many items is rare. The limit only chooses between two exact methods.
-RARE_LINK_ITEMS = 64
+RARE_LINK_ITEMS = 256
 
 _WIDEST_INDEXED_PROFILE = 18
 

@@ -1,5 +1,6 @@
 """Building the staging views and the star schema from the raw tables, in full or by increments."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from reelmart.models import marts, staging
 from reelmart.operators.columns import union_all
 from reelmart.plans import tables
 from reelmart.runtime import concurrently
-from reelmart.sources.warehouse import Table, Warehouse
+from reelmart.sources.warehouse import Table, TableSpec, Warehouse
 
 # Each staging view with its model and the raw table that it reads.
 STAGING_VIEWS = {
@@ -40,13 +41,18 @@ def _rebuild_dimension(warehouse: Warehouse) -> Table:
 def rebuild_marts(warehouse: Warehouse) -> list[Table]:
     """Rebuild the dimension and then both facts from the staging views, and return the three."""
     dimension = _rebuild_dimension(warehouse)
-    daily, weekly = warehouse.table(tables.DAILY_FACT), warehouse.table(tables.WEEKLY_FACT)
-    daily_rows = marts.daily_fact(staged(warehouse, "stg_daily_boxoffice"), dimension.read())
-    weekly_rows = marts.weekly_fact(staged(warehouse, "stg_weekly_boxoffice"), dimension.read())
-    concurrently(
-        warehouse.spark, lambda: daily.replace(daily_rows), lambda: weekly.replace(weekly_rows)
+
+    def rebuild(spec: TableSpec, model: Callable[..., DataFrame], view: str) -> Table:
+        fact = warehouse.table(spec)
+        fact.replace(model(staged(warehouse, view), dimension.read()))
+        return fact
+
+    facts = concurrently(
+        warehouse.spark,
+        lambda: rebuild(tables.DAILY_FACT, marts.daily_fact, "stg_daily_boxoffice"),
+        lambda: rebuild(tables.WEEKLY_FACT, marts.weekly_fact, "stg_weekly_boxoffice"),
     )
-    return [dimension, daily, weekly]
+    return [dimension, *facts]
 
 
 def extend_marts(warehouse: Warehouse) -> list[Table]:

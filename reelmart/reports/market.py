@@ -14,6 +14,7 @@ from reelmart.operators.ranking import numbered_days, with_rank
 # Each band of the weekly chart with its lowest rank.
 RANK_BANDS = {"1": 1, "2-3": 3, "4-10": 10, "11-50": 50}
 
+_BAND_NAMES = ["out", "unranked", *RANK_BANDS, f"{max(RANK_BANDS.values()) + 1}+"]
 _BELOW_EVERY_AUDIENCE = -(2**31) - 1
 
 
@@ -135,44 +136,40 @@ def weeks_from_days(raw_daily: DataFrame, raw_weekly: DataFrame) -> DataFrame:
     return with_rank(movies, "year_week_time", -F.col("audi_cnt"), "rank")
 
 
-def _band(rank: Column) -> Column:
-    band = F.when(rank.isNull() | (rank < 1), "unranked")
-    for name, lowest in RANK_BANDS.items():
-        band = band.when(rank <= lowest, name)
-    return band.otherwise(f"{max(RANK_BANDS.values()) + 1}+")
+def _band_no(rank: Column) -> Column:
+    """The place in ``_BAND_NAMES`` of a charted movie's band."""
+    bands_passed = sum((rank > lowest).cast("int") for lowest in (0, *RANK_BANDS.values()))
+    return _BAND_NAMES.index("unranked") + or_zero(bands_passed)
 
 
 def band_transitions(raw_weekly: DataFrame) -> DataFrame:
     """How movies enter, move between rank bands and leave from one weekly chart to the next."""
-    placed = (
-        current_weekly(raw_weekly, "rank")
-        .select(
-            "movie_cd",
-            week_key_monday(F.col("year_week_time")).alias("monday"),
-            _band(F.col("rank")).alias("band"),
-            F.explode(F.lit([0, 7])).alias("days_back"),
-        )
+    placed = current_weekly(raw_weekly, "rank").select(
+        "movie_cd",
+        week_key_monday(F.col("year_week_time")).alias("monday"),
+        _band_no(F.col("rank")).alias("band_no"),
     )
 
     def band_when(days_back: int) -> Column:
-        return F.coalesce(F.max(F.when(F.col("days_back") == days_back, F.col("band"))), F.lit("out"))
+        return or_zero(F.max(F.when(F.col("days_back") == days_back, F.col("band_no"))))
 
     # A row starts the move that leaves its own week and ends the one that left the week before.
-    moves = placed.groupBy("movie_cd", F.date_sub("monday", "days_back").alias("left_on")).agg(
-        band_when(0).alias("from_band"), band_when(7).alias("to_band")
+    moves = (
+        placed.withColumn("days_back", F.explode(F.lit([0, 7])))
+        .groupBy("movie_cd", F.date_sub("monday", "days_back").alias("left_on"))
+        .agg(band_when(0).alias("from_band"), band_when(7).alias("to_band"))
     )
-    week = Window.partitionBy("left_on")
-    both_weeks_charted = F.bool_or(F.col("from_band") != "out").over(week) & F.bool_or(
-        F.col("to_band") != "out"
-    ).over(week)
+    ends = ("from_band", "to_band")
+    week, origin = Window.partitionBy("left_on"), Window.partitionBy("from_band")
+    both_weeks_charted = F.least(*(F.max(end).over(week) for end in ends)) > 0
     return (
-        moves.groupBy("left_on", "from_band", "to_band")
+        moves.groupBy("left_on", *ends)
         .count()
         .withColumn("counts", both_weeks_charted & F.col("left_on").isNotNull())
         .where("counts")
-        .groupBy("from_band", "to_band")
+        .groupBy(*(F.get(F.lit(_BAND_NAMES), end).alias(end) for end in ends))
         .agg(F.sum("count").alias("moves"))
-        .withColumn("probability", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_band")))
+        .withColumn("probability", F.col("moves") / F.sum("moves").over(origin))
     )
 
 

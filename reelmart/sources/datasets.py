@@ -1,11 +1,11 @@
 """A data folder: one ``<name>.parquet`` file or directory for each input, read by its schema."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart import schemas
+from reelmart.operators.columns import project
 from reelmart.schemas import BIGINT, INSTANT, INT, TEXT, struct
 from reelmart.sources.paths import file_size
 
@@ -60,14 +60,15 @@ class DataFolder:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        pattern = re.sub(r"parquet\Z", "{parquet}", self.path(name))
-        return self._arranged(name, reader.parquet(pattern))
+        path = self.path(name)
+        if file_size(self.spark, path) is not None:
+            # A file stream refuses the path of a single file, but takes a pattern that matches it.
+            path = path.removesuffix("parquet") + "{parquet}"
+        return self._arranged(name, reader.parquet(path))
 
     def _arranged(self, name: str, scan: DataFrame) -> DataFrame:
-        columns = SCHEMAS[name].names
-        rows = scan.select(*columns)
-        if not self.spread_documents or _DOCUMENT_COLUMNS.isdisjoint(columns):
+        rows = project(scan, SCHEMAS[name])
+        if not self.spread_documents or _DOCUMENT_COLUMNS.isdisjoint(SCHEMAS[name].names):
             return rows
         cores = self.spark.sparkContext.defaultParallelism
         size = file_size(self.spark, self.path(name)) or 0

@@ -8,11 +8,13 @@ Plain Parquet has no transactions: keep to one writer per table.
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmart.operators.columns import project
 from reelmart.operators.joins import unknown_in
 from reelmart.runtime import scratch_folder
 from reelmart.sources.paths import absolute_path, path_exists
@@ -51,6 +53,11 @@ class TableSpec:
     partitioning: Partitioning = SINGLE_PARTITION
     is_mart: bool = False
 
+    @property
+    def file_schema(self) -> StructType:
+        """The columns inside the table's files, which are all but the partition column."""
+        return StructType([field for field in self.schema if field.name != self.partitioning.column])
+
 
 def _partition_in(path: str) -> Partition:
     value = path.rpartition("=")[2].partition("/")[0]
@@ -84,7 +91,7 @@ class Table:
             value = F.col(self.spec.partitioning.column).cast("string")
             names = [partition or _NULL_PARTITION for partition in partitions]
             rows = rows.where(F.coalesce(value, F.lit(_NULL_PARTITION)).isin(names))
-        return rows.select(*self.spec.schema.names)
+        return project(rows, self.spec.schema)
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` belong in: what a merge must rewrite."""
@@ -100,14 +107,13 @@ class Table:
         newest_first = sorted(self.partitions() - {None}, reverse=True)
         return next((value for value in newest_first if not self.read([value]).isEmpty()), None)
 
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that ``rows`` belong in."""
-        return {row[0] for row in rows.select(self._partition().cast("string")).distinct().collect()}
-
     def stored_partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """Those of :meth:`partitions_of` that exist already."""
+        """The existing partitions that ``rows`` belong in."""
         stored = self.partitions()
-        return stored & self.partitions_of(rows) if stored else stored
+        if not stored:
+            return stored
+        wanted = rows.select(self._partition().cast("string")).distinct().collect()
+        return stored & {value for (value,) in wanted}
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to those already stored."""
@@ -115,7 +121,9 @@ class Table:
 
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Add the rows whose key is not stored yet, so that a repeated call adds nothing."""
-        self.append(unknown_in(rows, self.read(), key) if self.partitions() else rows)
+        new_rows = unknown_in(rows, self.read(), key) if self.partitions() else rows
+        # They tend to be few, and would otherwise leave a tiny file for every task.
+        self.append(new_rows.hint("rebalance"))
 
     def replace_partitions(self, rows: DataFrame, covering: Collection[Partition] = ()) -> None:
         """Replace each partition that ``rows`` has rows for. They may be read from this table.
@@ -135,7 +143,7 @@ class Table:
     def clear(self, partition: Partition) -> None:
         """Empty one partition. No load does this by itself when it finds nothing to load."""
         column = self.spec.partitioning.column
-        blanks = ", ".join("NULL" for name in self.spec.schema.names if name != column)
+        blanks = ", ".join("NULL" for _ in self.spec.file_schema)
         self.spark.sql(
             f"INSERT OVERWRITE {self.name} PARTITION ({column} = {_literal(partition)}) "
             f"SELECT {blanks} WHERE false"
@@ -150,8 +158,8 @@ class Table:
 
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
         column = self.spec.partitioning.column
-        others = [name for name in self.spec.schema.names if name != column]
-        laid_out = rows.select(*others, self._partition().alias(column))
+        partitioned = rows.withColumn(column, self._partition())
+        laid_out = partitioned.selectExpr(*self.spec.file_schema.names, column)
         if self.spec.partitioning is not SINGLE_PARTITION:
             # Gathers each partition into few files, yet splits a large one over many tasks.
             laid_out = laid_out.hint("rebalance", column)
@@ -175,9 +183,14 @@ class Warehouse:
         suffix = uuid.uuid4().hex[:12]
         return cls(spark, scratch_folder(spark), f"{RAW_SCHEMA}_{suffix}", f"{MART_SCHEMA}_{suffix}")
 
+    @cached_property
+    def _absolute_root(self) -> str:
+        # The catalog would put a relative path under its own folder.
+        return absolute_path(self.spark, self.root)
+
     def path(self, *parts: str) -> str:
-        """A path inside the warehouse. It is absolute, as the catalog would misplace a relative one."""
-        return "/".join([absolute_path(self.spark, self.root), *parts])
+        """A path inside the warehouse."""
+        return "/".join([self._absolute_root, *parts])
 
     def raw_name(self, name: str) -> str:
         """The qualified name of a table or view in the raw schema."""
@@ -222,9 +235,8 @@ class Warehouse:
 
     def _create_table(self, name: str, spec: TableSpec, location: str) -> None:
         partitioning = spec.partitioning
-        columns = StructType([field for field in spec.schema if field.name != partitioning.column])
         self.spark.sql(
-            f"CREATE TABLE {name} ({columns.toDDL()}) USING parquet "
+            f"CREATE TABLE {name} ({spec.file_schema.toDDL()}) USING parquet "
             "OPTIONS (partitionOverwriteMode 'dynamic') "
             f"PARTITIONED BY ({partitioning.column} {partitioning.sql_type}) "
             f"LOCATION {_literal(location)}"

@@ -11,6 +11,7 @@ from reelmart.functions.numbers import or_zero
 from reelmart.models import current
 from reelmart.models.movies import with_profile
 from reelmart.operators.columns import with_model_names
+from reelmart.operators.joins import unknown_in
 from reelmart.operators.latest import latest_per_key
 from reelmart.plans.chart_loads import quarantine
 from reelmart.plans.maintenance import merge_chart_rows
@@ -109,6 +110,12 @@ def keep_weekly_chart(warehouse: Warehouse, raw_stream: DataFrame) -> Table:
     return table
 
 
+def _by_genre(contributions: DataFrame, details: DataFrame) -> DataFrame:
+    sums = [F.sum(or_zero(name)).alias(name) for name in _TOTALLED]
+    with_genre = with_profile(contributions, details, "genre_nm")
+    return with_genre.groupBy("dt", "genre_nm").agg(F.count("*").alias("movies"), *sums)
+
+
 def keep_genre_totals(warehouse: Warehouse, raw_stream: DataFrame, details: DataFrame) -> Table:
     """Keep daily totals per genre, in which a restatement replaces what it restates.
 
@@ -117,18 +124,11 @@ def keep_genre_totals(warehouse: Warehouse, raw_stream: DataFrame, details: Data
     contributions, totals = warehouse.table(GENRE_CONTRIBUTIONS), warehouse.table(GENRE_TOTALS)
 
     def store(arriving: DataFrame, _: int) -> None:
-        days = contributions.partitions_of(arriving)
-        contenders = contributions.read(days).unionByName(arriving)
-        contributions.replace_partitions(
-            latest_per_key(contenders, current.DAILY_KEY, _CONTRIBUTION_ORDER)
-        )
-        summed = (
-            with_profile(contributions.read(days), details, "genre_nm")
-            .groupBy("dt", "genre_nm")
-            .agg(F.count("*").alias("movies"), *(F.sum(or_zero(n)).alias(n) for n in _TOTALLED))
-        )
-        other_days = totals.read().where(~F.col("dt").cast("string").isin(list(days)))
-        totals.replace_partitions(other_days.unionByName(summed))
+        contenders = contributions.read_beside(arriving).unionByName(arriving)
+        with cached(latest_per_key(contenders, current.DAILY_KEY, _CONTRIBUTION_ORDER)) as latest:
+            other_days = unknown_in(totals.read(), latest, "dt")
+            totals.replace_partitions(other_days.unionByName(_by_genre(latest, details)))
+            contributions.replace_partitions(latest)
 
     versions = current.daily_versions(raw_stream).select(*GENRE_CONTRIBUTIONS.schema.names)
     drain(warehouse, GENRE_TOTALS.name, versions, store)
