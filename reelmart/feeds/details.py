@@ -50,9 +50,10 @@ def accepted_details(responses: DataFrame) -> DataFrame:
 def with_recovery(rejects: DataFrame, judged: DataFrame) -> DataFrame:
     """Add ``recovered``: whether a later response for the same movie was accepted."""
     moment = F.struct(*RECENCY)
-    last_good = judged.where(is_accepted()).groupBy("movie_cd").agg(F.max(moment).alias("last_good"))
-    recovered = F.coalesce(F.col("last_good") > moment, F.lit(False))
-    return lookup(rejects, last_good, "movie_cd").withColumn("recovered", recovered).drop("last_good")
+    accepted = judged.where(is_accepted())
+    last_good = accepted.groupBy("movie_cd").agg(F.max(moment).alias("last_good"))
+    recovered = F.coalesce(F.col("last_good") > moment, F.lit(False)).alias("recovered")
+    return lookup(rejects, last_good, "movie_cd").select(*rejects.columns, recovered)
 
 
 def newest_documents(judged: DataFrame) -> DataFrame:
@@ -74,7 +75,9 @@ def stored_code(code: str) -> Column:
 
 def as_stored(documents: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns, then each document as a row of the detail table, cut to its widths."""
-    texts = [f"{cut_to_width.sql(name, size)} AS {name.lower()}" for name, size in DETAIL_WIDTHS.items()]
+    texts = [
+        f"{cut_to_width.sql(name, size)} AS {name.lower()}" for name, size in DETAIL_WIDTHS.items()
+    ]
     return documents.selectExpr(*keep, *texts, *DETAIL_LISTS)
 
 

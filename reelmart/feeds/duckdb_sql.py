@@ -148,7 +148,10 @@ def _typed_list(value: str, name: str) -> str:
 
 INFO_FIELDS = ", ".join(
     [f"json_extract_string(info, '$.{field}') AS {field.lower()}" for field in DETAIL_WIDTHS]
-    + [_typed_list(f"json_extract(info, '$.{name}')", name) + f" AS {name}" for name in DETAIL_LISTS]
+    + [
+        _typed_list(f"json_extract(info, '$.{name}')", name) + f" AS {name}"
+        for name in DETAIL_LISTS
+    ]
 )
 
 NEWEST_DOCUMENTS = f"""

@@ -7,22 +7,38 @@ from reelmart.sources.datasets import read_inputs
 
 
 def request_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chart date that each run asks for, with its request parameters and file names."""
+    """The chart date that each run asks for, with its request parameters and file names.
+
+    A chart is final once its day is over in Seoul, so a run asks for the day before its own. Only
+    the run's logical time counts, which makes a rerun ask for the same date.
+    """
     return schedule.run_requests(*read_inputs(spark, data_dir, "job_runs"))
 
 
 def backfill_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scheduled days and weeks that have no chart rows and must be requested again."""
+    """The scheduled days and weeks that have no chart rows and must be requested again.
+
+    The period reaches from the first to the last date that any run asked for, and a week is asked
+    for by its Sunday. ``runs`` tells a date that failed from one that was never tried.
+    """
     inputs = read_inputs(spark, data_dir, "job_runs", "daily_boxoffice", "weekly_boxoffice")
     return schedule.missing_charts(*inputs)
 
 
 def discover_movie_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every code in the daily responses, with its first sighting and whether it is new."""
+    """Every code in the daily responses, with its first sighting and whether it is new.
+
+    New codes are the ones to fetch details for. Superseded responses count too, since a movie that
+    a restatement dropped may still have rows.
+    """
     return charts.discover_codes(*read_inputs(spark, data_dir, "daily_responses", "movie_details"))
 
 
 def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each manifest would load, be skipped or fail, with its missing and broken files."""
+    """Whether each manifest would load, be skipped or fail, with its missing and broken files.
+
+    A manifest fails if it cannot be read, lacks a mandatory file or lists a document that is no
+    JSON object with a movie code. One that lists nothing is skipped. Nothing is loaded here.
+    """
     inputs = read_inputs(spark, data_dir, "load_manifests", "detail_files")
     return manifests.manifest_outcomes(manifests.checked_listings(*inputs))

@@ -90,7 +90,7 @@ def requests_for_gaps(gaps: DataFrame) -> DataFrame:
 
 
 def missing_charts(runs: DataFrame, daily: DataFrame, weekly: DataFrame) -> DataFrame:
-    """The days and Sundays of the scheduled period without chart rows, and the runs made for them."""
+    """The scheduled days and Sundays without chart rows, and the runs made for each."""
     runs_per_day = runs.groupBy(target_day().alias("day")).agg(
         *(F.count_if(F.col("job_name") == job).alias(feed) for feed, job in CHART_JOBS.items())
     )

@@ -41,7 +41,8 @@ def padded_integer(text: str) -> str:
 @SqlFunction
 def is_plain_number(cell: str, kind: DataType) -> str:
     """Whether a CSV cell is a sign and digits, with a fraction in decimal columns only."""
-    return f"({cell} RLIKE r'{_PLAIN_DECIMAL if isinstance(kind, DecimalType) else _PLAIN_INTEGER}')"
+    pattern = _PLAIN_DECIMAL if isinstance(kind, DecimalType) else _PLAIN_INTEGER
+    return f"({cell} RLIKE r'{pattern}')"
 
 
 def or_zero(value: Column | str) -> Column:

@@ -42,5 +42,6 @@ DROPOUT_CASES = f"""
     SELECT now.*, next.movie_cd IS NULL AS dropped
     FROM weeks now LEFT JOIN weeks next
         ON next.movie_cd = now.movie_cd AND next.week_start = now.week_start + 7
-    WHERE now.week_start >= DATE '2026-02-02' AND now.week_start < (SELECT max(week_start) FROM weeks)
+    WHERE now.week_start >= DATE '2026-02-02'
+        AND now.week_start < (SELECT max(week_start) FROM weeks)
 """

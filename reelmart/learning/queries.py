@@ -11,24 +11,40 @@ from reelmart.sources.datasets import read_inputs
 def four_week_audience_forecast(
     spark: SparkSession, data_dir: str, split_on: date = date(2026, 1, 19)
 ) -> DataFrame:
-    """Each new movie's first four weeks of admissions, predicted from its first week."""
+    """Each new movie's first four weeks of admissions, predicted from its first week.
+
+    The model learns from movies whose four weeks ended before ``split_on`` and predicts those that
+    start on it or later. ``actual_audi`` stands beside each prediction to judge it by.
+    """
     return forecasts.four_weeks(*read_inputs(spark, data_dir, "daily_boxoffice"), split_on)
 
 
 def next_day_audience_forecast(
     spark: SparkSession, data_dir: str, split_on: date = date(2026, 2, 1)
 ) -> DataFrame:
-    """Each charting movie's predicted admissions on the following day."""
+    """Each charting movie's predicted admissions on the following day.
+
+    The model learns from the days before ``split_on``. A prediction uses the calendar and the
+    movie's figures up to its own day only.
+    """
     return forecasts.next_day(*read_inputs(spark, data_dir, "daily_boxoffice"), split_on)
 
 
 def chart_dropout_risk(
     spark: SparkSession, data_dir: str, split_on: date = date(2026, 2, 2)
 ) -> DataFrame:
-    """The chance that each charting movie is gone from the daily charts a week later."""
+    """The chance that each charting movie is gone from the daily charts a week later.
+
+    It tells which screens are likely to come free. The model learns from outcomes known before
+    ``split_on``; the latest week is left out, as its outcome is still open.
+    """
     return dropout.dropout_risk(*read_inputs(spark, data_dir, "daily_boxoffice"), split_on)
 
 
 def run_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Movies grouped by the shape of their first four weeks, from one-off to slow-rising."""
+    """Movies grouped by the shape of their first four weeks, from one-off to slow-rising.
+
+    A shape is each week's share of the four weeks' audience, so a movie's size plays no part.
+    Cluster 0 is the most front-loaded.
+    """
     return shapes.shape_clusters(*read_inputs(spark, data_dir, "daily_boxoffice"))

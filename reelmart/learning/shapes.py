@@ -39,7 +39,8 @@ def _centers(shapes: DataFrame, clusters: int) -> list[list[float]]:
         return [row.features for row in first_cells]
 
     starts = [KMeans(k=clusters, seed=seed, weightCol="movies") for seed in _SEEDS]
-    models = concurrently(grid.sparkSession, *(partial(start.fit, vectors(grid)) for start in starts))
+    points = vectors(grid)
+    models = concurrently(grid.sparkSession, *(partial(start.fit, points) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [center.tolist() for center in best.clusterCenters()]
 

@@ -29,7 +29,8 @@ def with_profile(rows: DataFrame, details: DataFrame, *attributes: Column | str)
 
 def labelled(chart: DataFrame, details: DataFrame) -> DataFrame:
     """Add genre and nation to chart rows and fill in missing titles, one row for one."""
-    rows = with_profile(chart, details, F.col("movie_nm").alias("stored_nm"), "genre_nm", "nation_nm")
+    stored_title = F.col("movie_nm").alias("stored_nm")
+    rows = with_profile(chart, details, stored_title, "genre_nm", "nation_nm")
     return rows.withColumn("movie_nm", F.coalesce("movie_nm", "stored_nm")).drop("stored_nm")
 
 

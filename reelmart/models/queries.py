@@ -7,35 +7,63 @@ from reelmart.sources.datasets import DataFolder
 
 
 def stg_daily_boxoffice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed daily chart, in which the latest load of each day and movie wins."""
+    """The typed daily chart, in which the latest load of each day and movie wins.
+
+    Reruns and restatements leave several raw rows for one range text and movie. The winner is
+    picked per movie, so one that a later load omits keeps its earlier row. Unreadable dates become
+    null and their rows stay.
+    """
     return staging.daily_chart(DataFolder(spark, data_dir).read("daily_boxoffice"))
 
 
 def stg_weekly_boxoffice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed weekly chart, in which the latest load of each week and movie wins."""
+    """The typed weekly chart, in which the latest load of each week and movie wins.
+
+    A week is loaded on several dates, at first with provisional figures. The winner is picked per
+    movie, so two movies of one week can share a rank.
+    """
     return staging.weekly_chart(DataFolder(spark, data_dir).read("weekly_boxoffice"))
 
 
 def stg_movie_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed movie details without exact repeats, with their lists, main nation and main genre."""
+    """Typed movie details without exact repeats, with their lists, main nation and main genre.
+
+    The main ones are the first in their lists. Rows of one code that differ in any way all stay, so
+    that a conflict shows instead of being settled silently.
+    """
     return staging.movie_info(DataFolder(spark, data_dir).read("movie_details"))
 
 
 def dim_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat movie dimension."""
+    """The flat movie dimension.
+
+    It has one row per staged detail row, whether or not the movie ever charted. A code stored with
+    conflicting details therefore repeats.
+    """
     return marts.movie_dimension(stg_movie_info(spark, data_dir))
 
 
 def fact_daily_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's reported figures for each day, with its title, genre and nation."""
+    """Each movie's reported figures for each day, with its title, genre and nation.
+
+    This is the table that dashboards read. A movie without details keeps its rows, with no genre or
+    nation. The chart's title counts unless it is null.
+    """
     return marts.daily_fact(stg_daily_boxoffice(spark, data_dir), dim_movie(spark, data_dir))
 
 
 def fact_weekly_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's reported figures for each week, with its title, genre and nation."""
+    """Each movie's reported figures for each week, with its title, genre and nation.
+
+    Movies are matched as in the daily fact. The week's middle day gives it one place on a time
+    axis.
+    """
     return marts.weekly_fact(stg_weekly_boxoffice(spark, data_dir), dim_movie(spark, data_dir))
 
 
 def movie_lists_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's nation and genre lists as JSON text, for consumers that take flat columns."""
+    """Each movie's nation and genre lists as JSON text, for consumers that take flat columns.
+
+    A text is cut to 500 bytes, and ``was_cut`` marks the rows whose JSON no longer parses for it.
+    """
     return movies.lists_as_json(DataFolder(spark, data_dir).read("movie_details"))

@@ -23,7 +23,8 @@ def double_links(
     second = materialize(_shared(known_in(second.toDF("item", "second"), first, "item"), "second"))
     firsts = first.groupBy("item").agg(F.count("*").alias("firsts"))
     seconds = second.groupBy("item").agg(F.count("*").alias("seconds"))
-    bulky = firsts.join(seconds, "item").where(F.col("firsts") * F.col("seconds") > listed_combinations)
+    is_bulky = F.col("firsts") * F.col("seconds") > listed_combinations
+    bulky = firsts.join(seconds, "item").where(is_bulky)
 
     combinations = unknown_in(first, bulky, "item").join(unknown_in(second, bulky, "item"), "item")
     links = combinations.select("item", F.array("first", "second").alias("link"))

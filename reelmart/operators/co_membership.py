@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.numbers import or_zero
 from reelmart.operators.joins import MOST_HOT_KEYS, every_salt, fan_out, lookup, one_salt
 from reelmart.operators.sets import fingerprint
 from reelmart.runtime import materialize
@@ -47,29 +48,42 @@ def partner_counts(seats: DataFrame, listed_group_size: int = LISTED_GROUP_SIZE)
     large = seats.where(is_large)
     if large.isEmpty():
         return ties.groupBy("member").agg(F.count("*").alias("partners"))
+    return _with_large_groups(ties, large)
 
-    # Members of the very same large groups form a circle and are counted as one block.
-    circles = materialize(large.groupBy("member").agg(fingerprint(F.col("group")).alias("circle")))
-    attendance = lookup(large, circles, "member").select("group", "circle").distinct()
-    meetings = materialize(
-        fan_out(attendance, attendance.toDF("group", "met"), "group")
-        .select("circle", "met")
-        .distinct()
-    )
-    met_in_large = (
-        lookup(meetings, circles.groupBy(F.col("circle").alias("met")).count(), "met")
-        .groupBy("circle")
-        .agg((F.sum("count") - 1).alias("partners"))
+
+def _with_large_groups(ties: DataFrame, large: DataFrame) -> DataFrame:
+    """Count the partners in large groups, and those of the listed ``ties`` that add to them.
+
+    Members of the very same large groups form a circle and are counted as one block. A circle's
+    ``home``, its largest group, counts by its size alone, so even circles are never paired there.
+    """
+    circles = materialize(
+        large.groupBy("member").agg(
+            fingerprint(F.col("group")).alias("circle"),
+            F.max_by("group", F.struct("size", "group")).alias("home"),
+            F.max("size").alias("home_size"),
+        )
     )
-    placed = lookup(lookup(ties, circles, "member"), circles.toDF("partner", "met"), "partner")
-    only_in_small = lookup(placed, meetings, ["circle", "met"], "left_anti")
-    return (
-        only_in_small.select("member", F.lit(1).alias("partners"))
-        .unionByName(lookup(circles, met_in_large, "circle").drop("circle"))
-        .groupBy("member")
-        .agg(F.sum("partners").alias("partners"))
+    attendance = lookup(large, circles, "member").select("group", "circle", "home").distinct()
+    guests = attendance.select("group", F.col("circle").alias("met"))
+
+    def not_met_at_home(meetings: DataFrame) -> DataFrame:
+        return lookup(meetings, guests.toDF("home", "met"), ["home", "met"], "left_anti")
+
+    visits = fan_out(attendance.where(F.col("group") != F.col("home")), guests, "group")
+    met_away = materialize(not_met_at_home(visits.select("circle", "home", "met").distinct()))
+    circle_sizes = circles.groupBy(F.col("circle").alias("met")).count()
+    away = lookup(met_away, circle_sizes, "met").groupBy("circle").agg(F.sum("count").alias("away"))
+    in_large = lookup(circles, away, "circle").select(
+        "member", (F.col("home_size") - 1 + or_zero("away")).alias("partners")
     )
 
+    partner_circles = circles.select("member", "circle").toDF("partner", "met")
+    placed = lookup(lookup(ties, circles, "member"), partner_circles, "partner")
+    only_in_small = lookup(not_met_at_home(placed), met_away, ["circle", "met"], "left_anti")
+    counts = in_large.unionByName(only_in_small.select("member", F.lit(1).alias("partners")))
+    return counts.groupBy("member").agg(F.sum("partners").alias("partners"))
+
 
 @dataclass(frozen=True)
 class _Flow:

@@ -38,6 +38,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], least_share: float)
     return (
         tops.unpivot("_rows", list(columns), "column_name", "top")
         .select("_rows", "column_name", F.inline("top").alias("key_value", "rows_estimate"))
-        .where(F.col("key_value").isNotNull() & (F.col("rows_estimate") >= least_share * F.col("_rows")))
+        .where(F.col("key_value").isNotNull())
+        .where(F.col("rows_estimate") >= least_share * F.col("_rows"))
         .drop("_rows")
     )

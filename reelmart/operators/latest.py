@@ -18,7 +18,8 @@ def top_per_key(
     Spark applies the limit in every task before the shuffle, so a hot key arrives as at most
     ``count`` rows per task. Null keys form a group of their own.
     """
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    numbered = rows.withColumn(place, F.row_number().over(in_order))
     return numbered.where(F.col(place) <= count)
 
 

@@ -48,10 +48,9 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     """
     margin = 3 / _BRACKET_ACCURACY
     values = rows.select(*keys, value).where(F.col(value).isNotNull())
+    bracket = F.approx_percentile(value, [0.5 - margin, 0.5 + margin], _BRACKET_ACCURACY)
     groups = values.groupBy(*keys).agg(
-        F.count("*").alias("size"),
-        F.avg(value).alias("mean"),
-        F.approx_percentile(value, [0.5 - margin, 0.5 + margin], _BRACKET_ACCURACY).alias("bracket"),
+        F.count("*").alias("size"), F.avg(value).alias("mean"), bracket.alias("bracket")
     )
     clamped = F.greatest(F.col("bracket")[0], F.least(F.col("bracket")[1], F.col(value)))
     levels = (

@@ -46,7 +46,8 @@ def nearest_neighbours(
     if not common.where("is_link").isEmpty():
         # These may understate what a pair shares, but never for a pair that makes the cut.
         more = _through_common_links(items.where("has_common_link"), common, count + 1)
-        candidates = candidates.unionByName(more).groupBy("a", "b").agg(F.max("shared").alias("shared"))
+        found = candidates.unionByName(more)
+        candidates = found.groupBy("a", "b").agg(F.max("shared").alias("shared"))
 
     either = F.col("a.size") + F.col("b.size") - F.col("shared")
     scored = candidates.select(
@@ -111,7 +112,9 @@ def _through_common_links(items: DataFrame, common: DataFrame, count: int) -> Da
     profiles = materialize(_smallest(items, ["profile"], count))
     model = F.col("stand_ins")[0]
     models = profiles.select(
-        "profile", model["item"].alias("item"), model.withField("profile", F.col("profile")).alias("model")
+        "profile",
+        model["item"].alias("item"),
+        model.withField("profile", F.col("profile")).alias("model"),
     )
     profile_traits = common.join(models, "item")
     profiles_per_link = profile_traits.where("is_link").groupBy("trait").count()
@@ -136,7 +139,7 @@ def _through_common_links(items: DataFrame, common: DataFrame, count: int) -> Da
 
 
 def _offers_by_subset(profile_traits: DataFrame, profiles: DataFrame, count: int) -> DataFrame:
-    """Offer each profile the smallest items that hold any subset of its traits with a link in it."""
+    """Offer each profile the smallest holders of every subset of its traits that has a link."""
     chosen = F.filter("traits", lambda _, place: F.bit_get("mask", place) == 1)
     subsets = (
         profile_traits.groupBy("profile")
@@ -172,5 +175,6 @@ def _offers_by_comparison(links: DataFrame, profiles: DataFrame, common: DataFra
         F.greatest("model", "other").alias("b"),
         F.lit(0).alias("shared"),
     )
-    overlaps = _with_common_overlap(pairs.distinct(), common).withColumn("profile", F.col("b.profile"))
-    return lookup(overlaps, profiles, "profile").select("a.profile", "shared", _stand_in()).distinct()
+    overlaps = _with_common_overlap(pairs.distinct(), common)
+    offered = lookup(overlaps.withColumn("profile", F.col("b.profile")), profiles, "profile")
+    return offered.select("a.profile", "shared", _stand_in()).distinct()

@@ -11,7 +11,7 @@ _BLOCK_SECONDS = 60 * 60
 def version_history(
     observations: DataFrame, key: str, time: str, attributes: Sequence[str]
 ) -> DataFrame:
-    """One row per run of equal ``attributes``, with ``version_no``, ``valid_from`` and ``valid_to``.
+    """Each run of equal ``attributes``, with ``version_no``, ``valid_from`` and ``valid_to``.
 
     A key must have at most one observation per instant. No window holds all of a key's
     observations: runs are found hour by hour, and a second window over one summary row per hour

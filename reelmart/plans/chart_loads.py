@@ -120,7 +120,7 @@ def store_errors(warehouse: Warehouse, records: DataFrame) -> Table:
 
 @contextmanager
 def _extracted(warehouse: Warehouse, feed: ChartFeed, responses: DataFrame) -> Iterator[DataFrame]:
-    """Parse responses once, quarantine the rejects and yield the rows of all but superseded ones."""
+    """Parse responses once, quarantine the rejects and yield all rows but superseded ones."""
     judged = charts.drop_superseded(charts.judge_charts(responses, feed))
     with cached(charts.chart_rows(judged, feed)) as rows:
         quarantine(warehouse, feed, rows)
@@ -128,7 +128,11 @@ def _extracted(warehouse: Warehouse, feed: ChartFeed, responses: DataFrame) -> I
 
 
 def _check_dates(rows: DataFrame, is_bad: Column, dates: Dates) -> LoadReport:
-    """Decide each ``load_dt``. A row on which ``is_bad`` is null only shows that it was asked for."""
+    """Decide the fate of each ``load_dt``.
+
+    A row on which ``is_bad`` is null, such as a rejected response, holds no figures. It only shows
+    that its date was asked for.
+    """
     is_bad = F.when(is_bad.isNotNull(), is_bad | F.col("load_dt").isNull())
     per_date = rows.groupBy("load_dt").agg(F.count(is_bad), F.count_if(is_bad)).collect()
     asked = {day for day, _, _ in per_date if day}.union(iso_dates(dates) or ())

@@ -56,7 +56,10 @@ def export_documents(warehouse: Warehouse, detail_responses: DataFrame) -> int:
 
 
 def add_new_movies(
-    warehouse: Warehouse, daily_responses: DataFrame, detail_responses: DataFrame, dates: Dates = None
+    warehouse: Warehouse,
+    daily_responses: DataFrame,
+    detail_responses: DataFrame,
+    dates: Dates = None,
 ) -> DetailReport:
     """Store details for charted movies that have none, by way of documents and a manifest.
 
@@ -70,7 +73,8 @@ def add_new_movies(
         received = codes.count()
     written = export_documents(warehouse, known_in(detail_responses, new_codes, "movie_cd"))
     if written:
-        table.append(details.as_stored(details.bind_documents(documents_of(warehouse).read(), "value")))
+        listed = details.bind_documents(documents_of(warehouse).read(), "value")
+        table.append(details.as_stored(listed))
     report = DetailReport(received, new_codes.count(), written)
     log.info("%s: %s", table.name, report)
     return report
@@ -109,10 +113,9 @@ def refresh_details(warehouse: Warehouse, detail_responses: DataFrame) -> DataFr
         .when((F.col("variants") == 1) & (F.col("variant") == whole_row), "unchanged")
         .otherwise("updated")
     )
+    compared = lookup(newest, earlier, "moviecd")
     # Written down first, because the rows that it is compared with are about to be replaced.
-    changes = materialize(
-        lookup(newest, earlier, "moviecd").select(*MOVIE_DETAILS.names, change_kind.alias("change_kind"))
-    )
+    changes = materialize(compared.select(*MOVIE_DETAILS.names, change_kind.alias("change_kind")))
     kept = unknown_in(stored, changes, "moviecd")
     table.replace_partitions(kept.unionByName(changes.drop("change_kind")))
     return changes.select("moviecd", "change_kind")

@@ -108,7 +108,8 @@ JSON_MANIFEST_LOAD = f"""
     SELECT * EXCLUDE (url)
     FROM (SELECT url, {feeds.CUT_DETAIL_COLUMNS} FROM ({feeds.BOUND_DOCUMENTS}))
     WHERE url IN (
-        SELECT url FROM ({feeds.MANIFEST_LISTINGS}) JOIN ({feeds.MANIFEST_AUDIT}) USING (manifest_id)
+        SELECT url FROM ({feeds.MANIFEST_LISTINGS})
+        JOIN ({feeds.MANIFEST_AUDIT}) USING (manifest_id)
         WHERE outcome = 'loaded'
     )
     QUALIFY row_number() OVER (PARTITION BY moviecd ORDER BY url) = 1

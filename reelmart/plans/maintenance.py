@@ -48,7 +48,7 @@ def upsert_daily_fact(warehouse: Warehouse, raw: DataFrame, stored_details: Data
 
 
 def upsert_weekly_fact(warehouse: Warehouse, raw: DataFrame, stored_details: DataFrame) -> Table:
-    """Merge raw rows into the current weekly fact, so that final figures replace provisional ones."""
+    """Merge raw rows into the current weekly fact. Final figures replace provisional ones."""
     table = warehouse.table(tables.CURRENT_WEEKLY_FACT)
     dates = marts.week_dates(iso_date("trim(start_range)"), iso_date("trim(end_range)"))
     versions = current.weekly_versions(raw).withColumns(dates)
@@ -58,7 +58,7 @@ def upsert_weekly_fact(warehouse: Warehouse, raw: DataFrame, stored_details: Dat
 
 
 def compact_daily(warehouse: Warehouse, raw: DataFrame) -> Table:
-    """Store raw daily rows with one spelling of load dates and exact repeats counted in ``copies``."""
+    """Store raw daily rows with load dates spelled one way and repeats counted in ``copies``."""
     table = warehouse.table(tables.COMPACTED_DAILY)
     respelled = raw.withColumn("load_dt", respell_as_iso("load_dt"))
     table.replace(respelled.groupBy(*DAILY_BOXOFFICE.names).agg(F.count("*").alias("copies")))
@@ -80,7 +80,7 @@ def late_movies(stored_details: DataFrame, detail_responses: DataFrame) -> DataF
 
 
 def repair_daily_fact(warehouse: Warehouse, late: DataFrame) -> Table:
-    """Fill in :func:`late_movies` on the stored daily fact, rewriting only the days they charted."""
+    """Fill in :func:`late_movies` on the stored daily fact, rewriting only their days."""
     table = warehouse.table(tables.DAILY_FACT)
     affected_days = table.read_beside(known_in(table.read(), late, "movie_cd"))
     repairs = late.select("movie_cd", F.struct("movie_nm", "genre_nm", "nation_nm").alias("repair"))

@@ -21,7 +21,7 @@ from reelmart.plans.backfill import backfill
 from reelmart.runtime import cached, concurrently
 from reelmart.sources.datasets import SCHEMAS, DataFolder, read_inputs
 from reelmart.sources.jdbc import SqlWarehouse
-from reelmart.sources.warehouse import Warehouse
+from reelmart.sources.warehouse import TableSpec, Warehouse
 
 # The last load date of the first batch, where a job is shown over two batches.
 FIRST_BATCH_THROUGH = date(2026, 2, 7)
@@ -37,14 +37,22 @@ def loaded_by(day: date) -> Column:
 
 
 def daily_chart_to_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily responses as typed rows, read back from their published CSV snapshots."""
+    """The daily responses as typed rows, read back from their published CSV snapshots.
+
+    Each request counts with its newest accepted response, and the rejected ones are quarantined. A
+    snapshot replaces only its own date, and only once it is complete.
+    """
     folder, warehouse = _open(spark, data_dir)
     chart_loads.publish_snapshots(warehouse, DAILY, folder.read("daily_responses"))
     return chart_loads.snapshots_of(warehouse, DAILY).read()
 
 
 def daily_snapshots_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw daily table after loading the landed CSV files into it."""
+    """The raw daily table after loading the landed CSV files into it.
+
+    The newest versions of one date's files form one load. A single bad cell or record fails the
+    whole date, which then keeps its rows; ``load_error_report`` says why.
+    """
     folder, warehouse = _open(spark, data_dir)
     table = chart_loads.import_history(warehouse, DAILY, folder.read("daily_boxoffice"))
     chart_loads.load_landed_files(warehouse, folder.read("daily_files"))
@@ -52,7 +60,11 @@ def daily_snapshots_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw daily table after loading the saved responses into it."""
+    """The raw daily table after loading the saved responses into it.
+
+    The rows of a requested date replace those stored under that load date, so a rerun adds nothing.
+    A date with over-wide text, or without an accepted response, keeps what it had.
+    """
     folder, warehouse = _open(spark, data_dir)
     table = chart_loads.import_history(warehouse, DAILY, folder.read("daily_boxoffice"))
     chart_loads.load_daily_responses(warehouse, folder.read("daily_responses"))
@@ -60,7 +72,10 @@ def ingest_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw weekly table after loading the saved responses into it through CSV snapshots."""
+    """The raw weekly table after loading the saved responses into it through CSV snapshots.
+
+    Only full-week responses are taken. Dates are replaced or kept as in ``ingest_daily``.
+    """
     folder, warehouse = _open(spark, data_dir)
     table = chart_loads.import_history(warehouse, WEEKLY, folder.read("weekly_boxoffice"))
     chart_loads.load_weekly_responses(warehouse, folder.read("weekly_responses"))
@@ -68,7 +83,11 @@ def ingest_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_weekend_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekend and weekday charts, each loaded into a table of its own."""
+    """The weekend and weekday charts, each loaded into a table of its own.
+
+    All week modes use the same week keys, so in one table they would pass for restatements of each
+    other. ``week_gb`` names the table that a row was read from.
+    """
     folder, warehouse = _open(spark, data_dir)
 
     def load(feed: ChartFeed) -> DataFrame:
@@ -81,7 +100,11 @@ def ingest_weekend_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unusable daily and weekly responses, with the reason each was set aside."""
+    """The unusable daily and weekly responses, with the reason each was set aside.
+
+    Each response is judged alone, even if a retry succeeded. The quarantine tables keep the bodies,
+    so that a rejection can be looked into later.
+    """
     folder, warehouse = _open(spark, data_dir)
 
     def rejects(feed: ChartFeed) -> DataFrame:
@@ -99,17 +122,30 @@ def _stored_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record and cell of the landed CSV files that would fail the daily load."""
+    """Every record and cell of the landed CSV files that would fail the daily load.
+
+    Only the newest version of a file is checked. A record with the wrong number of cells gives one
+    error, under the column ``*``; otherwise each unreadable, overflowing or over-wide cell gives
+    one.
+    """
     return _stored_load_errors(spark, data_dir).drop("target_dt")
 
 
 def load_error_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first hundred errors of each failed daily load, with its full error count."""
+    """The first hundred errors of each failed daily load, with its full error count.
+
+    This is the short form to attach to an alert. Errors come in order of file, record and column
+    name.
+    """
     return landed.error_sample(_stored_load_errors(spark, data_dir))
 
 
 def ingest_movie_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detail table after adding the charted movies that it lacked."""
+    """The detail table after adding the charted movies that it lacked.
+
+    Each new movie is written as a JSON document, listed in a manifest and appended from there.
+    Stored rows never change, and a movie without a usable response holds up no other.
+    """
     folder, warehouse = _open(spark, data_dir)
     table = warehouse.table(tables.MOVIE_DETAILS)
     table.append(folder.read("movie_details"))
@@ -119,7 +155,12 @@ def ingest_movie_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_details_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detail table after refreshing it from the newest responses, with what each row went through."""
+    """The detail table after refreshing it from the newest responses.
+
+    Titles, release dates and casts change after a movie is first stored. A usable response replaces
+    all rows of its code, which also settles conflicts. ``change_kind`` is inserted, updated or
+    unchanged, or kept for a code without such a response.
+    """
     folder, warehouse = _open(spark, data_dir)
     table = warehouse.table(tables.MOVIE_DETAILS)
     table.append(folder.read("movie_details"))
@@ -128,7 +169,11 @@ def movie_details_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detail_documents_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fetched movie's newest details, read back from the files that the manifest lists."""
+    """Each fetched movie's newest details, read back from the files that the manifest lists.
+
+    The export is for consumers outside the warehouse, so no text is cut. Files of earlier exports
+    stay where they are, but the new manifest does not list them.
+    """
     folder, warehouse = _open(spark, data_dir)
     detail_loads.export_documents(warehouse, folder.read("detail_responses"))
     documents = details.bind_documents(detail_loads.documents_of(warehouse).read(), "value")
@@ -136,7 +181,11 @@ def detail_documents_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_manifest_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detail table that the landed manifests and documents fill."""
+    """The detail table that the landed manifests and documents fill.
+
+    A manifest loads all of its files or none. Keys bind to columns in any case, text is cut to its
+    column's width, and a code listed in several files takes the one with the smallest url.
+    """
     warehouse = Warehouse.scratch(spark)
     inputs = read_inputs(spark, data_dir, "load_manifests", "detail_files")
     detail_loads.load_manifests(warehouse, *inputs)
@@ -144,7 +193,10 @@ def json_manifest_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detail_response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unusable detail responses, with their reason and whether a later answer made up for it."""
+    """The unusable detail responses, with the reason each was set aside.
+
+    ``recovered`` says that a later response for the movie was accepted, so it needs no attention.
+    """
     folder, warehouse = _open(spark, data_dir)
     judged = details.judge_details(folder.read("detail_responses"))
     rejects = details.with_recovery(detail_loads.quarantine(warehouse, judged).read(), judged)
@@ -161,34 +213,50 @@ def staged_in_place(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def refresh_staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each staging view holds once it is published over the raw tables."""
+    """What each staging view holds once it is published over the raw tables.
+
+    A view stores no rows, so later loads show in it at once. The figures are a quick check that
+    each layer of cleaning left a plausible amount of data.
+    """
     return refresh.staging_summary(staged_in_place(spark, data_dir))
 
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the dimension and both facts hold once they are rebuilt."""
+    """What the dimension and both facts hold once they are rebuilt.
+
+    The dimension is stored first and both facts read it back, so the three agree. A table whose
+    rebuild fails keeps its earlier rows.
+    """
     return refresh.mart_summary(refresh.rebuild_marts(staged_in_place(spark, data_dir)))
 
 
 def backfill_responses_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both facts of an empty warehouse that was filled from all saved responses."""
+    """Both facts of an empty warehouse that was filled from all saved responses.
+
+    This is how to set a warehouse up, or to recover one from the response logs. Details are looked
+    up only for movies in the daily charts.
+    """
     warehouse = Warehouse.scratch(spark)
     logs = read_inputs(spark, data_dir, "daily_responses", "weekly_responses", "detail_responses")
     backfill(warehouse, *logs)
     shared = ["movie_cd", "movie_nm", *schemas.MEASURES, "genre_nm", "nation_nm"]
-    facts = [("daily", tables.DAILY_FACT, "dt"), ("weekly", tables.WEEKLY_FACT, "year_week_time")]
-    return union_all(
-        warehouse.table(spec)
-        .read()
-        .select(F.lit(grain).alias("grain"), F.col(period).cast("string").alias("period_key"), *shared)
-        for grain, spec, period in facts
-    )
+
+    def fact(grain: str, spec: TableSpec, period: str) -> DataFrame:
+        period_key = F.col(period).cast("string").alias("period_key")
+        return warehouse.table(spec).read().select(F.lit(grain).alias("grain"), period_key, *shared)
+
+    daily = fact("daily", tables.DAILY_FACT, "dt")
+    return daily.unionByName(fact("weekly", tables.WEEKLY_FACT, "year_week_time"))
 
 
 def fact_daily_incremental(
     spark: SparkSession, data_dir: str, first_batch_through: date = FIRST_BATCH_THROUGH
 ) -> DataFrame:
-    """The daily fact built from the loads up to a date, then extended with the days after it."""
+    """The daily fact built from the loads up to a date, then extended with the days after it.
+
+    An increment reads and writes only days after the stored fact's latest. That is cheap, but it
+    misses late rows and restatements, which ``fact_daily_upsert`` applies.
+    """
     folder, warehouse = _open(spark, data_dir)
     raw, dimension = folder.read("daily_boxoffice"), models.dim_movie(spark, data_dir)
     early = raw.where(loaded_by(first_batch_through))
@@ -199,7 +267,11 @@ def fact_daily_incremental(
 def fact_weekly_incremental(
     spark: SparkSession, data_dir: str, first_batch_through: date = FIRST_BATCH_THROUGH
 ) -> DataFrame:
-    """The weekly fact built from the loads up to a date, then extended with the weeks after it."""
+    """The weekly fact built from the loads up to a date, then extended with the weeks after it.
+
+    Week keys compare as text. A week that was stored with provisional figures keeps them, which
+    ``fact_weekly_upsert`` corrects.
+    """
     folder, warehouse = _open(spark, data_dir)
     raw, dimension = folder.read("weekly_boxoffice"), models.dim_movie(spark, data_dir)
     early = raw.where(loaded_by(first_batch_through))
@@ -210,7 +282,11 @@ def fact_weekly_incremental(
 def fact_daily_upsert(
     spark: SparkSession, data_dir: str, first_batch_through: date = FIRST_BATCH_THROUGH
 ) -> DataFrame:
-    """One row per day and movie, after merging the loads up to a date and then all others."""
+    """One row per day and movie, after merging the loads up to a date and then all others.
+
+    An older load never overwrites a newer one, so batches may come in any order or twice. Rows
+    without a day or a code are left out, and conflicting details multiply nothing.
+    """
     warehouse = Warehouse.scratch(spark)
     raw, stored_details = read_inputs(spark, data_dir, "daily_boxoffice", "movie_details")
     is_early = loaded_by(first_batch_through)
@@ -222,7 +298,11 @@ def fact_daily_upsert(
 def fact_weekly_upsert(
     spark: SparkSession, data_dir: str, first_batch_through: date = FIRST_BATCH_THROUGH
 ) -> DataFrame:
-    """One row per week and movie, after merging the loads up to a date and then all others."""
+    """One row per week and movie, after merging the loads up to a date and then all others.
+
+    The rules are those of ``fact_daily_upsert``, so a week's final figures replace its provisional
+    ones without a full rebuild.
+    """
     warehouse = Warehouse.scratch(spark)
     raw, stored_details = read_inputs(spark, data_dir, "weekly_boxoffice", "movie_details")
     is_early = loaded_by(first_batch_through)
@@ -232,13 +312,21 @@ def fact_weekly_upsert(
 
 
 def raw_daily_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw daily table with its load dates spelled one way and exact repeats collapsed."""
+    """The raw daily table with its load dates spelled one way and exact repeats collapsed.
+
+    ``copies`` counts the rows that each one stands for. Restatements all stay, so the staging view
+    gives the same rows from less data.
+    """
     folder, warehouse = _open(spark, data_dir)
     return maintenance.compact_daily(warehouse, folder.read("daily_boxoffice")).read()
 
 
 def late_dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily fact after filling in the movies whose details came later."""
+    """The stored daily fact after filling in the movies whose details came later.
+
+    It comes out as a full rebuild with those movies stored would, but only the days on which they
+    charted are rewritten. ``repaired`` marks their rows.
+    """
     warehouse = Warehouse.scratch(spark)
     inputs = read_inputs(spark, data_dir, "movie_details", "detail_responses")
     fact = warehouse.table(tables.DAILY_FACT)
@@ -253,7 +341,11 @@ def late_dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_movie_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each movie's title, status, release date, genre and nation."""
+    """Every version of each movie's title, status, release date, genre and nation.
+
+    A version holds from the response that first showed it until the next one that differs, so a
+    report can use the attributes that held at its own time. The last version has no ``valid_to``.
+    """
     folder, warehouse = _open(spark, data_dir)
     return maintenance.rebuild_movie_history(warehouse, folder.read("detail_responses")).read()
 
@@ -261,9 +353,14 @@ def dim_movie_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_round_trip(
     spark: SparkSession, data_dir: str, database: SqlWarehouse | None = None
 ) -> DataFrame:
-    """The weekly fact as read back from the SQL warehouse that it was published to."""
+    """The weekly fact as read back from the SQL warehouse that it was published to.
+
+    Publishing replaces the table's content in one transaction. Unless a database is given or
+    configured, an in-process one stands in, which works only while Spark is local.
+    """
     database = database or SqlWarehouse.configured(spark) or SqlWarehouse.embedded(spark)
     spec = tables.WEEKLY_FACT
     with cached(models.fact_weekly_movie_stats(spark, data_dir)) as fact:
         database.publish(fact, spec.name)
-    return database.read(spec.name, spec.schema, split_by="week_start_dt")
+    # Ranks spread evenly over the readers even if one week holds most of the rows.
+    return database.read(spec.name, spec.schema, split_by="rank")

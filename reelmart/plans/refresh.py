@@ -91,7 +91,9 @@ def extend_daily_fact(warehouse: Warehouse, daily_chart: DataFrame, dimension: D
     return table
 
 
-def extend_weekly_fact(warehouse: Warehouse, weekly_chart: DataFrame, dimension: DataFrame) -> Table:
+def extend_weekly_fact(
+    warehouse: Warehouse, weekly_chart: DataFrame, dimension: DataFrame
+) -> Table:
     """Append the weeks after the stored fact's latest, or everything if it has no week yet.
 
     A week that was stored with provisional figures keeps them until the next full rebuild.

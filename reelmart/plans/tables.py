@@ -96,6 +96,8 @@ TRACKED_ATTRIBUTES = {
 
 MOVIE_HISTORY = TableSpec(
     "dim_movie_history",
-    struct(movie_cd=TEXT, version_no=INT, **TRACKED_ATTRIBUTES, valid_from=INSTANT, valid_to=INSTANT),
+    struct(
+        movie_cd=TEXT, version_no=INT, **TRACKED_ATTRIBUTES, valid_from=INSTANT, valid_to=INSTANT
+    ),
     is_mart=True,
 )

@@ -21,7 +21,8 @@ def coercion_losses(responses: DataFrame, feed: ChartFeed) -> DataFrame:
         text = f"entry.{field}"
         is_filled = F.isnotnull(non_empty(f"trim({text})"))
         is_lost = is_filled & F.isnull(charts.typed_value(field, kind))
-        outcomes.update({f"filled_{field}": is_filled, f"lost_{field}": F.when(is_lost, F.col(text))})
+        outcomes[f"filled_{field}"] = is_filled
+        outcomes[f"lost_{field}"] = F.when(is_lost, F.col(text))
 
     def figures(field: str) -> Column:
         return F.expr(f"""struct(
@@ -119,4 +120,5 @@ def detail_job_counts(
             F.count_if("is_written").alias("documents_written"),
         )
     )
-    return daily_responses.select("target_dt").distinct().join(counts, "target_dt", "left").fillna(0)
+    requested_dates = daily_responses.select("target_dt").distinct()
+    return requested_dates.join(counts, "target_dt", "left").fillna(0)

@@ -17,9 +17,8 @@ _NEVER_NEGATIVE = ("sales_amt", "audi_cnt", "scrn_cnt", "show_cnt")
 
 def _check(name: str, rows: DataFrame, key: Sequence[str], tests: dict[str, Column]) -> DataFrame:
     """Count the rows with a null or repeated key, and those failing each test, in one pass."""
-    per_key = rows.groupBy(*key).agg(
-        F.count("*").alias("rows"), *(F.count_if(fails).alias(test) for test, fails in tests.items())
-    )
+    failures = [F.count_if(fails).alias(test) for test, fails in tests.items()]
+    per_key = rows.groupBy(*key).agg(F.count("*").alias("rows"), *failures)
     has_null = F.array_contains(F.array(*map(F.isnull, key)), True)
     failing = {
         "null_key": F.when(has_null, F.col("rows")),

@@ -19,28 +19,48 @@ def _on_both_charts(
 
 
 def coercion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers and release dates that typing turns into null, per feed and field."""
+    """The numbers and release dates that typing turns into null, per feed and field.
+
+    Loads drop such values silently. ``blank`` counts those that were never filled in, ``lost``
+    those that could not be read, and ``example`` shows one of the latter.
+    """
     return _on_both_charts(feed_audits.coercion_losses, spark, data_dir)
 
 
 def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entry keys that the chart service added or left out."""
+    """The entry keys that the chart service added or left out.
+
+    Loads take a fixed list of keys and would not notice either. A key in another case counts as one
+    missing and one extra.
+    """
     return _on_both_charts(feed_audits.schema_drift, spark, data_dir)
 
 
 def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether all, some or none of each date's chart requests got a usable answer."""
+    """Whether all, some or none of each date's chart requests got a usable answer.
+
+    A partial date still replaces all rows stored under that date, so it is the one to fetch again
+    before loading.
+    """
     return _on_both_charts(feed_audits.coverage, spark, data_dir)
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days each raw chart's latest load lies behind the schedule."""
+    """How many days each raw chart's latest load lies behind the schedule.
+
+    ``due_dt`` is the latest date that the chart's job has asked for. A growing gap means that the
+    job runs but its loads do not arrive.
+    """
     inputs = read_inputs(spark, data_dir, "job_runs", "daily_boxoffice", "weekly_boxoffice")
     return freshness.chart_freshness(*inputs)
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The codes received, codes new and documents written by the detail job on each date."""
+    """The codes received, codes new and documents written by the detail job on each date.
+
+    Dates are taken in order, each knowing what the earlier ones wrote. A lasting gap between new
+    codes and documents points to movies that the detail service keeps failing on.
+    """
     inputs = read_inputs(spark, data_dir, "daily_responses", "detail_responses", "movie_details")
     return feed_audits.detail_job_counts(*inputs)
 
@@ -48,28 +68,48 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_chart_as_of(
     spark: SparkSession, data_dir: str, known_on: date = date(2026, 2, 7)
 ) -> DataFrame:
-    """The daily chart as it was known on a past date, beside today's figures."""
+    """The daily chart as it was known on a past date, beside today's figures.
+
+    This explains why a report made on that date reads differently now. ``standing`` is same,
+    restated or not_yet_known; a row with an unreadable load date counts as never known.
+    """
     return restatements.chart_as_of(*read_inputs(spark, data_dir, "daily_boxoffice"), known_on)
 
 
 def restatement_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change that a later load made to a movie's daily revenue or admissions."""
+    """Every change that a later load made to a movie's daily revenue or admissions.
+
+    First loads and reloads with the same figures are left out. ``days_late`` shows how long a day's
+    figures stay open to change.
+    """
     return restatements.changes_between_loads(*read_inputs(spark, data_dir, "daily_boxoffice"))
 
 
 def reported_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reported changes and running totals that disagree with the day before."""
+    """The reported changes and running totals that disagree with the day before.
+
+    The facts carry these measures as the service sent them. A day is checked only if the movie also
+    has a row on the calendar day before, and only where no operand is null.
+    """
     return restatements.contradictions(*read_inputs(spark, data_dir, "daily_boxoffice"))
 
 
 def daily_weekly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's weekly figures compared with the sum of its daily ones."""
+    """Each movie's weekly figures compared with the sum of its daily ones.
+
+    The two charts are fetched apart, so a difference points to a missing day or a provisional week.
+    ``verdict`` is match, differs, daily_only or weekly_only.
+    """
     inputs = read_inputs(spark, data_dir, "daily_boxoffice", "weekly_boxoffice")
     return restatements.weekly_against_daily(*inputs)
 
 
 def star_schema_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checks of the star schema's keys, relations and value ranges."""
+    """Checks of the star schema's keys, relations and value ranges.
+
+    All three tables are checked for null and repeated keys, and the facts also for unknown movies,
+    bad new-entry flags and negative measures. Every check gives a row, passed or not.
+    """
     return integrity.check_star_schema(
         models.dim_movie(spark, data_dir),
         models.fact_daily_movie_stats(spark, data_dir),
@@ -78,11 +118,20 @@ def star_schema_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movies_missing_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The charted movies without stored details, including those seen only in weekly charts."""
+    """The charted movies without stored details, including those seen only in weekly charts.
+
+    Their revenue falls under no genre or nation. The detail job reads only daily charts, so it will
+    never find a movie marked ``weekly_only``.
+    """
     inputs = read_inputs(spark, data_dir, "daily_boxoffice", "weekly_boxoffice", "movie_details")
     return integrity.missing_details(*inputs)
 
 
 def detail_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The codes stored with differing details, and how far they inflate the daily fact."""
-    return integrity.key_conflicts(*read_inputs(spark, data_dir, "movie_details", "daily_boxoffice"))
+    """The codes stored with differing details, and how far they inflate the daily fact.
+
+    Every further variant of a code repeats all of its fact rows, and so its revenue in any sum over
+    the fact. ``movie_details_upsert`` settles such codes.
+    """
+    inputs = read_inputs(spark, data_dir, "movie_details", "daily_boxoffice")
+    return integrity.key_conflicts(*inputs)

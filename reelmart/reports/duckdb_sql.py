@@ -81,7 +81,8 @@ RANK_TRANSITIONS = f"""
         SELECT strftime(DATE '1900-01-01' + 7 * week::INT, '%G%V') AS year_week_time, week
         FROM range(20000) weeks(week)
     ), placed AS (
-        SELECT week, movie_cd, CASE WHEN coalesce(rank, 0) < 1 THEN 'unranked' WHEN rank = 1 THEN '1'
+        SELECT week, movie_cd,
+            CASE WHEN coalesce(rank, 0) < 1 THEN 'unranked' WHEN rank = 1 THEN '1'
             WHEN rank < 4 THEN '2-3' WHEN rank < 11 THEN '4-10' WHEN rank < 51 THEN '11-50'
             ELSE '51+' END AS band
         FROM ({CURRENT_WEEKLY}) JOIN calendar USING (year_week_time)
@@ -120,7 +121,8 @@ GENRE_NATION_CUBE = f"""
     SELECT grouping(month_start, genre_nm, nation_nm)::INT AS rolled_up,
         month_start, genre_nm, nation_nm, count(DISTINCT movie_cd) AS movies,
         sum(sales_amt)::BIGINT AS sales_amt, sum(audi_cnt)::BIGINT AS audi_cnt,
-        sum(show_cnt)::BIGINT AS show_cnt, {ratio("sum(audi_cnt)", "sum(show_cnt)")} AS audi_per_show
+        sum(show_cnt)::BIGINT AS show_cnt,
+        {ratio("sum(audi_cnt)", "sum(show_cnt)")} AS audi_per_show
     FROM ({PROFILED_DAILY}) GROUP BY CUBE (month_start, genre_nm, nation_nm) HAVING count(*) > 0
 """
 
@@ -202,7 +204,8 @@ AUDIENCE_MILESTONES = f"""
 """
 
 CHART_RUNS = f"""
-    SELECT movie_cd, (row_number() OVER runs)::INT AS run_no, min(dt) AS start_dt, max(dt) AS end_dt,
+    SELECT movie_cd, (row_number() OVER runs)::INT AS run_no,
+        min(dt) AS start_dt, max(dt) AS end_dt,
         count(*) AS chart_days, min(rank) AS best_rank, sum(audi_cnt)::BIGINT AS audi_cnt,
         (min(dt) - lag(max(dt)) OVER runs - 1)::INT AS days_away
     FROM (
@@ -250,7 +253,8 @@ RELEASE_COMPETITION = f"""
 
 PEOPLE_BOX_OFFICE = f"""
     SELECT name AS person_nm, kind AS credit, count(*) AS movies, count(days) AS charted_movies,
-        coalesce(sum(sales), 0)::BIGINT AS sales_amt, coalesce(sum(audience), 0)::BIGINT AS audi_cnt,
+        coalesce(sum(sales), 0)::BIGINT AS sales_amt,
+        coalesce(sum(audience), 0)::BIGINT AS audi_cnt,
         first(movie_cd ORDER BY coalesce(sales, 0) DESC, movie_cd) AS top_movie_cd
     FROM ({MOVIE_TRAITS}) LEFT JOIN ({_MOVIE_TOTALS}) USING (movie_cd)
     WHERE kind IN ('director', 'actor') GROUP BY name, kind
@@ -270,7 +274,8 @@ COMPARABLE_MOVIES = f"""
         ) pair JOIN traits own USING (movie_cd) JOIN traits other ON other.movie_cd = other_cd
     )
     SELECT movie_cd,
-        (row_number() OVER (PARTITION BY movie_cd ORDER BY similarity DESC, other_cd))::INT AS place,
+        (row_number() OVER (PARTITION BY movie_cd ORDER BY similarity DESC, other_cd))::INT
+            AS place,
         other_cd, shared_traits, similarity
     FROM scored QUALIFY place <= 5
 """

@@ -37,8 +37,8 @@ def month_genre_nation_cube(raw: DataFrame, details: DataFrame) -> DataFrame:
     measures = ("sales_amt", "audi_cnt", "show_cnt")
     dimensions = ("month_start", "genre_nm", "nation_nm")
     totals = [F.sum(name).alias(name) for name in measures]
-    first_month = F.min("month_start").over(Window.partitionBy("movie_cd"))
-    months = _movie_months(raw, *measures).withColumn("is_first", F.col("month_start") == first_month)
+    is_first = F.col("month_start") == F.min("month_start").over(Window.partitionBy("movie_cd"))
+    months = _movie_months(raw, *measures).withColumn("is_first", is_first)
     cells = (
         with_profile(months, details, "genre_nm", "nation_nm")
         .groupBy(*dimensions)
@@ -57,7 +57,8 @@ def weekly_shares(raw_weekly: DataFrame, details: DataFrame) -> DataFrame:
     """Each genre's weekly market share, with a movie's revenue split among all its genres."""
     of_movie = Window.partitionBy("movie_cd")
     genres = (
-        details.select(F.col("moviecd").alias("movie_cd"), F.explode("genres.genreNm").alias("genre_nm"))
+        details.select("moviecd", F.explode("genres.genreNm"))
+        .toDF("movie_cd", "genre_nm")
         .where(F.col("genre_nm") != "")
         .distinct()
         .withColumn("ways", F.count("*").over(of_movie))
@@ -78,7 +79,8 @@ def weekly_shares(raw_weekly: DataFrame, details: DataFrame) -> DataFrame:
         F.sum("counted_once").alias("counted_once"),
     )
     week_total = F.sum("counted_once").over(Window.partitionBy("year_week_time"))
-    return shares.withColumn("market_share", F.try_divide("sales_amt", week_total)).drop("counted_once")
+    market_share = F.try_divide("sales_amt", week_total)
+    return shares.withColumn("market_share", market_share).drop("counted_once")
 
 
 def weekday_profile(raw: DataFrame, details: DataFrame) -> DataFrame:

@@ -181,7 +181,9 @@ def competition(raw: DataFrame, details: DataFrame, within_days: int = 7) -> Dat
         .groupBy(*slot)
         .agg(F.collect_list(standing).alias("leaders"))
     )
-    totals = releases.groupBy(*slot).agg(F.count("*").alias("movies"), F.sum("audi_cnt").alias("audi"))
+    totals = releases.groupBy(*slot).agg(
+        F.count("*").alias("movies"), F.sum("audi_cnt").alias("audi")
+    )
     nearby = (
         Window.partitionBy("genre_nm")
         .orderBy(F.unix_date("open_dt"))

@@ -37,8 +37,10 @@ def records(raw: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def comparables(details: DataFrame, count: int = 5) -> DataFrame:
-    """Each movie's most similar others by people, genres and nations, among those sharing a person."""
-    names = listed_names(details, directors="person", actors="person", genres="genre", nations="nation")
+    """Each movie's nearest others by people, genres and nations, among those sharing a person."""
+    names = listed_names(
+        details, directors="person", actors="person", genres="genre", nations="nation"
+    )
     traits = names.select(
         F.col("movie_cd").alias("item"),
         F.concat_ws(":", "kind", "name").alias("trait"),
@@ -77,7 +79,8 @@ def duplicate_groups(details: DataFrame) -> DataFrame:
 
 def circles(details: DataFrame) -> DataFrame:
     """The separate circles of people who are connected through shared movies."""
-    credits = materialize(with_component(materialize(movie_people(details)), "person_nm", "movie_cd"))
+    casts = materialize(movie_people(details))
+    credits = materialize(with_component(casts, "person_nm", "movie_cd"))
     people = credits.select("person_nm", "component").distinct()
     sizes = credits.groupBy("component").agg(
         F.min("person_nm").alias("group_nm"),

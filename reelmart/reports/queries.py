@@ -12,137 +12,242 @@ _DETAILS = "movie_details"
 
 
 def daily_market_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals with the ticket price, a seven-day mean and revenue against a week earlier."""
+    """Daily totals with the ticket price, a seven-day mean and revenue against a week earlier.
+
+    The mean covers the day and the six before, leaving out days that were never loaded. Comparing
+    with the same weekday takes the weekend out of the trend.
+    """
     return market.daily_trend(*read_inputs(spark, data_dir, _DAILY))
 
 
 def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far a few movies dominate each day's revenue and screenings."""
+    """How far a few movies dominate each day's revenue and screenings.
+
+    Shares are worked out from revenue, with missing and negative figures as zero. ``sales_hhi`` is
+    the sum of the squared shares, which is 1 if one movie takes everything.
+    """
     return market.concentration(*read_inputs(spark, data_dir, _DAILY))
 
 
 def number_one_reigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each spell of a movie at the top of the daily chart, and the movie that ended it."""
+    """Each spell of a movie at the top of the daily chart, and the movie that ended it.
+
+    The leader has the best reported rank; ties go to the larger audience, then the smaller code.
+    Days without a leader neither count nor end a spell.
+    """
     return market.reigns(*read_inputs(spark, data_dir, _DAILY))
 
 
 def chart_rank_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranks, shares and new entries worked out afresh, as restatements leave them inconsistent."""
+    """Ranks, shares and new entries worked out afresh, as restatements leave them inconsistent.
+
+    Movies rank by admissions, and equal ones share a rank. ``rank_gain`` is against the calendar
+    day before, and ``is_new`` marks a movie's first day only.
+    """
     return market.rebuilt_ranks(*read_inputs(spark, data_dir, _DAILY))
 
 
 def weekly_chart_from_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stand-in chart for each week that was never loaded, added up from its days."""
+    """A stand-in chart for each week that was never loaded, added up from its days.
+
+    It closes the gap in weekly trends until the week is fetched again. Movies rank by admissions,
+    and ``chart_days`` shows how much of the week each row rests on.
+    """
     return market.weeks_from_days(*read_inputs(spark, data_dir, _DAILY, _WEEKLY))
 
 
 def rank_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How movies move between rank bands from one weekly chart to the next."""
+    """How movies move between rank bands from one weekly chart to the next.
+
+    ``out`` stands for not being on the chart, so entries and exits count as moves too. No move
+    spans a week that was never loaded.
+    """
     return market.band_transitions(*read_inputs(spark, data_dir, _WEEKLY))
 
 
 def weekend_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each movie's weekly audience comes at the weekend."""
+    """How much of each movie's weekly audience comes at the weekend.
+
+    Each week mode counts with its newest entry. A full week that is still provisional can put the
+    ratio above 1.
+    """
     return market.weekend_audiences(*read_inputs(spark, data_dir, "weekly_responses"))
 
 
 def monthly_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten highest-earning movies of each month and genre."""
+    """The ten highest-earning movies of each month and genre.
+
+    Ties go to the smaller code, and movies without a known genre compete among themselves.
+    """
     return genres.monthly_top(*read_inputs(spark, data_dir, _DAILY, _DETAILS))
 
 
 def genre_nation_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, admissions and screenings by month, genre and nation, with every subtotal."""
+    """Revenue, admissions and screenings by month, genre and nation, with every subtotal.
+
+    A dashboard can answer any filter on the three from this one table. ``rolled_up`` adds 4, 2 and
+    1 for a month, genre and nation that is summed over, which tells all genres from an unknown one.
+    """
     return genres.month_genre_nation_cube(*read_inputs(spark, data_dir, _DAILY, _DETAILS))
 
 
 def weekly_genre_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genre's weekly market share."""
+    """Each genre's weekly market share.
+
+    A movie's revenue is split equally among all its genres, so a week's shares add up to 1.
+    """
     return genres.weekly_shares(*read_inputs(spark, data_dir, _WEEKLY, _DETAILS))
 
 
 def weekday_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each genre's admissions spread over the days of the week."""
+    """How each genre's admissions spread over the days of the week.
+
+    ``weekday_index`` is a weekday's mean audience over the genre's mean on any day, so 1 is an
+    average day whatever the genre's size.
+    """
     return genres.weekday_profile(*read_inputs(spark, data_dir, _DAILY, _DETAILS))
 
 
 def audience_decay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genre's typical audience retention in every week after release."""
+    """Each genre's typical audience retention in every week after release.
+
+    Retention is a week's audience over the first week's, for movies that had one. The median is
+    exact, and steadier than the mean when a small opening inflates a ratio.
+    """
     return genres.decay_curves(*read_inputs(spark, data_dir, _DAILY, _DETAILS))
 
 
 def movie_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's span on the chart, totals, peaks and latest running totals."""
+    """Each movie's span on the chart, totals, peaks and latest running totals.
+
+    The totals add up the days that were loaded. ``sales_acc`` and ``audi_acc`` are the service's
+    own, which also cover the days that were not.
+    """
     return movies.lifetimes(*read_inputs(spark, data_dir, _DAILY))
 
 
 def opening_week_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Previews, opening day and first two weeks of each release."""
+    """Previews, opening day and first two weeks of each release.
+
+    Weeks count from the release date in the details. Compare only movies that are
+    ``fully_observed``, whose first fourteen days lie within the loaded period.
+    """
     return movies.openings(*read_inputs(spark, data_dir, _DAILY, _DETAILS))
 
 
 def audience_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each movie passed each audience milestone, and how that compares with others."""
+    """When each movie passed each audience milestone, and how that compares with others.
+
+    The reported running total decides. ``days_taken`` counts from the movie's first day on the
+    chart, and equally fast movies share a ``speed_rank``.
+    """
     return movies.milestones_reached(*read_inputs(spark, data_dir, _DAILY))
 
 
 def chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's unbroken runs on the chart, showing drop-outs and re-entries."""
+    """Each movie's unbroken runs on the chart, showing drop-outs and re-entries.
+
+    A day on which no movie has a row was never loaded, and breaks no run. ``days_away`` is the gap
+    since the movie's previous run.
+    """
     return movies.runs(*read_inputs(spark, data_dir, _DAILY))
 
 
 def movie_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gap-free daily series of each movie, for trend charts."""
+    """A gap-free daily series of each movie, for trend charts.
+
+    A day off the chart counts no admissions and carries the last reported running total. No value
+    is taken from a later day.
+    """
     return movies.daily_series(*read_inputs(spark, data_dir, _DAILY))
 
 
 def audience_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a movie's admissions jumped far above its past week."""
+    """Days on which a movie's admissions jumped far above its past week.
+
+    A spike is at least twice the best of the seven days before, five or more of which must have a
+    figure. It points to an event or to a reporting error.
+    """
     return movies.spikes(*read_inputs(spark, data_dir, _DAILY))
 
 
 def release_competition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same-genre rivals that opened within a week of each movie."""
+    """The same-genre rivals that opened within a week of each movie.
+
+    It shows how crowded a release date was: how many rivals there were, what audience they drew in
+    all, and which drew the most.
+    """
     return movies.competition(*read_inputs(spark, data_dir, _DAILY, _DETAILS))
 
 
 def people_box_office(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The box-office record of every director and actor."""
+    """The box-office record of every director and actor.
+
+    Everyone credited gets a movie's full figures, so the rows do not add up to the market. A person
+    is known by name alone.
+    """
     return people.records(*read_inputs(spark, data_dir, _DAILY, _DETAILS))
 
 
 def comparable_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five movies most like each one, as benchmarks for its results."""
+    """The five movies most like each one, as benchmarks for its results.
+
+    Candidates share a director or an actor. Similarity is the people, genres and nations that two
+    movies have in common over those that either has, and ties go to the smaller code.
+    """
     return people.comparables(*read_inputs(spark, data_dir, _DETAILS))
 
 
 def duplicate_movie_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The codes under which one film is stored, so that their results can be added up."""
+    """The codes under which one film is stored, so that their results can be added up.
+
+    Two codes are linked if they share a director and a title, whatever its case and spacing. Links
+    chain, and a group is named after its smallest code.
+    """
     return people.duplicate_groups(*read_inputs(spark, data_dir, _DETAILS))
 
 
 def collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The separate circles of people who are connected through shared movies."""
+    """The separate circles of people who are connected through shared movies.
+
+    A circle is named after its first member in code point order. Someone who always worked alone is
+    a circle of one.
+    """
     return people.circles(*read_inputs(spark, data_dir, _DETAILS))
 
 
 def people_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each director and actor is in the network of shared movies."""
+    """How central each director and actor is in the network of shared movies.
+
+    ``influence`` is PageRank after twenty iterations, with a tie weighing as many movies as two
+    people share. The scores add up to 1, and people without a partner get none.
+    """
     return people.influence(*read_inputs(spark, data_dir, _DETAILS))
 
 
 def approx_distinct_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many different movies charted per genre and month, from stored daily sketches."""
+    """How many different movies charted per genre and month, from stored daily sketches.
+
+    Distinct counts do not add up over days, but their sketches do, so any period can be answered
+    without the raw rows. The standard error is under one percent.
+    """
     inputs = read_inputs(spark, data_dir, _DAILY, _DETAILS)
     sketches = estimates.store_movie_sketches(Warehouse.scratch(spark), *inputs)
     return estimates.distinct_movies(sketches.read())
 
 
 def approx_audience_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of admissions per screening in each genre, as a yardstick for allotting screens."""
+    """The spread of admissions per screening in each genre, a yardstick for allotting screens.
+
+    Each quantile is a value that did occur, within 0.05 percent of its true position.
+    """
     return estimates.audience_quantiles(*read_inputs(spark, data_dir, _DAILY, _DETAILS))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies, days and load dates that reruns have blown up in the raw daily table."""
+    """The movies, days and load dates that reruns have blown up in the raw daily table.
+
+    It lists every value on 1 percent of the rows or more and none on under half a percent, in one
+    pass that shuffles no row. These are the keys that will skew a join.
+    """
     return estimates.heavy_keys(*read_inputs(spark, data_dir, _DAILY))

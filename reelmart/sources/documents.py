@@ -53,8 +53,10 @@ class DocumentFolder:
         return manifest.select(F.inline("entries")).collect()
 
     def read(self) -> DataFrame:
-        """Each document in exactly the listed files, as ``value``. A missing mandatory one fails."""
-        urls = [url for url, mandatory in self.entries() if mandatory or path_exists(self.spark, url)]
+        """Each document in the listed files, as ``value``. A missing mandatory file fails."""
+        urls = [
+            url for url, mandatory in self.entries() if mandatory or path_exists(self.spark, url)
+        ]
         return self.spark.read.option("ignoreMissingFiles", "false").text(urls)
 
     def _write_manifest(self, files: list[str]) -> None:

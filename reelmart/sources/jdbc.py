@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 SETTING_PREFIX = "spark.reelmart.jdbc."
 
-_SETTINGS = ("url", "user", "password")
+_SETTINGS = ("url", "user", "password", "driver")
 _INSERTS_PER_BATCH = 10_000
 _STAGING_ATTEMPTS = 3
 
@@ -33,8 +33,8 @@ class SqlWarehouse:
         """The database that the ``spark.reelmart.jdbc.*`` settings name, if they name one."""
         settings = {name: spark.conf.get(SETTING_PREFIX + name, None) for name in _SETTINGS}
         url = settings.pop("url")
-        login = {name: value for name, value in settings.items() if value}
-        return cls(spark, url, login) if url else None
+        properties = {name: value for name, value in settings.items() if value}
+        return cls(spark, url, properties) if url else None
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "SqlWarehouse":

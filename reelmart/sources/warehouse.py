@@ -56,7 +56,8 @@ class TableSpec:
     @property
     def file_schema(self) -> StructType:
         """The columns inside the table's files, which are all but the partition column."""
-        return StructType([field for field in self.schema if field.name != self.partitioning.column])
+        column = self.partitioning.column
+        return StructType([field for field in self.schema if field.name != column])
 
 
 def _partition_in(path: str) -> Partition:
@@ -181,7 +182,8 @@ class Warehouse:
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the session's scratch space, under schema names of its own."""
         suffix = uuid.uuid4().hex[:12]
-        return cls(spark, scratch_folder(spark), f"{RAW_SCHEMA}_{suffix}", f"{MART_SCHEMA}_{suffix}")
+        raw_schema, mart_schema = f"{RAW_SCHEMA}_{suffix}", f"{MART_SCHEMA}_{suffix}"
+        return cls(spark, scratch_folder(spark), raw_schema, mart_schema)
 
     @cached_property
     def _absolute_root(self) -> str:
@@ -202,7 +204,7 @@ class Warehouse:
         name = _qualified(schema_name, spec.name)
         self._create_schema(schema_name)
         if self.spark.catalog.tableExists(name):
-            self._require_staged_overwrite(name)
+            self._require_own(name, self._location(spec))
         else:
             self._create_table(name, spec, self._location(spec))
         return Table(self.spark, name, spec)
@@ -245,10 +247,17 @@ class Warehouse:
         if path_exists(self.spark, location):
             self.spark.catalog.recoverPartitions(name)
 
-    def _require_staged_overwrite(self, name: str) -> None:
-        definition = self.spark.sql(f"SHOW CREATE TABLE {name}").collect()[0][0]
-        if "'partitionoverwritemode' = 'dynamic'" not in definition.lower():
+    def _require_own(self, name: str, location: str) -> None:
+        """Refuse a catalog table that only shares its name with one of this warehouse's."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+        described = {row.col_name: row.data_type for row in rows}
+        if "partitionoverwritemode=dynamic" not in described.get("Storage Properties", "").lower():
             raise ValueError(
                 f"{name} lacks the option partitionOverwriteMode 'dynamic', "
                 "so replacing one partition would erase the others."
             )
+        if absolute_path(self.spark, described["Location"]) != location:
+            raise ValueError(
+                f"{name} lies in {described['Location']}, outside this warehouse. "
+                "Warehouses that share a catalog need schema names of their own."
+            )

@@ -164,7 +164,9 @@ ENRICH_WEEKLY = f"""
 """
 
 _LATEST_DAY = f"(SELECT max(dt) FROM ({models.DAILY_LOADS}) WHERE {plans.FIRST_BATCH})"
-_LATEST_WEEK = f"(SELECT max(year_week_time) FROM ({models.WEEKLY_LOADS}) WHERE {plans.FIRST_BATCH})"
+_LATEST_WEEK = f"""
+    (SELECT max(year_week_time) FROM ({models.WEEKLY_LOADS}) WHERE {plans.FIRST_BATCH})
+"""
 
 HIGH_WATER_MARK = f"SELECT {_LATEST_DAY} AS dt, {_LATEST_WEEK} AS year_week_time"
 
@@ -189,7 +191,9 @@ JSON_DOCUMENT_WRITE = f"""
     FROM ({feeds.NEWEST_DOCUMENTS})
 """
 
-MANIFEST_BUILD = f"SELECT count(*) AS documents, 0 AS optional_files FROM ({feeds.NEWEST_DOCUMENTS})"
+MANIFEST_BUILD = f"""
+    SELECT count(*) AS documents, 0 AS optional_files FROM ({feeds.NEWEST_DOCUMENTS})
+"""
 
 ENSURE_RAW_TABLES = plans.respelled("weekly_boxoffice")
 
@@ -199,7 +203,8 @@ SKIP_EMPTY_BATCH = plans.respelled("weekly_boxoffice")
 
 APPEND_BATCH = f"""
     SELECT * FROM movie_details
-    UNION ALL SELECT {feeds.CUT_DETAIL_COLUMNS} FROM ({feeds.BOUND_DOCUMENTS}) WHERE moviecd IS NOT NULL
+    UNION ALL SELECT {feeds.CUT_DETAIL_COLUMNS} FROM ({feeds.BOUND_DOCUMENTS})
+    WHERE moviecd IS NOT NULL
 """
 
 MATERIALIZE_VIEW = models.STG_DAILY_BOXOFFICE

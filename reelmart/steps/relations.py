@@ -54,13 +54,15 @@ def latest_weekly_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre and nation that the dimension gives each staged daily row."""
-    staged, dimension = models.stg_daily_boxoffice(spark, data_dir), models.dim_movie(spark, data_dir)
+    staged = models.stg_daily_boxoffice(spark, data_dir)
+    dimension = models.dim_movie(spark, data_dir)
     return marts.enrich(staged, dimension).select("show_range", *_LOAD, "genre_nm", "nation_nm")
 
 
 def enrich_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre and nation that the dimension gives each staged weekly row."""
-    staged, dimension = models.stg_weekly_boxoffice(spark, data_dir), models.dim_movie(spark, data_dir)
+    staged = models.stg_weekly_boxoffice(spark, data_dir)
+    dimension = models.dim_movie(spark, data_dir)
     return marts.enrich(staged, dimension).select("year_week_time", *_LOAD, "genre_nm", "nation_nm")
 
 

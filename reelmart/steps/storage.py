@@ -58,7 +58,7 @@ def json_document_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many documents the manifest of an export leads to, and how many of its files are optional."""
+    """How many documents an export's manifest leads to, and how many of its files are optional."""
     documents = _exported_documents(spark, data_dir)
     optional_files = sum(not entry.mandatory for entry in documents.entries())
     return documents.read().agg(
@@ -67,9 +67,10 @@ def manifest_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensure_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A raw weekly table that was created, filled and then opened again, which must keep its rows."""
+    """A raw weekly table that was created, filled and opened again, which must keep its rows."""
     warehouse = Warehouse.scratch(spark)
-    chart_loads.import_history(warehouse, WEEKLY, DataFolder(spark, data_dir).read("weekly_boxoffice"))
+    history = DataFolder(spark, data_dir).read("weekly_boxoffice")
+    chart_loads.import_history(warehouse, WEEKLY, history)
     return warehouse.table(tables.raw_chart(WEEKLY)).read()
 
 
@@ -77,7 +78,8 @@ def replace_load_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw weekly table after the newest responses replaced their load dates, unchecked."""
     history = DataFolder(spark, data_dir).read("weekly_boxoffice")
     table = chart_loads.import_history(Warehouse.scratch(spark), WEEKLY, history)
-    judged = charts.drop_superseded(charts.judge_charts(_full_week_responses(spark, data_dir), WEEKLY))
+    responses = _full_week_responses(spark, data_dir)
+    judged = charts.drop_superseded(charts.judge_charts(responses, WEEKLY))
     table.replace_partitions(charts.chart_rows(judged.where(is_accepted()), WEEKLY))
     return table.read()
 
@@ -86,13 +88,15 @@ def skip_empty_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw weekly table after a load of the failed requests alone, which must change nothing."""
     folder, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
     table = chart_loads.import_history(warehouse, WEEKLY, folder.read("weekly_boxoffice"))
-    chart_loads.load_weekly_responses(warehouse, folder.read("weekly_responses").where(~was_answered()))
+    failures = folder.read("weekly_responses").where(~was_answered())
+    chart_loads.load_weekly_responses(warehouse, failures)
     return table.read()
 
 
 def append_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail table after a plain append of the landed documents, which keeps any repeats."""
-    folder, table = DataFolder(spark, data_dir), Warehouse.scratch(spark).table(tables.MOVIE_DETAILS)
+    folder = DataFolder(spark, data_dir)
+    table = Warehouse.scratch(spark).table(tables.MOVIE_DETAILS)
     table.append(folder.read("movie_details"))
     landed = details.as_stored(details.bind_documents(folder.read("detail_files"), "file_text"))
     table.append(landed.where(F.col("moviecd").isNotNull()))

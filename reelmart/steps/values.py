@@ -91,8 +91,9 @@ def week_center_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coalesce_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title on each staged daily row, and the one that its fact row gets."""
-    staged = models.stg_daily_boxoffice(spark, data_dir).withColumn("reported_nm", F.col("movie_nm"))
-    enriched = marts.enrich(staged, models.dim_movie(spark, data_dir))
+    staged = models.stg_daily_boxoffice(spark, data_dir)
+    chart = staged.withColumn("reported_nm", F.col("movie_nm"))
+    enriched = marts.enrich(chart, models.dim_movie(spark, data_dir))
     return enriched.select("show_range", "movie_cd", "reported_nm", "movie_nm")
 
 

@@ -92,7 +92,8 @@ def keep_weekly_chart(warehouse: Warehouse, raw_stream: DataFrame) -> Table:
     order = [c for c in current.precedence(schemas.WEEKLY_RECORD) if c not in current.WEEKLY_KEY]
 
     def store(arriving: DataFrame, batch_no: int) -> None:
-        new_rows = F.when(F.max("batch_no") >= batch_no, 0).otherwise(F.count_if(F.isnull("batch_no")))
+        is_replay = F.max("batch_no") >= batch_no
+        new_rows = F.when(is_replay, 0).otherwise(F.count_if(F.isnull("batch_no")))
         merged = (
             table.read_beside(arriving)
             .unionByName(arriving, allowMissingColumns=True)

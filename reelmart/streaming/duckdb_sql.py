@@ -12,7 +12,8 @@ STREAM_SNAPSHOT_INGEST = f"""
         SELECT file_id FROM daily_files
         WHERE file_id IN (SELECT file_id FROM records WHERE load_dt IS NOT NULL)
             AND file_id NOT IN (SELECT file_id FROM ({feeds.CSV_ERRORS}))
-        QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY landed_at DESC, file_id DESC) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY object_key ORDER BY landed_at DESC, file_id DESC) = 1
     )
 """
 

@@ -22,7 +22,11 @@ QUEUE_SHARDS = 16
 MOVIE_QUEUE = TableSpec(
     "new_movie_queue",
     struct(
-        movie_cd=TEXT, first_seen_at=INSTANT, details_at=INSTANT, is_pending=FLAG, wait_seconds=BIGINT
+        movie_cd=TEXT,
+        first_seen_at=INSTANT,
+        details_at=INSTANT,
+        is_pending=FLAG,
+        wait_seconds=BIGINT,
     ),
     Partitioning("shard", lambda: F.pmod(F.hash("movie_cd"), F.lit(QUEUE_SHARDS)), "int"),
 )
@@ -53,6 +57,7 @@ def keep_movie_queue(
     )
     is_pending = F.col("details_at").isNull()
     waited = F.floor((F.unix_micros("details_at") - F.unix_micros("first_seen_at")) / 1_000_000)
+    waits = {"is_pending": is_pending, "wait_seconds": F.when(~is_pending, at_least_zero(waited))}
 
     def earliest(events: DataFrame) -> DataFrame:
         moments = [F.min(name).alias(name) for name in ("first_seen_at", "details_at")]
@@ -62,7 +67,6 @@ def keep_movie_queue(
         with cached(earliest(events)) as arriving:
             known = table.read_beside(arriving).select(*arriving.columns)
             queue = unknown_in(earliest(known.unionByName(arriving)), stored_codes, "movie_cd")
-            waits = {"is_pending": is_pending, "wait_seconds": F.when(~is_pending, at_least_zero(waited))}
             table.replace_partitions(queue.withColumns(waits))
 
     drain(warehouse, MOVIE_QUEUE.name, union_all([seen, described], fill_missing=True), store)

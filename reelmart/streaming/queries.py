@@ -8,13 +8,21 @@ from reelmart.streaming import charts, monitors, snapshots
 
 
 def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of each landed CSV file's newest usable version."""
+    """The records of each landed CSV file's newest usable version.
+
+    Unlike the batch load, this judges files one by one, so a bad file holds up no other. An
+    unusable version is noted with its reason and erases nothing.
+    """
     files = DataFolder(spark, data_dir).stream("daily_files")
     return snapshots.ingest_landed_files(Warehouse.scratch(spark), files).read()
 
 
 def stream_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily fact as kept current from arriving chart responses."""
+    """The daily fact as kept current from arriving chart responses.
+
+    For each day and movie, the entry requested and fetched last wins, whenever it arrives. Unusable
+    responses go to the quarantine.
+    """
     folder = DataFolder(spark, data_dir)
     responses, details = folder.stream("daily_responses"), folder.read("movie_details")
     table = charts.keep_daily_fact(Warehouse.scratch(spark), responses, details)
@@ -22,29 +30,48 @@ def stream_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_weekly_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's latest weekly figures, as kept current from provisional and restated loads."""
+    """Each movie's latest weekly figures, as kept current from provisional and restated loads.
+
+    ``rows_seen`` and ``first_load_dt`` show how often and since when a week has been sent.
+    """
     loads = DataFolder(spark, data_dir).stream("weekly_boxoffice")
     chart = charts.keep_weekly_chart(Warehouse.scratch(spark), loads).read()
     figures = ("rank", "sales_amt", "audi_cnt", "audi_acc")
-    return chart.select("year_week_time", "movie_cd", *figures, "load_dt", "first_load_dt", "rows_seen")
+    return chart.select(
+        "year_week_time", "movie_cd", *figures, "load_dt", "first_load_dt", "rows_seen"
+    )
 
 
 def stream_genre_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals per genre, as kept current from arriving chart rows."""
+    """Daily totals per genre, as kept current from arriving chart rows.
+
+    A restatement replaces the row that it restates, so a total can go down, and a repeat adds
+    nothing.
+    """
     folder = DataFolder(spark, data_dir)
     loads, details = folder.stream("daily_boxoffice"), folder.read("movie_details")
     return charts.keep_genre_totals(Warehouse.scratch(spark), loads, details).read()
 
 
 def stream_new_movie_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newly charting movies that still wait for details, and how long the others waited."""
+    """The newly charting movies that still wait for details, and how long the others waited.
+
+    The wait reaches from a movie's first sighting to its first usable details, and is zero if those
+    came first.
+    """
     folder = DataFolder(spark, data_dir)
     streams = folder.stream("daily_responses"), folder.stream("detail_responses")
-    return monitors.keep_movie_queue(Warehouse.scratch(spark), *streams, folder.read("movie_details"))
+    return monitors.keep_movie_queue(
+        Warehouse.scratch(spark), *streams, folder.read("movie_details")
+    )
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three services' timeouts and HTTP errors, hour by hour."""
+    """The three services' timeouts and HTTP errors, hour by hour.
+
+    Hours are in UTC and retries count. Bodies are measured but not judged, so this shows outages
+    rather than bad data.
+    """
     folder = DataFolder(spark, data_dir, spread_documents=False)
     streams = {feed: folder.stream(f"{feed}_responses") for feed in ("daily", "weekly", "detail")}
     return monitors.keep_feed_health(Warehouse.scratch(spark), streams).read()

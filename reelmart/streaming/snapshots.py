@@ -47,8 +47,8 @@ def ingest_landed_files(warehouse: Warehouse, file_stream: DataFrame) -> Table:
             versions.append_new(_judged(files, records), "file_id")
             usable = versions.read().where(is_accepted())
             # A new version may carry another date, so the dates of the earlier ones are redone too.
-            affected = known_in(usable, files, "object_key").withColumn("load_dt", F.col("target_dt"))
-            days = table.stored_partitions_of(affected)
+            affected = known_in(usable, files, "object_key")
+            days = table.stored_partitions_of(affected.withColumnRenamed("target_dt", "load_dt"))
             stored = unknown_in(table.read(days), files, "file_id")
             candidates = stored.unionByName(records.select(*stored.columns))
             newest = known_in(candidates, landed.newest_versions(usable), "file_id")

@@ -42,9 +42,23 @@ ODD_NUMBERS = [
     *("-0.005", "2147483648", "9223372036854775808", "9999999999999999.995", "١٢", "5\n"),
     *(None, 12, 12.0, 12.5, 12345678.0, True, [1], {"a": 1}),
 ]
-ODD_CELLS = ["", " 5", "5.", ".5", "12.0", "x", "+5", "2147483648", "9" * 40, "0.005", "5\n", "한" * 7]
+ODD_CELLS = [
+    *("", " 5", "5.", ".5", "12.0", "x", "+5"),
+    *("2147483648", "9" * 40, "0.005", "5\n", "한" * 7),
+]
 ODD_DATES = [None, "", " ", "20260230", "2026-02-30", "2026-2-3", "00000101", "20260203x", "미정"]
-ODD_BODIES = [None, "", "null", "[]", "{}", "<html>", "{'a': 1}", '"{}"', "[{}]", '{"a": 1} {"a": 2}']
+ODD_BODIES = [
+    None,
+    "",
+    "null",
+    "[]",
+    "{}",
+    "<html>",
+    "{'a': 1}",
+    '"{}"',
+    "[{}]",
+    '{"a": 1} {"a": 2}',
+]
 
 
 class _Dice(random.Random):
@@ -65,7 +79,9 @@ class _Dice(random.Random):
 
     def spoiled(self, document: dict) -> str | None:
         text = json.dumps(document, ensure_ascii=self.random() < 0.5, indent=self.choice([None, 1]))
-        return self.mostly(text, [*ODD_BODIES, text[:-9], text + "}", text + " x", f" {text}\n"], 0.2)
+        return self.mostly(
+            text, [*ODD_BODIES, text[:-9], text + "}", text + " x", f" {text}\n"], 0.2
+        )
 
     def answer(self, number: int, document: dict) -> dict:
         status = self.mostly(200, [None, 304, 399, 400, 503], 0.15)
@@ -98,7 +114,9 @@ def _record(dice: _Dice, feed: ChartFeed) -> dict:
     }
     for field, kind in feed.entry.items():
         if kind != TEXT:
-            number = dice.mostly(dice.randrange(1, 4), [None, 0, -7, 60, 20_000, 2**31 - 1, -(2**31)], 0.2)
+            number = dice.mostly(
+                dice.randrange(1, 4), [None, 0, -7, 60, 20_000, 2**31 - 1, -(2**31)], 0.2
+            )
             record[field] = Decimal(number) / 4 if number and kind == PERCENT else number
     return {field: record[field] for field in feed.record}
 
@@ -153,14 +171,18 @@ def _chart_response(dice: _Dice, feed: ChartFeed, number: int) -> dict:
                 entry[field] = dice.mostly(str(entry[field]), ODD_NUMBERS)
         entry["movieNm"] = dice.mostly(entry["movieNm"], ["한" * 86, "한" * 85 + "a"], 0.02)
         entries.append(dice.without_some({**entry, **dice.mostly({}, [{"RANK": "1"}])}, 0.02))
-    items = dice.mostly(entries, [None, [], "[]", entries[0], [*entries, None], [5, *entries]], 0.15)
+    items = dice.mostly(
+        entries, [None, [], "[]", entries[0], [*entries, None], [5, *entries]], 0.15
+    )
     result = {**{header: records[0][header] for header in feed.headers}, feed.list_key: items}
     result = dice.mostly(dice.without_some(result, 0.02), [None, [], json.dumps(result)], 0.05)
     request = dice.mostly(dice.randrange(90), [0], 1 / 3)
     return {
         **dice.answer(number, {"boxOfficeResult": result}),
         "request_id": request,
-        "target_dt": dice.mostly(f"{FIRST_DAY + timedelta(request % 25):%Y%m%d}", ODD_DATES[1:], 0.05),
+        "target_dt": dice.mostly(
+            f"{FIRST_DAY + timedelta(request % 25):%Y%m%d}", ODD_DATES[1:], 0.05
+        ),
         "week_gb": dice.choice(["0", "0", "1", "2", "9"]),
     }
 
@@ -182,27 +204,40 @@ def _daily_file(dice: _Dice, number: int) -> dict:
     ending = dice.choice(["\n", "\r\n", "\n\n"])
     text = io.StringIO()
     quoting = dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-    csv.writer(text, lineterminator=ending, quoting=quoting).writerows([list(DAILY.record), *records])
+    csv.writer(text, lineterminator=ending, quoting=quoting).writerows(
+        [list(DAILY.record), *records]
+    )
     body = dice.choice([BYTE_ORDER_MARK, "", BYTE_ORDER_MARK + "\n"]) + text.getvalue()
     return {
         "file_id": number,
         "object_key": f"daily/{name}.csv",
-        "target_dt": dice.mostly(f"{FIRST_DAY + timedelta(name % 20):%Y%m%d}", ["20260230", "20260301"]),
+        "target_dt": dice.mostly(
+            f"{FIRST_DAY + timedelta(name % 20):%Y%m%d}", ["20260230", "20260301"]
+        ),
         "landed_at": dice.moment(),
-        "file_text": dice.mostly(body, ["", body.removesuffix(ending), body + 'a,"open\n' * is_bad], 0.3),
+        "file_text": dice.mostly(
+            body, ["", body.removesuffix(ending), body + 'a,"open\n' * is_bad], 0.3
+        ),
     }
 
 
 def _detail_file(dice: _Dice, number: int) -> dict:
-    document = {dice.mostly(key, [key.upper(), key.lower()]): v for key, v in _sent_movie(dice).items()}
-    document = dice.mostly(document, [{"MOVIEnm": None, **document}, {**document, "movieCD": "z"}], 0.3)
+    document = {
+        dice.mostly(key, [key.upper(), key.lower()]): v for key, v in _sent_movie(dice).items()
+    }
+    document = dice.mostly(
+        document, [{"MOVIEnm": None, **document}, {**document, "movieCD": "z"}], 0.3
+    )
     return {"url": f"details/{number}.json", "file_text": dice.spoiled(document) or ""}
 
 
 def _manifest(dice: _Dice, number: int) -> dict:
     entries = [
         dice.without_some(
-            {"url": f"details/{dice.randrange(70)}.json", "mandatory": dice.choice([True, False, None])},
+            {
+                "url": f"details/{dice.randrange(70)}.json",
+                "mandatory": dice.choice([True, False, None]),
+            },
             0.1,
         )
         for _ in range(dice.randrange(4))
@@ -215,7 +250,9 @@ def _run(dice: _Dice, number: int) -> dict:
     began = START + timedelta(days=dice.randrange(-35, 30), microseconds=dice.randrange(2))
     return {
         "run_id": number,
-        "job_name": dice.choice(["daily_extract", "daily_load", "weekly_load", "detail_load", "Other"]),
+        "job_name": dice.choice(
+            ["daily_extract", "daily_load", "weekly_load", "detail_load", "Other"]
+        ),
         "execution_date": began,
         "data_interval_end": dice.mostly(began + timedelta(1), [None], 0.3),
     }

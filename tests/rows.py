@@ -30,7 +30,9 @@ def table_of(spark: SparkSession, columns: str, rows) -> DataFrame:
 def values(rows: DataFrame, *columns: Column | str) -> list:
     """The given columns as sorted tuples, or as bare values if there is one. Nulls sort first."""
     selected = rows.select(*columns) if columns else rows
-    found = sorted(map(tuple, selected.collect()), key=lambda row: [(v is not None, v) for v in row])
+    found = sorted(
+        map(tuple, selected.collect()), key=lambda row: [(v is not None, v) for v in row]
+    )
     return [row[0] for row in found] if len(selected.columns) == 1 else found
 
 
@@ -40,7 +42,9 @@ def failing_midway(rows: DataFrame, column: str, poison: object) -> DataFrame:
     return rows.repartition(4).withColumn(column, checked)
 
 
-def daily_row(code: str | None, day: str = "20251001", load_dt: str = "2025-10-01", **others) -> dict:
+def daily_row(
+    code: str | None, day: str = "20251001", load_dt: str = "2025-10-01", **others
+) -> dict:
     return {"moviecd": code, "showrange": f"{day}~{day}", "load_dt": load_dt, **others}
 
 

@@ -45,7 +45,9 @@ def data_dir(tmp_path):
         "job_runs": [{"run_id": 1, "execution_date": datetime(2025, 10, 12, 15, tzinfo=UTC)}],
     }
     for name in SCHEMAS:
-        awkward.write_rows(tmp_path / "inputs" / f"{name}.parquet" / "0.parquet", name, inputs[name])
+        awkward.write_rows(
+            tmp_path / "inputs" / f"{name}.parquet" / "0.parquet", name, inputs[name]
+        )
     return str(tmp_path / "inputs")
 
 
@@ -157,7 +159,11 @@ def test_a_cutoff_reaches_only_queries_that_have_one(spark, data_dir, capsys):
 
 def test_jobs_say_what_they_lack(shell, monkeypatch, caplog):
     monkeypatch.delenv(commands.SERVICE_KEY_VARIABLE, raising=False)
-    for line in ("collect", "compact --date 2025-10-01", "load-daily --date 2025-10-02..2025-10-01"):
+    for line in (
+        "collect",
+        "compact --date 2025-10-01",
+        "load-daily --date 2025-10-02..2025-10-01",
+    ):
         with pytest.raises(SystemExit, match="2"):
             shell.run(line)
     assert shell.run("collect --service-url https://charts.invalid") == 2

@@ -16,7 +16,10 @@ def data_dir(request, samples, awkward_dir):
 
 
 def test_distinct_movies(spark, data_dir):
-    exact = {tuple(row[:3]): row[3] for row in duckdb_over(data_dir).sql(EXACT_DISTINCT_MOVIES).fetchall()}
+    exact = {
+        tuple(row[:3]): row[3]
+        for row in duckdb_over(data_dir).sql(EXACT_DISTINCT_MOVIES).fetchall()
+    }
     rows = queries.approx_distinct_movies(spark, data_dir).collect()
     assert len(rows) == len(exact)
     assert {tuple(row[:3]): row[3] for row in rows} == pytest.approx(exact, rel=0.05)

@@ -62,7 +62,9 @@ def test_a_chart_is_rejected_for_the_first_reason_that_applies(spark):
 def test_weekly_charts_need_their_headers_but_not_every_column(spark):
     headless = weekly_answer(2, entry("1"))
     headless["body"] = headless["body"].replace('"202540"', "null")
-    responses = frame(spark, "weekly_responses", weekly_answer(1, {"audiCnt": 3_000_000_000}), headless)
+    responses = frame(
+        spark, "weekly_responses", weekly_answer(1, {"audiCnt": 3_000_000_000}), headless
+    )
     rows = charts.chart_rows(charts.judge_charts(responses, WEEKLY), WEEKLY)
     assert values(rows, "reason", "audicnt", "scrncnt", "endrange", "load_dt") == [
         (None, 3_000_000_000, None, "2025-10-05", "2025-10-01"),
@@ -113,7 +115,8 @@ def test_details_take_the_requested_code_and_tame_their_lists(spark):
     )
     judged = details.judge_details(responses)
     assert values(judged.dropna(subset="reason"), "reason") == ["empty_info", "no_info"]
-    assert values(details.newest_documents(judged), "movieCd", "showTm", "genres", "actors.peopleNm") == [
+    documents = details.newest_documents(judged)
+    assert values(documents, "movieCd", "showTm", "genres", "actors.peopleNm") == [
         ("1", "95", [], [f"actor {number}" for number in range(10)]),
         ("2", "", [], []),
         ("3", None, [], []),
@@ -127,7 +130,11 @@ def test_document_keys_bind_in_any_case_and_the_first_wins(spark):
         '{"movieCd": "3"',
     ]
     bound = details.bind_documents(table_of(spark, "text string", zip(texts)), "text")
-    assert values(bound, "movieCd", "genres.genreNm") == [(None, []), ("1", ["SF", None]), ("2", [])]
+    assert values(bound, "movieCd", "genres.genreNm") == [
+        (None, []),
+        ("1", ["SF", None]),
+        ("2", []),
+    ]
 
 
 def test_csv_records_match_the_standard_library(spark):
@@ -136,7 +143,10 @@ def test_csv_records_match_the_standard_library(spark):
     files, expected = [], []
     for number in range(200):
         records = [
-            ["".join(dice.choices(pieces, k=dice.randrange(4))) for _ in range(dice.randrange(2, 5))]
+            [
+                "".join(dice.choices(pieces, k=dice.randrange(4)))
+                for _ in range(dice.randrange(2, 5))
+            ]
             for _ in range(dice.randrange(1, 5))
         ]
         text = io.StringIO()
@@ -213,7 +223,11 @@ def test_runs_ask_for_yesterday_in_seoul(spark):
         spark,
         "job_runs",
         {"run_id": 1, "job_name": "weekly_load", "data_interval_end": midnight},
-        {"run_id": 2, "job_name": "daily_load", "execution_date": midnight - timedelta(microseconds=1)},
+        {
+            "run_id": 2,
+            "job_name": "daily_load",
+            "execution_date": midnight - timedelta(microseconds=1),
+        },
     )
     assert values(schedule.run_requests(runs), "run_id", "request_query", "object_key") == [
         (1, "targetDt=20251001&weekGb=0", "weekly/weekly_20251001.csv"),

@@ -12,7 +12,9 @@ from tests.awkward import DECOMPOSED
 from tests.rows import table_of, values
 
 DAY = date(2025, 10, 1)
-NOT_DATES = dict.fromkeys([None, "", " ", "20250631", "2025-06-31", "00000101", "0000-01-01", "NaT"])
+NOT_DATES = dict.fromkeys(
+    [None, "", " ", "20250631", "2025-06-31", "00000101", "0000-01-01", "NaT"]
+)
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])

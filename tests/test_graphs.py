@@ -50,7 +50,9 @@ def test_double_links_need_agreement_in_both_respects(spark, listed_combinations
         for n in range(90)
     }
     first, second = (
-        table_of(spark, "item string, value string", [(i, str(v)) for i in items for v in items[i][n]])
+        table_of(
+            spark, "item string, value string", [(i, str(v)) for i in items for v in items[i][n]]
+        )
         for n in (0, 1)
     )
     agreeing = [
@@ -109,7 +111,8 @@ def _trait_sets(seed: int) -> dict[str, set[str]]:
     people, tags = [f"p{n}" for n in range(150)], [f"t{n}" for n in range(22)]
     items = {}
     for n in range(400):
-        own_tags = dice.sample(tags, 19) if n % 40 == 0 else dice.sample(tags[:7], dice.randrange(4))
+        is_wide = n % 40 == 0
+        own_tags = dice.sample(tags, 19) if is_wide else dice.sample(tags[:7], dice.randrange(4))
         stars = ["p star"] * (n % 3 == 0) + ["p second star"] * (n % 5 == 0)
         items[f"{dice.random():.6f}"] = {*dice.sample(people, dice.randrange(4)), *own_tags, *stars}
     items.update({f"copy {n}": {"p1", "p2", "t1"} for n in range(20)})

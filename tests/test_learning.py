@@ -67,13 +67,19 @@ def test_clusters_explain_most_of_the_spread(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("model", "day", "days_seen"),
-    [(forecasts.four_weeks, "first_dt", 7), (forecasts.next_day, "dt", 1), (dropout.dropout_risk, "week_start", 7)],
+    [
+        (forecasts.four_weeks, "first_dt", 7),
+        (forecasts.next_day, "dt", 1),
+        (dropout.dropout_risk, "week_start", 7),
+    ],
 )
 def test_later_figures_change_no_earlier_prediction(spark, samples, model, day, days_seen):
     split_on, changed_from = date(2026, 1, 26), date(2026, 2, 9)
     raw = DataFolder(spark, str(samples / "sf0.01")).read("daily_boxoffice")
     is_later = chart_day("showrange") >= changed_from
-    changed = raw.withColumns({n: F.when(is_later, 7).otherwise(F.col(n)) for n in ("audicnt", "showcnt")})
+    changed = raw.withColumns(
+        {n: F.when(is_later, 7).otherwise(F.col(n)) for n in ("audicnt", "showcnt")}
+    )
 
     def earlier_predictions(rows):
         scored = model(rows, split_on).where(F.date_add(day, days_seen) <= changed_from)

@@ -25,7 +25,9 @@ from tests.rows import (
 def _with_history(warehouse):
     load_dates = ["20251001", "2025-10-01", "2025-10-02", "2025-10-03", "", "NaT"]
     history = [daily_row("old", load_dt=day) for day in load_dates]
-    return chart_loads.import_history(warehouse, DAILY, frame(warehouse.spark, "daily_boxoffice", *history))
+    return chart_loads.import_history(
+        warehouse, DAILY, frame(warehouse.spark, "daily_boxoffice", *history)
+    )
 
 
 FIRST_DATE_RELOADED = [
@@ -102,11 +104,14 @@ def test_landed_files_load_by_date_and_their_errors_are_kept(spark, warehouse):
             loaded={"2025-10-01": 2}, failed={"2025-10-02": 1, None: 1}, empty={"2025-10-03"}
         )
         assert values(table.read(), "load_dt", "moviecd") == FIRST_DATE_RELOADED
-    assert values(warehouse.table(tables.LOAD_ERRORS).read(), "file_id", "raw_value") == [(4, "12.0")]
+    errors = warehouse.table(tables.LOAD_ERRORS).read()
+    assert values(errors, "file_id", "raw_value") == [(4, "12.0")]
 
 
 def test_week_modes_load_into_separate_tables(spark, warehouse):
-    answers = [weekly_answer(mode, entry("1", audiCnt=mode), week_gb=str(mode)) for mode in (0, 1, 2)]
+    answers = [
+        weekly_answer(mode, entry("1", audiCnt=mode), week_gb=str(mode)) for mode in (0, 1, 2)
+    ]
     responses = frame(spark, "weekly_responses", *answers)
     chart_loads.load_weekly_responses(warehouse, responses)
     for _ in range(2):
@@ -128,7 +133,9 @@ def test_only_unknown_movies_get_details_and_failed_ones_are_tried_again(spark,
 
     def run(*responses):
         charted = frame(spark, "daily_responses", chart)
-        return detail_loads.add_new_movies(warehouse, charted, frame(spark, "detail_responses", *responses))
+        return detail_loads.add_new_movies(
+            warehouse, charted, frame(spark, "detail_responses", *responses)
+        )
 
     assert run(*answers) == DetailReport(codes_received=3, codes_new=2, documents_written=1)
     assert run(*answers) == DetailReport(codes_received=3, codes_new=1, documents_written=0)
@@ -139,7 +146,9 @@ def test_only_unknown_movies_get_details_and_failed_ones_are_tried_again(spark,
 
 def test_manifests_load_once_and_failures_are_reported(spark, warehouse):
     files = frame(spark, "detail_files", {"url": "a", "file_text": '{"MOVIECD": "1"}'})
-    texts = [json.dumps({"entries": [{"url": url, "mandatory": True}]}) for url in ("a", "a", "gone")]
+    texts = [
+        json.dumps({"entries": [{"url": url, "mandatory": True}]}) for url in ("a", "a", "gone")
+    ]
     manifests = frame(
         spark, "load_manifests", *({"manifest_id": n, "file_text": t} for n, t in enumerate(texts))
     )
@@ -155,7 +164,11 @@ def test_refreshing_details_settles_conflicts_and_then_changes_nothing(spark, wa
     stored = [
         *[movie("same", movienm="x", **no_lists)] * 2,
         movie("null lists", movienm="x"),
-        *(movie(code, movienm=title, **no_lists) for code in ("conflict", "kept") for title in "xy"),
+        *(
+            movie(code, movienm=title, **no_lists)
+            for code in ("conflict", "kept")
+            for title in "xy"
+        ),
     ]
     table.append(frame(spark, "movie_details", *stored))
     kinds = {"same": "unchanged", "null lists": "updated", "conflict": "updated", "new": "inserted"}
@@ -164,6 +177,14 @@ def test_refreshing_details_settles_conflicts_and_then_changes_nothing(spark, wa
 
     assert dict(values(detail_loads.refresh_details(warehouse, responses))) == kinds
     refreshed = values(table.read())
-    assert [row[0] for row in refreshed] == ["conflict", "kept", "kept", "new", "null lists", "same"]
-    assert set(values(detail_loads.refresh_details(warehouse, responses), "change_kind")) == {"unchanged"}
+    assert [row[0] for row in refreshed] == [
+        "conflict",
+        "kept",
+        "kept",
+        "new",
+        "null lists",
+        "same",
+    ]
+    changes = detail_loads.refresh_details(warehouse, responses)
+    assert set(values(changes, "change_kind")) == {"unchanged"}
     assert values(table.read()) == refreshed

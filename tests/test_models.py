@@ -49,7 +49,11 @@ def test_loads_compare_as_dates_and_ties_go_by_the_other_columns(spark):
 
 
 def test_staging_keeps_two_spellings_of_a_day_and_the_current_chart_one(spark):
-    rows = [daily_row("1", audicnt=1), daily_row("1", showrange="20251001", audicnt=2), daily_row(None)]
+    rows = [
+        daily_row("1", audicnt=1),
+        daily_row("1", showrange="20251001", audicnt=2),
+        daily_row(None),
+    ]
     raw = frame(spark, "daily_boxoffice", *rows)
     assert staging.daily_chart(raw).count() == 3
     assert values(current.current_daily(raw, "audi_cnt")) == [(date(2025, 10, 1), "1", 1)]

@@ -30,7 +30,8 @@ def test_a_lookup_onto_an_aggregate_gets_its_hot_key_split(spark):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1KB")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1KB")
     rows = session.range(100_000).withColumn("key", F.least("id", F.lit(1_000)))
-    joined = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(F.max("count"), F.max("id"))
+    counted = lookup(rows, rows.groupBy("key").count(), "key")
+    joined = counted.groupBy("key").agg(F.max("count"), F.max("id"))
     assert len(joined.collect()) == 1_001
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
@@ -39,7 +40,9 @@ def test_fan_out_equals_a_left_join_when_keys_are_salted(spark):
     keys = ["hot", "hot", "barely hot", "cold", "unmatched", None]
     rows = table_of(spark, "id int, key string", enumerate(keys))
     partner_keys = ["hot"] * 500 + ["barely hot"] * 4 + ["cold"] + [None] * 10
-    partners = table_of(spark, "value int, key string", [(n // 2, k) for n, k in enumerate(partner_keys)])
+    partners = table_of(
+        spark, "value int, key string", [(n // 2, k) for n, k in enumerate(partner_keys)]
+    )
     salted = fan_out(rows, partners, "key", hot_key_rows=3)
     columns = ("id", "key", "value")
     assert values(salted, *columns) == values(rows.join(partners, "key", "left"), *columns)
@@ -49,7 +52,9 @@ def test_ranks_count_smaller_scores_across_blocks(spark):
     dice = random.Random(2)
     scores = [0, 0, 0, 65_535, 65_536, -1, -65_537, 2**31 - 1, *dice.sample(range(10**6), 40)]
     rows = [(number, dice.choice("aab"), dice.choice(scores)) for number in range(600)]
-    ranked = with_rank(table_of(spark, "id int, key string, score int", rows), "key", F.col("score"), "rank")
+    ranked = with_rank(
+        table_of(spark, "id int, key string, score int", rows), "key", F.col("score"), "rank"
+    )
     assert values(ranked, "id", "rank") == [
         (number, 1 + sum(k == key and s < score for _, k, s in rows)) for number, key, score in rows
     ]
@@ -73,16 +78,22 @@ def test_versions_run_on_across_the_edges_of_hours(spark):
     histories = defaultdict(list)
     for minute in sorted(dice.sample(range(3_000), 400)):
         key = dice.choice(["hot", "hot", "steady", f"rare {dice.randrange(30)}"])
-        histories[key].append((minute, "a" if key == "steady" else dice.choice(["a", "a", "a", None])))
+        histories[key].append(
+            (minute, "a" if key == "steady" else dice.choice(["a", "a", "a", None]))
+        )
     expected = []
     for key, history in sorted(histories.items()):
         starts = [next(run) for _, run in itertools.groupby(history, lambda seen: seen[1])]
         ends = [minute for minute, _ in starts[1:]] + [None]
         expected += [(key, n + 1, state, start, ends[n]) for n, (start, state) in enumerate(starts)]
 
-    rows = [(k, NOON + timedelta(minutes=m), s) for k, history in histories.items() for m, s in history]
+    rows = [
+        (k, NOON + timedelta(minutes=m), s) for k, history in histories.items() for m, s in history
+    ]
     observed = table_of(spark, "key string, at timestamp, status string", rows)
-    minutes = [(F.unix_seconds(name) - NOON.timestamp()) / 60 for name in ("valid_from", "valid_to")]
+    minutes = [
+        (F.unix_seconds(name) - NOON.timestamp()) / 60 for name in ("valid_from", "valid_to")
+    ]
     found = version_history(observed, "key", "at", ["status"])
     assert values(found, "key", "version_no", "status", *minutes) == expected
 

@@ -42,7 +42,9 @@ def test_restatements_are_dropped_before_the_only_shuffle(spark, awkward_dir, pl
 
 
 def test_a_report_reads_no_column_that_cannot_affect_it(spark, awkward_dir, plan_of):
-    (columns,) = re.findall("ReadSchema: (.*)", plan_of(QUERIES["rank_transitions"](spark, awkward_dir)))
+    (columns,) = re.findall(
+        "ReadSchema: (.*)", plan_of(QUERIES["rank_transitions"](spark, awkward_dir))
+    )
     assert "rank:" in columns
     assert "movienm" not in columns
 

@@ -82,13 +82,17 @@ def test_upserts_do_not_depend_on_batch_order(spark, warehouse, order):
 
 
 def test_a_repair_rewrites_only_the_days_of_late_movies(spark, warehouse, add_raw):
-    add_raw("daily_boxoffice", daily_row("late"), daily_row("known"), daily_row("known", "20251002"))
+    add_raw(
+        "daily_boxoffice", daily_row("late"), daily_row("known"), daily_row("known", "20251002")
+    )
     add_raw("movie_details", movie("known", genres=["SF"]))
     _, fact, _ = refresh.rebuild_marts(warehouse)
     files = set(values(spark.table(fact.name), "_metadata.file_path"))
 
     info = {"movieNm": "Title", "genres": [{"genreNm": "Drama"}]}
-    answers = frame(spark, "detail_responses", detail_answer(1, "late", info), detail_answer(2, "known", info))
+    answers = frame(
+        spark, "detail_responses", detail_answer(1, "late", info), detail_answer(2, "known", info)
+    )
     late = maintenance.late_movies(warehouse.table(tables.MOVIE_DETAILS).read(), answers)
     maintenance.repair_daily_fact(warehouse, late)
     assert values(fact.read(), "movie_cd", "movie_nm", "genre_nm") == [
@@ -107,7 +111,12 @@ def test_a_stopped_backfill_resumes_without_losing_or_doubling_rows(
     logs = (
         frame(spark, "daily_responses", daily_answer(1, "20251001", entry("both"))),
         frame(spark, "weekly_responses", weekly_answer(1, entry("both"), entry("weekly"))),
-        frame(spark, "detail_responses", detail_answer(1, "both", info), detail_answer(2, "weekly", info)),
+        frame(
+            spark,
+            "detail_responses",
+            detail_answer(1, "both", info),
+            detail_answer(2, "weekly", info),
+        ),
     )
     write = Table._write
 
@@ -120,6 +129,8 @@ def test_a_stopped_backfill_resumes_without_losing_or_doubling_rows(
         patch.setattr(Table, "_write", write_or_stop)
         backfill(warehouse, *logs)
     backfill(warehouse, *logs)
-    daily, weekly = (warehouse.table(spec).read() for spec in (tables.DAILY_FACT, tables.WEEKLY_FACT))
+    daily, weekly = (
+        warehouse.table(spec).read() for spec in (tables.DAILY_FACT, tables.WEEKLY_FACT)
+    )
     assert values(daily, "movie_cd", "genre_nm") == [("both", "SF")]
     assert values(weekly, "movie_cd", "genre_nm") == [("both", "SF"), ("weekly", None)]

@@ -30,7 +30,8 @@ def test_each_unknown_code_is_asked_for_once_and_failures_become_rows(spark, tmp
         return Answer(500 if request["movie_cd"] == "refused" else 200, "한")
 
     codes = ["a&b", "a&b", "slow", "broken", "refused", "stored", "", None]
-    charted, stored = table_of(spark, "movie_cd string", zip(codes)), frame(spark, "movie_details", movie("stored"))
+    charted = table_of(spark, "movie_cd string", zip(codes))
+    stored = frame(spark, "movie_details", movie("stored"))
     answers = collection.fetch_unknown_details(Fetcher(transport, workers=2), charted, stored)
     for _ in range(2):
         assert values(answers.drop("fetched_at")) == [
@@ -102,13 +103,20 @@ def test_collected_answers_feed_a_backfill(spark, warehouse, tmp_path):
     fetcher = Fetcher(lambda request, _: Answer(200, bodies[request["resource"]]), workers=2)
     ended = datetime(2025, 10, 1, 15, tzinfo=UTC)
     jobs = ["daily_extract", "daily_extract", "detail_load", "weekly_load", "daily_load"]
-    runs = frame(spark, "job_runs", *({"job_name": job, "data_interval_end": ended} for job in jobs))
+    runs = frame(
+        spark, "job_runs", *({"job_name": job, "data_interval_end": ended} for job in jobs)
+    )
     requests, logs = schedule.chart_requests(runs), DataFolder(spark, str(tmp_path))
     for _ in range(2):
         sent = collection.collect_feeds(fetcher, requests, frame(spark, "movie_details"), logs)
-        assert values(sent, "feed", "error") == [("daily", None), ("detail", None), ("weekly", None)]
+        assert values(sent, "feed", "error") == [
+            ("daily", None),
+            ("detail", None),
+            ("weekly", None),
+        ]
 
     saved = [logs.read(f"{feed}_responses") for feed in ("daily", "weekly", "detail")]
     assert [len(set(values(log, "response_id"))) for log in saved] == [2, 2, 2]
     assert backfill(warehouse, *saved)["daily"].loaded == {"2025-10-01": 1}
-    assert values(warehouse.table(tables.WEEKLY_FACT).read(), "movie_cd", "genre_nm") == [("1", "SF")]
+    fact = warehouse.table(tables.WEEKLY_FACT).read()
+    assert values(fact, "movie_cd", "genre_nm") == [("1", "SF")]

@@ -79,6 +79,14 @@ def test_an_attached_table_cannot_be_written(warehouse, tmp_path, dated):
         warehouse.table(BY_DAY)
 
 
+def test_a_table_of_another_warehouse_is_refused(spark, tmp_path):
+    first = replace(Warehouse.scratch(spark), root=str(tmp_path / "it's 100% here"))
+    for _ in range(2):
+        first.table(BY_DAY)
+    with pytest.raises(ValueError, match="outside this warehouse"):
+        replace(first, root=str(tmp_path / "elsewhere")).table(BY_DAY)
+
+
 def test_scratch_data_goes_to_the_checkpoint_folder(spark, dated):
     (stored, *_) = materialize(dated((A, 1))).inputFiles()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -87,7 +95,9 @@ def test_scratch_data_goes_to_the_checkpoint_folder(spark, dated):
 
 def test_text_survives_a_snapshot(spark, tmp_path):
     titles = sorted(title for title in ODD_TITLES if title)
-    rows = frame(spark, "daily_boxoffice", *(daily_row("1", boxofficetype=t, movienm=t) for t in titles))
+    rows = frame(
+        spark, "daily_boxoffice", *(daily_row("1", boxofficetype=t, movienm=t) for t in titles)
+    )
     snapshots = SnapshotFolder(spark, str(tmp_path), DAILY_RECORD)
     snapshots.publish(rows)
     assert values(snapshots.read()) == values(rows)
@@ -97,10 +107,14 @@ def test_text_survives_a_snapshot(spark, tmp_path):
 
 def test_only_finished_snapshots_replace_their_date(spark, tmp_path):
     snapshots = SnapshotFolder(spark, str(tmp_path), DAILY_RECORD)
-    snapshots.publish(frame(spark, "daily_boxoffice", daily_row("a"), daily_row("b", load_dt="2025-10-02")))
+    snapshots.publish(
+        frame(spark, "daily_boxoffice", daily_row("a"), daily_row("b", load_dt="2025-10-02"))
+    )
     snapshots.publish(frame(spark, "daily_boxoffice", daily_row("c")))
     with pytest.raises(Exception, match="lost midway"):
-        snapshots.publish(failing_midway(frame(spark, "daily_boxoffice", daily_row("d")), "moviecd", "d"))
+        snapshots.publish(
+            failing_midway(frame(spark, "daily_boxoffice", daily_row("d")), "moviecd", "d")
+        )
     assert values(snapshots.read(), "moviecd") == ["b", "c"]
     assert values(snapshots.read(["2025-10-02"]), "moviecd") == ["b"]
 
@@ -121,7 +135,9 @@ def test_the_manifest_lists_the_last_batch_that_had_documents(spark, tmp_path):
 def test_a_missing_file_fails_the_read_only_if_it_is_mandatory(spark, tmp_path, mandatory):
     folder = DocumentFolder(spark, str(tmp_path))
     (tmp_path / "there.json").write_text("{}\n")
-    entries = [{"url": str(tmp_path / name), "mandatory": mandatory} for name in ("there.json", "gone")]
+    entries = [
+        {"url": str(tmp_path / name), "mandatory": mandatory} for name in ("there.json", "gone")
+    ]
     Path(folder.manifest_path).mkdir(parents=True)
     Path(folder.manifest_path, "manifest.json").write_text(json.dumps({"entries": entries}))
     if mandatory:
@@ -133,7 +149,9 @@ def test_a_missing_file_fails_the_read_only_if_it_is_mandatory(spark, tmp_path,
 
 def test_publishing_over_jdbc_replaces_the_content_without_loss(spark):
     columns = "dt date, title string, amount bigint, rank decimal(18,2)"
-    odd = [(day, title, 2**63 - 1, Decimal("-0.01")) for title in ODD_TITLES for day in (None, A, B)]
+    odd = [
+        (day, title, 2**63 - 1, Decimal("-0.01")) for title in ODD_TITLES for day in (None, A, B)
+    ]
     rows = table_of(spark, columns, [*odd, *odd, (date(2026, 1, 1), None, None, None)])
     database = SqlWarehouse.embedded(spark)
     for _ in range(2):
