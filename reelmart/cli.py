@@ -13,6 +13,7 @@ from inspect import getdoc, signature
 from reelmart import catalogue
 from reelmart.commands import COMMANDS, IncompleteLoad, MissingSetting
 from reelmart.feeds.charts import WEEK_MODES
+from reelmart.reports.dashboards import REPORTS
 from reelmart.runtime import open_session
 from reelmart.sources.datasets import DataFolder
 from reelmart.sources.warehouse import MART_SCHEMA, RAW_SCHEMA, Warehouse
@@ -41,6 +42,10 @@ _OPTIONS = {
         "--week-mode",
         {"choices": WEEK_MODES, "default": "0", "help": "full week (default), weekend or weekdays"},
     ),
+    "reports": (
+        "--report",
+        {"choices": REPORTS, "action": "append", "metavar": "NAME", "help": "default: %(choices)s"},
+    ),
     "service_url": ("--service-url", {"required": True, "help": "base URL of the services"}),
     "workers": ("--workers", {"type": int, "default": 8, "help": "requests in flight"}),
     "files_per_batch": (

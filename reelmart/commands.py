@@ -17,6 +17,7 @@ from reelmart.plans import chart_loads, collection, detail_loads, maintenance, r
 from reelmart.plans.backfill import backfill as run_backfill
 from reelmart.plans.chart_loads import LoadReport
 from reelmart.quality import integrity
+from reelmart.reports import dashboards
 from reelmart.sources.datasets import DataFolder
 from reelmart.sources.jdbc import SETTING_PREFIX, SqlWarehouse
 from reelmart.sources.service import Fetcher, HttpTransport, RequestPolicy
@@ -214,6 +215,12 @@ def upsert_weekly_fact(warehouse: Warehouse, dates: Dates) -> None:
     maintenance.upsert_weekly_fact(warehouse, raw, _stored_details(warehouse))
 
 
+@_command
+def refresh_reports(warehouse: Warehouse, reports: list[str] | None) -> None:
+    """Rebuild the dashboards' report tables from the current facts that the upserts keep."""
+    dashboards.store_reports(warehouse, reports)
+
+
 @_command
 def repair_fact(warehouse: Warehouse, inputs: DataFolder) -> None:
     """Fill in the daily fact rows of movies whose details are fetched but not stored."""

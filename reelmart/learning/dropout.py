@@ -16,24 +16,19 @@ from reelmart.learning.features import (
     log_ratio,
     vectors,
 )
-from reelmart.models.current import current_daily
 from reelmart.runtime import materialize
 
 _FIT_ITERATIONS = 25
 
 
-def _weekly_cases(raw: DataFrame) -> DataFrame:
+def _weekly_cases(chart: DataFrame) -> DataFrame:
     """One case per movie and week, described by that week and earlier ones alone."""
     audience = at_least_zero("audi_cnt")
-    weeks = (
-        current_daily(raw, "audi_cnt")
-        .groupBy("movie_cd", monday_of(F.col("dt")).alias("week_start"))
-        .agg(
-            F.count("*").alias("days"),
-            F.avg(audience).alias("mean_audience"),
-            F.max(F.weekday("dt")).alias("last_weekday"),
-            F.max_by(audience, F.when(audience > 0, F.col("dt"))).alias("last_audience"),
-        )
+    weeks = chart.groupBy("movie_cd", monday_of(F.col("dt")).alias("week_start")).agg(
+        F.count("*").alias("days"),
+        F.avg(audience).alias("mean_audience"),
+        F.max(F.weekday("dt")).alias("last_weekday"),
+        F.max_by(audience, F.when(audience > 0, F.col("dt"))).alias("last_audience"),
     )
     history = Window.partitionBy("movie_cd").orderBy("week_start")
     stays = F.lead("week_start").over(history).eqNullSafe(F.date_add("week_start", 7))
@@ -48,15 +43,15 @@ def _weekly_cases(raw: DataFrame) -> DataFrame:
         week_before.isNull(),
     ]
     cases = weeks.select("week_start", "movie_cd", (~stays).alias("dropped"), feature_list(signals))
-    return cases.where(F.date_add("week_start", 6) < last_chart_day(raw))
+    return cases.where(F.date_add("week_start", 6) < last_chart_day(chart))
 
 
-def dropout_risk(raw: DataFrame, split_on: date) -> DataFrame:
+def dropout_risk(chart: DataFrame, split_on: date) -> DataFrame:
     """Score each movie's weeks from ``split_on`` on, beside whether it did drop out.
 
     The model learns from weeks whose following week ended before that date.
     """
-    cases = materialize(_weekly_cases(raw)).withColumn("label", F.col("dropped").cast("double"))
+    cases = materialize(_weekly_cases(chart)).withColumn("label", F.col("dropped").cast("double"))
     training = cases.where(F.date_add("week_start", 13) < split_on)
     scored = cases.where(F.col("week_start") >= split_on)
 

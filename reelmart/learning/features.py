@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import at_least_zero, or_zero
-from reelmart.models.current import chart_days, current_daily
 
 OPENING_DAYS = 28
 
@@ -17,22 +16,21 @@ OPENING_DAYS = 28
 RIDGE = 1e-3
 
 
-def last_chart_day(raw: DataFrame) -> Column:
+def last_chart_day(chart: DataFrame) -> Column:
     """The latest day on which any movie charted, as a scalar subquery."""
-    return chart_days(raw).select(F.max("dt")).scalar()
+    return chart.select(F.max("dt")).scalar()
 
 
-def opening_days(raw: DataFrame, *figures: str) -> DataFrame:
+def opening_days(chart: DataFrame, *figures: str) -> DataFrame:
     """The first four weeks of each movie for which they are over, by ``first_dt`` and ``age``.
 
     Missing and negative figures count as zero.
     """
     return (
-        current_daily(raw, *figures)
-        .withColumn("first_dt", F.min("dt").over(Window.partitionBy("movie_cd")))
+        chart.withColumn("first_dt", F.min("dt").over(Window.partitionBy("movie_cd")))
         .withColumn("age", F.date_diff("dt", "first_dt"))
         .where(F.col("age") < OPENING_DAYS)
-        .where(F.date_add("first_dt", OPENING_DAYS - 1) <= last_chart_day(raw))
+        .where(F.date_add("first_dt", OPENING_DAYS - 1) <= last_chart_day(chart))
         .withColumns({name: at_least_zero(name) for name in figures})
     )
 

@@ -15,7 +15,6 @@ from reelmart.learning.features import (
     total_between,
     weekday_flags,
 )
-from reelmart.models.current import current_daily
 from reelmart.runtime import materialize
 
 
@@ -23,7 +22,7 @@ def _grown(count: str) -> Column:
     return F.expm1(F.log1p(count) + F.col("prediction"))
 
 
-def four_weeks(raw: DataFrame, split_on: date) -> DataFrame:
+def four_weeks(chart: DataFrame, split_on: date) -> DataFrame:
     """Predict the four-week audience of movies that start on or after ``split_on`` from week one.
 
     The model learns from movies whose four weeks ended before that date. It looks at the size of
@@ -38,7 +37,7 @@ def four_weeks(raw: DataFrame, split_on: date) -> DataFrame:
     lasted = total_between("show_cnt", 5, 6) + total_between("audi_cnt", 5, 6) > 0
     signals = [F.lit(1), F.log1p(week1), *holds, *map(F.tanh, holds), *weekday_flags("first_dt")]
     movies = materialize(
-        opening_days(raw, "audi_cnt", "show_cnt")
+        opening_days(chart, "audi_cnt", "show_cnt")
         .groupBy("movie_cd", "first_dt")
         .agg(
             week1.alias("week1_audi"),
@@ -54,7 +53,7 @@ def four_weeks(raw: DataFrame, split_on: date) -> DataFrame:
     )
 
 
-def next_day(raw: DataFrame, split_on: date) -> DataFrame:
+def next_day(chart: DataFrame, split_on: date) -> DataFrame:
     """Predict the next day's audience of every movie on each day from ``split_on`` on.
 
     The model learns from pairs of days that both lie before that date. It looks at the day of the
@@ -74,8 +73,7 @@ def next_day(raw: DataFrame, split_on: date) -> DataFrame:
         audience(-1).isNull(),
     ]
     days = materialize(
-        current_daily(raw, "audi_cnt")
-        .where(F.col("audi_cnt") >= 0)
+        chart.where(F.col("audi_cnt") >= 0)
         .select("*", audience(1).alias("actual_next"), feature_list(signals))
         .withColumn("label", log_ratio("actual_next", "audi_cnt"))
     )

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.learning import dropout, forecasts, shapes
-from reelmart.sources.datasets import read_inputs
+from reelmart.models.current import read_daily_chart
 
 
 def four_week_audience_forecast(
@@ -16,7 +16,7 @@ def four_week_audience_forecast(
     The model learns from movies whose four weeks ended before ``split_on`` and predicts those that
     start on it or later. ``actual_audi`` stands beside each prediction to judge it by.
     """
-    return forecasts.four_weeks(*read_inputs(spark, data_dir, "daily_boxoffice"), split_on)
+    return forecasts.four_weeks(read_daily_chart(spark, data_dir, "audi_cnt", "show_cnt"), split_on)
 
 
 def next_day_audience_forecast(
@@ -27,7 +27,7 @@ def next_day_audience_forecast(
     The model learns from the days before ``split_on``. A prediction uses the calendar and the
     movie's figures up to its own day only.
     """
-    return forecasts.next_day(*read_inputs(spark, data_dir, "daily_boxoffice"), split_on)
+    return forecasts.next_day(read_daily_chart(spark, data_dir, "audi_cnt"), split_on)
 
 
 def chart_dropout_risk(
@@ -38,7 +38,7 @@ def chart_dropout_risk(
     It tells which screens are likely to come free. The model learns from outcomes known before
     ``split_on``; the latest week is left out, as its outcome is still open.
     """
-    return dropout.dropout_risk(*read_inputs(spark, data_dir, "daily_boxoffice"), split_on)
+    return dropout.dropout_risk(read_daily_chart(spark, data_dir, "audi_cnt"), split_on)
 
 
 def run_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,4 +47,4 @@ def run_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     A shape is each week's share of the four weeks' audience, so a movie's size plays no part.
     Cluster 0 is the most front-loaded.
     """
-    return shapes.shape_clusters(*read_inputs(spark, data_dir, "daily_boxoffice"))
+    return shapes.shape_clusters(read_daily_chart(spark, data_dir, "audi_cnt"))

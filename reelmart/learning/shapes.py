@@ -15,14 +15,14 @@ _GRID_STEPS = 100
 _SEEDS = (1, 2, 3, 4)
 
 
-def run_shapes(raw: DataFrame) -> DataFrame:
+def run_shapes(chart: DataFrame) -> DataFrame:
     """Each week's share of a movie's four-week audience, for movies that had any."""
     total = F.sum("audi_cnt")
     shares = [
         F.try_divide(total_between("audi_cnt", 7 * week, 7 * week + 6), total).alias(name)
         for week, name in enumerate(SHARES)
     ]
-    return opening_days(raw, "audi_cnt").groupBy("movie_cd").agg(*shares).dropna()
+    return opening_days(chart, "audi_cnt").groupBy("movie_cd").agg(*shares).dropna()
 
 
 def _centers(shapes: DataFrame, clusters: int) -> list[list[float]]:
@@ -45,9 +45,9 @@ def _centers(shapes: DataFrame, clusters: int) -> list[list[float]]:
     return [center.tolist() for center in best.clusterCenters()]
 
 
-def shape_clusters(raw: DataFrame, clusters: int = 4) -> DataFrame:
+def shape_clusters(chart: DataFrame, clusters: int = 4) -> DataFrame:
     """:func:`run_shapes` with a ``cluster_no``, counted from the most front-loaded cluster."""
-    shapes = materialize(run_shapes(raw))
+    shapes = materialize(run_shapes(chart))
     squared_distances = [
         sum(F.pow(F.col(name) - value, 2) for name, value in zip(SHARES, center))
         for center in sorted(_centers(shapes, clusters), reverse=True)

@@ -2,17 +2,21 @@
 
 Unlike the staging views, which keep every spelling of a range apart and keep rows without a key,
 these go by the day itself and leave out rows that name no period or no movie.
+
+Reports take such a chart as their input. It can be settled from the raw rows on the spot, or read
+from the current facts that the upserts keep, which spares each report the largest of its shuffles.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import chart_day, either_date
 from reelmart.operators.columns import with_computed_once, with_model_names
 from reelmart.operators.latest import latest_per_key
-from reelmart.schemas import DAILY_RECORD, DATE, WEEKLY_RECORD, Fields, model_fields
+from reelmart.schemas import DAILY_RECORD, DATE, MEASURES, WEEKLY_RECORD, Fields, model_fields
+from reelmart.sources.datasets import DataFolder
 
 DAILY_KEY = ("movie_cd", "dt")
 WEEKLY_KEY = ("movie_cd", "year_week_time")
@@ -52,19 +56,23 @@ def weekly_versions(raw: DataFrame) -> DataFrame:
     )
 
 
-def current_daily(raw: DataFrame, *columns: str) -> DataFrame:
-    """``dt``, ``movie_cd`` and the given columns of each day and movie's current version."""
-    latest = latest_per_key(daily_versions(raw), DAILY_KEY, precedence(DAILY_RECORD, columns))
-    return latest.select("dt", "movie_cd", *columns)
+def current_daily(raw: DataFrame, *measures: str) -> DataFrame:
+    """``dt``, ``movie_cd`` and the given measures, or all, of each day and movie's latest load."""
+    latest = latest_per_key(daily_versions(raw), DAILY_KEY, precedence(DAILY_RECORD, measures))
+    return latest.select("dt", "movie_cd", *(measures or MEASURES))
+
+
+def current_weekly(raw: DataFrame, *measures: str) -> DataFrame:
+    """The same for the weekly chart, with ``year_week_time`` in place of ``dt``."""
+    latest = latest_per_key(weekly_versions(raw), WEEKLY_KEY, precedence(WEEKLY_RECORD, measures))
+    return latest.select("year_week_time", "movie_cd", *(measures or MEASURES))
 
 
-def current_weekly(raw: DataFrame, *columns: str) -> DataFrame:
-    """The week key, ``movie_cd`` and the given columns of each week and movie's current version."""
-    latest = latest_per_key(weekly_versions(raw), WEEKLY_KEY, precedence(WEEKLY_RECORD, columns))
-    return latest.select("year_week_time", "movie_cd", *columns)
+def read_daily_chart(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
+    """:func:`current_daily` of a data folder."""
+    return current_daily(DataFolder(spark, data_dir).read("daily_boxoffice"), *measures)
 
 
-def chart_days(raw: DataFrame) -> DataFrame:
-    """The days on which any movie charted. This reads two columns and settles no restatement."""
-    ranges = raw.where(F.col("moviecd").isNotNull()).select("showrange").distinct()
-    return ranges.select(chart_day("showrange").alias("dt")).dropna().distinct()
+def read_weekly_chart(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
+    """:func:`current_weekly` of a data folder."""
+    return current_weekly(DataFolder(spark, data_dir).read("weekly_boxoffice"), *measures)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import or_zero
 from reelmart.models import staging
-from reelmart.models.current import current_daily, current_weekly
 from reelmart.operators.columns import union_all
 from reelmart.operators.joins import known_in, lookup, unknown_in
 from reelmart.schemas import MOVIE_DETAILS
@@ -53,21 +52,15 @@ def check_star_schema(dimension: DataFrame, daily: DataFrame, weekly: DataFrame)
     return union_all([_check("dim_movie", dimension, ["movie_cd"], {}), *fact_checks])
 
 
-def missing_details(raw_daily: DataFrame, raw_weekly: DataFrame, details: DataFrame) -> DataFrame:
+def missing_details(chart: DataFrame, weekly_chart: DataFrame, details: DataFrame) -> DataFrame:
     """The charted movies without stored details, and the revenue that they leave unclassified."""
-    daily = (
-        current_daily(raw_daily, "sales_amt")
-        .groupBy("movie_cd")
-        .agg(
-            F.count("*").alias("chart_days"),
-            F.sum("sales_amt").alias("daily_sales"),
-            F.min("dt").alias("first_dt"),
-        )
+    daily = chart.groupBy("movie_cd").agg(
+        F.count("*").alias("chart_days"),
+        F.sum("sales_amt").alias("daily_sales"),
+        F.min("dt").alias("first_dt"),
     )
-    weekly = (
-        current_weekly(raw_weekly, "sales_amt")
-        .groupBy("movie_cd")
-        .agg(F.count("*").alias("chart_weeks"), F.sum("sales_amt").alias("weekly_sales"))
+    weekly = weekly_chart.groupBy("movie_cd").agg(
+        F.count("*").alias("chart_weeks"), F.sum("sales_amt").alias("weekly_sales")
     )
     stored = details.select(F.col("moviecd").alias("movie_cd"))
     return unknown_in(daily.join(weekly, "movie_cd", "full"), stored, "movie_cd").select(

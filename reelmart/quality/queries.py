@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.feeds.charts import DAILY, WEEKLY, ChartFeed
 from reelmart.models import queries as models
+from reelmart.models.current import read_daily_chart, read_weekly_chart
 from reelmart.quality import feed_audits, freshness, integrity, restatements
 from reelmart.sources.datasets import read_inputs
 
@@ -91,7 +92,7 @@ def reported_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     The facts carry these measures as the service sent them. A day is checked only if the movie also
     has a row on the calendar day before, and only where no operand is null.
     """
-    return restatements.contradictions(*read_inputs(spark, data_dir, "daily_boxoffice"))
+    return restatements.contradictions(read_daily_chart(spark, data_dir))
 
 
 def daily_weekly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +101,9 @@ def daily_weekly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     The two charts are fetched apart, so a difference points to a missing day or a provisional week.
     ``verdict`` is match, differs, daily_only or weekly_only.
     """
-    inputs = read_inputs(spark, data_dir, "daily_boxoffice", "weekly_boxoffice")
-    return restatements.weekly_against_daily(*inputs)
+    daily = read_daily_chart(spark, data_dir, "sales_amt", "audi_cnt")
+    weekly = read_weekly_chart(spark, data_dir, "sales_amt", "audi_cnt")
+    return restatements.weekly_against_daily(daily, weekly)
 
 
 def star_schema_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +125,9 @@ def movies_missing_details(spark: SparkSession, data_dir: str) -> DataFrame:
     Their revenue falls under no genre or nation. The detail job reads only daily charts, so it will
     never find a movie marked ``weekly_only``.
     """
-    inputs = read_inputs(spark, data_dir, "daily_boxoffice", "weekly_boxoffice", "movie_details")
-    return integrity.missing_details(*inputs)
+    daily = read_daily_chart(spark, data_dir, "sales_amt")
+    weekly = read_weekly_chart(spark, data_dir, "sales_amt")
+    return integrity.missing_details(daily, weekly, *read_inputs(spark, data_dir, "movie_details"))
 
 
 def detail_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import week_key
-from reelmart.models.current import (
-    DAILY_KEY,
-    current_daily,
-    current_weekly,
-    daily_versions,
-    precedence,
-)
+from reelmart.models.current import DAILY_KEY, daily_versions, precedence
 from reelmart.operators.latest import latest_per_key
 from reelmart.schemas import DAILY_RECORD
 
@@ -73,7 +67,7 @@ def changes_between_loads(raw: DataFrame) -> DataFrame:
     )
 
 
-def contradictions(raw: DataFrame) -> DataFrame:
+def contradictions(chart: DataFrame) -> DataFrame:
     """Reported changes and running totals that disagree with the figures of the day before."""
     history = Window.partitionBy("movie_cd").orderBy("dt")
 
@@ -97,24 +91,19 @@ def contradictions(raw: DataFrame) -> DataFrame:
     ]
     follows_on = F.date_diff("dt", F.lag("dt").over(history)) == 1
     return (
-        current_daily(raw, "rank", *_FIGURES, *expected)
-        .withColumn("checks", F.when(follows_on, F.array(*checks)))
+        chart.withColumn("checks", F.when(follows_on, F.array(*checks)))
         .select("dt", "movie_cd", F.inline_outer("checks"))
         .where(F.col("reported") != F.col("expected"))
     )
 
 
-def weekly_against_daily(raw_daily: DataFrame, raw_weekly: DataFrame) -> DataFrame:
+def weekly_against_daily(chart: DataFrame, weekly_chart: DataFrame) -> DataFrame:
     """Each movie's weekly figures beside the sum of its daily ones, with a verdict."""
-    daily = (
-        current_daily(raw_daily, *_FIGURES)
-        .groupBy("movie_cd", week_key(F.col("dt")).alias("year_week_time"))
-        .agg(
-            F.count("*").alias("daily_rows"),
-            F.struct(*(F.sum(name).alias(name) for name in _FIGURES)).alias("daily"),
-        )
+    daily = chart.groupBy("movie_cd", week_key(F.col("dt")).alias("year_week_time")).agg(
+        F.count("*").alias("daily_rows"),
+        F.struct(*(F.sum(name).alias(name) for name in _FIGURES)).alias("daily"),
     )
-    weekly = current_weekly(raw_weekly, *_FIGURES).withColumn("weekly", F.struct(*_FIGURES))
+    weekly = weekly_chart.withColumn("weekly", F.struct(*_FIGURES))
     verdict = (
         F.when(F.col("weekly").isNull(), "daily_only")
         .when(F.col("daily").isNull(), "weekly_only")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from reelmart.models.current import current_daily, daily_versions
+from reelmart.models.current import daily_versions
 from reelmart.models.movies import with_profile
 from reelmart.operators.frequent import frequent_values
 from reelmart.schemas import DATE, TEXT, struct
@@ -49,11 +49,9 @@ def distinct_movies(sketches: DataFrame) -> DataFrame:
     )
 
 
-def audience_quantiles(raw: DataFrame, details: DataFrame) -> DataFrame:
+def audience_quantiles(chart: DataFrame, details: DataFrame) -> DataFrame:
     """Estimated quantiles of admissions per screening for each genre."""
-    shown = current_daily(raw, "audi_cnt", "show_cnt").where(
-        (F.col("audi_cnt") >= 0) & (F.col("show_cnt") > 0)
-    )
+    shown = chart.where((F.col("audi_cnt") >= 0) & (F.col("show_cnt") > 0))
     per_show = F.try_divide("audi_cnt", "show_cnt")
     estimates = F.approx_percentile(per_show, list(QUANTILES.values()), _QUANTILE_ACCURACY)
     return (

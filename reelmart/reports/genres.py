@@ -4,31 +4,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import or_zero
-from reelmart.models.current import current_daily, current_weekly
 from reelmart.models.movies import with_profile
 from reelmart.operators.joins import lookup
 from reelmart.operators.latest import top_per_key
 from reelmart.operators.ranking import exact_medians
 
 
-def _movie_months(raw: DataFrame, *measures: str) -> DataFrame:
-    return (
-        current_daily(raw, *measures)
-        .groupBy("movie_cd", F.trunc("dt", "month").alias("month_start"))
-        .agg(*(F.sum(name).alias(name) for name in measures), F.count("*").alias("chart_days"))
+def _movie_months(chart: DataFrame, *measures: str) -> DataFrame:
+    return chart.groupBy("movie_cd", F.trunc("dt", "month").alias("month_start")).agg(
+        *(F.sum(name).alias(name) for name in measures), F.count("*").alias("chart_days")
     )
 
 
-def monthly_top(raw: DataFrame, details: DataFrame, count: int = 10) -> DataFrame:
+def monthly_top(chart: DataFrame, details: DataFrame, count: int = 10) -> DataFrame:
     """The highest-earning movies of each month and genre."""
-    months = with_profile(_movie_months(raw, "sales_amt", "audi_cnt"), details, "genre_nm")
+    months = with_profile(_movie_months(chart, "sales_amt", "audi_cnt"), details, "genre_nm")
     top = top_per_key(months, ["month_start", "genre_nm"], [F.desc("sales_amt"), "movie_cd"], count)
     return top.select(
         "month_start", "genre_nm", "place", "movie_cd", "sales_amt", "audi_cnt", "chart_days"
     )
 
 
-def month_genre_nation_cube(raw: DataFrame, details: DataFrame) -> DataFrame:
+def month_genre_nation_cube(chart: DataFrame, details: DataFrame) -> DataFrame:
     """Totals by month, genre and nation with every subtotal; ``rolled_up`` tells them apart.
 
     A movie has one genre and one nation, so movie counts add up except across months, where each
@@ -38,7 +35,7 @@ def month_genre_nation_cube(raw: DataFrame, details: DataFrame) -> DataFrame:
     dimensions = ("month_start", "genre_nm", "nation_nm")
     totals = [F.sum(name).alias(name) for name in measures]
     is_first = F.col("month_start") == F.min("month_start").over(Window.partitionBy("movie_cd"))
-    months = _movie_months(raw, *measures).withColumn("is_first", is_first)
+    months = _movie_months(chart, *measures).withColumn("is_first", is_first)
     cells = (
         with_profile(months, details, "genre_nm", "nation_nm")
         .groupBy(*dimensions)
@@ -53,7 +50,7 @@ def month_genre_nation_cube(raw: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
-def weekly_shares(raw_weekly: DataFrame, details: DataFrame) -> DataFrame:
+def weekly_shares(weekly_chart: DataFrame, details: DataFrame) -> DataFrame:
     """Each genre's weekly market share, with a movie's revenue split among all its genres."""
     of_movie = Window.partitionBy("movie_cd")
     genres = (
@@ -64,7 +61,7 @@ def weekly_shares(raw_weekly: DataFrame, details: DataFrame) -> DataFrame:
         .withColumn("ways", F.count("*").over(of_movie))
         .withColumn("is_first", F.col("genre_nm") == F.min("genre_nm").over(of_movie))
     )
-    rows = lookup(current_weekly(raw_weekly, "sales_amt"), genres, "movie_cd").fillna(
+    rows = lookup(weekly_chart, genres, "movie_cd").fillna(
         {"sales_amt": 0, "ways": 1, "is_first": True}
     )
     # Whole amounts are summed before dividing, so that a week's total stays exact.
@@ -83,10 +80,10 @@ def weekly_shares(raw_weekly: DataFrame, details: DataFrame) -> DataFrame:
     return shares.withColumn("market_share", market_share).drop("counted_once")
 
 
-def weekday_profile(raw: DataFrame, details: DataFrame) -> DataFrame:
+def weekday_profile(chart: DataFrame, details: DataFrame) -> DataFrame:
     """How each genre's admissions spread over the days of the week."""
     genre_days = (
-        with_profile(current_daily(raw, "audi_cnt"), details, "genre_nm")
+        with_profile(chart, details, "genre_nm")
         .groupBy("genre_nm", "dt")
         .agg(F.sum(or_zero("audi_cnt")).alias("audi_cnt"))
     )
@@ -100,11 +97,11 @@ def weekday_profile(raw: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
-def decay_curves(raw: DataFrame, details: DataFrame) -> DataFrame:
+def decay_curves(chart: DataFrame, details: DataFrame) -> DataFrame:
     """For each genre and week after release, the audience as a share of the first week's."""
     age = F.date_diff("dt", "open_dt")
     weeks = (
-        with_profile(current_daily(raw, "audi_cnt"), details, "genre_nm", "open_dt")
+        with_profile(chart, details, "genre_nm", "open_dt")
         .where(age >= 0)
         .groupBy("movie_cd", "genre_nm", (F.floor(age / 7) + 1).cast("int").alias("week_no"))
         .agg(F.sum(or_zero("audi_cnt")).alias("audience"))

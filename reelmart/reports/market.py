@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from reelmart.feeds import charts
 from reelmart.feeds.charts import WEEKDAY, WEEKEND, WEEKLY
-from reelmart.functions.dates import chart_day, week_key, week_key_monday
+from reelmart.functions.dates import monday_of, week_key, week_key_monday
 from reelmart.functions.numbers import at_least_zero, or_zero
-from reelmart.models.current import current_daily, current_weekly
 from reelmart.operators.latest import latest_per_key, top_per_key
 from reelmart.operators.ranking import numbered_days, with_rank
 
@@ -18,13 +17,11 @@ _BAND_NAMES = ["out", "unranked", *RANK_BANDS, f"{max(RANK_BANDS.values()) + 1}+
 _BELOW_EVERY_AUDIENCE = -(2**31) - 1
 
 
-def daily_trend(raw: DataFrame) -> DataFrame:
+def daily_trend(chart: DataFrame) -> DataFrame:
     """Daily totals with the ticket price, a seven-day mean and revenue against a week earlier."""
-    totals = {name: F.sum(name) for name in ("sales_amt", "audi_cnt", "show_cnt")}
-    days = (
-        current_daily(raw, *totals)
-        .groupBy("dt")
-        .agg(F.count("*").alias("movies"), *(total.alias(name) for name, total in totals.items()))
+    totals = ("sales_amt", "audi_cnt", "show_cnt")
+    days = chart.groupBy("dt").agg(
+        F.count("*").alias("movies"), *(F.sum(name).alias(name) for name in totals)
     )
 
     def of_day(name: str, days_ago: int = 0) -> Column:
@@ -44,9 +41,9 @@ def daily_trend(raw: DataFrame) -> DataFrame:
     )
 
 
-def concentration(raw: DataFrame) -> DataFrame:
+def concentration(chart: DataFrame) -> DataFrame:
     """How far a few movies dominate each day's revenue and screenings."""
-    rows = current_daily(raw, "sales_amt", "show_cnt").select(
+    rows = chart.select(
         "dt",
         "movie_cd",
         at_least_zero("sales_amt").alias("sales"),
@@ -73,9 +70,9 @@ def concentration(raw: DataFrame) -> DataFrame:
     )
 
 
-def reigns(raw: DataFrame) -> DataFrame:
+def reigns(chart: DataFrame) -> DataFrame:
     """Each unbroken spell of one movie at the top. Days without a leader break no spell."""
-    ranked = current_daily(raw, "rank", "audi_cnt").where(F.col("rank").isNotNull())
+    ranked = chart.where(F.col("rank").isNotNull())
     leaders = top_per_key(ranked, ["dt"], ["rank", F.desc("audi_cnt"), "movie_cd"], 1)
     days = numbered_days(leaders.select("dt", "movie_cd", "audi_cnt"))
     spell = F.col("day_no") - F.row_number().over(Window.partitionBy("movie_cd").orderBy("day_no"))
@@ -96,12 +93,11 @@ def reigns(raw: DataFrame) -> DataFrame:
     )
 
 
-def rebuilt_ranks(raw: DataFrame) -> DataFrame:
+def rebuilt_ranks(chart: DataFrame) -> DataFrame:
     """Each day's ranks, shares and new entries worked out afresh from the current figures."""
-    rows = current_daily(raw, "rank", "sales_amt", "audi_cnt")
     audience = F.coalesce("audi_cnt", F.lit(_BELOW_EVERY_AUDIENCE))
-    ranked = with_rank(rows, "dt", -audience, "chart_rank")
-    day_totals = rows.groupBy("dt").agg(F.sum("sales_amt").alias("day_sales"))
+    ranked = with_rank(chart, "dt", -audience, "chart_rank")
+    day_totals = chart.groupBy("dt").agg(F.sum("sales_amt").alias("day_sales"))
 
     history = Window.partitionBy("movie_cd").orderBy("dt")
     day_before = F.lag("dt").over(history)
@@ -118,15 +114,14 @@ def rebuilt_ranks(raw: DataFrame) -> DataFrame:
     )
 
 
-def weeks_from_days(raw_daily: DataFrame, raw_weekly: DataFrame) -> DataFrame:
-    """A weekly chart added up from the daily ones, for each week that has no weekly rows at all."""
-    weeks = raw_weekly.select(F.col("yearweektime").alias("loaded_week")).distinct()
-    # Real weeks only, so the calendar bounds the broadcast. It spares their days the shuffle.
-    loaded = F.broadcast(weeks.where(week_key_monday(F.col("loaded_week")).isNotNull()))
-    in_loaded_week = week_key(chart_day("showrange")) == F.col("loaded_week")
+def weeks_from_days(chart: DataFrame, raw_weekly: DataFrame) -> DataFrame:
+    """A weekly chart added up from the daily one, for each week that has no weekly rows at all."""
+    weeks = raw_weekly.select("yearweektime").distinct()
+    # Real weeks only, so the calendar bounds the broadcast.
+    mondays = weeks.select(week_key_monday(F.col("yearweektime")).alias("monday")).dropna()
     totalled = ("sales_amt", "audi_cnt", "show_cnt")
     movies = (
-        current_daily(raw_daily.join(loaded, in_loaded_week, "left_anti"), *totalled)
+        chart.join(F.broadcast(mondays), monday_of(F.col("dt")) == F.col("monday"), "left_anti")
         .groupBy(week_key(F.col("dt")).alias("year_week_time"), "movie_cd")
         .agg(
             F.count("*").alias("chart_days"),
@@ -142,9 +137,9 @@ def _band_no(rank: Column) -> Column:
     return _BAND_NAMES.index("unranked") + or_zero(bands_passed)
 
 
-def band_transitions(raw_weekly: DataFrame) -> DataFrame:
+def band_transitions(weekly_chart: DataFrame) -> DataFrame:
     """How movies enter, move between rank bands and leave from one weekly chart to the next."""
-    placed = current_weekly(raw_weekly, "rank").select(
+    placed = weekly_chart.select(
         "movie_cd",
         week_key_monday(F.col("year_week_time")).alias("monday"),
         _band_no(F.col("rank")).alias("band_no"),

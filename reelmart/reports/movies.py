@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import or_zero
-from reelmart.models.current import chart_days, current_daily
 from reelmart.models.movies import movie_profiles, with_profile
 from reelmart.operators.joins import lookup
 from reelmart.operators.latest import top_per_key
@@ -15,34 +14,30 @@ from reelmart.operators.ranking import numbered_days, with_rank
 MILESTONES = (10_000, 100_000, 1_000_000, 10_000_000)
 
 
-def lifetimes(raw: DataFrame) -> DataFrame:
+def lifetimes(chart: DataFrame) -> DataFrame:
     """One row per movie: its span on the chart, totals, peaks and latest running totals."""
-    columns = ("rank", "sales_amt", "sales_acc", "audi_cnt", "audi_acc", "scrn_cnt")
     audience = F.col("audi_cnt")
-    peak_order = F.when(audience.isNotNull(), F.struct(audience, -F.unix_date("dt")))
+    # The greater audience, then the earlier day. One number, unlike a struct, needs no sort.
+    peak_order = F.shiftleft(audience.cast("bigint"), 31) - F.unix_date("dt")
 
     def latest(name: str) -> Column:
         return F.max_by(name, F.when(F.col(name).isNotNull(), F.col("dt"))).alias(name)
 
-    return (
-        current_daily(raw, *columns)
-        .groupBy("movie_cd")
-        .agg(
-            F.min("dt").alias("first_dt"),
-            F.max("dt").alias("last_dt"),
-            F.count("*").alias("chart_days"),
-            F.sum("sales_amt").alias("sales_amt"),
-            F.sum(audience).alias("audi_cnt"),
-            F.min("rank").alias("best_rank"),
-            F.max("scrn_cnt").alias("max_screens"),
-            F.max_by("dt", peak_order).alias("peak_dt"),
-            latest("sales_acc"),
-            latest("audi_acc"),
-        )
+    return chart.groupBy("movie_cd").agg(
+        F.min("dt").alias("first_dt"),
+        F.max("dt").alias("last_dt"),
+        F.count("*").alias("chart_days"),
+        F.sum("sales_amt").alias("sales_amt"),
+        F.sum(audience).alias("audi_cnt"),
+        F.min("rank").alias("best_rank"),
+        F.max("scrn_cnt").alias("max_screens"),
+        F.max_by("dt", peak_order).alias("peak_dt"),
+        latest("sales_acc"),
+        latest("audi_acc"),
     )
 
 
-def openings(raw: DataFrame, details: DataFrame) -> DataFrame:
+def openings(chart: DataFrame, details: DataFrame) -> DataFrame:
     """Previews, opening day and first two weeks of each release, and how well it held."""
     age = F.date_diff("dt", "open_dt")
     stretches = {
@@ -56,10 +51,10 @@ def openings(raw: DataFrame, details: DataFrame) -> DataFrame:
         or_zero(F.sum(F.when(within, F.col("audi_cnt")))).alias(name)
         for name, within in stretches.items()
     ]
-    span = chart_days(raw).select(F.struct(F.min("dt").alias("first"), F.max("dt").alias("last")))
+    span = chart.select(F.struct(F.min("dt").alias("first"), F.max("dt").alias("last")))
     observed = F.col("open_dt").between(F.col("span.first"), F.date_sub("span.last", 13))
     return (
-        with_profile(current_daily(raw, "audi_cnt"), details, "open_dt")
+        with_profile(chart, details, "open_dt")
         .where(F.col("open_dt").isNotNull())
         .groupBy("movie_cd", "open_dt")
         .agg(*audiences)
@@ -71,7 +66,7 @@ def openings(raw: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
-def milestones_reached(raw: DataFrame, milestones: Sequence[int] = MILESTONES) -> DataFrame:
+def milestones_reached(chart: DataFrame, milestones: Sequence[int] = MILESTONES) -> DataFrame:
     """The day on which each movie's reported audience passed each milestone, and how fast."""
 
     def passing(milestone: int) -> Column:
@@ -84,8 +79,7 @@ def milestones_reached(raw: DataFrame, milestones: Sequence[int] = MILESTONES) -
         )
 
     reached = (
-        current_daily(raw, "audi_acc")
-        .groupBy("movie_cd")
+        chart.groupBy("movie_cd")
         .agg(F.array(*map(passing, milestones)).alias("passings"))
         .select("movie_cd", F.inline("passings"))
         .where(F.col("reached_dt").isNotNull())
@@ -93,15 +87,14 @@ def milestones_reached(raw: DataFrame, milestones: Sequence[int] = MILESTONES) -
     return with_rank(reached, "milestone", F.col("days_taken"), "speed_rank")
 
 
-def runs(raw: DataFrame) -> DataFrame:
+def runs(chart: DataFrame) -> DataFrame:
     """Each movie's unbroken runs on the chart. A day that was never loaded breaks no run."""
     # One row per calendar day, so the broadcast does not grow with the charts.
-    calendar = F.broadcast(numbered_days(chart_days(raw)))
+    calendar = F.broadcast(numbered_days(chart.select("dt").distinct()))
     of_movie = Window.partitionBy("movie_cd")
     in_order = of_movie.orderBy("start_dt")
     return (
-        current_daily(raw, "rank", "audi_cnt")
-        .join(calendar, "dt")
+        chart.join(calendar, "dt")
         .withColumn("run", F.col("day_no") - F.row_number().over(of_movie.orderBy("dt")))
         .groupBy("movie_cd", "run")
         .agg(
@@ -117,15 +110,14 @@ def runs(raw: DataFrame) -> DataFrame:
     )
 
 
-def daily_series(raw: DataFrame) -> DataFrame:
+def daily_series(chart: DataFrame) -> DataFrame:
     """One row per movie and calendar day of its span, with totals carried over the gaps."""
     history = Window.partitionBy("movie_cd").orderBy("dt")
     so_far = history.rowsBetween(Window.unboundedPreceding, 0)
     gap_days = or_zero(F.date_diff(F.lead("dt").over(history), "dt") - 1)
     charted = F.col("days_since") == 0
     days = (
-        current_daily(raw, "audi_cnt", "audi_acc")
-        .withColumn("gap_days", gap_days)
+        chart.withColumn("gap_days", gap_days)
         .withColumn("days_since", F.explode(F.sequence(F.lit(0), "gap_days")))
         .select(
             "movie_cd",
@@ -146,7 +138,7 @@ def daily_series(raw: DataFrame) -> DataFrame:
     )
 
 
-def spikes(raw: DataFrame, least_history_days: int = 5, factor: float = 2.0) -> DataFrame:
+def spikes(chart: DataFrame, least_history_days: int = 5, factor: float = 2.0) -> DataFrame:
     """Days on which a movie drew at least ``factor`` times its best day of the week before."""
     past_week = Window.partitionBy("movie_cd").orderBy(F.unix_date("dt")).rangeBetween(-7, -1)
     history = {
@@ -154,7 +146,7 @@ def spikes(raw: DataFrame, least_history_days: int = 5, factor: float = 2.0) ->
         "history_max": F.max("audi_cnt").over(past_week),
     }
     return (
-        current_daily(raw, "audi_cnt")
+        chart.select("dt", "movie_cd", "audi_cnt")
         .withColumns(history)
         .where((F.col("history_days") >= least_history_days) & (F.col("history_max") > 0))
         .where(F.col("audi_cnt") >= float(factor) * F.col("history_max"))
@@ -162,15 +154,13 @@ def spikes(raw: DataFrame, least_history_days: int = 5, factor: float = 2.0) ->
     )
 
 
-def competition(raw: DataFrame, details: DataFrame, within_days: int = 7) -> DataFrame:
+def competition(chart: DataFrame, details: DataFrame, within_days: int = 7) -> DataFrame:
     """The number, audience and leader of each movie's same-genre rivals around its release.
 
     Rivals are never paired up. Each genre's release days are summed over a sliding window, and a
     movie takes itself out of its own day's figures; the runner-up is kept in case it is the leader.
     """
-    audiences = (
-        current_daily(raw, "audi_cnt").groupBy("movie_cd").agg(F.sum("audi_cnt").alias("audi_cnt"))
-    )
+    audiences = chart.groupBy("movie_cd").agg(F.sum("audi_cnt").alias("audi_cnt"))
     slot = ["genre_nm", "open_dt"]
     dated = movie_profiles(details).select("movie_cd", *slot).dropna()
     releases = dated.join(audiences, "movie_cd", "left").fillna({"audi_cnt": 0})

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import or_zero
 from reelmart.functions.text import title_key
-from reelmart.models.current import current_daily
 from reelmart.models.movies import listed_names, movie_people
 from reelmart.operators import co_membership
 from reelmart.operators.agreement import double_links
@@ -15,12 +14,10 @@ from reelmart.operators.similarity import nearest_neighbours
 from reelmart.runtime import concurrently, materialize
 
 
-def records(raw: DataFrame, details: DataFrame) -> DataFrame:
+def records(chart: DataFrame, details: DataFrame) -> DataFrame:
     """Each person's movies, revenue and audience, as director and as actor."""
-    results = (
-        current_daily(raw, "sales_amt", "audi_cnt")
-        .groupBy("movie_cd")
-        .agg(or_zero(F.sum("sales_amt")).alias("sales"), F.sum("audi_cnt").alias("audience"))
+    results = chart.groupBy("movie_cd").agg(
+        or_zero(F.sum("sales_amt")).alias("sales"), F.sum("audi_cnt").alias("audience")
     )
     credits = listed_names(details, directors="director", actors="actor")
     return (

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.models.current import read_daily_chart, read_weekly_chart
 from reelmart.reports import estimates, genres, market, movies, people
-from reelmart.sources.datasets import read_inputs
+from reelmart.sources.datasets import DataFolder, read_inputs
 from reelmart.sources.warehouse import Warehouse
 
-_DAILY = "daily_boxoffice"
-_WEEKLY = "weekly_boxoffice"
-_DETAILS = "movie_details"
+
+def _details(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DataFolder(spark, data_dir).read("movie_details")
 
 
 def daily_market_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +18,8 @@ def daily_market_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     The mean covers the day and the six before, leaving out days that were never loaded. Comparing
     with the same weekday takes the weekend out of the trend.
     """
-    return market.daily_trend(*read_inputs(spark, data_dir, _DAILY))
+    chart = read_daily_chart(spark, data_dir, "sales_amt", "audi_cnt", "show_cnt")
+    return market.daily_trend(chart)
 
 
 def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +28,8 @@ def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     Shares are worked out from revenue, with missing and negative figures as zero. ``sales_hhi`` is
     the sum of the squared shares, which is 1 if one movie takes everything.
     """
-    return market.concentration(*read_inputs(spark, data_dir, _DAILY))
+    chart = read_daily_chart(spark, data_dir, "sales_amt", "show_cnt")
+    return market.concentration(chart)
 
 
 def number_one_reigns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +38,8 @@ def number_one_reigns(spark: SparkSession, data_dir: str) -> DataFrame:
     The leader has the best reported rank; ties go to the larger audience, then the smaller code.
     Days without a leader neither count nor end a spell.
     """
-    return market.reigns(*read_inputs(spark, data_dir, _DAILY))
+    chart = read_daily_chart(spark, data_dir, "rank", "audi_cnt")
+    return market.reigns(chart)
 
 
 def chart_rank_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +48,8 @@ def chart_rank_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     Movies rank by admissions, and equal ones share a rank. ``rank_gain`` is against the calendar
     day before, and ``is_new`` marks a movie's first day only.
     """
-    return market.rebuilt_ranks(*read_inputs(spark, data_dir, _DAILY))
+    chart = read_daily_chart(spark, data_dir, "rank", "sales_amt", "audi_cnt")
+    return market.rebuilt_ranks(chart)
 
 
 def weekly_chart_from_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +58,8 @@ def weekly_chart_from_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     It closes the gap in weekly trends until the week is fetched again. Movies rank by admissions,
     and ``chart_days`` shows how much of the week each row rests on.
     """
-    return market.weeks_from_days(*read_inputs(spark, data_dir, _DAILY, _WEEKLY))
+    chart = read_daily_chart(spark, data_dir, "sales_amt", "audi_cnt", "show_cnt")
+    return market.weeks_from_days(chart, *read_inputs(spark, data_dir, "weekly_boxoffice"))
 
 
 def rank_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +68,8 @@ def rank_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     ``out`` stands for not being on the chart, so entries and exits count as moves too. No move
     spans a week that was never loaded.
     """
-    return market.band_transitions(*read_inputs(spark, data_dir, _WEEKLY))
+    chart = read_weekly_chart(spark, data_dir, "rank")
+    return market.band_transitions(chart)
 
 
 def weekend_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +86,8 @@ def monthly_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Ties go to the smaller code, and movies without a known genre compete among themselves.
     """
-    return genres.monthly_top(*read_inputs(spark, data_dir, _DAILY, _DETAILS))
+    chart = read_daily_chart(spark, data_dir, "sales_amt", "audi_cnt")
+    return genres.monthly_top(chart, _details(spark, data_dir))
 
 
 def genre_nation_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +96,8 @@ def genre_nation_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     A dashboard can answer any filter on the three from this one table. ``rolled_up`` adds 4, 2 and
     1 for a month, genre and nation that is summed over, which tells all genres from an unknown one.
     """
-    return genres.month_genre_nation_cube(*read_inputs(spark, data_dir, _DAILY, _DETAILS))
+    chart = read_daily_chart(spark, data_dir, "sales_amt", "audi_cnt", "show_cnt")
+    return genres.month_genre_nation_cube(chart, _details(spark, data_dir))
 
 
 def weekly_genre_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +105,8 @@ def weekly_genre_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A movie's revenue is split equally among all its genres, so a week's shares add up to 1.
     """
-    return genres.weekly_shares(*read_inputs(spark, data_dir, _WEEKLY, _DETAILS))
+    chart = read_weekly_chart(spark, data_dir, "sales_amt")
+    return genres.weekly_shares(chart, _details(spark, data_dir))
 
 
 def weekday_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +115,8 @@ def weekday_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     ``weekday_index`` is a weekday's mean audience over the genre's mean on any day, so 1 is an
     average day whatever the genre's size.
     """
-    return genres.weekday_profile(*read_inputs(spark, data_dir, _DAILY, _DETAILS))
+    chart = read_daily_chart(spark, data_dir, "audi_cnt")
+    return genres.weekday_profile(chart, _details(spark, data_dir))
 
 
 def audience_decay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +125,8 @@ def audience_decay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     Retention is a week's audience over the first week's, for movies that had one. The median is
     exact, and steadier than the mean when a small opening inflates a ratio.
     """
-    return genres.decay_curves(*read_inputs(spark, data_dir, _DAILY, _DETAILS))
+    chart = read_daily_chart(spark, data_dir, "audi_cnt")
+    return genres.decay_curves(chart, _details(spark, data_dir))
 
 
 def movie_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +135,9 @@ def movie_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     The totals add up the days that were loaded. ``sales_acc`` and ``audi_acc`` are the service's
     own, which also cover the days that were not.
     """
-    return movies.lifetimes(*read_inputs(spark, data_dir, _DAILY))
+    measures = ("rank", "sales_amt", "sales_acc", "audi_cnt", "audi_acc", "scrn_cnt")
+    chart = read_daily_chart(spark, data_dir, *measures)
+    return movies.lifetimes(chart)
 
 
 def opening_week_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +146,8 @@ def opening_week_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     Weeks count from the release date in the details. Compare only movies that are
     ``fully_observed``, whose first fourteen days lie within the loaded period.
     """
-    return movies.openings(*read_inputs(spark, data_dir, _DAILY, _DETAILS))
+    chart = read_daily_chart(spark, data_dir, "audi_cnt")
+    return movies.openings(chart, _details(spark, data_dir))
 
 
 def audience_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +156,8 @@ def audience_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     The reported running total decides. ``days_taken`` counts from the movie's first day on the
     chart, and equally fast movies share a ``speed_rank``.
     """
-    return movies.milestones_reached(*read_inputs(spark, data_dir, _DAILY))
+    chart = read_daily_chart(spark, data_dir, "audi_acc")
+    return movies.milestones_reached(chart)
 
 
 def chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +166,8 @@ def chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     A day on which no movie has a row was never loaded, and breaks no run. ``days_away`` is the gap
     since the movie's previous run.
     """
-    return movies.runs(*read_inputs(spark, data_dir, _DAILY))
+    chart = read_daily_chart(spark, data_dir, "rank", "audi_cnt")
+    return movies.runs(chart)
 
 
 def movie_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +176,8 @@ def movie_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     A day off the chart counts no admissions and carries the last reported running total. No value
     is taken from a later day.
     """
-    return movies.daily_series(*read_inputs(spark, data_dir, _DAILY))
+    chart = read_daily_chart(spark, data_dir, "audi_cnt", "audi_acc")
+    return movies.daily_series(chart)
 
 
 def audience_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +186,8 @@ def audience_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     A spike is at least twice the best of the seven days before, five or more of which must have a
     figure. It points to an event or to a reporting error.
     """
-    return movies.spikes(*read_inputs(spark, data_dir, _DAILY))
+    chart = read_daily_chart(spark, data_dir, "audi_cnt")
+    return movies.spikes(chart)
 
 
 def release_competition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +196,8 @@ def release_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     It shows how crowded a release date was: how many rivals there were, what audience they drew in
     all, and which drew the most.
     """
-    return movies.competition(*read_inputs(spark, data_dir, _DAILY, _DETAILS))
+    chart = read_daily_chart(spark, data_dir, "audi_cnt")
+    return movies.competition(chart, _details(spark, data_dir))
 
 
 def people_box_office(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +206,8 @@ def people_box_office(spark: SparkSession, data_dir: str) -> DataFrame:
     Everyone credited gets a movie's full figures, so the rows do not add up to the market. A person
     is known by name alone.
     """
-    return people.records(*read_inputs(spark, data_dir, _DAILY, _DETAILS))
+    chart = read_daily_chart(spark, data_dir, "sales_amt", "audi_cnt")
+    return people.records(chart, _details(spark, data_dir))
 
 
 def comparable_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +216,7 @@ def comparable_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     Candidates share a director or an actor. Similarity is the people, genres and nations that two
     movies have in common over those that either has, and ties go to the smaller code.
     """
-    return people.comparables(*read_inputs(spark, data_dir, _DETAILS))
+    return people.comparables(_details(spark, data_dir))
 
 
 def duplicate_movie_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +225,7 @@ def duplicate_movie_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     Two codes are linked if they share a director and a title, whatever its case and spacing. Links
     chain, and a group is named after its smallest code.
     """
-    return people.duplicate_groups(*read_inputs(spark, data_dir, _DETAILS))
+    return people.duplicate_groups(_details(spark, data_dir))
 
 
 def collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +234,7 @@ def collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     A circle is named after its first member in code point order. Someone who always worked alone is
     a circle of one.
     """
-    return people.circles(*read_inputs(spark, data_dir, _DETAILS))
+    return people.circles(_details(spark, data_dir))
 
 
 def people_influence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +243,7 @@ def people_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     ``influence`` is PageRank after twenty iterations, with a tie weighing as many movies as two
     people share. The scores add up to 1, and people without a partner get none.
     """
-    return people.influence(*read_inputs(spark, data_dir, _DETAILS))
+    return people.influence(_details(spark, data_dir))
 
 
 def approx_distinct_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +252,7 @@ def approx_distinct_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     Distinct counts do not add up over days, but their sketches do, so any period can be answered
     without the raw rows. The standard error is under one percent.
     """
-    inputs = read_inputs(spark, data_dir, _DAILY, _DETAILS)
+    inputs = read_inputs(spark, data_dir, "daily_boxoffice", "movie_details")
     sketches = estimates.store_movie_sketches(Warehouse.scratch(spark), *inputs)
     return estimates.distinct_movies(sketches.read())
 
@@ -241,7 +262,8 @@ def approx_audience_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each quantile is a value that did occur, within 0.05 percent of its true position.
     """
-    return estimates.audience_quantiles(*read_inputs(spark, data_dir, _DAILY, _DETAILS))
+    chart = read_daily_chart(spark, data_dir, "audi_cnt", "show_cnt")
+    return estimates.audience_quantiles(chart, _details(spark, data_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,4 +272,4 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     It lists every value on 1 percent of the rows or more and none on under half a percent, in one
     pass that shuffles no row. These are the keys that will skew a join.
     """
-    return estimates.heavy_keys(*read_inputs(spark, data_dir, _DAILY))
+    return estimates.heavy_keys(*read_inputs(spark, data_dir, "daily_boxoffice"))

@@ -82,6 +82,8 @@ def test_a_day_of_jobs(spark, shell, tmp_path):
     assert shell.run("upsert-fact --date 2025-10-02") == 0
     assert shell.mart_values("fact_daily_movie_stats", "genre_nm") == ["SF", "SF"]
     assert shell.mart_values("fact_daily_current", "movie_cd") == ["1"]
+    assert shell.run("refresh-reports --report monthly_top_movies") == 0
+    assert shell.mart_values("monthly_top_movies", "genre_nm", "chart_days") == [("SF", 1)]
 
     stored, out = str(tmp_path / shell.raw), str(tmp_path / "top")
     assert main(["query", "monthly_top_movies", "--data", stored, "--out", out]) == 0

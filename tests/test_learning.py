@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.dates import chart_day
 from reelmart.learning import dropout, duckdb_sql, forecasts, queries, shapes
+from reelmart.models.current import current_daily
 from reelmart.sources.datasets import DataFolder
 from tests.rows import daily_row, frame, values
 from tests.support import assert_same_rows, duckdb_over
@@ -82,18 +83,19 @@ def test_later_figures_change_no_earlier_prediction(spark, samples, model, day,
     )
 
     def earlier_predictions(rows):
-        scored = model(rows, split_on).where(F.date_add(day, days_seen) <= changed_from)
+        is_earlier = F.date_add(day, days_seen) <= changed_from
+        scored = model(current_daily(rows), split_on).where(is_earlier)
         return {(row.movie_cd, row[day]): row[-1] for row in scored.collect()}
 
-    before = earlier_predictions(raw)
+    before = earlier_predictions(chart)
     assert len(set(before.values())) > 5
     assert earlier_predictions(changed) == pytest.approx(before, rel=1e-6)
 
 
 def test_models_with_nothing_to_learn_from_fall_back_on_no_change(spark):
     rows = [daily_row("1", day, audicnt=10) for day in ("20260202", "20260401")]
-    raw, split_on = frame(spark, "daily_boxoffice", *rows), date(2026, 2, 1)
-    assert values(forecasts.four_weeks(raw, split_on), "predicted_audi") == pytest.approx([10])
-    assert values(forecasts.next_day(raw, split_on), "predicted_next") == pytest.approx([10, 10])
-    assert values(dropout.dropout_risk(raw, split_on), "dropped", "risk") == [(True, 0.5)]
-    assert values(shapes.shape_clusters(raw), "share1", "cluster_no") == [(1.0, 0)]
+    chart, split_on = current_daily(frame(spark, "daily_boxoffice", *rows)), date(2026, 2, 1)
+    assert values(forecasts.four_weeks(chart, split_on), "predicted_audi") == pytest.approx([10])
+    assert values(forecasts.next_day(chart, split_on), "predicted_next") == pytest.approx([10, 10])
+    assert values(dropout.dropout_risk(chart, split_on), "dropped", "risk") == [(True, 0.5)]
+    assert values(shapes.shape_clusters(chart), "share1", "cluster_no") == [(1.0, 0)]
