@@ -261,8 +261,13 @@ def _run(dice: _Dice, number: int) -> dict:
 def tables(seed: int) -> dict[str, list[dict]]:
     """The rows of every input."""
     dice = _Dice(seed)
+    daily = _raw_rows(dice, [_record(dice, DAILY) for _ in range(1_200)])
+    in_missing_week = [
+        {**row, "showrange": f"{FIRST_DAY + timedelta(DAYS + number % 3):%Y%m%d}"}
+        for number, row in enumerate(daily[:90])
+    ]
     return {
-        "daily_boxoffice": _raw_rows(dice, [_record(dice, DAILY) for _ in range(1_200)]),
+        "daily_boxoffice": daily + in_missing_week,
         "weekly_boxoffice": _raw_rows(dice, [_record(dice, WEEKLY) for _ in range(200)]),
         "movie_details": _raw_rows(dice, _stored_movies(dice)),
         "daily_responses": [_chart_response(dice, DAILY, number) for number in range(300)],
