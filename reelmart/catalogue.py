@@ -1,6 +1,7 @@
 """Every query over a data folder, by name."""
 
 from collections.abc import Callable
+from functools import cache
 from importlib import import_module
 from inspect import isfunction, signature
 
@@ -23,6 +24,7 @@ _MODULES = (
 )
 
 
+@cache
 def queries() -> dict[str, Query]:
     """The public functions of the query modules that return a DataFrame."""
     modules = [import_module(f"reelmart.{name}") for name in _MODULES]

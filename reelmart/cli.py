@@ -1,7 +1,7 @@
 """The command line: one job or query per call, for any scheduler to run.
 
 The exit status is 1 if a job left out a date or a manifest, even though it loaded the others, and
-2 if an option or a setting is missing.
+2 if an option, a setting or a table is missing.
 """
 
 import argparse
@@ -16,7 +16,7 @@ from reelmart.feeds.charts import WEEK_MODES
 from reelmart.reports.dashboards import REPORTS
 from reelmart.runtime import open_session
 from reelmart.sources.datasets import DataFolder
-from reelmart.sources.warehouse import MART_SCHEMA, RAW_SCHEMA, Warehouse
+from reelmart.sources.warehouse import MART_SCHEMA, RAW_SCHEMA, MissingTable, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -125,7 +125,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("reelmart").setLevel(logging.INFO)
     try:
         options.run(options)
-    except (IncompleteLoad, MissingSetting) as problem:
+    except (IncompleteLoad, MissingSetting, MissingTable) as problem:
         log.error("%s", problem)
         return 1 if isinstance(problem, IncompleteLoad) else 2
     return 0

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Recording the Python call site of every column doubles the time that a plan takes to build.
-_SESSION_SETTINGS = {
+SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -21,7 +21,7 @@ _SESSION_SETTINGS = {
 
 def open_session(name: str) -> SparkSession:
     """The running session, or a new one without Spark's web page. spark-submit decides the rest."""
-    builder = SparkSession.builder.appName(name).config(map=_SESSION_SETTINGS)
+    builder = SparkSession.builder.appName(name).config(map=SESSION_SETTINGS)
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 

@@ -1,4 +1,4 @@
-"""What Spark's Python API cannot say about a path, asked of the file system that holds it."""
+"""What Spark's Python API cannot do with a path, done by the file system that holds it."""
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +14,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there already."""
+    file_system, location = _located(spark, path)
+    file_system.mkdirs(location)
+
+
 def file_size(spark: SparkSession, path: str) -> int | None:
     """The bytes in the file at ``path``, or None if a folder or nothing lies there."""
     file_system, location = _located(spark, path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmart.schemas import TEXT, Fields, raw_fields, struct
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _DIALECT = {
     "header": "true",
     "escape": '"',
@@ -30,8 +31,11 @@ class SnapshotFolder:
         Nothing shows until all files are written. A large date is split over several files.
         """
         columns = [F.col(field.lower()).alias(field) for field in self.record]
+        first = next(iter(self.record))
         (
             rows.select(*columns, F.col("load_dt").alias("snapshot"))
+            # Spreadsheets read UTF-8 only after this mark, and Spark has no option to write it.
+            .withColumnRenamed(first, _BYTE_ORDER_MARK + first)
             .hint("rebalance", "snapshot")
             .write.mode("overwrite")
             .options(partitionOverwriteMode="dynamic", **_DIALECT)

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from reelmart.operators.columns import project
 from reelmart.operators.joins import unknown_in
 from reelmart.runtime import scratch_folder
-from reelmart.sources.paths import absolute_path, path_exists
+from reelmart.sources.paths import absolute_path, make_folder, path_exists
 
 RAW_SCHEMA = "raw_data"
 MART_SCHEMA = "analytics"
@@ -28,6 +28,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 Partition = str | None
 
 
+class MissingTable(LookupError):
+    """A job needs a table that no earlier job has created."""
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """A table's partition column, with the rule for its value unless the rows already carry it.
@@ -214,7 +218,7 @@ class Warehouse:
         schema_name = self._schema_of(spec)
         is_known = self.spark.catalog.tableExists(_qualified(schema_name, spec.name))
         if not is_known and not path_exists(self.spark, self._location(spec)):
-            raise LookupError(f"There is no table {schema_name}.{spec.name} in {self.root}.")
+            raise MissingTable(f"There is no table {schema_name}.{spec.name} in {self.root}.")
         return self.table(spec)
 
     def attach(self, name: str, path: str, schema: StructType) -> None:
@@ -237,6 +241,9 @@ class Warehouse:
 
     def _create_table(self, name: str, spec: TableSpec, location: str) -> None:
         partitioning = spec.partitioning
+        has_earlier_files = path_exists(self.spark, location)
+        # The folder is how a later session knows of a table that is still empty.
+        make_folder(self.spark, location)
         self.spark.sql(
             f"CREATE TABLE {name} ({spec.file_schema.toDDL()}) USING parquet "
             "OPTIONS (partitionOverwriteMode 'dynamic') "
@@ -244,7 +251,7 @@ class Warehouse:
             f"LOCATION {_literal(location)}"
         )
         # Without a metastore, each session starts with an empty catalog over the earlier files.
-        if path_exists(self.spark, location):
+        if has_earlier_files:
             self.spark.catalog.recoverPartitions(name)
 
     def _require_own(self, name: str, location: str) -> None:

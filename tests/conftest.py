@@ -9,10 +9,13 @@ from pyspark.sql import SparkSession
 from reelmart.sources.warehouse import Warehouse
 from tests import awkward
 
-# The tests run thousands of tiny plans, so compiling them costs more than running them.
+# The tests run thousands of tiny plans, so setting them up costs more than running them.
 QUICK_START = {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.buffer.pageSize": "2m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

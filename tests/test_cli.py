@@ -170,5 +170,6 @@ def test_jobs_say_what_they_lack(shell, monkeypatch, caplog):
             shell.run(line)
     assert shell.run("collect --service-url https://charts.invalid") == 2
     assert shell.run("publish-marts") == 2
+    assert shell.run("refresh-marts") == 2
     assert commands.SERVICE_KEY_VARIABLE in caplog.text
     assert "spark.reelmart.jdbc.url" in caplog.text

@@ -1,6 +1,7 @@
 """The models score the right cases, beat simple rules on held-out ones and never see the future."""
 
-from datetime import date
+import random
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -10,13 +11,35 @@ from reelmart.functions.dates import chart_day
 from reelmart.learning import dropout, duckdb_sql, forecasts, queries, shapes
 from reelmart.models.current import current_daily
 from reelmart.sources.datasets import DataFolder
+from tests import awkward
 from tests.rows import daily_row, frame, values
 from tests.support import assert_same_rows, duckdb_over
 
 
-@pytest.fixture(params=["sf0.01", "sf0.1"])
-def data_dir(request, samples):
-    return str(samples / request.param)
+def _fading_runs() -> list[dict]:
+    """Movies that fade at one of four speeds, peak at weekends and leave once few come."""
+    dice, rows = random.Random(6), []
+    for number in range(600):
+        day = date(2025, 11, 1) + timedelta(dice.randrange(120))
+        audience, daily_hold = dice.uniform(300, 3_000), dice.choice([0.3, 0.82, 0.92, 0.98])
+        while audience > 60 and day < date(2026, 3, 9):
+            drawn = round(audience * (2.5 if day.weekday() >= 5 else 1) * dice.uniform(0.95, 1.05))
+            code, compact = str(number), f"{day:%Y%m%d}"
+            rows.append(daily_row(code, compact, f"{day}", audicnt=drawn, showcnt=drawn // 20))
+            day, audience = day + timedelta(1), audience * daily_hold
+    flaws = [{"audicnt": None}, {"audicnt": -5}, {"moviecd": None}, {"showrange": "20260230"}]
+    for row in dice.sample(rows, 200):
+        row.update(dice.choice(flaws))
+    stale = [{**row, "load_dt": "unknown", "audicnt": 10**9} for row in dice.sample(rows, 200)]
+    return rows + stale + dice.sample(rows, 200)
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1", "built"])
+def data_dir(request, samples, tmp_path_factory):
+    if request.param != "built":
+        return str(samples / request.param)
+    folder = tmp_path_factory.mktemp("fading")
+    return awkward.write_folder(folder, {"daily_boxoffice": _fading_runs()})
 
 
 def _scored(spark, data_dir, query, cases_sql):

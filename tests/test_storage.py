@@ -15,7 +15,7 @@ from reelmart.sources.documents import DocumentFolder
 from reelmart.sources.jdbc import SqlWarehouse
 from reelmart.sources.snapshots import SnapshotFolder
 from reelmart.sources.warehouse import Partitioning, TableSpec, Warehouse
-from tests.awkward import ODD_TITLES
+from tests.awkward import BYTE_ORDER_MARK, ODD_TITLES
 from tests.rows import daily_row, failing_midway, frame, table_of, values
 
 BY_DAY = TableSpec("by_day", struct(dt=DATE, value=INT), Partitioning("dt"))
@@ -72,6 +72,11 @@ def test_a_new_catalog_finds_the_tables_of_an_earlier_one(spark, tmp_path, dated
     assert values(reopened.read()) == [(None, 3), (A, 1)]
 
 
+def test_an_empty_table_outlives_its_catalog(spark, warehouse):
+    spark.sql(f"DROP TABLE {warehouse.table(BY_DAY).name}")
+    assert values(warehouse.existing(BY_DAY).read()) == []
+
+
 def test_an_attached_table_cannot_be_written(warehouse, tmp_path, dated):
     dated((A, 1)).write.parquet(str(tmp_path / "theirs"))
     warehouse.attach(BY_DAY.name, str(tmp_path / "theirs"), BY_DAY.schema)
@@ -102,7 +107,7 @@ def test_text_survives_a_snapshot(spark, tmp_path):
     snapshots.publish(rows)
     assert values(snapshots.read()) == values(rows)
     (file,) = tmp_path.glob("snapshot=2025-10-01/*.csv")
-    assert file.read_text("utf-8").startswith(",".join(DAILY_RECORD) + "\n")
+    assert file.read_text("utf-8").startswith(BYTE_ORDER_MARK + ",".join(DAILY_RECORD) + "\n")
 
 
 def test_only_finished_snapshots_replace_their_date(spark, tmp_path):
