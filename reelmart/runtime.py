@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Recording the Python call site of every column doubles the time that a plan takes to build.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets a small day's cached rows take a few partitions, not as many as a backfill would need.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
 def open_session(name: str) -> SparkSession:
-    """The running session, or a new one without Spark's web page. spark-submit decides the rest."""
+    """The running session, or a new one with ``SESSION_SETTINGS``. spark-submit sets the rest."""
     builder = SparkSession.builder.appName(name).config(map=SESSION_SETTINGS)
     return SparkSession.getActiveSession() or builder.getOrCreate()
 

@@ -37,7 +37,7 @@ class DocumentFolder:
             count = documents.count()
             if count:
                 batch = f"{self.path}/batches/{uuid.uuid4().hex}"
-                documents.write.option("ignoreNullFields", "false").json(batch)
+                documents.hint("rebalance").write.option("ignoreNullFields", "false").json(batch)
                 self._write_manifest(self.spark.read.text(batch).inputFiles())
         return count
 

@@ -14,9 +14,10 @@ from reelmart.operators.joins import lookup, unknown_in
 from reelmart.runtime import cached
 from reelmart.schemas import BIGINT, DOUBLE, FLAG, INSTANT, TEXT, struct
 from reelmart.sources.warehouse import Partitioning, Table, TableSpec, Warehouse
-from reelmart.streaming.runner import drain
+from reelmart.streaming.runner import drain, drain_changes
 
 QUEUE_SHARDS = 16
+HEALTH_STATE_PARTITIONS = 4
 
 # Details may arrive before a movie charts; until then its row has no first_seen_at.
 MOVIE_QUEUE = TableSpec(
@@ -99,5 +100,5 @@ def keep_feed_health(warehouse: Warehouse, response_streams: Mapping[str, DataFr
             unchanged = lookup(table.read(), changed, ["feed", "hour_start"], "left_anti")
             table.replace_partitions(unchanged.unionByName(changed))
 
-    drain(warehouse, FEED_HEALTH.name, hours, store, output_mode="update")
+    drain_changes(warehouse, FEED_HEALTH.name, hours, store, HEALTH_STATE_PARTITIONS)
     return table

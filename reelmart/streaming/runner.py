@@ -1,28 +1,51 @@
 """Running a stream over whatever has arrived since its last run."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from reelmart.sources.warehouse import Warehouse
 
+# Takes a batch and its number.
+Store = Callable[[DataFrame, int], None]
 
-def drain(
-    warehouse: Warehouse,
-    name: str,
-    stream: DataFrame,
-    store: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
-) -> None:
-    """Hand each new batch and its number to ``store``, and return once none is left.
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
+
+
+def drain(warehouse: Warehouse, name: str, stream: DataFrame, store: Store) -> None:
+    """Hand each new batch to ``store``, and return once none is left.
 
     After a stop, the next run under the same ``name`` begins with the unfinished batch.
     """
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(store)
+    _writer(warehouse, name, stream, store).start().awaitTermination()
+
+
+def drain_changes(
+    warehouse: Warehouse, name: str, aggregate: DataFrame, store: Store, state_partitions: int
+) -> None:
+    """:func:`drain` for a streaming aggregate, whose batches hold the groups that changed.
+
+    Spark would keep state files for every shuffle partition of the session, however small the
+    state. A stream copies the settings as it starts, so they change only for that moment.
+    """
+    writer = _writer(warehouse, name, aggregate, store).outputMode("update")
+    settings = aggregate.sparkSession.conf
+    with _starting:
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, state_partitions)
+        try:
+            query = writer.start()
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
+    query.awaitTermination()
+
+
+def _writer(warehouse: Warehouse, name: str, stream: DataFrame, store: Store) -> DataStreamWriter:
+    return (
+        stream.writeStream.foreachBatch(store)
         .option("checkpointLocation", warehouse.path("checkpoints", name))
         .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()

@@ -1,12 +1,15 @@
 """Each stream ends up the same however its rows arrive, and wherever it is stopped."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelmart import catalogue
+from reelmart.sources.datasets import DataFolder
 from reelmart.sources.warehouse import Table, Warehouse
+from reelmart.streaming import monitors
 from tests import awkward
 from tests.support import assert_same_rows, expected_rows
 
@@ -62,3 +65,13 @@ def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(
     # With nothing new, a run must not write at all.
     monkeypatch.setattr(Table, "_write", write_and_stop)
     assert_same_rows(run().toArrow(), expected_rows(name, str(tmp_path)))
+
+
+def test_the_hourly_state_has_few_partitions_in_any_session(spark, warehouse, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    responses = DataFolder(session, awkward_dir).stream("daily_responses")
+    monitors.keep_feed_health(warehouse, {"daily": responses})
+    state = Path(warehouse.path("checkpoints", "feed_health", "state", "0").removeprefix("file:"))
+    assert len(list(state.glob("[0-9]*"))) == monitors.HEALTH_STATE_PARTITIONS
+    assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
