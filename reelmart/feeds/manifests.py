@@ -17,11 +17,12 @@ def checked_listings(manifests: DataFrame, files: DataFrame) -> DataFrame:
 
     A manifest that lists nothing keeps one row with a null url.
     """
-    readable = is_list_of_objects(F.col("manifest.entries"))
-    entries = with_json_object(manifests, "manifest", "file_text", MANIFEST).select(
-        "manifest_id",
-        readable.alias("is_readable"),
-        F.inline_outer(F.when(readable, F.col("manifest.entries"))),
+    listed = F.col("manifest.entries")
+    entries = (
+        with_json_object(manifests, "manifest", "file_text", MANIFEST)
+        # Beside the explode, the whole list would be checked again for each of its entries.
+        .withColumn("is_readable", is_list_of_objects(listed))
+        .select("manifest_id", "is_readable", F.inline_outer(F.when(F.col("is_readable"), listed)))
     )
     listings = entries.groupBy("manifest_id", "is_readable", "url").agg(
         F.bool_or("mandatory").alias("mandatory")

@@ -18,8 +18,9 @@ from reelmart.operators.sets import fingerprint
 from reelmart.runtime import materialize
 
 # A link with up to this many items is rare. The limit only chooses between two exact methods.
-RARE_LINK_ITEMS = 256
+RARE_LINK_ITEMS = 64
 
+_LIMIT_LEEWAY = 4
 _WIDEST_INDEXED_PROFILE = 18
 
 
@@ -31,10 +32,15 @@ def nearest_neighbours(
     ``traits`` has distinct rows of ``item``, ``trait`` and ``is_link``. The result has ``item``,
     ``place``, ``other``, ``shared`` and ``similarity``.
     """
+    traits = materialize(traits)
     link_sizes = traits.where("is_link").groupBy("trait").count()
-    crowded = link_sizes.where(F.col("count") > rare_link_items)
-    is_rare = F.col("is_link") & F.col("count").isNull()
-    traits = materialize(lookup(traits, crowded, "trait").withColumn("is_rare", is_rare))
+    all_are_rare = _can_pair_all(link_sizes, rare_link_items)
+    if all_are_rare:
+        traits = traits.withColumn("is_rare", F.col("is_link"))
+    else:
+        crowded = link_sizes.where(F.col("count") > rare_link_items)
+        is_rare = F.col("is_link") & F.col("count").isNull()
+        traits = materialize(lookup(traits, crowded, "trait").withColumn("is_rare", is_rare))
 
     common = traits.where(~F.col("is_rare")).select("item", "trait", "is_link")
     items = traits.groupBy("item").agg(
@@ -43,7 +49,7 @@ def nearest_neighbours(
         F.bool_or(F.col("is_link") & ~F.col("is_rare")).alias("has_common_link"),
     )
     candidates = _through_rare_links(traits.where("is_rare"), items, common)
-    if not common.where("is_link").isEmpty():
+    if not all_are_rare:
         # These may understate what a pair shares, but never for a pair that makes the cut.
         more = _through_common_links(items.where("has_common_link"), common, count + 1)
         found = candidates.unionByName(more)
@@ -60,6 +66,14 @@ def nearest_neighbours(
     return best.select("item", "place", "other", "shared", "similarity")
 
 
+def _can_pair_all(link_sizes: DataFrame, rare_link_items: int) -> bool:
+    """Whether a few links somewhat over the limit make no more pairs than it allows in all."""
+    size = F.col("count")
+    pairs_fit = F.sum(F.pow(size, 2)) <= rare_link_items * F.sum(size)
+    none_is_huge = F.max(size) <= _LIMIT_LEEWAY * rare_link_items
+    return link_sizes.select(F.coalesce(pairs_fit & none_is_huge, F.lit(True))).first()[0]
+
+
 def _with_common_overlap(pairs: DataFrame, common: DataFrame) -> DataFrame:
     """Add the common traits of ``a`` that ``b`` has too onto ``shared``, and list pairs both ways.
 

@@ -1,5 +1,6 @@
 """Reports on the market, on single movies and on the people who make them.
 
-All of them count each day and movie once, by its current version. A window over one movie
-therefore holds at most one row per calendar day, however often that movie was reloaded.
+Their ``chart`` is the current daily chart of :mod:`reelmart.models.current`, with one row per day
+and movie. A window over one movie therefore holds at most one row per calendar day, however often
+that movie was reloaded.
 """

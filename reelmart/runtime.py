@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets a small day's cached rows take a few partitions, not as many as a backfill would need.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A megabyte of shuffled rows can be seconds of parsing, or dozens of files to write.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
 }
 
 

@@ -1,7 +1,9 @@
 """The column expressions, on the values that the feeds are known to send and on worse."""
 
+import random
+import re
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,3 +114,33 @@ def test_lists_survive_null_and_empty(spark):
         (3, 1, None, '[{"nm":null},null]'),
         (4, 1, "한", '[{"nm":"한"},{"nm":"b"}]'),
     ]
+
+
+def _jumbles(pieces: list[str], most: int) -> set[str]:
+    dice = random.Random(1)
+    return {"".join(dice.choices(pieces, k=dice.randint(1, most))) for _ in range(5_000)}
+
+
+def test_random_text_reads_as_numbers_like_in_python(check):
+    def exact(value: str) -> Decimal | None:
+        return Decimal(value) if re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+) *", value) else None
+
+    def whole(number: Decimal | None) -> int | None:
+        fits = number is not None and -(2**31) <= number < 2**31
+        return int(number) if fits and number % 1 == 0 else None
+
+    def percent(number: Decimal | None) -> Decimal | None:
+        fits = number is not None and abs(number) < 10**16
+        return number.quantize(Decimal("0.01"), ROUND_HALF_UP) if fits else None
+
+    pieces = ["0", "5", "995", "214748364", "7", "8", ".", ".", "-", "+", " ", ",", "\n"]
+    read = {value: exact(value) for value in _jumbles(pieces, 5)}
+    for kind, convert in ((INT, whole), (PERCENT, percent)):
+        expected = {value: convert(number) for value, number in read.items()}
+        check(lambda value, kind=kind: numbers.coerce_number(value, kind), expected)
+
+
+def test_random_text_is_cut_like_in_python(check):
+    texts = _jumbles(["a", "é", "한", "🎬", "\N{COMBINING ACUTE ACCENT}"], 7)
+    expected = {value: value.encode()[:10].decode(errors="ignore") for value in texts}
+    check(lambda value: text.cut_to_width(value, 10), expected)

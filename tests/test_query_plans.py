@@ -54,6 +54,13 @@ def test_a_body_is_parsed_once(spark, awkward_dir, plan_of, name):
     assert plan_of(QUERIES[name](spark, awkward_dir)).count("from_json") == 1
 
 
+@pytest.mark.parametrize("name", ["manifest_audit", "flatten_daily_chart", "extract_movie_codes"])
+def test_no_list_is_carried_along_with_each_of_its_entries(spark, awkward_dir, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, awkward_dir))
+    (carried,) = re.findall(r"Arguments: (?:inline|posexplode)\(.*\), \[(.*?)\]", plan)
+    assert not re.search("(manifest|envelope|entries)#", carried)
+
+
 def test_increments_filter_at_the_scan(spark, awkward_dir, plan_of):
     days = refresh.days_after(QUERIES["stg_daily_boxoffice"](spark, awkward_dir), date(2026, 2, 7))
     weeks = refresh.weeks_after(QUERIES["stg_weekly_boxoffice"](spark, awkward_dir), "202606")
