@@ -1,16 +1,44 @@
-"""Telling sets apart without gathering them."""
+"""Telling sets apart by 128 bits, in two halves, without gathering or comparing their elements."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SUBSET_KEY = ["subset_high", "subset_low"]
+
+_SEEDS = (1, 2)
+
 
 def fingerprint(element: Column) -> Column:
-    """An aggregate of 128 bits that is equal for groups with the same distinct non-null elements.
+    """An aggregate that is equal for groups with the same distinct non-null elements.
 
     Each element must occur once in its group. Unlike a collected list, it combines before the
     shuffle and stays the same size however large the group is.
     """
     halves = [
-        F.bit_xor(F.when(element.isNotNull(), F.xxhash64(F.lit(seed), element))) for seed in (1, 2)
+        F.bit_xor(F.when(element.isNotNull(), F.xxhash64(F.lit(seed), element))) for seed in _SEEDS
     ]
     return F.concat_ws(":", *map(F.hex, halves))
+
+
+def with_subsets(rows: DataFrame, elements: str, longest: int) -> DataFrame:
+    """Repeat each row for every non-empty subset of its list of at most ``longest`` ``elements``.
+
+    Bit n of ``mask`` says whether element n is in the subset, and the ``SUBSET_KEY`` columns are
+    equal for equal subsets of any two rows.
+    """
+    hashes = {
+        half: F.expr(f"transform({elements}, element -> xxhash64({seed}, element))")
+        for half, seed in zip(SUBSET_KEY, _SEEDS)
+    }
+
+    def of_chosen(half: str) -> Column:
+        chosen = (f"if(bit_get(mask, {n}) = 1, get({half}, {n}), 0)" for n in range(longest))
+        return F.expr(" ^ ".join(chosen))
+
+    return (
+        rows.withColumns(hashes)
+        # Adaptive execution would size the tasks by the few rows that go in.
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, elements)
+        .withColumn("mask", F.expr(f"explode(sequence(1, shiftleft(1, size({elements})) - 1))"))
+        .withColumns({half: of_chosen(half) for half in SUBSET_KEY})
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.joins import fan_out, lookup
 from reelmart.operators.latest import top_per_key
-from reelmart.operators.sets import fingerprint
+from reelmart.operators.sets import SUBSET_KEY, fingerprint, with_subsets
 from reelmart.runtime import materialize
 
 # A link with up to this many items is rare. The limit only chooses between two exact methods.
@@ -154,32 +154,22 @@ def _through_common_links(items: DataFrame, common: DataFrame, count: int) -> Da
 
 def _offers_by_subset(profile_traits: DataFrame, profiles: DataFrame, count: int) -> DataFrame:
     """Offer each profile the smallest holders of every subset of its traits that has a link."""
-    chosen = F.filter("traits", lambda _, place: F.bit_get("mask", place) == 1)
+    links_first = F.sort_array(F.collect_list(F.struct("is_link", "trait")), asc=False)
+    listed = profile_traits.groupBy("profile").agg(
+        links_first["trait"].alias("traits"), F.count_if("is_link").cast("int").alias("links")
+    )
     subsets = (
-        profile_traits.groupBy("profile")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("is_link", "trait")), asc=False).alias("traits"),
-            F.count_if("is_link").alias("links"),
-        )
-        .join(profiles, "profile")
-        .withColumn("mask", F.explode(F.sequence(F.lit(1), _all_bits(F.size("traits")))))
-        .where(F.col("mask").bitwiseAND(_all_bits(F.col("links"))) != 0)
-        .select(
-            "profile",
-            "stand_ins",
-            F.md5(F.to_json(chosen["trait"])).alias("subset"),
-            F.bit_count("mask").alias("shared"),
-        )
+        with_subsets(listed.join(profiles, "profile"), "traits", _WIDEST_INDEXED_PROFILE)
+        .where("mask & (shiftleft(1, links) - 1) != 0")
+        .select("profile", "stand_ins", *SUBSET_KEY, F.bit_count("mask").alias("shared"))
     )
-    holders = _smallest(subsets.select("subset", _stand_in()), ["subset"], count)
-    offered = lookup(subsets.drop("stand_ins"), holders, "subset")
+    holders = _smallest(subsets.select(*SUBSET_KEY, _stand_in()), SUBSET_KEY, count)
+    # Most subsets have a single holder, which could be offered only to itself.
+    shared_subsets = holders.where(F.size("stand_ins") > 1)
+    offered = lookup(subsets.drop("stand_ins"), shared_subsets, SUBSET_KEY, "inner")
     return offered.select("profile", "shared", _stand_in()).distinct()
 
 
-def _all_bits(count: Column) -> Column:
-    return F.pow(2, count).cast("int") - 1
-
-
 def _offers_by_comparison(links: DataFrame, profiles: DataFrame, common: DataFrame) -> DataFrame:
     """Offer each other's smallest items to any two linked profiles of which one is not indexed."""
     unindexed = links.where(~F.col("is_indexed")).select("trait", "model")
