@@ -262,9 +262,9 @@ def tables(seed: int) -> dict[str, list[dict]]:
     """The rows of every input."""
     dice = _Dice(seed)
     daily = _raw_rows(dice, [_record(dice, DAILY) for _ in range(1_200)])
+    later_days = [f"{FIRST_DAY + timedelta(DAYS + number % 3):%Y%m%d}" for number in range(90)]
     in_missing_week = [
-        {**row, "showrange": f"{FIRST_DAY + timedelta(DAYS + number % 3):%Y%m%d}"}
-        for number, row in enumerate(daily[:90])
+        {**row, "showrange": day, "load_dt": day} for row, day in zip(daily, later_days)
     ]
     return {
         "daily_boxoffice": daily + in_missing_week,
