@@ -5,81 +5,63 @@ constant factor, so even a long chain takes a logarithmic number of steps. See B
 Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup
-from reelmart.runtime import materialize
-
-# Once contraction has left no more edges than this, one task finishes them off.
-FINISH_EDGES = 100_000
+from reelmart.runtime import materialize, release
 
 
-def with_component(
-    memberships: DataFrame, node: str, link: str, finish_edges: int = FINISH_EDGES
-) -> DataFrame:
-    """Add ``component``: a label shared by all text nodes that are connected through equal links.
+def with_component(memberships: DataFrame, node: str, link: str) -> DataFrame:
+    """Add ``component``: a label shared by all nodes that are connected through equal links.
 
     ``memberships`` is read several times, so it should be stored.
     """
     linked = memberships.select(link, F.col(node).alias("a"))
     # Tying each node to one hub per link connects as much as all pairs would.
     hubs = linked.groupBy(link).agg(_least_by_hash("a", 0).alias("b"))
-    edges = materialize(lookup(linked, hubs, link).select("a", "b").where(F.col("a") != F.col("b")))
-    return _relabel(memberships, node, _components(edges, finish_edges, step=0), "component")
+    labels = component_labels(lookup(linked, hubs, link).select("a", "b"))
+    return relabel(memberships, node, labels, "component")
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` of the edges between ``a`` and ``b`` the ``label`` of its component."""
+    steps: list[DataFrame] = []
+    edges = _stored_once_each(edges)
+    while not steps or not edges.isEmpty():
+        parents = _parents(edges, len(steps))
+        steps.append(parents)
+        contracted = relabel(relabel(edges, "a", parents, "a"), "b", parents, "b")
+        previous, edges = edges, _stored_once_each(contracted)
+        release(previous)
+    labels = steps[-1]
+    for parents in reversed(steps[:-1]):
+        labels = relabel(parents, "label", labels, "label")
+    labels = materialize(labels)
+    release(edges, *steps)
+    return labels
+
+
+def relabel(rows: DataFrame, column: str, labels: DataFrame, name: str) -> DataFrame:
+    """Set ``name`` to the label of the node in ``column``. A node without one labels itself."""
+    joined = lookup(rows, labels.toDF(column, "_label"), column)
+    return joined.withColumn(name, F.coalesce("_label", column)).drop("_label")
 
 
 def _least_by_hash(node: str, step: int) -> Column:
     return F.min_by(node, F.xxhash64(F.lit(step), node))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, name: str) -> DataFrame:
-    """Set ``name`` to the label of the node in ``column``. A node without one labels itself."""
-    joined = lookup(rows, labels.toDF(column, "_label"), column)
-    return joined.withColumn(name, F.coalesce("_label", column)).drop("_label")
+def _stored_once_each(edges: DataFrame) -> DataFrame:
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
-def _components(edges: DataFrame, finish_edges: int, step: int) -> DataFrame:
+def _parents(edges: DataFrame, step: int) -> DataFrame:
     ends = F.array("a", "b")
     neighbourhoods = edges.select(F.explode(ends).alias("node"), ends.alias("ends")).select(
         "node", F.explode("ends").alias("near")
     )
-    parents = materialize(
+    return materialize(
         neighbourhoods.groupBy("node").agg(_least_by_hash("near", step).alias("label"))
     )
-    remaining = materialize(
-        _relabel(_relabel(edges, "a", parents, "a"), "b", parents, "b")
-        .where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    count = remaining.count()
-    if count == 0:
-        return parents
-    if count <= finish_edges:
-        return _relabel(parents, "label", _finish(remaining), "label")
-    return _relabel(parents, "label", _components(remaining, finish_edges, step + 1), "label")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label a graph of checked size with the least node of each component, by union-find."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        yield pa.record_batch({"node": list(parent), "label": [root(node) for node in parent]})
-
-    return materialize(edges.coalesce(1).mapInArrow(label, "node string, label string"))

@@ -3,30 +3,39 @@
 from pyspark.sql import SparkSession
 
 
-def _located(spark: SparkSession, path: str) -> tuple:
+def located(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether anything lies at ``path``."""
-    file_system, location = _located(spark, path)
+    file_system, location = located(spark, path)
     return file_system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it is there already."""
-    file_system, location = _located(spark, path)
+    file_system, location = located(spark, path)
     file_system.mkdirs(location)
 
 
+def rename_path(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not yet taken."""
+    file_system, location = located(spark, path)
+    target = located(spark, new_path)[1]
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"{path} could not be renamed to {new_path}.")
+
+
 def file_size(spark: SparkSession, path: str) -> int | None:
     """The bytes in the file at ``path``, or None if a folder or nothing lies there."""
-    file_system, location = _located(spark, path)
+    file_system, location = located(spark, path)
     return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
     """``path`` in full, with its scheme and without a trailing slash."""
-    file_system, location = _located(spark, path)
+    file_system, location = located(spark, path)
     return file_system.makeQualified(location).toString().rstrip("/")

@@ -29,15 +29,14 @@ def _merged(groups: list[set]) -> set[frozenset]:
     return set(map(frozenset, merged))
 
 
-@pytest.mark.parametrize("finish_edges", [20, 100_000])
-def test_components_follow_long_chains_and_hot_links(spark, finish_edges):
+def test_components_follow_long_chains_and_hot_links(spark):
     dice = random.Random(1)
     chain = [(f"chain {n + step}", f"step {n}") for n in range(200) for step in (0, 1)]
     crowd = [(f"crowd {n}", "hot") for n in range(300)]
     scattered = [(f"node {dice.randrange(60)}", f"link {dice.randrange(60)}") for _ in range(70)]
     memberships = [*chain, *crowd, *scattered, ("", "alone")]
     rows = table_of(spark, "node string, link string", memberships)
-    found = values(with_component(rows, "node", "link", finish_edges), "node", "component")
+    found = values(with_component(rows, "node", "link"), "node", "component")
     assert len(found) == len(memberships)
     assert set(map(frozenset, _groups(found))) == _merged(_groups(memberships))
 
