@@ -86,7 +86,7 @@ def _encoder(definition: str) -> Callable[[str], np.ndarray]:
 
     def encode(text: str) -> np.ndarray:
         if quick and not _has_long_run(text):
-            return quick.encode_to_numpy(text, disallowed_special=())
+            return np.array(quick.encode_ordinary(text), np.uint32)
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     return encode

@@ -51,7 +51,7 @@ def test_a_tagger_learns_phrases_from_labelled_spans(spark):
     dice = random.Random(2)
     leads = [prose(dice, 6) for _ in range(90)]
     rows = [(f"{lead} wet sock ka", [(len(lead) + 1, len(lead) + 9)]) for lead in leads[:30]]
-    rows += [(f"{lead} wet {prose(dice, 3)} sock lo", None) for lead in leads[30:]]
+    rows += [(f"{lead} wet {prose(dice, dice.randint(1, 3))} sock", None) for lead in leads[30:]]
     schema = "text string, spans array<struct<start: long, end: long>>"
     marginals = train_tagger(frame(spark, schema, rows)).reader()
     assert (marginals(Words(["mi wet sock ka", "wet mi sock"])) > 0.5).tolist() == [
