@@ -16,7 +16,7 @@ from reelmart.operators.columns import with_computed_once
 from reelmart.operators.joins import lookup
 from reelmart.operators.latest import latest_per_key
 from reelmart.schemas import TEXT, Fields, struct
-from reelmart.sources.json_text import with_json_object
+from reelmart.sources.json_text import json_part, with_json_object
 
 # The columns of :func:`chart_rows` that order the entries of one period and movie, oldest first.
 ENTRY_RECENCY = ("target_dt", *RECENCY, "position")
@@ -85,8 +85,8 @@ def _incompleteness(feed: ChartFeed) -> Column:
         return F.when(F.exists(headers, F.isnull), "missing_header")
     all_have_values = " AND ".join(f"array_max(entries.{key}) IS NOT NULL" for key in feed.entry)
     # A column without any value may be absent or null. Only then is the body read for its keys.
-    path = f"$.boxOfficeResult.{feed.list_key}"
-    sent = F.try_variant_get(F.try_parse_json("body"), path, "array<map<string, variant>>")
+    listed = json_part("body", "boxOfficeResult", feed.list_key)
+    sent = F.from_json(listed, "array<map<string, string>>")
     absent = F.array_except(F.lit(list(feed.entry)), F.flatten(F.transform(sent, F.map_keys)))
     return F.when(~F.expr(all_have_values) & (F.array_size(absent) > 0), "missing_column")
 
@@ -149,11 +149,23 @@ def chart_rows(judged: DataFrame, feed: ChartFeed) -> DataFrame:
     )
 
 
+def _width_checks(feed: ChartFeed) -> dict[str, str]:
+    texts = [field.name for field in feed.raw_schema if field.dataType == TEXT]
+    return {name: f"octet_length({name}) > {schemas.chart_width(name)}" for name in texts}
+
+
 def is_too_wide(feed: ChartFeed) -> Column:
     """Whether any text of a raw chart row is wider than its column."""
-    texts = [field.name for field in feed.raw_schema if field.dataType == TEXT]
-    any_wider = " OR ".join(f"octet_length({name}) > {schemas.chart_width(name)}" for name in texts)
-    return F.expr(f"({any_wider}) IS TRUE")
+    return F.expr(f"({' OR '.join(_width_checks(feed).values())}) IS TRUE")
+
+
+def width_errors(rows: DataFrame, feed: ChartFeed) -> DataFrame:
+    """Each over-wide cell of raw chart rows, with the line number and movie of its row."""
+    cells = ", ".join(f"'{name}', {name}, {check}" for name, check in _width_checks(feed).items())
+    stacked = f"stack({len(_width_checks(feed))}, {cells}) AS (column_name, raw_value, is_wide)"
+    wide_rows = rows.where(is_too_wide(feed))
+    checked = wide_rows.selectExpr("load_dt", "rnum", "moviecd", stacked, "'too_long' AS reason")
+    return checked.where("is_wide").drop("is_wide")
 
 
 def sightings(daily_responses: DataFrame) -> DataFrame:

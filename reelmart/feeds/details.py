@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, VariantType
 
 from reelmart.feeds.responses import RECENCY, is_accepted, was_answered
 from reelmart.functions.lists import leading, or_empty
@@ -11,7 +10,7 @@ from reelmart.operators.columns import with_computed_once
 from reelmart.operators.joins import lookup
 from reelmart.operators.latest import latest_per_key
 from reelmart.schemas import DETAIL_LISTS, DETAIL_RECORD, DETAIL_WIDTHS, TEXT, struct
-from reelmart.sources.json_text import with_json_object
+from reelmart.sources.json_text import json_part, json_value, with_json_members, with_json_object
 
 LEAD_ACTORS = 10
 
@@ -26,7 +25,7 @@ def judge_details(responses: DataFrame) -> DataFrame:
     info = F.col("envelope.movieInfoResult.movieInfo")
     # A struct of nulls may be an empty object or not; only one without a title needs a second look.
     is_empty = info["movieNm"].isNull() & (
-        F.get_json_object("body", "$.movieInfoResult.movieInfo") == "{}"
+        json_part("body", "movieInfoResult", "movieInfo") == "{}"
     )
     reason = (
         F.when(~was_answered(), "http_error")
@@ -86,20 +85,15 @@ def bind_documents(files: DataFrame, text: str) -> DataFrame:
 
     Of several matching keys the first wins. A document that is no JSON object has no ``movieCd``.
     """
-    # Text keeps numbers as they were written; variants tell a list from text that looks like one.
-    parsed = with_json_object(files, "_texts", text, MapType(TEXT, TEXT))
-    parsed = with_computed_once(parsed, "_keys", F.transform(F.map_keys("_texts"), F.lower))
-    parsed = parsed.withColumn("_variants", F.from_json(text, MapType(TEXT, VariantType())))
+    parsed = with_json_members(files, "_members", text)
+    parsed = with_computed_once(parsed, "_keys", F.transform(F.map_keys("_members"), F.lower))
 
-    def value(members: str, field: str) -> str:
-        return f"get(map_values({members}), int(array_position(_keys, '{field.lower()}')) - 1)"
-
-    def items(field: str) -> str:
-        kind = DETAIL_RECORD[field].simpleString()
-        return f"coalesce(try_variant_get({value('_variants', field)}, '$', '{kind}'), array())"
+    def value(field: str) -> str:
+        member = f"get(map_values(_members), int(array_position(_keys, '{field.lower()}')) - 1)"
+        return json_value.sql(member, DETAIL_RECORD[field])
 
     return parsed.selectExpr(
-        f"* EXCEPT ({text}, _texts, _keys, _variants)",
-        *(f"{value('_texts', field)} AS {field}" for field in DETAIL_WIDTHS),
-        *(f"{items(field)} AS {field}" for field in DETAIL_LISTS),
+        f"* EXCEPT ({text}, _members, _keys)",
+        *(f"{value(field)} AS {field}" for field in DETAIL_WIDTHS),
+        *(f"coalesce({value(field)}, array()) AS {field}" for field in DETAIL_LISTS),
     )

@@ -10,14 +10,11 @@ from pyspark.sql.types import DataType, DecimalType
 
 from reelmart.functions.expressions import SqlFunction, unfused
 
-_NUMERAL = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]{1,3})? *\z"
+_NUMERAL = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 _PADDED_INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _PLAIN_INTEGER = r"\A[+-]?[0-9]+\z"
 _PLAIN_DECIMAL = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
 
-# Holds every 64-bit integer and leaves the other digits for spotting a fraction.
-_WIDE = "decimal(38,19)"
-
 
 @SqlFunction
 def coerce_number(text: str, kind: DataType) -> str:
@@ -25,9 +22,15 @@ def coerce_number(text: str, kind: DataType) -> str:
     target = kind.simpleString()
     is_numeral, plain = f"{text} RLIKE r'{_NUMERAL}'", f"try_cast({text} AS {target})"
     if isinstance(kind, DecimalType):
-        return f"CASE WHEN {is_numeral} THEN {plain} END"
-    wide = f"try_cast({text} AS {_WIDE})"
-    whole = f"CASE WHEN {is_numeral} AND {wide} % 1 = 0 THEN try_cast({wide} AS {target}) END"
+        # The cast would work through every digit of a vanishing number such as 1e-999999999.
+        vanishes = f"abs(try_cast({text} AS DOUBLE)) < 1e-40"
+        return f"CASE WHEN {is_numeral} THEN if({vanishes}, CAST(0 AS {target}), {plain}) END"
+    digits = f"length(trim(TRAILING '0' FROM regexp_replace({text}, '[eE].*|[^0-9]', '')))"
+    exponent = f"coalesce(try_cast(regexp_extract({text}, '[eE](.*)') AS DOUBLE), 0)"
+    before_point = f"length(regexp_extract({text}, '^[ +-]*([0-9]*)')) + {exponent}"
+    whole = f"""CASE WHEN NOT {is_numeral} THEN NULL WHEN {digits} = 0 THEN 0
+        WHEN {digits} <= {before_point} THEN try_cast(try_cast({text} AS DECIMAL(38)) AS {target})
+    END"""
     # Nearly every value is plain digits, which need no pattern match.
     return f"if(string({plain}) = {text}, {plain}, {unfused.sql(whole)})"
 

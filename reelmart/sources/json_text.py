@@ -1,42 +1,112 @@
-"""Reading JSON documents that arrive as a text column."""
+"""Reading JSON documents that arrive as a text column.
+
+Spark's reader alone would change numerals, accept text after a document, and lose its place after
+a part of another shape than declared. Here numerals keep their spelling, a text counts only if it
+is exactly one object, and no value depends on the shape of another or on a repeated key elsewhere.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+
+from reelmart.functions.expressions import SqlFunction
+from reelmart.schemas import FLAG
 
-from reelmart.schemas import FLAG, TEXT, struct
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
+    " 'columnNameOfCorruptRecord', 'misfit')"
+)
+_SEAL = "_seal"
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "misfit",
-}
+# Each pattern goes on where its last match ended, so it never takes a string's inside for JSON.
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_NUMERAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_NEXT_NUMERAL = rf'\G((?:[^"\d-]++|"{_STRING_REST})*+)({_NUMERAL})(?=\s*+[,\]}}])'
+_NEXT_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}\s*+:)*+")'
 
 
-def with_json_object(
-    rows: DataFrame, name: str, text: str, schema: StructType | MapType
-) -> DataFrame:
+def with_json_object(rows: DataFrame, name: str, text: str, schema: StructType) -> DataFrame:
     """Add ``name``: the column ``text`` read by ``schema``, or null unless it is one JSON object.
 
-    Keys are case-sensitive. A part of another shape than declared, such as text in place of a
-    list, is null and leaves the rest of the document intact.
+    Keys are case-sensitive, and of a repeated key the last counts. A part of another shape than
+    declared, such as text in place of a list, is null and leaves the rest of the document intact.
     """
-    # Spark stops reading after a document's first value. Inside a frame, anything that trails
-    # the document breaks the frame or keeps the reader from reaching its closing field.
-    framed = F.concat(F.lit('{"documents":['), F.col(text), F.lit('],"closed":true}'))
-    frame_schema = struct(documents=ArrayType(schema), closed=FLAG, misfit=TEXT)
-
-    def mended(frame: Column) -> Column:
-        # The typed reader is fast but can lose its place after a misshapen part. The few
-        # documents that it flags are read again as variants, which convert part by part.
-        variant = F.try_parse_json(frame["misfit"])
-        reread = F.try_variant_get(variant, "$", frame_schema.simpleString())
-        return F.when(frame["misfit"].isNull(), frame).otherwise(reread)
-
-    def document(frame: Column) -> Column:
-        documents = frame["documents"]
-        return F.when(frame["closed"] & (F.size(documents) == 1), F.get(documents, 0))
-
+    sealed = f"{schema.simpleString().removesuffix('>')},{_SEAL}:string>"
+    fields = ", ".join(f"'{field}', get(frame.documents, 1).{field}" for field in schema.names)
+    # The typed reader is fast. The few documents that it flags are read again, part by part.
+    reread = _let(_only_document(text, "string"), "part", json_value.sql("part", schema))
+    document = f"""CASE WHEN frame.misfit IS NOT NULL THEN {reread}
+        WHEN {_is_sealed(text, f"frame.documents.{_SEAL}")} THEN named_struct({fields})
+    END"""
     # Going through an array of one parses each text once, however often the result is used.
-    frames = F.array(F.from_json(framed, frame_schema, _STRICT))
-    return rows.withColumn(name, F.explode(F.transform(F.transform(frames, mended), document)))
+    frames = f"array({_framed(text, _numerals_quoted(text), sealed)})"
+    return rows.withColumn(name, F.expr(f"explode(transform({frames}, frame -> {document}))"))
+
+
+def with_json_members(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add ``name``: a map of the members of ``text``, or null unless it is one JSON object.
+
+    The map keeps their order and repeated keys. Its values are for :func:`json_value` to read.
+    """
+    members = _only_document(text, "map<string,string>")
+    return rows.withColumn(name, F.expr(f"explode(array({members}))"))
+
+
+@SqlFunction
+def json_value(part: str, kind: DataType) -> str:
+    """A member of :func:`with_json_members` as ``kind``, or null if it has another shape."""
+    if kind == FLAG:
+        return f"CASE {part} WHEN 'true' THEN true WHEN 'false' THEN false END"
+    if isinstance(kind, ArrayType):
+        each = f"part -> {json_value.sql('part', kind.elementType)}"
+        opening, value = "[", f"transform(from_json({part}, 'array<string>'), {each})"
+    elif isinstance(kind, MapType):
+        each = f"(name, part) -> {json_value.sql('part', kind.valueType)}"
+        opening, value = "{", f"transform_values(from_json({part}, 'map<string,string>'), {each})"
+    elif isinstance(kind, StructType):
+        flat = f"from_json({part}, '{', '.join(f'{name} string' for name in kind.names)}')"
+        fields = (f"'{f.name}', {json_value.sql(f'parts.{f.name}', f.dataType)}" for f in kind)
+        opening, value = "{", _let(flat, "parts", f"named_struct({', '.join(fields)})")
+    else:
+        return f"regexp_replace({part}, r'(?s)\\A=(.*)|{_NEXT_VALUE}=({_STRING_REST})', '$1$2$3')"
+    return f"CASE WHEN startswith({part}, '{opening}') THEN {value} END"
+
+
+def json_part(text: str, *keys: str) -> Column:
+    """The JSON text under a path of keys, in a document that is known to have objects along it."""
+    part = F.col(text)
+    for key in keys:
+        part = F.from_json(part, f"{key} string")[key]
+    return part
+
+
+def _let(value: str, name: str, result: str) -> str:
+    return f"get(transform(array({value}), {name} -> {result}), 0)"
+
+
+def _numerals_quoted(text: str) -> str:
+    return f"regexp_replace({text}, r'{_NEXT_NUMERAL}', '$1\"$2\"')"
+
+
+def _framed(text: str, prepared: str, kind: str) -> str:
+    """The prepared text in a list, between two seals that hold the hash of the whole text.
+
+    Spark stops reading after a document's first value. In the frame, anything that trails the
+    document breaks the frame or takes the place of a seal.
+    """
+    seal = f"""'{{"{_SEAL}":"', hex(xxhash64({text})), '"}}'"""
+    frame = f"""concat('{{"documents":[', {seal}, ',', {prepared}, ',', {seal}, ']}}')"""
+    return f"from_json({frame}, 'documents array<{kind}>, misfit string', {_STRICT})"
+
+
+def _is_sealed(text: str, parts: str) -> str:
+    seals = (f"contains(string(get({parts}, {at})), hex(xxhash64({text})))" for at in (0, 2))
+    return " AND ".join([f"size({parts}) = 3", *seals])
+
+
+def _only_document(text: str, kind: str) -> str:
+    """The text's one value, with an equals sign before each string to tell it from nested JSON."""
+    marked = f"regexp_replace({_numerals_quoted(text)}, r'{_NEXT_VALUE}({_STRING_REST})', '$1=$2')"
+    is_sound = f"frame.misfit IS NULL AND {_is_sealed(text, 'frame.documents')}"
+    document = f"CASE WHEN {is_sound} THEN get(frame.documents, 1) END"
+    return _let(_framed(text, marked, kind), "frame", document)

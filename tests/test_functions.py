@@ -144,3 +144,19 @@ def test_random_text_is_cut_like_in_python(check):
     texts = _jumbles(["a", "é", "한", "🎬", "\N{COMBINING ACUTE ACCENT}"], 7)
     expected = {value: value.encode()[:10].decode(errors="ignore") for value in texts}
     check(lambda value: text.cut_to_width(value, 10), expected)
+
+
+def test_no_fraction_is_too_small_and_no_exponent_too_long(check):
+    wholes = {
+        f"12.{'0' * 19}1": None,
+        f"12.{'0' * 60}": 12,
+        "1.2e0001": 12,
+        "1200e-2": 12,
+        "1201e-2": None,
+        "0e99999": 0,
+        "1e-999999999": None,
+        "1e999999999": None,
+    }
+    check(lambda value: numbers.coerce_number(value, BIGINT), wholes)
+    decimals = {"1e-999999999": Decimal(0), "15e-0003": Decimal("0.02"), "1e999999999": None}
+    check(lambda value: numbers.coerce_number(value, PERCENT), decimals)
