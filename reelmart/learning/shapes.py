@@ -11,7 +11,6 @@ from reelmart.runtime import concurrently, materialize
 
 SHARES = ("share1", "share2", "share3", "share4")
 
-_GRID_STEPS = 100
 _SEEDS = (1, 2, 3, 4)
 
 
@@ -26,21 +25,16 @@ def run_shapes(chart: DataFrame) -> DataFrame:
 
 
 def _centers(shapes: DataFrame, clusters: int) -> list[list[float]]:
-    """The best k-means centres of several starts.
-
-    K-means runs on the weighted means of a fine grid over the shares, so its many passes cost the
-    same for any number of movies.
-    """
-    cell = F.array(*(F.floor(F.col(name) * _GRID_STEPS) for name in SHARES)).alias("cell")
-    means = F.array(*map(F.avg, SHARES)).alias("features")
-    grid = materialize(shapes.groupBy(cell).agg(means, F.count("*").alias("movies")))
-    first_cells = grid.take(clusters + 1)
-    if len(first_cells) <= clusters:
-        return [row.features for row in first_cells]
+    """The best k-means centres of several starts. Each distinct shape weighs its movies."""
+    shape = F.array(*SHARES).alias("features")
+    distinct = materialize(shapes.groupBy(shape).agg(F.count("*").alias("movies")))
+    first_shapes = distinct.take(clusters + 1)
+    if len(first_shapes) <= clusters:
+        return [row.features for row in first_shapes]
 
     starts = [KMeans(k=clusters, seed=seed, weightCol="movies") for seed in _SEEDS]
-    points = vectors(grid)
-    models = concurrently(grid.sparkSession, *(partial(start.fit, points) for start in starts))
+    points = vectors(distinct)
+    models = concurrently(shapes.sparkSession, *(partial(start.fit, points) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [center.tolist() for center in best.clusterCenters()]
 

@@ -1,7 +1,7 @@
 """The network in which members are tied by the groups that they share.
 
 A group of n members stands for n * (n - 1) ties. Nothing here lists those for a large group: scores
-flow through the groups themselves, and partners in large groups are counted by arithmetic.
+flow through the groups themselves, and partners in large groups are counted in bitmaps.
 """
 
 from dataclasses import dataclass
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import or_zero
-from reelmart.operators.joins import MOST_HOT_KEYS, every_salt, fan_out, lookup, one_salt
+from reelmart.operators.joins import MOST_HOT_KEYS, every_salt, lookup, one_salt
 from reelmart.operators.sets import fingerprint
 from reelmart.runtime import materialize
 
@@ -54,37 +54,61 @@ def partner_counts(seats: DataFrame, listed_group_size: int = LISTED_GROUP_SIZE)
 def _with_large_groups(ties: DataFrame, large: DataFrame) -> DataFrame:
     """Count the partners in large groups, and those of the listed ``ties`` that add to them.
 
-    Members of the very same large groups form a circle and are counted as one block. A circle's
-    ``home``, its largest group, counts by its size alone, so even circles are never paired there.
+    Each large group is a few bitmaps of its members. Members of the very same large groups form a
+    circle, which counts the union of their bitmaps once. A circle's ``home``, its largest group,
+    counts by its size, and is looked into only where the circle's other groups have members.
     """
-    circles = materialize(
-        large.groupBy("member").agg(
+    members = materialize(
+        large.groupBy("member")
+        .agg(
             fingerprint(F.col("group")).alias("circle"),
             F.max_by("group", F.struct("size", "group")).alias("home"),
             F.max("size").alias("home_size"),
+            F.count("*").alias("groups"),
         )
+        .orderBy("home", "member")
+        .withColumn("member_no", F.monotonically_increasing_id() + 1)
     )
-    attendance = lookup(large, circles, "member").select("group", "circle", "home").distinct()
-    guests = attendance.select("group", F.col("circle").alias("met"))
-
-    def not_met_at_home(meetings: DataFrame) -> DataFrame:
-        return lookup(meetings, guests.toDF("home", "met"), ["home", "met"], "left_anti")
-
-    visits = fan_out(attendance.where(F.col("group") != F.col("home")), guests, "group")
-    met_away = materialize(not_met_at_home(visits.select("circle", "home", "met").distinct()))
-    circle_sizes = circles.groupBy(F.col("circle").alias("met")).count()
-    away = lookup(met_away, circle_sizes, "met").groupBy("circle").agg(F.sum("count").alias("away"))
-    in_large = lookup(circles, away, "circle").select(
+    seated = lookup(large, members, "member")
+    bitmaps = materialize(
+        seated.groupBy("group", F.bitmap_bucket_number("member_no").alias("bucket")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("member_no")).alias("bitmap")
+        )
+    )
+    attendance = seated.select("circle", "home", "group").distinct()
+    visits = lookup(attendance.where(F.col("group") != F.col("home")), bitmaps, "group", "inner")
+    visited = visits.select("circle", "home", F.col("home").alias("group"), "bucket").distinct()
+    at_home = F.max(F.when(F.col("group") == F.col("home"), F.bitmap_count("bitmap")))
+    away = (
+        visits.unionByName(lookup(visited, bitmaps, ["group", "bucket"], "inner"))
+        .groupBy("circle", "bucket")
+        .agg((F.bitmap_count(F.bitmap_or_agg("bitmap")) - or_zero(at_home)).alias("away"))
+        .groupBy("circle")
+        .agg(F.sum("away").alias("away"))
+    )
+    in_large = lookup(members, away, "circle").select(
         "member", (F.col("home_size") - 1 + or_zero("away")).alias("partners")
     )
-
-    partner_circles = circles.select("member", "circle").toDF("partner", "met")
-    placed = lookup(lookup(ties, circles, "member"), partner_circles, "partner")
-    only_in_small = lookup(not_met_at_home(placed), met_away, ["circle", "met"], "left_anti")
+    only_in_small = lookup(ties, _also_in(large, ties, members), ["member", "partner"], "left_anti")
     counts = in_large.unionByName(only_in_small.select("member", F.lit(1).alias("partners")))
     return counts.groupBy("member").agg(F.sum("partners").alias("partners"))
 
 
+def _also_in(large: DataFrame, ties: DataFrame, members: DataFrame) -> DataFrame:
+    """The ties whose ends share a large group, looked for among those of the end with fewer."""
+    ends = members.select("member", F.struct("groups", "member"))
+    placed = lookup(ties, ends.toDF("member", "one"), "member", "inner")
+    placed = lookup(placed, ends.toDF("partner", "other"), "partner", "inner").select(
+        "member",
+        "partner",
+        F.least("one", "other")["member"].alias("asker"),
+        F.greatest("one", "other")["member"].alias("asked"),
+    )
+    seats = large.select("member", "group")
+    tried = lookup(placed, seats.toDF("asker", "group"), "asker", "inner")
+    return lookup(tried, seats.toDF("asked", "group"), ["asked", "group"], "left_semi")
+
+
 @dataclass(frozen=True)
 class _Flow:
     """Weighted links along which each ``node`` passes its value to every ``target``."""

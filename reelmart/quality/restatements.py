@@ -60,7 +60,7 @@ def changes_between_loads(raw: DataFrame) -> DataFrame:
             "load_dt",
             F.col("before.load_dt").alias("previous_load_dt"),
             *_FIGURES,
-            (F.col("sales_amt") - F.col("before.sales_amt")).alias("sales_delta"),
+            F.try_subtract("sales_amt", "before.sales_amt").alias("sales_delta"),
             (F.col("audi_cnt").cast("bigint") - F.col("before.audi_cnt")).alias("audi_delta"),
             F.date_diff("load_dt", "dt").alias("days_late"),
         )
@@ -75,11 +75,11 @@ def contradictions(chart: DataFrame) -> DataFrame:
         return F.lag(name).over(history).cast("bigint")
 
     expected = {
-        "sales_inten": F.col("sales_amt") - before("sales_amt"),
+        "sales_inten": F.try_subtract("sales_amt", before("sales_amt")),
         "audi_inten": F.col("audi_cnt") - before("audi_cnt"),
         "rank_inten": before("rank") - F.col("rank"),
-        "sales_acc": before("sales_acc") + F.col("sales_amt"),
-        "audi_acc": before("audi_acc") + F.col("audi_cnt"),
+        "sales_acc": F.try_add(before("sales_acc"), "sales_amt"),
+        "audi_acc": F.try_add(before("audi_acc"), "audi_cnt"),
     }
     checks = [
         F.struct(
