@@ -1,6 +1,6 @@
 """The command line: one job or query per call, for any scheduler to run.
 
-The exit status is 1 if a job left out a date or a manifest, even though it loaded the others, and
+The exit status is 1 if a job left out a date or a manifest, even though it handled the others, and
 2 if an option, a setting or a table is missing.
 """
 

@@ -66,8 +66,12 @@ def _live_service(service_url: str, workers: int) -> Fetcher:
     return Fetcher(transport, _LIVE_POLICY, workers)
 
 
-def _show_outcomes(sent: DataFrame) -> None:
+def _require_charts(sent: DataFrame) -> None:
+    """A chart without an answer fails the job. A movie without one is asked for again later."""
     sent.groupBy("feed", "error").count().orderBy("feed", "error").show()
+    failed = sent.where("feed != 'detail' AND error IS NOT NULL").select("feed", "target_dt")
+    if charts := sorted(f"{feed} {day}" for feed, day in failed.distinct().collect()):
+        raise IncompleteLoad(f"These charts got no answer: {', '.join(charts)}")
 
 
 @_command
@@ -85,7 +89,7 @@ def collect(
         requests = schedule.chart_requests(inputs.read("job_runs"), [week_mode])
     else:
         requests = schedule.requests_for_dates(warehouse.spark, dates, [week_mode])
-    _show_outcomes(collection.collect_feeds(service, requests, _stored_details(warehouse), inputs))
+    _require_charts(collection.collect_feeds(service, requests, _stored_details(warehouse), inputs))
 
 
 @_command
@@ -96,7 +100,7 @@ def collect_missing(
     service = _live_service(service_url, workers)
     raw = [warehouse.table(tables.raw_chart(feed)).read() for feed in (DAILY, WEEKLY)]
     requests = schedule.requests_for_gaps(schedule.missing_charts(inputs.read("job_runs"), *raw))
-    _show_outcomes(collection.collect_feeds(service, requests, _stored_details(warehouse), inputs))
+    _require_charts(collection.collect_feeds(service, requests, _stored_details(warehouse), inputs))
 
 
 @_command
@@ -174,7 +178,7 @@ def refresh_details(warehouse: Warehouse, inputs: DataFolder) -> None:
 @_command
 def refresh_staging(warehouse: Warehouse) -> None:
     """Publish the staging views."""
-    for spec in (tables.raw_chart(DAILY), tables.raw_chart(WEEKLY), tables.MOVIE_DETAILS):
+    for spec in tables.RAW_TABLES:
         warehouse.existing(spec)
     refresh.publish_staging(warehouse)
 
@@ -223,8 +227,10 @@ def refresh_reports(warehouse: Warehouse, reports: list[str] | None) -> None:
 
 @_command
 def repair_fact(warehouse: Warehouse, inputs: DataFolder) -> None:
-    """Fill in the daily fact rows of movies whose details are fetched but not stored."""
-    late = maintenance.late_movies(_stored_details(warehouse), inputs.read("detail_responses"))
+    """Fill in the daily fact rows of movies whose details were fetched or stored after them."""
+    stored, fact = _stored_details(warehouse), warehouse.table(tables.DAILY_FACT).read()
+    fetched = maintenance.late_movies(stored, inputs.read("detail_responses"))
+    late = fetched.unionByName(maintenance.stored_since(fact, stored))
     maintenance.repair_daily_fact(warehouse, late)
 
 

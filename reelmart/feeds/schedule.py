@@ -58,6 +58,16 @@ def run_requests(runs: DataFrame, zone: str = MARKET_ZONE, lag_days: int = 1) ->
     return dated.withColumns({name: by_job(patterns) for name, patterns in _NAMES_BY_JOB.items()})
 
 
+def snapshot_key() -> Column:
+    """The name under which the chart of ``feed`` and ``target_dt`` lands."""
+    return F.format_string("%s/%s_%s.csv", "feed", "feed", "target_dt")
+
+
+def document_key() -> Column:
+    """The name under which the details of ``movie_cd`` land."""
+    return F.format_string("movie_details/%s.json", F.url_encode("movie_cd"))
+
+
 def _as_requests(asked: DataFrame) -> DataFrame:
     """Add ``feed`` and ``request_id`` to dates and week modes. The same pair keeps the same id."""
     return asked.select(

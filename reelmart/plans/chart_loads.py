@@ -19,7 +19,7 @@ from reelmart.feeds.responses import Dates, is_accepted, iso_dates, requested_on
 from reelmart.functions.dates import compact_date, respell_as_iso
 from reelmart.operators.columns import conform
 from reelmart.plans import tables
-from reelmart.runtime import cached
+from reelmart.runtime import cached, concurrently
 from reelmart.sources.snapshots import SnapshotFolder
 from reelmart.sources.warehouse import Table, Warehouse
 
@@ -69,8 +69,9 @@ def publish_snapshots(
 
 def load_snapshots(warehouse: Warehouse, feed: ChartFeed, dates: Dates = None) -> LoadReport:
     """Load a feed's published snapshots into its raw table."""
-    rows = snapshots_of(warehouse, feed).read(iso_dates(dates))
-    return _store_dates(warehouse, feed, rows, _check_dates(rows, charts.is_too_wide(feed), dates))
+    with cached(snapshots_of(warehouse, feed).read(iso_dates(dates))) as rows:
+        report = _check_dates(rows, charts.is_too_wide(feed), dates)
+        return _store_and_explain(warehouse, feed, rows, report)
 
 
 def load_daily_responses(
@@ -79,7 +80,7 @@ def load_daily_responses(
     """Load saved daily responses straight into the raw daily table."""
     with _extracted(warehouse, DAILY, requested_on(responses, dates)) as rows:
         report = _check_dates(rows, F.when(is_accepted(), charts.is_too_wide(DAILY)), dates)
-        return _store_dates(warehouse, DAILY, rows.where(is_accepted()), report)
+        return _store_and_explain(warehouse, DAILY, rows.where(is_accepted()), report)
 
 
 def load_weekly_responses(
@@ -143,6 +144,18 @@ def _check_dates(rows: DataFrame, is_bad: Column, dates: Dates) -> LoadReport:
     )
 
 
+def _store_and_explain(
+    warehouse: Warehouse, feed: ChartFeed, rows: DataFrame, report: LoadReport
+) -> LoadReport:
+    """Store the dates that passed, and beside that the cells for which the others failed."""
+    steps = [lambda: _store_dates(warehouse, feed, rows, report)]
+    if report.failed:
+        errors = warehouse.table(tables.chart_errors(feed))
+        log.warning("%s lists the cells that are too wide", errors.name)
+        steps.append(lambda: errors.replace_partitions(charts.width_errors(rows, feed)))
+    return concurrently(warehouse.spark, *steps)[0]
+
+
 def _store_dates(
     warehouse: Warehouse, feed: ChartFeed, rows: DataFrame, report: LoadReport
 ) -> LoadReport:

@@ -3,6 +3,7 @@
 Fetching and loading are kept apart so that a load can be repeated without spending a request.
 """
 
+import time
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -12,10 +13,11 @@ from reelmart.feeds import charts
 from reelmart.operators.columns import union_all
 from reelmart.operators.joins import unknown_in
 from reelmart.sources.datasets import SCHEMAS, DataFolder
-from reelmart.sources.paths import path_exists
+from reelmart.sources.paths import any_path_matches
 from reelmart.sources.service import chart_resource, resource
 
 _CHART_REQUEST = ("feed", "request_id", "target_dt", "week_gb")
+_MOST_WRITERS = 256
 
 
 class Service(Protocol):
@@ -65,10 +67,17 @@ def collect_feeds(
 
 
 def _add_to_log(logs: DataFolder, name: str, answers: DataFrame) -> DataFrame:
-    """Append answers to a log under ids greater than all that it has."""
-    last_id = 0
-    if path_exists(logs.spark, logs.path(name)):
-        last_id = logs.read(name).agg(F.max("response_id")).first()[0] or 0
-    numbered = answers.withColumn("response_id", F.monotonically_increasing_id() + last_id + 1)
-    numbered.select(*SCHEMAS[name].names).write.mode("append").parquet(logs.path(name))
+    """Append answers to a log, in a folder per requested date if they have one.
+
+    Ids count on from the clock's nanoseconds, more slowly than rows can be written. They so exceed
+    all earlier ones without a look at the log.
+    """
+    task = F.spark_partition_id()
+    row_in_task = F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), 33)
+    ids = time.time_ns() + row_in_task * _MOST_WRITERS + task
+    numbered = answers.coalesce(_MOST_WRITERS).withColumn("response_id", ids)
+    columns, path = SCHEMAS[name].names, logs.path(name)
+    # Spark would overlook the loose files of an imported log once date folders lay beside them.
+    is_dated = "target_dt" in columns and not any_path_matches(logs.spark, f"{path}/*.parquet")
+    numbered.select(*columns).write.parquet(path, "append", "target_dt" if is_dated else None)
     return numbered

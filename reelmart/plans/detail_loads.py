@@ -3,14 +3,14 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelmart.feeds import charts, details, manifests
 from reelmart.feeds.responses import Dates, is_accepted, requested_on
 from reelmart.operators.joins import known_in, lookup, unknown_in
 from reelmart.plans import tables
-from reelmart.runtime import cached, materialize
+from reelmart.runtime import cached, materialize, release
 from reelmart.schemas import MOVIE_DETAILS
 from reelmart.sources.documents import DocumentFolder
 from reelmart.sources.warehouse import Table, Warehouse
@@ -68,14 +68,18 @@ def add_new_movies(
     """
     table = warehouse.table(tables.MOVIE_DETAILS)
     sighted = charts.sightings(requested_on(daily_responses, dates))
-    with cached(sighted.select("movie_cd").distinct()) as codes:
-        new_codes = materialize(not_stored(codes, table.read()))
-        received = codes.count()
+    codes = sighted.select("movie_cd", details.stored_code("movie_cd").alias("moviecd")).distinct()
+    stored = table.read().select("moviecd", F.lit(True).alias("is_stored")).distinct()
+    is_new, counts = F.col("is_stored").isNull(), Observation()
+    tallies = F.count("*").alias("codes_received"), F.count_if(is_new).alias("codes_new")
+    flagged = materialize(lookup(codes, stored, "moviecd").observe(counts, *tallies))
+    new_codes = flagged.where(is_new)
     written = export_documents(warehouse, known_in(detail_responses, new_codes, "movie_cd"))
     if written:
         listed = details.bind_documents(documents_of(warehouse).read(), "value")
         table.append(details.as_stored(listed))
-    report = DetailReport(received, new_codes.count(), written)
+    release(flagged)
+    report = DetailReport(**counts.get, documents_written=written)
     log.info("%s: %s", table.name, report)
     return report
 
@@ -117,5 +121,5 @@ def refresh_details(warehouse: Warehouse, detail_responses: DataFrame) -> DataFr
     # Written down first, because the rows that it is compared with are about to be replaced.
     changes = materialize(compared.select(*MOVIE_DETAILS.names, change_kind.alias("change_kind")))
     kept = unknown_in(stored, changes, "moviecd")
-    table.replace_partitions(kept.unionByName(changes.drop("change_kind")))
+    table.merge(kept.unionByName(changes.drop("change_kind")))
     return changes.select("moviecd", "change_kind")

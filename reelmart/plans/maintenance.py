@@ -36,7 +36,7 @@ def merge_chart_rows(
     stored = table.read_beside(arriving).select(*arriving.columns)
     winners = latest_per_key(stored.unionByName(arriving), key, order)
     named = winners.withColumn("movie_nm", F.col("reported_nm"))
-    table.replace_partitions(movies.labelled(named, stored_details))
+    table.merge(movies.labelled(named, stored_details))
 
 
 def upsert_daily_fact(warehouse: Warehouse, raw: DataFrame, stored_details: DataFrame) -> Table:
@@ -79,6 +79,16 @@ def late_movies(stored_details: DataFrame, detail_responses: DataFrame) -> DataF
     )
 
 
+def stored_since(fact: DataFrame, stored_details: DataFrame) -> DataFrame:
+    """:func:`late_movies` for those whose details were stored after some of their fact rows."""
+    lacks_title = F.bool_or(F.col("movie_nm").isNull()).alias("lacks_title")
+    bare = fact.where("genre_nm IS NULL AND nation_nm IS NULL").groupBy("movie_cd").agg(lacks_title)
+    known = movies.labelled(bare.withColumn("movie_nm", F.lit(None).cast("string")), stored_details)
+    brings_news = "coalesce(genre_nm, nation_nm, if(lacks_title, movie_nm, NULL)) IS NOT NULL"
+    labels = known.where(brings_news).select("movie_cd", "movie_nm", "genre_nm", "nation_nm")
+    return materialize(labels)
+
+
 def repair_daily_fact(warehouse: Warehouse, late: DataFrame) -> Table:
     """Fill in :func:`late_movies` on the stored daily fact, rewriting only their days."""
     table = warehouse.table(tables.DAILY_FACT)
@@ -94,7 +104,7 @@ def repair_daily_fact(warehouse: Warehouse, late: DataFrame) -> Table:
         "genre_nm": repaired("genre_nm"),
         "nation_nm": repaired("nation_nm"),
     }
-    table.replace_partitions(lookup(affected_days, repairs, "movie_cd").withColumns(columns))
+    table.merge(lookup(affected_days, repairs, "movie_cd").withColumns(columns))
     return table
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from reelmart import schemas
-from reelmart.feeds.charts import ChartFeed
+from reelmart.feeds.charts import DAILY, WEEKLY, ChartFeed
 from reelmart.functions.dates import either_date, week_key_monday
 from reelmart.schemas import BIGINT, DATE, INSTANT, INT, TEXT, struct
 from reelmart.sources.warehouse import Partitioning, TableSpec
@@ -27,8 +27,17 @@ def chart_quarantine(feed: ChartFeed) -> TableSpec:
     return TableSpec(f"{feed.name}_quarantine", columns)
 
 
+def chart_errors(feed: ChartFeed) -> TableSpec:
+    """The cells for which a chart's load dates were last refused."""
+    cell = {"column_name": TEXT, "raw_value": TEXT, "reason": TEXT}
+    columns = struct(load_dt=TEXT, rnum=INT, moviecd=TEXT, **cell)
+    return TableSpec(f"{feed.name}_load_errors", columns, BY_LOAD_DAY)
+
+
 MOVIE_DETAILS = TableSpec("movie_details", schemas.MOVIE_DETAILS)
 
+RAW_TABLES = (raw_chart(DAILY), raw_chart(WEEKLY), MOVIE_DETAILS)
+
 DETAIL_QUARANTINE = TableSpec(
     "detail_quarantine", struct(response_id=BIGINT, movie_cd=TEXT, **_REJECTION)
 )

@@ -65,6 +65,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def folder_of(stored: DataFrame) -> str:
+    """Where a result of :func:`materialize` lies."""
+    return _own_folders[stored]
+
+
 def release(*results: DataFrame) -> None:
     """Delete results of :func:`materialize` that nothing reads any more. Other rows are ignored."""
     for stored in results:

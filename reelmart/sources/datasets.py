@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart import schemas
 from reelmart.operators.columns import project
 from reelmart.schemas import BIGINT, INSTANT, INT, TEXT, struct
-from reelmart.sources.paths import file_size
+from reelmart.sources.landing import LANDINGS, landed_files
+from reelmart.sources.paths import file_size, path_exists
 
 _ANSWER = {"fetched_at": INSTANT, "http_status": INT, "body": TEXT}
 _CHART_REQUEST = {"response_id": BIGINT, "request_id": BIGINT, "target_dt": TEXT}
@@ -41,6 +42,8 @@ class DataFolder:
 
     Spark cannot split a Parquet row group, so one task would parse all documents of a modest
     file. Such an input is dealt out over the cores, unless ``spread_documents`` is off.
+
+    Landed files are read from their folder, see ``LANDINGS``, if there is no table of them.
     """
 
     spark: SparkSession
@@ -53,6 +56,8 @@ class DataFolder:
 
     def read(self, name: str) -> DataFrame:
         """A whole input."""
+        if self._is_landing(name):
+            return project(landed_files(self.spark.read, self.root, LANDINGS[name]), SCHEMAS[name])
         return self._arranged(name, self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -60,12 +65,17 @@ class DataFolder:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self._is_landing(name):
+            return project(landed_files(reader, self.root, LANDINGS[name]), SCHEMAS[name])
         path = self.path(name)
         if file_size(self.spark, path) is not None:
             # A file stream refuses the path of a single file, but takes a pattern that matches it.
             path = path.removesuffix("parquet") + "{parquet}"
         return self._arranged(name, reader.parquet(path))
 
+    def _is_landing(self, name: str) -> bool:
+        return name in LANDINGS and not path_exists(self.spark, self.path(name))
+
     def _arranged(self, name: str, scan: DataFrame) -> DataFrame:
         rows = project(scan, SCHEMAS[name])
         if not self.spread_documents or _DOCUMENT_COLUMNS.isdisjoint(SCHEMAS[name].names):

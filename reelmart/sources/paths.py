@@ -1,11 +1,13 @@
 """What Spark's Python API cannot do with a path, done by the file system that holds it."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
 def located(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -29,6 +31,28 @@ def rename_path(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"{path} could not be renamed to {new_path}.")
 
 
+def any_path_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything lies at a path with wildcards."""
+    file_system, location = located(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make a short text the content of a file."""
+    file_system, location = located(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of :func:`write_note`, which is empty if there is no such file."""
+    file_system, location = located(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def file_size(spark: SparkSession, path: str) -> int | None:
     """The bytes in the file at ``path``, or None if a folder or nothing lies there."""
     file_system, location = located(spark, path)

@@ -5,19 +5,20 @@ them in once the whole job has succeeded, so a job that fails leaves the earlier
 Plain Parquet has no transactions: keep to one writer per table.
 """
 
+import json
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart.operators.columns import project
 from reelmart.operators.joins import unknown_in
-from reelmart.runtime import scratch_folder
-from reelmart.sources.paths import absolute_path, make_folder, path_exists
+from reelmart.runtime import folder_of, materialize, release, scratch_folder
+from reelmart.sources.paths import absolute_path, make_folder, path_exists, read_note, write_note
 
 RAW_SCHEMA = "raw_data"
 MART_SCHEMA = "analytics"
@@ -88,6 +89,7 @@ class Table:
     spark: SparkSession
     name: str
     spec: TableSpec
+    location: str
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of the whole table, or of the given partitions alone."""
@@ -135,12 +137,32 @@ class Table:
 
         Partitions in ``covering`` that get no rows are emptied; all others stay as they are.
         """
-        earlier_files = self._files(covering)
-        self._write(rows, overwrite=True)
-        # A file that outlived the write lies in a partition that got no rows.
-        for partition in {_partition_in(file) for file in earlier_files & self._files(covering)}:
+        written = Observation() if covering else None
+        self._write(rows, overwrite=True, written=written)
+        filled = {row.value for row in written.get["partitions"]} if covering else set()
+        for partition in set(covering) - filled:
             self.clear(partition)
 
+    def merge(self, rows: DataFrame, covering: Collection[Partition] = ()) -> None:
+        """:meth:`replace_partitions` by rows that could not be made again without the stored ones.
+
+        They are kept in scratch space until the swap has ended. If the job is killed within the
+        swap, the next one that opens the table for writing does it again.
+        """
+        staged = materialize(project(rows, self.spec.schema))
+        pending = {"rows": folder_of(staged), "covering": list(covering)}
+        write_note(self.spark, self._merge_note, json.dumps(pending))
+        self.finish_merge()
+        release(staged)
+
+    def finish_merge(self) -> None:
+        """Swap in the rows of a merge that has not ended, if there is one."""
+        if note := read_note(self.spark, self._merge_note):
+            pending = json.loads(note)
+            rows = self.spark.read.schema(self.spec.schema).parquet(pending["rows"])
+            self.replace_partitions(rows, pending["covering"])
+            write_note(self.spark, self._merge_note, "")
+
     def replace(self, rows: DataFrame) -> None:
         """Replace everything that the table holds."""
         self.replace_partitions(rows, covering=self.partitions())
@@ -154,20 +176,24 @@ class Table:
             f"SELECT {blanks} WHERE false"
         )
 
-    def _files(self, partitions: Collection[Partition]) -> set[str]:
-        return set(self.read(partitions).inputFiles()) if partitions else set()
+    @property
+    def _merge_note(self) -> str:
+        return f"{self.location}/_pending_merge"
 
     def _partition(self) -> Column:
         partitioning = self.spec.partitioning
         return partitioning.value() if partitioning.value else F.col(partitioning.column)
 
-    def _write(self, rows: DataFrame, overwrite: bool) -> None:
+    def _write(self, rows: DataFrame, overwrite: bool, written: Observation | None = None) -> None:
         column = self.spec.partitioning.column
         partitioned = rows.withColumn(column, self._partition())
         laid_out = partitioned.selectExpr(*self.spec.file_schema.names, column)
         if self.spec.partitioning is not SINGLE_PARTITION:
             # Gathers each partition into few files, yet splits a large one over many tasks.
             laid_out = laid_out.hint("rebalance", column)
+        if written:
+            value = F.struct(F.col(column).cast("string").alias("value"))
+            laid_out = laid_out.observe(written, F.collect_set(value).alias("partitions"))
         laid_out.write.insertInto(self.name, overwrite=overwrite)
         # A stream writes through a session of its own, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(self.name)
@@ -204,6 +230,11 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table for writing, creating its schema and itself if they are absent."""
+        table = self._opened(spec)
+        table.finish_merge()
+        return table
+
+    def _opened(self, spec: TableSpec) -> Table:
         schema_name = self._schema_of(spec)
         name = _qualified(schema_name, spec.name)
         self._create_schema(schema_name)
@@ -211,7 +242,7 @@ class Warehouse:
             self._require_own(name, self._location(spec))
         else:
             self._create_table(name, spec, self._location(spec))
-        return Table(self.spark, name, spec)
+        return Table(self.spark, name, spec, self._location(spec))
 
     def existing(self, spec: TableSpec) -> Table:
         """Open a table that this or an earlier session created. A missing one is an error."""
@@ -219,7 +250,7 @@ class Warehouse:
         is_known = self.spark.catalog.tableExists(_qualified(schema_name, spec.name))
         if not is_known and not path_exists(self.spark, self._location(spec)):
             raise MissingTable(f"There is no table {schema_name}.{spec.name} in {self.root}.")
-        return self.table(spec)
+        return self._opened(spec)
 
     def attach(self, name: str, path: str, schema: StructType) -> None:
         """Expose Parquet data that lies elsewhere as a raw table, for reading only."""

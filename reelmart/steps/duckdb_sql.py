@@ -130,13 +130,18 @@ TRUNCATE_TO_WIDTH = f"""
 
 FORMAT_REQUEST_KEYS = f"""
     WITH runs AS ({feeds.REQUEST_CALENDAR})
-    SELECT 'daily' AS feed, target_dt::BIGINT AS request_id,
-        'boxoffice/searchDailyBoxOfficeList.json?' || request_query AS resource
+    SELECT 'daily' AS feed, 'boxoffice/searchDailyBoxOfficeList.json?' || request_query AS resource,
+        'daily/daily_' || target_dt || '.csv' AS object_key
     FROM runs WHERE job_name IN ('daily_extract', 'detail_load')
     UNION
-    SELECT 'weekly', 10 * target_dt::BIGINT + mode,
-        'boxoffice/searchWeeklyBoxOfficeList.json?targetDt=' || target_dt || '&weekGb=' || mode
+    SELECT 'weekly',
+        'boxoffice/searchWeeklyBoxOfficeList.json?targetDt=' || target_dt || '&weekGb=' || mode,
+        object_key
     FROM (SELECT *, unnest([0, 1, 2]) AS mode FROM runs WHERE job_name = 'weekly_load')
+    UNION
+    SELECT 'detail', 'movie/searchMovieInfo.json?movieCd=' || code,
+        'movie_details/' || code || '.json'
+    FROM (SELECT replace(url_encode(movie_cd), '%20', '+') AS code FROM ({feeds.FIRST_SEEN_KEYS}))
 """
 
 DISTINCT_ROWS = "SELECT DISTINCT * FROM movie_details"
@@ -195,7 +200,12 @@ MANIFEST_BUILD = f"""
     SELECT count(*) AS documents, 0 AS optional_files FROM ({feeds.NEWEST_DOCUMENTS})
 """
 
-ENSURE_RAW_TABLES = plans.respelled("weekly_boxoffice")
+ENSURE_RAW_TABLES = """
+    SELECT 'daily_boxoffice' AS table_name, 21 AS column_count, count(*) AS row_count
+    FROM daily_boxoffice
+    UNION ALL SELECT 'weekly_boxoffice', 24, count(*) FROM weekly_boxoffice
+    UNION ALL SELECT 'movie_details', 13, count(*) FROM movie_details
+"""
 
 REPLACE_LOAD_PARTITION = plans.replacing_dates("weekly_boxoffice", CSV_SNAPSHOT_WRITE)
 

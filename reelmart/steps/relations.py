@@ -1,9 +1,12 @@
 """The steps that match, deduplicate and filter rows."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.feeds import charts
+from reelmart.functions.dates import chart_day
 from reelmart.models import marts, staging
 from reelmart.models import queries as models
 from reelmart.operators.joins import known_in
@@ -11,6 +14,7 @@ from reelmart.plans import refresh
 from reelmart.plans.detail_loads import not_stored
 from reelmart.plans.queries import FIRST_BATCH_THROUGH, loaded_by
 from reelmart.sources.datasets import DataFolder, read_inputs
+from reelmart.sources.warehouse import Warehouse
 
 _LOAD = ("movie_cd", "load_dt", "rank", "sales_amt", "audi_cnt")
 
@@ -66,21 +70,32 @@ def enrich_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.enrich(staged, dimension).select("year_week_time", *_LOAD, "genre_nm", "nation_nm")
 
 
-def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest day and the latest week that the first batch of loads brought."""
+def high_water_mark(
+    spark: SparkSession, data_dir: str, loaded_through: date = FIRST_BATCH_THROUGH
+) -> DataFrame:
+    """The latest day and week of the stored facts, after a run on the loads up to a date."""
+    warehouse, dimension = Warehouse.scratch(spark), models.dim_movie(spark, data_dir)
     raw = read_inputs(spark, data_dir, "daily_boxoffice", "weekly_boxoffice")
-    daily, weekly = (rows.where(loaded_by(FIRST_BATCH_THROUGH)) for rows in raw)
-    periods = staging.daily_chart(daily).unionByName(staging.weekly_chart(weekly), True)
-    return periods.agg(F.max("dt").alias("dt"), F.max("year_week_time").alias("year_week_time"))
-
-
-def incremental_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged daily rows that an incremental run takes after :func:`high_water_mark`."""
-    latest = high_water_mark(spark, data_dir).first().dt
-    return refresh.days_after(models.stg_daily_boxoffice(spark, data_dir), latest)
-
-
-def incremental_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged weekly rows that an incremental run takes after :func:`high_water_mark`."""
-    latest = high_water_mark(spark, data_dir).first().year_week_time
-    return refresh.weeks_after(models.stg_weekly_boxoffice(spark, data_dir), latest)
+    daily, weekly = (rows.where(loaded_by(loaded_through)) for rows in raw)
+    days = refresh.extend_daily_fact(warehouse, staging.daily_chart(daily), dimension)
+    weeks = refresh.extend_weekly_fact(warehouse, staging.weekly_chart(weekly), dimension)
+    latest_day = F.lit(days.last_partition()).cast("date").alias("dt")
+    return weeks.read().agg(latest_day, F.max("year_week_time").alias("year_week_time"))
+
+
+def incremental_by_date(
+    spark: SparkSession, data_dir: str, loaded_through: date = FIRST_BATCH_THROUGH
+) -> DataFrame:
+    """The staged daily rows that an incremental run takes after one on the loads up to a date."""
+    raw = DataFolder(spark, data_dir).read("daily_boxoffice")
+    latest = raw.where(loaded_by(loaded_through)).agg(F.max(chart_day("showrange"))).first()[0]
+    return refresh.days_after(staging.daily_chart(raw), latest)
+
+
+def incremental_by_week(
+    spark: SparkSession, data_dir: str, loaded_through: date = FIRST_BATCH_THROUGH
+) -> DataFrame:
+    """The staged weekly rows that an incremental run takes after one on the loads up to a date."""
+    raw = DataFolder(spark, data_dir).read("weekly_boxoffice")
+    latest = raw.where(loaded_by(loaded_through)).agg(F.max("yearweektime")).first()[0]
+    return refresh.weeks_after(staging.weekly_chart(raw), latest)

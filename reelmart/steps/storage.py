@@ -4,28 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.feeds import charts, details
-from reelmart.feeds.charts import WEEKLY
+from reelmart.feeds.charts import WEEK_MODES, WEEKLY
 from reelmart.feeds.responses import is_accepted, was_answered
 from reelmart.models import queries as models
+from reelmart.operators.columns import union_all
 from reelmart.plans import chart_loads, detail_loads, refresh, tables
 from reelmart.plans.queries import staged_in_place
 from reelmart.sources.datasets import DataFolder
 from reelmart.sources.documents import DocumentFolder
 from reelmart.sources.jdbc import SqlWarehouse
 from reelmart.sources.snapshots import SnapshotFolder
-from reelmart.sources.warehouse import Warehouse
+from reelmart.sources.warehouse import TableSpec, Warehouse
 from reelmart.streaming import snapshots as landing
 
 
-def _full_week_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def _weekly_responses(spark: SparkSession, data_dir: str, week_mode: str) -> DataFrame:
     responses = DataFolder(spark, data_dir).read("weekly_responses")
-    return responses.where(F.col("week_gb") == WEEKLY.week_mode)
+    return responses.where(F.col("week_gb") == week_mode)
 
 
-def _weekly_snapshots(spark: SparkSession, data_dir: str) -> SnapshotFolder:
-    warehouse = Warehouse.scratch(spark)
-    chart_loads.publish_snapshots(warehouse, WEEKLY, _full_week_responses(spark, data_dir))
-    return chart_loads.snapshots_of(warehouse, WEEKLY)
+def _weekly_snapshots(spark: SparkSession, data_dir: str, week_mode: str) -> SnapshotFolder:
+    warehouse, feed = Warehouse.scratch(spark), WEEK_MODES[week_mode]
+    chart_loads.publish_snapshots(warehouse, feed, _weekly_responses(spark, data_dir, week_mode))
+    return chart_loads.snapshots_of(warehouse, feed)
 
 
 def _exported_documents(spark: SparkSession, data_dir: str) -> DocumentFolder:
@@ -34,22 +35,22 @@ def _exported_documents(spark: SparkSession, data_dir: str) -> DocumentFolder:
     return detail_loads.documents_of(warehouse)
 
 
-def csv_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the weekly CSV snapshots."""
-    return _weekly_snapshots(spark, data_dir).read()
+def csv_snapshot_write(spark: SparkSession, data_dir: str, week_mode: str = "0") -> DataFrame:
+    """The rows of one week mode's CSV snapshots, by default the full week's."""
+    return _weekly_snapshots(spark, data_dir, week_mode).read()
 
 
-def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dates that got a weekly snapshot, with the rows in each."""
-    rows = _weekly_snapshots(spark, data_dir).read()
+def snapshot_publish(spark: SparkSession, data_dir: str, week_mode: str = "0") -> DataFrame:
+    """The dates that got a snapshot in one week mode, by default the full week, and their rows."""
+    rows = _weekly_snapshots(spark, data_dir, week_mode).read()
     return rows.groupBy("load_dt").agg(F.count("*").alias("row_count"))
 
 
-def csv_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An empty raw weekly table after loading the weekly CSV snapshots into it."""
-    warehouse = Warehouse.scratch(spark)
-    chart_loads.load_weekly_responses(warehouse, _full_week_responses(spark, data_dir))
-    return warehouse.table(tables.raw_chart(WEEKLY)).read()
+def csv_bulk_load(spark: SparkSession, data_dir: str, week_mode: str = "0") -> DataFrame:
+    """One week mode's raw table, by default the full week's, after loading its CSV snapshots."""
+    warehouse, responses = Warehouse.scratch(spark), _weekly_responses(spark, data_dir, week_mode)
+    chart_loads.load_weekly_responses(warehouse, responses, week_mode=week_mode)
+    return warehouse.table(tables.raw_chart(WEEK_MODES[week_mode])).read()
 
 
 def json_document_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,18 +68,26 @@ def manifest_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensure_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A raw weekly table that was created, filled and opened again, which must keep its rows."""
-    warehouse = Warehouse.scratch(spark)
-    history = DataFolder(spark, data_dir).read("weekly_boxoffice")
-    chart_loads.import_history(warehouse, WEEKLY, history)
-    return warehouse.table(tables.raw_chart(WEEKLY)).read()
+    """The columns and rows of the three raw tables, once created, filled and opened again."""
+    folder, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
+
+    def ensured(spec: TableSpec) -> DataFrame:
+        warehouse.table(spec).append(folder.read(spec.name))
+        rows = warehouse.table(spec).read()
+        return rows.agg(
+            F.lit(spec.name).alias("table_name"),
+            F.lit(len(rows.columns)).alias("column_count"),
+            F.count("*").alias("row_count"),
+        )
+
+    return union_all(map(ensured, tables.RAW_TABLES))
 
 
-def replace_load_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw weekly table after the newest responses replaced their load dates, unchecked."""
+def replace_load_partition(spark: SparkSession, data_dir: str, week_mode: str = "0") -> DataFrame:
+    """The raw weekly table after one mode's responses, by default full weeks, replaced dates."""
     history = DataFolder(spark, data_dir).read("weekly_boxoffice")
     table = chart_loads.import_history(Warehouse.scratch(spark), WEEKLY, history)
-    responses = _full_week_responses(spark, data_dir)
+    responses = _weekly_responses(spark, data_dir, week_mode)
     judged = charts.drop_superseded(charts.judge_charts(responses, WEEKLY))
     table.replace_partitions(charts.chart_rows(judged.where(is_accepted()), WEEKLY))
     return table.read()

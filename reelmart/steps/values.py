@@ -11,7 +11,7 @@ from reelmart.models import marts
 from reelmart.models import queries as models
 from reelmart.schemas import DETAIL_LISTS, TEXT
 from reelmart.sources.datasets import DataFolder
-from reelmart.sources.service import chart_resource
+from reelmart.sources.service import chart_resource, resource
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -128,6 +128,12 @@ def truncate_to_width(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The path and query of every chart request that the runs make, in all week modes."""
+    """The request and the file name for each chart that the runs ask for and each charted movie."""
     requests = schedule.chart_requests(_read(spark, data_dir, "job_runs"), list(WEEK_MODES))
-    return requests.select("feed", "request_id", chart_resource().alias("resource"))
+    codes = charts.sightings(_read(spark, data_dir, "daily_responses")).select("movie_cd")
+    of_charts = requests.select(
+        "feed", chart_resource().alias("resource"), schedule.snapshot_key().alias("object_key")
+    )
+    return of_charts.union(
+        codes.distinct().select(F.lit("detail"), resource("detail"), schedule.document_key())
+    )

@@ -105,7 +105,7 @@ def keep_weekly_chart(warehouse: Warehouse, raw_stream: DataFrame) -> Table:
                 F.lit(batch_no).alias("batch_no"),
             )
         )
-        table.replace_partitions(merged.select("*", "latest.*"))
+        table.merge(merged.select("*", "latest.*"))
 
     drain(warehouse, LIVE_WEEKLY_CHART.name, current.weekly_versions(raw_stream), store)
     return table
@@ -128,8 +128,8 @@ def keep_genre_totals(warehouse: Warehouse, raw_stream: DataFrame, details: Data
         contenders = contributions.read_beside(arriving).unionByName(arriving)
         with cached(latest_per_key(contenders, current.DAILY_KEY, _CONTRIBUTION_ORDER)) as latest:
             other_days = unknown_in(totals.read(), latest, "dt")
-            totals.replace_partitions(other_days.unionByName(_by_genre(latest, details)))
-            contributions.replace_partitions(latest)
+            totals.merge(other_days.unionByName(_by_genre(latest, details)))
+            contributions.merge(latest)
 
     versions = current.daily_versions(raw_stream).select(*GENRE_CONTRIBUTIONS.schema.names)
     drain(warehouse, GENRE_TOTALS.name, versions, store)

@@ -42,17 +42,22 @@ def ingest_landed_files(warehouse: Warehouse, file_stream: DataFrame) -> Table:
     """Keep the records of each file's newest usable version. An unusable one erases nothing."""
     table, versions = warehouse.table(LANDED_ROWS), warehouse.table(LANDED_VERSIONS)
 
+    def versions_of(files: DataFrame) -> DataFrame:
+        return known_in(versions.read(), files, "object_key")
+
     def store(files: DataFrame, _: int) -> None:
         with cached(landed.checked_records(files)) as records:
-            versions.append_new(_judged(files, records), "file_id")
-            usable = versions.read().where(is_accepted())
-            # A new version may carry another date, so the dates of the earlier ones are redone too.
-            affected = known_in(usable, files, "object_key")
-            days = table.stored_partitions_of(affected.withColumnRenamed("target_dt", "load_dt"))
-            stored = unknown_in(table.read(days), files, "file_id")
-            candidates = stored.unionByName(records.select(*stored.columns))
-            newest = known_in(candidates, landed.newest_versions(usable), "file_id")
-            table.replace_partitions(newest, covering=days)
+            unlisted = unknown_in(_judged(files, records), versions_of(files), "file_id")
+            versions.append(unlisted.hint("rebalance"))
+            with cached(versions_of(files).where(is_accepted())) as rivals:
+                winners = landed.newest_versions(rivals)
+                beaten = unknown_in(rivals, winners, "file_id").select("file_id")
+                # A new version may carry another date, so its rivals' dates are redone too.
+                days = table.stored_partitions_of(rivals.withColumnRenamed("target_dt", "load_dt"))
+                leaving = beaten.union(files.select("file_id"))
+                staying = unknown_in(table.read(days), leaving, "file_id")
+                arriving = known_in(records, winners, "file_id").select(*staying.columns)
+                table.merge(staying.unionByName(arriving), covering=days)
 
     drain(warehouse, LANDED_ROWS.name, file_stream, store)
     return table

@@ -173,3 +173,44 @@ def test_jobs_say_what_they_lack(shell, monkeypatch, caplog):
     assert shell.run("refresh-marts") == 2
     assert commands.SERVICE_KEY_VARIABLE in caplog.text
     assert "spark.reelmart.jdbc.url" in caplog.text
+
+
+def test_details_stored_after_their_fact_rows_are_filled_in(shell):
+    lines = ["import-raw", "refresh-marts", "load-details", "extend-marts"]
+    assert [shell.run(line) for line in lines] == [0] * 4
+    assert shell.mart_values("fact_daily_movie_stats", "genre_nm") == [None]
+    assert shell.run("repair-fact") == 0
+    assert shell.mart_values("fact_daily_movie_stats", "genre_nm") == ["SF"]
+
+
+def test_a_refused_date_names_its_row_and_column(shell):
+    assert shell.run("load-daily") == 1
+    expected = [("2025-10-03", 1, "1", "movienm", "x" * 257, "too_long")]
+    assert shell.raw_values("daily_load_errors") == expected
+
+
+def test_a_chart_without_an_answer_fails_the_collection(shell, monkeypatch, caplog):
+    monkeypatch.setattr(commands, "HttpTransport", lambda *_: lambda *_: Answer(404, None))
+    # A key and an address made up for this test.
+    monkeypatch.setenv(commands.SERVICE_KEY_VARIABLE, "made-up-key")
+    assert shell.run("collect --date 2025-10-11 --service-url https://charts.invalid") == 1
+    assert "daily 20251011, weekly 20251011" in caplog.text
+
+
+def test_files_are_loaded_from_the_folders_that_they_land_in(shell, tmp_path):
+    bucket = tmp_path / "bucket"
+    listed = {"url": (bucket / "movie_details/7.json").as_uri(), "mandatory": True}
+    files = {
+        "daily/daily_20251004.csv": landed_file(1, "", "", csv_line("영화"))["file_text"],
+        "movie_details/7.json": '{"MOVIECD": 7}',
+        "movie_details/8.json": '{"movieCd": "8"}',
+        "manifests/latest.manifest": json.dumps({"entries": [listed]}),
+    }
+    for name, text in files.items():
+        (bucket / name).parent.mkdir(parents=True, exist_ok=True)
+        (bucket / name).write_text(text, encoding="utf-8-sig")
+    for command in ("load-files", "stream-files", "load-manifests"):
+        assert shell.run(f"{command} --data {bucket}") == 0
+    for table in ("daily_boxoffice", "daily_boxoffice_landed"):
+        assert shell.raw_values(table, "moviecd", "load_dt") == [("영화", "2025-10-04")]
+    assert shell.raw_values("movie_details", "moviecd") == ["7"]

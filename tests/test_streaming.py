@@ -20,7 +20,7 @@ STREAMS = [
     ("stream_daily_fact", ["daily_responses"], "fact_daily_live"),
     ("stream_weekly_chart", ["weekly_boxoffice"], "weekly_chart_live"),
     ("stream_genre_totals", ["daily_boxoffice"], "genre_contributions"),
-    ("stream_new_movie_queue", ["daily_responses", "detail_responses"], "new_movie_queue"),
+    ("stream_new_movie_queue", ["daily_responses", "detail_responses"], "new_movie_events"),
     (
         "stream_feed_health",
         ["daily_responses", "weekly_responses", "detail_responses"],
