@@ -36,6 +36,7 @@ def with_json_object(rows: DataFrame, name: str, text: str, schema: StructType)
     # The typed reader is fast. The few documents that it flags are read again, part by part.
     reread = _let(_only_document(text, "string"), "part", json_value.sql("part", schema))
     document = f"""CASE WHEN frame.misfit IS NOT NULL THEN {reread}
+        WHEN get(frame.documents, 1) IS NULL THEN NULL
         WHEN {_is_sealed(text, f"frame.documents.{_SEAL}")} THEN named_struct({fields})
     END"""
     # Going through an array of one parses each text once, however often the result is used.

@@ -2,42 +2,40 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.feeds.charts import sightings
 from reelmart.feeds.details import accepted_details
 from reelmart.feeds.responses import FIRST_ERROR_STATUS
-from reelmart.functions.numbers import or_zero
+from reelmart.functions.dates import local_date
+from reelmart.functions.numbers import at_least_zero, or_zero
 from reelmart.operators.columns import union_all
 from reelmart.operators.joins import known_in, lookup, unknown_in
-from reelmart.runtime import cached
+from reelmart.runtime import cached, materialize, release
 from reelmart.schemas import BIGINT, DOUBLE, FLAG, INSTANT, TEXT, struct
-from reelmart.sources.warehouse import Table, TableSpec, Warehouse
+from reelmart.sources.warehouse import Partitioning, Table, TableSpec, Warehouse
 from reelmart.streaming.runner import drain, drain_changes
 
 HEALTH_STATE_PARTITIONS = 4
 
-MOVIE_QUEUE = "new_movie_queue"
 
-# A row for each time that a movie's first sighting or first details turned out to be earlier.
-MOVIE_EVENTS = TableSpec(
-    "new_movie_events", struct(movie_cd=TEXT, first_seen_at=INSTANT, details_at=INSTANT)
-)
+def _day_of_entry() -> Column:
+    return local_date(F.least("first_seen_at", "details_at"), "UTC")
 
-# Details may arrive before a movie charts; until then it is not in the queue.
-_QUEUE_VIEW = """
-    CREATE OR REPLACE VIEW {queue} AS
-    SELECT *, details_at IS NULL AS is_pending,
-        CASE WHEN details_at IS NOT NULL
-            THEN greatest(unix_micros(details_at) - unix_micros(first_seen_at), 0) DIV 1000000
-        END AS wait_seconds
-    FROM (
-        SELECT movie_cd, min(first_seen_at) AS first_seen_at, min(details_at) AS details_at
-        FROM {events} GROUP BY movie_cd
-    )
-    WHERE first_seen_at IS NOT NULL
-"""
+
+# Details may arrive before a movie charts; until then its row has no first_seen_at.
+MOVIE_QUEUE = TableSpec(
+    "new_movie_queue",
+    struct(
+        movie_cd=TEXT,
+        first_seen_at=INSTANT,
+        details_at=INSTANT,
+        is_pending=FLAG,
+        wait_seconds=BIGINT,
+    ),
+    Partitioning("entered_on", _day_of_entry),
+)
 
 FEED_HEALTH = TableSpec(
     "feed_health",
@@ -58,29 +56,36 @@ def keep_movie_queue(
 ) -> DataFrame:
     """Match charting movies that are not stored with their details, and return the queue.
 
-    A batch appends only the movies whose times it changes. The queue is a view of those rows.
+    The queue is kept by the day on which a movie entered it, and a batch rewrites only the days
+    of the movies whose times it changes.
     """
-    table = warehouse.table(MOVIE_EVENTS)
+    table = warehouse.table(MOVIE_QUEUE)
     stored_codes = details.select(F.col("moviecd").alias("movie_cd"))
     seen = sightings(daily_stream).select("movie_cd", F.col("fetched_at").alias("first_seen_at"))
     described = accepted_details(detail_stream).select(
         "movie_cd", F.col("fetched_at").alias("details_at")
     )
-    moments = ("first_seen_at", "details_at")
+    is_pending = F.col("details_at").isNull()
+    waited = F.floor((F.unix_micros("details_at") - F.unix_micros("first_seen_at")) / 1_000_000)
+    waits = {"is_pending": is_pending, "wait_seconds": F.when(~is_pending, at_least_zero(waited))}
 
     def earliest(events: DataFrame) -> DataFrame:
-        return events.groupBy("movie_cd").agg(*(F.min(name).alias(name) for name in moments))
+        moments = [F.min(name).alias(name) for name in ("first_seen_at", "details_at")]
+        return events.groupBy("movie_cd").agg(*moments)
 
     def store(events: DataFrame, _: int) -> None:
         with cached(unknown_in(earliest(events), stored_codes, "movie_cd")) as arriving:
-            known = earliest(known_in(table.read(), arriving, "movie_cd"))
-            changed = earliest(known.unionByName(arriving)).subtract(known)
-            table.append(changed.hint("rebalance"))
-
-    drain(warehouse, MOVIE_EVENTS.name, union_all([seen, described], fill_missing=True), store)
-    queue = warehouse.raw_name(MOVIE_QUEUE)
-    warehouse.spark.sql(_QUEUE_VIEW.format(queue=queue, events=table.name))
-    return unknown_in(warehouse.spark.table(queue), stored_codes, "movie_cd")
+            known = known_in(table.read(), arriving, "movie_cd").select(*arriving.columns)
+            changed = materialize(earliest(known.unionByName(arriving)).subtract(known))
+        outdated = known_in(table.read(), changed, "movie_cd").select(*changed.columns)
+        days = table.stored_partitions_of(changed.unionByName(outdated))
+        others = unknown_in(table.read(days), changed, "movie_cd")
+        table.merge(others.unionByName(changed.withColumns(waits)), covering=days)
+        release(changed)
+
+    drain(warehouse, MOVIE_QUEUE.name, union_all([seen, described], fill_missing=True), store)
+    charted = table.read().where(F.col("first_seen_at").isNotNull())
+    return unknown_in(charted, stored_codes, "movie_cd")
 
 
 def keep_feed_health(warehouse: Warehouse, response_streams: Mapping[str, DataFrame]) -> Table:

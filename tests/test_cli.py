@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 import pytest
 
@@ -185,7 +185,7 @@ def test_details_stored_after_their_fact_rows_are_filled_in(shell):
 
 def test_a_refused_date_names_its_row_and_column(shell):
     assert shell.run("load-daily") == 1
-    expected = [("2025-10-03", 1, "1", "movienm", "x" * 257, "too_long")]
+    expected = [("2025-10-03", 1, "1", "movienm", "x" * 257, "too_long", date(2025, 10, 3))]
     assert shell.raw_values("daily_load_errors") == expected
 
 

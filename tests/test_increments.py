@@ -69,13 +69,13 @@ def test_the_queue_writes_only_movies_whose_times_changed(spark, warehouse, tmp_
         folder = DataFolder(spark, str(tmp_path))
         streams = map(folder.stream, ("daily_responses", "detail_responses"))
         monitors.keep_movie_queue(warehouse, *streams, frame(spark, "movie_details", movie("old")))
-        return warehouse.table(monitors.MOVIE_EVENTS).read()
+        return warehouse.table(monitors.MOVIE_QUEUE).read()
 
     _land(tmp_path, "detail_responses", detail_answer(1, "1", {"movieNm": "One"}))
     earlier_files = set(keep(daily_answer(1, "20251001", entry("1"), entry("2"))).inputFiles())
-    events = keep(daily_answer(2, "20251002", entry("1"), entry("3"), entry("old")))
-    assert values(events, "movie_cd") == ["1", "2", "3"]
-    assert earlier_files < set(events.inputFiles())
+    queue = keep(daily_answer(24 * 60, "20251002", entry("1"), entry("3"), entry("old")))
+    assert values(queue, "movie_cd") == ["1", "2", "3"]
+    assert earlier_files < set(queue.inputFiles())
 
 
 def test_a_kill_within_the_swap_of_a_merge_loses_no_rows(spark, warehouse, monkeypatch):
