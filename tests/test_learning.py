@@ -122,3 +122,14 @@ def test_models_with_nothing_to_learn_from_fall_back_on_no_change(spark):
     assert values(forecasts.next_day(chart, split_on), "predicted_next") == pytest.approx([10, 10])
     assert values(dropout.dropout_risk(chart, split_on), "dropped", "risk") == [(True, 0.5)]
     assert values(shapes.shape_clusters(chart), "share1", "cluster_no") == [(1.0, 0)]
+
+
+def test_shapes_that_differ_only_slightly_still_use_all_clusters(spark):
+    rows = [daily_row("last", "20251028")]
+    for number in range(300):
+        second_week = 2_000 * (number % 4) + number
+        rows.append(daily_row(str(number), "20251001", audicnt=1_000_000 - second_week))
+        rows.append(daily_row(str(number), "20251008", audicnt=second_week))
+    found = shapes.shape_clusters(current_daily(frame(spark, "daily_boxoffice", *rows)))
+    clusters = dict(values(found, "movie_cd", "cluster_no"))
+    assert clusters == {str(number): number % 4 for number in range(300)}
