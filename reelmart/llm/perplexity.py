@@ -19,6 +19,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,15 +53,21 @@ _BIGRAMS, _TRIGRAMS, _QUESTIONS = range(3)
 class _Lexicon:
     """The vocabulary, most frequent first, and over how many of the shards each id is spread."""
 
-    words: pa.Array
-    spreads: np.ndarray
+    words: Broadcast[pa.Array]
+    sent_spreads: Broadcast[np.ndarray]
     shards: int
     unlisted_words: int
 
+    @property
+    def spreads(self) -> np.ndarray:
+        """The number of shards of each id."""
+        return self.sent_spreads.value
+
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """The text, the two words before and the id of each word, and of each text's end."""
         text, numbers, forms = _words(texts)
-        ids = pc.add(pc.index_in(forms, self.words), _FIRST_WORD).fill_null(_UNKNOWN).to_numpy()
+        listed = pc.index_in(forms, self.words.value)
+        ids = pc.add(listed, _FIRST_WORD).fill_null(_UNKNOWN).to_numpy()
         sizes = np.bincount(text, minlength=len(texts))
         padded = np.full(len(text) + 2 * len(texts) + 1, _EDGE, np.int64)
         starts = offsets_of(sizes + 2)[:-1] + 2
@@ -83,7 +90,7 @@ class LanguageModel:
     bigrams: DataFrame
     trigram_discounts: np.ndarray
     bigram_discounts: np.ndarray
-    word_probabilities: np.ndarray
+    word_probabilities: Broadcast[np.ndarray]
     shard_shares: np.ndarray
 
 
@@ -113,7 +120,7 @@ def train_language_model(
         bigrams,
         discounts(totals["trigram_count"][1:5]),
         discounts(totals["bigram_count"][1:5]),
-        unigrams.interpolate(ids, 1 / len(ids)),
+        trusted.sparkSession.sparkContext.broadcast(unigrams.interpolate(ids, 1 / len(ids))),
         (totals["shard"] + 1) / (totals["shard"] + 1).sum(),
     )
 
@@ -220,7 +227,8 @@ def _lexicon(texts: DataFrame, max_vocabulary: int, shard_words: int) -> _Lexico
     shards = max(_FEWEST_SHARDS, math.ceil(total / shard_words))
     # No word is to fill more than a quarter of any shard.
     spreads = np.minimum(4 * shards * uses // max(total, 1) + 1, shards).astype(np.int32)
-    return _Lexicon(listed["word"].combine_chunks(), spreads, shards, distinct - len(listed))
+    send, words = texts.sparkSession.sparkContext.broadcast, listed["word"].combine_chunks()
+    return _Lexicon(send(words), send(spreads), shards, distinct - len(listed))
 
 
 def _block_rows(shards: Iterable[int], blocks: Iterable[bytes]) -> pa.RecordBatch:
@@ -365,7 +373,7 @@ def _answers(blocks: DataFrame, model: LanguageModel) -> DataFrame:
         key_gaps, cell_gaps, far, word = unpack(block)
         near, asker = np.divmod(cell_gaps.cumsum(), len(key_gaps))
         contexts = {_BIGRAMS: near, _TRIGRAMS: near << WORD_BITS | far}
-        probability = word_probabilities[word]
+        probability = word_probabilities.value[word]
         for kind, order in orders.items():
             probability = order.interpolate(contexts[kind] << WORD_BITS | word, probability)
         nats = unknown_cost * (word == _UNKNOWN) - np.log(probability)
