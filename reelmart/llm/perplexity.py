@@ -148,7 +148,7 @@ def perplexities(
         blocks = counts.union(questions).repartitionById(int(copies.sum()), "shard")
         answers = _answers(blocks.sortWithinPartitions("shard", "kind"), model)
         with freeing_shuffles(documents.sparkSession):
-            return materialize(answers.groupBy("key").sum("surprise", "events"))
+            return materialize(_added_up(answers).groupBy("key").sum("surprise", "events"))
 
     sums = reduce(DataFrame.union, map(sums_of, range(waves)))
     described = documents.select(filled_id().alias("key"), "doc_id", "lang")
@@ -356,7 +356,8 @@ def _questions(texts: DataFrame, lexicon: _Lexicon, copies: np.ndarray) -> DataF
                 cells = near[places] * len(askers) + asker
                 order = np.argsort(cells)
                 gaps, places = np.diff(cells[order], prepend=0), places[order]
-                block = pack(np.diff(keys[askers], prepend=0), gaps, far[places], word[places])
+                key_gaps = np.diff(keys[askers], prepend=0)
+                block = pack(np.array([draw]), key_gaps, gaps, far[places], word[places])
                 blocks[firsts[shard] + draw % copies[shard]] = block
             yield _block_rows(blocks, blocks.values())
 
@@ -364,13 +365,13 @@ def _questions(texts: DataFrame, lexicon: _Lexicon, copies: np.ndarray) -> DataF
 
 
 def _answers(blocks: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each shard's sum of negative log probabilities for each document, and their number."""
+    """A block for each one asked, with the sum and number of each document's log probabilities."""
     discount = {_BIGRAMS: model.bigram_discounts, _TRIGRAMS: model.trigram_discounts}
     word_probabilities = model.word_probabilities
     unknown_cost = math.log1p(model.lexicon.unlisted_words)
 
     def answer(block: bytes, orders: dict[int, Order]) -> pa.RecordBatch:
-        key_gaps, cell_gaps, far, word = unpack(block)
+        portion, key_gaps, cell_gaps, far, word = unpack(block)
         near, asker = np.divmod(cell_gaps.cumsum(), len(key_gaps))
         contexts = {_BIGRAMS: near, _TRIGRAMS: near << WORD_BITS | far}
         probability = word_probabilities.value[word]
@@ -378,9 +379,8 @@ def _answers(blocks: DataFrame, model: LanguageModel) -> DataFrame:
             probability = order.interpolate(contexts[kind] << WORD_BITS | word, probability)
         nats = unknown_cost * (word == _UNKNOWN) - np.log(probability)
         surprise = np.bincount(asker, np.rint(nats * _UNITS_PER_NAT)).astype(np.int64)
-        return pa.record_batch(
-            {"key": key_gaps.cumsum(), "surprise": surprise, "events": np.bincount(asker)}
-        )
+        sums = pack(key_gaps, surprise, np.bincount(asker))
+        return pa.record_batch({"portion": portion, "block": [sums]})
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in groupby(rows_of(batches), itemgetter(0)):
@@ -391,4 +391,18 @@ def _answers(blocks: DataFrame, model: LanguageModel) -> DataFrame:
                 else:
                     orders[kind] = Order(*_unpack_counts(block), discount[kind])
 
-    return blocks.mapInArrow(join, "key long, surprise long, events long")
+    return blocks.mapInArrow(join, "portion long, block binary")
+
+
+def _added_up(answers: DataFrame) -> DataFrame:
+    """The answers of all shards to each portion of texts, as a row for each of its documents."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in groupby(rows_of(batches), itemgetter(0)):
+            key_gaps, surprises, events = zip(*(unpack(block) for _, block in rows))
+            keys = [gaps.cumsum() for gaps in key_gaps]
+            columns = [*summed(zip(keys, surprises)), summed(zip(keys, events))[1]]
+            yield pa.record_batch(columns, ["key", "surprise", "events"])
+
+    gathered = answers.repartition("portion").sortWithinPartitions("portion")
+    return gathered.mapInArrow(add, "key long, surprise long, events long")
