@@ -7,6 +7,7 @@ from the forward-backward marginals of its words, calibrated on the document lab
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ THRESHOLD = 0.5
 
 _SPANS = "array<struct<start: long, end: long>>"
 _PORTION_BYTES = 1 << 18
-_COUNTED_BYTES = 1 << 21
+_PORTIONS_PER_COUNT = 8
 _WINDOW_WORDS = 16
 # A window with a marked word is this many times likelier to be learnt from than another.
 _MARKED_PREFERENCE = 16
@@ -64,9 +65,11 @@ def train_toxicity(
     )
     texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     examples = materialize(texts.select(valid_text().alias("text"), "toxic").distinct())
-    tagger = train_tagger(mark_spans(examples), max_windows)
+    # Stored, because two Python steps in one stage would double each executor's workers.
+    marked = materialize(mark_spans(examples))
+    tagger = train_tagger(marked, max_windows)
     model = ToxicityModel(tagger, _calibrated(tagger, examples, max_documents))
-    release(examples)
+    release(examples, marked)
     return model
 
 
@@ -120,9 +123,9 @@ def train_tagger(marked: DataFrame, max_windows: int = MAX_WINDOWS) -> Tagger:
     return fit_tagger(words, is_marked, penalty=0.3, iterations=30)
 
 
-def _words_of(batches: Iterator[pa.Array], limit: int = _PORTION_BYTES) -> Iterator[Words]:
+def _words_of(batches: Iterator[pa.Array]) -> Iterator[Words]:
     for texts in batches:
-        for portion in text_portions(texts, limit):
+        for portion in text_portions(texts, _PORTION_BYTES):
             yield Words(texts[portion].to_pylist())
 
 
@@ -135,8 +138,9 @@ def _form_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             forms = np.stack(words.forms()).view(np.int64)
             for form in forms:
                 yield pa.record_batch([form, *words.neighbours(forms[0]), 0 * form], names)
-        for words in _words_of([batch["text"].filter(~is_toxic)], _COUNTED_BYTES):
-            form, count = np.unique(np.stack(words.forms()).view(np.int64), return_counts=True)
+        clean = (np.stack(words.forms()) for words in _words_of([batch["text"].filter(~is_toxic)]))
+        for forms in batched(clean, _PORTIONS_PER_COUNT):
+            form, count = np.unique(np.hstack(forms).view(np.int64), return_counts=True)
             yield pa.record_batch([form, 0 * form, 0 * form, count], names)
 
 
