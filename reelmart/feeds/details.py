@@ -9,7 +9,7 @@ from reelmart.functions.text import cut_to_width
 from reelmart.operators.columns import with_computed_once
 from reelmart.operators.joins import lookup
 from reelmart.operators.latest import latest_per_key
-from reelmart.schemas import DETAIL_LISTS, DETAIL_RECORD, DETAIL_WIDTHS, TEXT, struct
+from reelmart.schemas import DETAIL_LISTS, DETAIL_RECORD, DETAIL_WIDTHS, struct
 from reelmart.sources.json_text import json_part, json_value, with_json_members, with_json_object
 
 LEAD_ACTORS = 10
