@@ -4,7 +4,7 @@ Pairing all items of a link would be quadratic where one link has a large share
 rare links are paired. The other traits of an item, called common here, make up its profile. Among
 items that share equally many traits with a given one, the most similar are those with the fewest
 traits. So the few smallest items of a profile, or of any set of common traits, can stand in for all
-the others, and the work grows with the number of profiles rather than with pairs of items.
+the others. :mod:`reelmart.operators.subset_search` finds the sets that profiles share.
 
 An item travels as an ``entry``: a struct of its size and its name, which sorts in that order.
 """
@@ -12,16 +12,16 @@ An item travels as an ``entry``: a struct of its size and its name, which sorts
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import fan_out, lookup
+from reelmart.operators.joins import fan_out, known_in, lookup
 from reelmart.operators.latest import top_per_key
-from reelmart.operators.sets import SUBSET_KEY, fingerprint, with_subsets
+from reelmart.operators.sets import fingerprint
+from reelmart.operators.subset_search import SUBSET_KEY, search_subsets
 from reelmart.runtime import materialize
 
 # A link with up to this many items is rare. The limit only chooses between two exact methods.
 RARE_LINK_ITEMS = 64
 
 _LIMIT_LEEWAY = 4
-_WIDEST_INDEXED_PROFILE = 18
 
 
 def nearest_neighbours(
@@ -88,8 +88,12 @@ def _with_common_overlap(pairs: DataFrame, common: DataFrame) -> DataFrame:
         .groupBy("a", "b")
         .agg((F.max("shared") + F.count("hit")).alias("shared"))
     )
+    return _both_ways(counted)
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
     swapped = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    return counted.select(F.inline(F.array(F.struct("a", "b"), swapped)), "shared")
+    return pairs.select(F.inline(F.array(F.struct("a", "b"), swapped)), "shared")
 
 
 def _through_rare_links(rare: DataFrame, items: DataFrame, common: DataFrame) -> DataFrame:
@@ -119,8 +123,8 @@ def _stand_in() -> Column:
 def _through_common_links(items: DataFrame, common: DataFrame, count: int) -> DataFrame:
     """For each item and number of shared common traits, the ``count`` smallest items with as many.
 
-    A profile is matched through its subsets or against the profiles that it is linked to,
-    whichever makes fewer rows.
+    A profile is matched through its subsets, or against the profiles that it is linked to where
+    that makes fewer rows.
     """
     items = materialize(items.select("entry", "profile"))
     profiles = materialize(_smallest(items, ["profile"], count))
@@ -130,19 +134,17 @@ def _through_common_links(items: DataFrame, common: DataFrame, count: int) -> Da
         model["item"].alias("item"),
         model.withField("profile", F.col("profile")).alias("model"),
     )
-    profile_traits = common.join(models, "item")
-    profiles_per_link = profile_traits.where("is_link").groupBy("trait").count()
-    width = F.count("*")
-    is_indexed = (width <= _WIDEST_INDEXED_PROFILE) & (F.pow(2, width) <= F.sum("count"))
-    methods = (
-        lookup(profile_traits, profiles_per_link, "trait")
-        .groupBy("profile")
-        .agg(is_indexed.alias("is_indexed"))
-    )
-    profile_traits = materialize(lookup(profile_traits, methods, "profile"))
-
-    offers = _offers_by_subset(profile_traits.where("is_indexed"), profiles, count).unionByName(
-        _offers_by_comparison(profile_traits.where("is_link"), profiles, common)
+    profile_traits = materialize(common.join(models, "item"))
+    subsets = search_subsets(profile_traits.select("profile", "trait", "is_link"))
+
+    with_itself = profile_traits.groupBy("profile").count().select("profile", "profile", "count")
+    compared = _compared(subsets.given_up, profile_traits.where("is_link"), common)
+    overlaps = _both_ways(subsets.pairs).union(with_itself).union(compared)
+    offers = (
+        lookup(overlaps, profiles.toDF("b", "stand_ins"), "b")
+        .select(F.col("a").alias("profile"), "shared", _stand_in())
+        .unionByName(_offers_of_crowds(subsets.crowds, profiles, count))
+        .distinct()
     )
     best = _smallest(offers, ["profile", "shared"], count)
     return (
@@ -152,33 +154,20 @@ def _through_common_links(items: DataFrame, common: DataFrame, count: int) -> Da
     )
 
 
-def _offers_by_subset(profile_traits: DataFrame, profiles: DataFrame, count: int) -> DataFrame:
-    """Offer each profile the smallest holders of every subset of its traits that has a link."""
-    links_first = F.sort_array(F.collect_list(F.struct("is_link", "trait")), asc=False)
-    listed = profile_traits.groupBy("profile").agg(
-        links_first["trait"].alias("traits"), F.count_if("is_link").cast("int").alias("links")
-    )
-    subsets = (
-        with_subsets(listed.join(profiles, "profile"), "traits", _WIDEST_INDEXED_PROFILE)
-        .where("mask & (shiftleft(1, links) - 1) != 0")
-        .select("profile", "stand_ins", *SUBSET_KEY, F.bit_count("mask").alias("shared"))
-    )
-    holders = _smallest(subsets.select(*SUBSET_KEY, _stand_in()), SUBSET_KEY, count)
-    # Most subsets have a single holder, which could be offered only to itself.
-    shared_subsets = holders.where(F.size("stand_ins") > 1)
-    offered = lookup(subsets.drop("stand_ins"), shared_subsets, SUBSET_KEY, "inner")
-    return offered.select("profile", "shared", _stand_in()).distinct()
+def _offers_of_crowds(crowds: DataFrame, profiles: DataFrame, count: int) -> DataFrame:
+    """Offer each holder of a crowded subset the smallest items that hold it."""
+    entries = lookup(crowds, profiles, "profile").select(*SUBSET_KEY, _stand_in())
+    offered = lookup(crowds, _smallest(entries, SUBSET_KEY, count), SUBSET_KEY)
+    return offered.select("profile", "shared", _stand_in())
 
 
-def _offers_by_comparison(links: DataFrame, profiles: DataFrame, common: DataFrame) -> DataFrame:
-    """Offer each other's smallest items to any two linked profiles of which one is not indexed."""
-    unindexed = links.where(~F.col("is_indexed")).select("trait", "model")
-    linked = fan_out(unindexed, links.select("trait", F.col("model").alias("other")), "trait")
+def _compared(chosen: DataFrame, links: DataFrame, common: DataFrame) -> DataFrame:
+    """What the ``chosen`` profiles have ``shared`` with each one that is linked, both ways."""
+    own_links = known_in(links, chosen, "profile").select("trait", "model")
+    linked = fan_out(own_links, links.select("trait", F.col("model").alias("other")), "trait")
     pairs = linked.select(
         F.least("model", "other").alias("a"),
         F.greatest("model", "other").alias("b"),
         F.lit(0).alias("shared"),
     )
-    overlaps = _with_common_overlap(pairs.distinct(), common)
-    offered = lookup(overlaps.withColumn("profile", F.col("b.profile")), profiles, "profile")
-    return offered.select("a.profile", "shared", _stand_in()).distinct()
+    return _with_common_overlap(pairs.distinct(), common).select("a.profile", "b.profile", "shared")

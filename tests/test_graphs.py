@@ -121,7 +121,17 @@ def _trait_sets(seed: int) -> dict[str, set[str]]:
 
 @pytest.mark.parametrize(("seed", "rare_link_items"), [(1, 0), (2, 4), (3, 30), (4, 1_000)])
 def test_nearest_neighbours_equal_those_of_all_pairs(spark, seed, rare_link_items):
-    items = _trait_sets(seed)
+    _assert_exact_neighbours(spark, _trait_sets(seed), rare_link_items)
+
+
+def test_nearest_neighbours_of_wide_and_nearly_equal_casts(spark):
+    dice, people = random.Random(5), [f"p{n}" for n in range(200)]
+    drawn = {f"drawn {n}": {*dice.sample(people, 20), f"t{n % 9}"} for n in range(150)}
+    sequels = {f"sequel {n}": set(people[:30]) - {people[n]} for n in range(25)}
+    _assert_exact_neighbours(spark, drawn | sequels, 4)
+
+
+def _assert_exact_neighbours(spark, items: dict[str, set[str]], rare_link_items: int) -> None:
     expected = []
     for item, own in sorted(items.items()):
         scored = [
