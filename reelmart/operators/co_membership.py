@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.numbers import or_zero
 from reelmart.operators.joins import MOST_HOT_KEYS, every_salt, lookup, one_salt
 from reelmart.operators.sets import fingerprint
-from reelmart.runtime import materialize
+from reelmart.runtime import materialize, release
 
 # Groups up to this size have their ties listed, which costs at most this many rows per membership.
 LISTED_GROUP_SIZE = 64
@@ -166,9 +166,12 @@ def page_rank(
 
     even_score = 1 / max(members.count(), 1)
     damped = (1 - damping) * even_score + damping * F.col("value")
-    scores = members.select("node", F.lit(even_score).alias("value"))
+    stored = scores = members.select("node", F.lit(even_score).alias("value"))
     for iteration in range(1, iterations + 1):
         scores = drawing.carry(paying.carry(scores)).withColumn("value", damped)
-        if iteration % _ITERATIONS_PER_PLAN == 0:
+        if iteration % _ITERATIONS_PER_PLAN == 0 or iteration == iterations:
             scores = materialize(scores)
+            release(stored)
+            stored = scores
+    release(links)
     return members.join(scores, "node").select("member", "strength", F.col("value").alias("score"))
