@@ -4,7 +4,7 @@ The rows hold ties, nulls, zero divisors, a day that was never loaded, and the t
 to 202601.
 """
 
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
@@ -250,3 +250,33 @@ def test_a_spike_is_measured_against_exactly_seven_days(spark, tmp_path):
     folder = awkward.write_folder(tmp_path, {"daily_boxoffice": rows})
     found = catalogue.queries()["audience_spikes"](spark, folder)
     assert values(found) == [(date(2026, 1, 9), "S", 20, 5, 10, 2.0)]
+
+
+def test_freshness_counts_from_the_last_day_completed_in_seoul(spark, tmp_path):
+    midnight = datetime(2026, 2, 10, 15, tzinfo=UTC)
+    ends = {
+        "daily_extract": None,
+        "weekly_load": midnight - timedelta(microseconds=1),
+        "detail_load": midnight + timedelta(30),
+    }
+    runs = [
+        {"run_id": n, "job_name": job, "execution_date": midnight, "data_interval_end": end}
+        for n, (job, end) in enumerate(ends.items())
+    ]
+    folder = awkward.write_folder(tmp_path, {**INPUTS, "job_runs": runs})
+    assert values(catalogue.queries()["source_freshness"](spark, folder)) == [
+        ("daily", J2, RESTATED, date(2026, 2, 10), 2),
+        ("weekly", date(2026, 1, 12), date(2025, 10, 5), date(2026, 2, 9), 127),
+    ]
+
+
+def test_only_the_missing_week_is_added_up_from_its_days(spark, tmp_path):
+    loaded = [_week("A", "202552", 1, 150, 1500)]
+    folder = awkward.write_folder(tmp_path, {**INPUTS, "weekly_boxoffice": loaded})
+    found = catalogue.queries()["weekly_chart_from_daily"](spark, folder)
+    figures = ("rank", "chart_days", "audi_cnt", "sales_amt", "show_cnt")
+    assert values(found, "year_week_time", "movie_cd", *figures) == [
+        ("202601", "A", 1, 1, 30, 600, 3),
+        ("202601", "B", 1, 2, 30, 1600, 5),
+        ("202601", "C", 3, 1, 0, -100, 0),
+    ]
