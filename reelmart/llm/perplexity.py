@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.arrays import offsets_of, pack, ranges, rows_of, runs, text_portions, unpack
 from reelmart.llm.kneser_ney import WORD_BITS, WORD_MASK, Order, discounts, summed
 from reelmart.llm.rows import filled_id, text_or_empty, valid_text
+from reelmart.llm.sampling import least_rows
 from reelmart.operators.joins import lookup
 from reelmart.runtime import freeing_shuffles, materialize, release
 
@@ -219,7 +220,7 @@ def _lexicon(texts: DataFrame, max_vocabulary: int, shard_words: int) -> _Lexico
     counted = texts.mapInArrow(count, "word string, uses long")
     counts = materialize(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
     distinct, total = counts.select(F.count("*"), F.coalesce(F.sum("uses"), F.lit(0))).first()
-    listed = counts.orderBy(F.desc("uses"), "word").limit(max_vocabulary).toArrow()
+    listed = least_rows(counts, max_vocabulary, 1 / F.col("uses"), "word").toArrow()
     release(counts)
 
     uses = listed["uses"].to_numpy()
