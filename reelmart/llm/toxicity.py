@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.arrays import lists_of, ranges, struct_of, text_portions
 from reelmart.llm.crf import Tagger, Words, fit_tagger, minimise
 from reelmart.llm.rows import valid_text
+from reelmart.llm.sampling import least_rows, luck_of
 from reelmart.runtime import materialize, release
 
 MAX_DOCUMENTS = 20_000
@@ -55,14 +56,13 @@ def train_toxicity(
     ignored, and an id that is labelled both ways is toxic. A model that saw no toxic document
     scores every text below the threshold.
     """
-    drawn = (
+    verdicts = (
         labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_documents)
     )
+    drawn = least_rows(verdicts, max_documents, luck_of("doc_id"), "doc_id")
     texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     examples = materialize(texts.select(valid_text().alias("text"), "toxic").distinct())
     # Stored, because two Python steps in one stage would double each executor's workers.
