@@ -33,6 +33,7 @@ from reelmart.llm.arrays import (
     utf8_bytes,
 )
 from reelmart.llm.rows import filled_id, text_or_empty
+from reelmart.llm.sampling import least_rows
 from reelmart.llm.suffixes import (
     ANCHOR_BYTES,
     DOCUMENT,
@@ -44,7 +45,7 @@ from reelmart.llm.suffixes import (
     may_be_shared,
 )
 from reelmart.operators.joins import lookup
-from reelmart.runtime import freeing_shuffles, materialize
+from reelmart.runtime import freeing_shuffles, materialize, release
 
 MIN_LENGTH = 50
 BUCKET_BYTES = 1 << 22
@@ -125,8 +126,9 @@ def _sample(texts: DataFrame, suffixes: Suffixes, spacing: float) -> tuple[np.nd
                 cells = pa.array([row.tobytes() for row in rows], pa.binary())
                 yield pa.record_batch({"luck": dice.random(len(rows)), "row": cells})
 
-    drawn = texts.drop("doc_id").mapInArrow(draw, "luck double, row binary")
-    sample = drawn.orderBy("luck").limit(_MOST_SAMPLES).toArrow()
+    drawn = materialize(texts.drop("doc_id").mapInArrow(draw, "luck double, row binary"))
+    sample = least_rows(drawn, _MOST_SAMPLES, F.col("luck")).toArrow()
+    release(drawn)
     rows = np.frombuffer(b"".join(sample["row"].to_pylist()), np.int64).reshape(-1, suffixes.words)
     share = sample["luck"].to_numpy().max() if len(sample) == _MOST_SAMPLES else 1.0
     return rows[np.argsort(as_strings(rows))], spacing / share
