@@ -29,6 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelmart.llm.arrays import text_portions
 from reelmart.llm.rows import filled_id, text_or_empty, valid_text
+from reelmart.llm.sampling import least_rows
 from reelmart.operators.joins import lookup
 from reelmart.runtime import materialize, release
 from reelmart.sources.paths import absolute_path, make_folder, path_exists, rename_path
@@ -171,7 +172,7 @@ def _sharding(index: DataFrame, shard_bytes: int) -> tuple[int, Column]:
     total = index.select(F.sum(weight)).first()[0] or 0
     shards = min(total // shard_bytes + 1, _MOST_SHARDS)
     luck = F.shiftrightunsigned(F.xxhash64("key"), 1) / weight
-    drawn = index.orderBy(luck, "key").limit(shards * _SAMPLES_PER_SHARD).select("key").toArrow()
+    drawn = least_rows(index, shards * _SAMPLES_PER_SHARD, luck, "key").select("key").toArrow()
     sample = np.sort(np.array(drawn["key"].to_pylist(), "S32"))
     shards = max(min(shards, len(sample)), 1)
     boundaries = sample[np.arange(1, shards) * len(sample) // shards]
