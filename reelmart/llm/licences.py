@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.licence_notices import FAMILIES, UNKNOWN, Family, templates
 from reelmart.llm.rows import literal_table, text_or_empty
+from reelmart.llm.sampling import least_rows, luck_of
 from reelmart.operators.joins import lookup
 from reelmart.runtime import materialize, release
 
@@ -62,7 +63,7 @@ def train_licence_model(
         for text in templates(family)
     ]
     notices = literal_table(spark, wordings, "label int, text string")
-    drawn = _paragraphs(documents).orderBy(F.xxhash64(*_PARAGRAPH)).limit(max_paragraphs)
+    drawn = least_rows(_paragraphs(documents), max_paragraphs, luck_of(*_PARAGRAPH), *_PARAGRAPH)
     ordinary = drawn.where(~F.col("text").rlike(_LEGAL_WORDS))
     ordinary = materialize(ordinary.select(_terms(_words()).alias("terms")))
 
