@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import count, pairwise
 from pathlib import Path
 
@@ -39,9 +40,10 @@ def token_pieces(
     """
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = path.read_text(encoding="utf-8")
+    ranks = _merge_ranks(json.loads(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(definition)
+        encode = _encoder(definition, ranks)
         for batch in batches:
             for portion in text_portions(batch["text"], _PORTION_BYTES):
                 encoded = [encode(text) for text in batch["text"][portion].to_pylist()]
@@ -71,23 +73,27 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
     )
 
 
-def _encoder(definition: str) -> Callable[[str], np.ndarray]:
+def _encoder(definition: str, ranks: dict[bytes, int] | None) -> Callable[[str], np.ndarray]:
     """A function that gives the ids of a text under a tokenizer's JSON ``definition``.
 
-    Where it is plain byte-level BPE, tiktoken gives the same ids several times faster. It is not
-    given texts with a very long word or gap, on which it is slow or runs out of stack.
+    Where it has :func:`_merge_ranks`, tiktoken gives the same ids several times faster. It is not
+    given texts with a very long word or gap, on which it is slow or runs out of stack. Only a task
+    that meets such a text builds the general tokenizer too.
     """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    ranks = _merge_ranks(json.loads(definition))
     quick = ranks and Encoding("own", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
 
+    @cache
+    def general() -> Tokenizer:
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def encode(text: str) -> np.ndarray:
         if quick and not _has_long_run(text):
             return np.array(quick.encode_ordinary(text), np.uint32)
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(general().encode(text, add_special_tokens=False).ids, np.uint32)
 
     return encode
 
