@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Doubles span about 2,100 doublings, which bounds the histogram at 17,000 levels.
 _LEVELS_PER_DOUBLING = 8
+_PIVOT_CANDIDATES = 4_096
 
 
 def luck_of(*columns: str) -> Column:
@@ -18,17 +19,34 @@ def least_rows(rows: DataFrame, count: int, draw: Column, *ties: str) -> DataFra
     """The first ``count`` rows by ``draw``, which is neither null nor negative, then by ``ties``.
 
     ``orderBy`` and ``limit`` alone would send ``count`` rows from every partition to one task. Here
-    only the :func:`shortlist` goes there. ``rows`` is read twice.
+    only the :func:`shortlist` goes there. ``rows`` is read twice, or more if many draws tie.
     """
-    return shortlist(rows, count, draw).orderBy(draw, *ties).limit(count)
+    return shortlist(rows, count, draw, *ties).orderBy(draw, *ties).limit(count)
 
 
-def shortlist(rows: DataFrame, count: int, draw: Column) -> DataFrame:
-    """The ``count`` rows with the least ``draw``, and some whose draw is under a tenth higher."""
+def shortlist(rows: DataFrame, count: int, draw: Column, *ties: str) -> DataFrame:
+    """The :func:`least_rows`, and some whose draw is under a tenth higher."""
     level = F.floor(_LEVELS_PER_DOUBLING * F.log2(draw + sys.float_info.min))
-    missing = count
+    listed = 0
     for last_level, size in sorted(rows.groupBy(level).count().collect()):
-        missing -= size
-        if missing <= 0:
-            return rows.where(level <= last_level)
+        listed += size
+        if listed >= count:
+            return _narrowed(rows.where(level <= last_level), listed, count, F.struct(draw, *ties))
+    return rows
+
+
+def _narrowed(rows: DataFrame, size: int, count: int, order: Column) -> DataFrame:
+    """Cut ``size`` rows off at sampled pivots, for as long as the first ``count`` stay among them.
+
+    Chance decides only how many other rows remain. Rows that are equal in ``order`` stay together.
+    """
+    while size > 2 * count + _PIVOT_CANDIDATES:
+        share = _PIVOT_CANDIDATES / size
+        candidates = rows.select(order.alias("order")).sample(share, seed=size)
+        firsts = candidates.orderBy("order").take(int(1.25 * count * share) + 32)
+        pivot = F.struct(*map(F.lit, firsts[-1].order)).cast(candidates.schema["order"].dataType)
+        fewer = rows.where(order <= pivot)
+        if not count <= (left := fewer.count()) < size:
+            break
+        rows, size = fewer, left
     return rows

@@ -18,3 +18,14 @@ def test_the_least_rows_are_those_of_a_sort(spark, size, count, draw):
 def test_the_shortlist_does_not_grow_with_the_table(spark, size):
     rows = spark.range(size, numPartitions=8)
     assert 1_000 <= shortlist(rows, 1_000, luck_of("id")).count() < 1_200
+
+
+def test_tied_draws_do_not_all_reach_the_shortlist(spark):
+    rows = spark.range(300_000, numPartitions=8).selectExpr("string(nullif(id, 7)) AS word")
+    assert 100 <= shortlist(rows, 100, F.lit(1.0), "word").count() < 5_000
+    assert least_rows(rows, 100, F.lit(1.0), "word").collect() == rows.orderBy("word").take(100)
+
+
+def test_one_row_that_is_repeated_throughout_fills_the_sample(spark):
+    rows = spark.range(20_000, numPartitions=4).selectExpr("id * 0 AS id")
+    assert least_rows(rows, 3, luck_of("id"), "id").collect() == [(0,)] * 3
