@@ -44,21 +44,22 @@ def search_subsets(profile_traits: DataFrame, few_holders: int = FEW_HOLDERS) ->
     if it is too wide to list. The caller has to compare it with those directly.
     """
     widths = profile_traits.groupBy("profile").count()
-    given_up = [widths.where(F.col("count") > _WIDEST_LISTED_PROFILE).select("profile")]
-    listed = _listed(lookup(profile_traits, given_up[0], "profile", "left_anti"))
+    too_wide = widths.where(F.col("count") > _WIDEST_LISTED_PROFILE).select("profile")
+    listed = _listed(lookup(profile_traits, too_wide, "profile", "left_anti"))
 
     seeds = {half: F.lit(seed) for seed, half in enumerate(SUBSET_KEY)}
     growing = listed.withColumns({**seeds, "used": F.lit(0), "left": F.col("links")})
     steps: list[DataFrame] = []
-    searched = listed
+    searched = accounts = listed.select("profile", "traits", "budget")
     while not steps or not searched.isEmpty():
         steps.append(_grown(growing).withColumn("shared", F.lit(len(steps) + 1)))
         crowded = steps[-1].where((F.col("holders") > few_holders) & (F.col("left") > 0))
         costs = crowded.groupBy("profile").agg(F.sum("left").alias("cost"))
         charged = searched.join(costs, "profile")
-        charged = materialize(charged.selectExpr("profile", "traits", "budget - cost AS budget"))
-        given_up.append(charged.where("budget < 0").select("profile"))
-        searched = charged.where("budget >= 0")
+        charged = charged.selectExpr("profile", "traits", "budget - cost AS budget")
+        previous, accounts = accounts, materialize(charged.union(accounts.where("budget < 0")))
+        release(previous)
+        searched = accounts.where("budget >= 0")
         growing = lookup(crowded, searched, "profile", "inner")
 
     held = reduce(DataFrame.union, steps)
@@ -66,7 +67,7 @@ def search_subsets(profile_traits: DataFrame, few_holders: int = FEW_HOLDERS) ->
     return SharedSubsets(
         held.where(is_crowded).select("profile", *SUBSET_KEY, "shared", "left"),
         _paired(held.where(~is_crowded), listed),
-        reduce(DataFrame.union, given_up),
+        too_wide.union(accounts.where("budget < 0").select("profile")),
     )
 
 
