@@ -1,5 +1,6 @@
 """The chance that a charting movie is gone a week later."""
 
+from calendar import FRIDAY, SATURDAY, SUNDAY
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -26,6 +27,7 @@ def _weekly_cases(chart: DataFrame) -> DataFrame:
     audience = at_least_zero("audi_cnt")
     weeks = chart.groupBy("movie_cd", monday_of(F.col("dt")).alias("week_start")).agg(
         F.count("*").alias("days"),
+        F.count_if(F.weekday("dt") >= FRIDAY.value).alias("closing_days"),
         F.avg(audience).alias("mean_audience"),
         F.max(F.weekday("dt")).alias("last_weekday"),
         F.max_by(audience, F.when(audience > 0, F.col("dt"))).alias("last_audience"),
@@ -33,10 +35,15 @@ def _weekly_cases(chart: DataFrame) -> DataFrame:
     history = Window.partitionBy("movie_cd").orderBy("week_start")
     stays = F.lead("week_start").over(history).eqNullSafe(F.date_add("week_start", 7))
     week_before = F.lag("mean_audience").over(history)
+    weeks_since_first = F.date_diff("week_start", F.min("week_start").over(history)) / 7
+    # A lone screening at the weekend is no sign of a run that goes on into the next week.
+    run_ends_on = F.when(F.col("days") > 1, F.col("last_weekday"))
     signals = [
         F.col("days"),
-        F.col("last_weekday") == 6,
-        F.col("last_weekday") == 5,
+        F.col("closing_days"),
+        run_ends_on == SUNDAY.value,
+        run_ends_on == SATURDAY.value,
+        F.log1p(weeks_since_first),
         F.log1p("mean_audience"),
         F.log1p("last_audience"),
         F.tanh(log_ratio("mean_audience", week_before)),

@@ -71,12 +71,28 @@ def test_next_day_forecast_beats_repeating_today(spark, data_dir):
     assert _log_error(rows.predicted_next, rows.actual_next) <= 0.75 * simple_error
 
 
+def _share_of_won_pairs(rows) -> float:
+    dropped, stayed = rows.dropped.sum(), (~rows.dropped).sum()
+    won_pairs = rows.risk.rank()[rows.dropped].sum() - dropped * (dropped + 1) / 2
+    return won_pairs / (dropped * stayed)
+
+
 def test_dropouts_get_higher_risks_than_stayers(spark, data_dir):
     rows = _scored(spark, data_dir, queries.chart_dropout_risk, duckdb_sql.DROPOUT_CASES)
     assert rows.risk.between(0, 1).all()
-    dropped, stayed = rows.dropped.sum(), (~rows.dropped).sum()
-    won_pairs = rows.risk.rank()[rows.dropped].sum() - dropped * (dropped + 1) / 2
-    assert won_pairs / (dropped * stayed) >= 0.85
+    assert _share_of_won_pairs(rows) >= 0.85
+
+
+def test_a_lone_sunday_screening_is_not_taken_for_a_run(spark, samples, record_property):
+    raw = DataFolder(spark, str(samples / "sf0.01")).read("daily_boxoffice")
+    chart = current_daily(raw, "audi_cnt")
+    runs = chart.groupBy("movie_cd").agg(F.max("dt").alias("end"), F.avg("audi_cnt").alias("mean"))
+    revivals = runs.where(F.col("end") < date(2026, 1, 26)).select(
+        F.lit(date(2026, 2, 15)), "movie_cd", F.col("mean").cast("int")
+    )
+    rows = dropout.dropout_risk(chart.union(revivals), date(2026, 2, 2)).toPandas()
+    record_property("share", share := _share_of_won_pairs(rows))
+    assert share >= 0.85
 
 
 def test_clusters_explain_most_of_the_spread(spark, data_dir):
