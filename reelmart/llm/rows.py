@@ -34,10 +34,18 @@ def identity() -> Column:
     )
 
 
+def has_unique_ids(documents: DataFrame) -> bool:
+    """Whether no two rows share a :func:`filled_id`. Only that column is read."""
+    return documents.groupBy(filled_id()).count().where("count > 1").isEmpty()
+
+
 def only_chosen(documents: DataFrame, identities: DataFrame) -> DataFrame:
-    """One row of ``documents``, with all its columns, for each listed :func:`identity`."""
+    """One row of ``documents``, with all its columns, for each listed :func:`identity`.
+
+    Dropping repeated rows sorts all texts twice, so it is left out where no id is repeated.
+    """
     keyed = documents.select(identity().alias("identity"), F.struct("*").alias("row"))
-    once_each = keyed.dropDuplicates(["identity"])
+    once_each = keyed if has_unique_ids(documents) else keyed.dropDuplicates(["identity"])
     return once_each.join(identities.toDF("identity"), "identity", "left_semi").select("row.*")
 
 

@@ -32,7 +32,7 @@ from reelmart.llm.arrays import (
     unpack,
     utf8_bytes,
 )
-from reelmart.llm.rows import filled_id, text_or_empty
+from reelmart.llm.rows import filled_id, has_unique_ids, text_or_empty
 from reelmart.llm.sampling import least_rows
 from reelmart.llm.suffixes import (
     ANCHOR_BYTES,
@@ -94,8 +94,7 @@ def remove_repeats(
 def _keyed(documents: DataFrame) -> DataFrame:
     """The texts under a ``key`` that orders them and a ``version`` that parts those of one key."""
     text = text_or_empty().cast("binary")
-    has_unique_ids = documents.groupBy(filled_id()).count().where("count > 1").isEmpty()
-    version = F.lit(0).cast("long") if has_unique_ids else F.xxhash64(text)
+    version = F.lit(0).cast("long") if has_unique_ids(documents) else F.xxhash64(text)
     return documents.select(
         F.col("doc_id").cast("long"),
         filled_id().alias("key"),

@@ -59,6 +59,12 @@ def test_one_whole_row_of_each_group_is_passed_on(spark):
     assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == wanted
 
 
+def test_texts_with_unique_ids_are_passed_on_without_being_grouped_again(spark):
+    kept = drop_copies(documents(spark, [(1, "ab"), (2, "a b"), (None, "c"), (4, None)]))
+    assert bag(kept) == bag(documents(spark, [(2, "a b"), (None, "c"), (4, None)]))
+    assert "Aggregate" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_rows_give_no_rows(spark):
     assert copy_groups(documents(spark, [])).count() == 0
 
