@@ -1,7 +1,8 @@
 """The arithmetic of interpolated modified Kneser-Ney smoothing, on sorted arrays of n-grams.
 
 See Chen and Goodman, "An empirical study of smoothing techniques for language modeling" (1998).
-An n-gram is one number: the ids of its context, nearest word first, and then the predicted word.
+An n-gram is a column of ids: its context, nearest word first, and then the predicted word. Ids
+below ``LISTED_IDS`` are places in a list of frequent words, and all others are hashes of words.
 """
 
 from collections.abc import Iterable, Sequence
@@ -10,8 +11,7 @@ import numpy as np
 
 from reelmart.llm.arrays import run_starts
 
-WORD_BITS = 20
-WORD_MASK = (1 << WORD_BITS) - 1
+LISTED_IDS = 1 << 20
 
 _PENDING_GRAMS = 1 << 21
 
@@ -28,45 +28,103 @@ def discounts(counts_of_counts: Sequence[int]) -> np.ndarray:
     return np.array([0, *np.where((estimate > 0) & (estimate < count), estimate, count / 2)])
 
 
+def hashes_in(ids: np.ndarray) -> np.ndarray:
+    """The distinct ids that are hashes, in order."""
+    return np.unique(ids[ids >= LISTED_IDS])
+
+
+def shortened(ids: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The ids with ``hashes`` numbered on from the listed ones. Any other hash comes last."""
+    short, is_hashed = ids.copy(), ids >= LISTED_IDS
+    short[is_hashed] = LISTED_IDS + places_in(hashes, ids[is_hashed])
+    return short
+
+
+def restored(short: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The ids that were :func:`shortened` by all their ``hashes``."""
+    ids, is_hashed = short.copy(), short >= LISTED_IDS
+    ids[is_hashed] = hashes[short[is_hashed] - LISTED_IDS]
+    return ids
+
+
+def places_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted number is among sorted ``keys``, or their count if it is missing."""
+    places = np.searchsorted(keys, wanted)
+    if len(keys):
+        places[keys.take(places, mode="clip") != wanted] = len(keys)
+    return places
+
+
 def summed(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Merge arrays of n-grams and their counts into sorted distinct n-grams and their totals."""
+    """Merge one or more arrays of n-grams and counts into sorted distinct n-grams and totals."""
 
     def merge(pending: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        grams, counts = map(np.concatenate, zip(*pending))
+        grams, counts = map(np.hstack, zip(*pending))
         pending.clear()
-        order = np.argsort(grams)
-        grams = grams[order]
-        starts = run_starts(grams)
-        return grams[starts], np.add.reduceat(counts[order], starts)
+        keys = _sort_keys(grams)
+        order = np.argsort(keys)
+        starts = run_starts(keys[order])
+        return grams.take(order[starts], axis=1), np.add.reduceat(counts[order], starts)
 
-    pending, unmerged = [(np.empty(0, np.int64), np.empty(0, np.int64))], 0
+    pending, unmerged = [], 0
     for part in parts:
         pending.append(part)
-        unmerged += len(part[0])
+        unmerged += len(part[1])
         if unmerged > _PENDING_GRAMS:
             pending, unmerged = [merge(pending)], 0
     return merge(pending)
 
 
+class Unigrams:
+    """The lowest order, from how many words count 0 to 4 and more, and the ``total`` count."""
+
+    def __init__(self, counts_of_counts: np.ndarray, total: int) -> None:
+        self.discount, self.total = discounts(counts_of_counts[1:5]), max(total, 1)
+        taken = counts_of_counts @ self.discount.take(np.arange(len(counts_of_counts)), mode="clip")
+        self.even_share = (taken / total if total else 1.0) / counts_of_counts.sum()
+
+    def probabilities(self, counts: np.ndarray) -> np.ndarray:
+        """The probabilities of words with these counts."""
+        return (counts - self.discount.take(counts, mode="clip")) / self.total + self.even_share
+
+
 class Order:
-    """The n-grams of one length, with every n-gram of each of their contexts."""
+    """Sorted bigrams or trigrams, with every n-gram of each of their contexts."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, discount: np.ndarray) -> None:
-        starts = run_starts(grams >> WORD_BITS)
+        self.hashes = hashes_in(grams)
+        self.base = LISTED_IDS + len(self.hashes) + 1
+        contexts, words = self._parted(grams)
+        starts = run_starts(contexts)
+        context = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(counts)))
         taken = discount[np.minimum(counts, 3)]
         totals = np.add.reduceat(counts, starts)
-        self.grams, self.contexts = grams, grams[starts] >> WORD_BITS
-        self.own_share = (counts - taken) / np.repeat(totals, np.diff(starts, append=len(grams)))
-        self.passed_share = np.add.reduceat(taken, starts) / totals
+        self.grams, self.contexts = context * self.base + words, contexts[starts]
+        # The last shares are those of an n-gram and of a context that were never seen.
+        self.own_share = np.append((counts - taken) / totals[context], 0.0)
+        self.passed_share = np.append(np.add.reduceat(taken, starts) / totals, 1.0)
 
-    def interpolate(self, grams: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
+    def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """The probabilities of n-grams, given those that the next ``lower`` order gives them."""
-        own = _found(self.grams, self.own_share, grams, 0.0)
-        return own + _found(self.contexts, self.passed_share, grams >> WORD_BITS, 1.0) * lower
-
-
-def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), default)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], default)
+        contexts, words = self._parted(grams)
+        context = places_in(self.contexts, contexts)
+        own = self.own_share[places_in(self.grams, context * self.base + words)]
+        return own + self.passed_share[context] * lower
+
+    def _parted(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The context and the word of each n-gram, as one number each."""
+        near, *far, word = shortened(grams, self.hashes)
+        return near * self.base + far[0] if far else near, word
+
+
+def _sort_keys(grams: np.ndarray) -> np.ndarray:
+    """A number for each n-gram that compares as the n-gram does."""
+    keys = np.zeros(grams.shape[1], np.int64)
+    for ids in grams:
+        short = shortened(ids, hashes_in(ids))
+        base = int(short.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * base >= 1 << 63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys *= base
+        keys += short
+    return keys

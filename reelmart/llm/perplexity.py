@@ -2,8 +2,12 @@
 
 The counts cover all trusted text and stay in tables, sharded by the word before the predicted one,
 since all that a probability needs beyond single words has that word in common. Documents send
-their trigrams to those shards and get back sums of log probabilities. Only the vocabulary, which
-has a fixed limit, is collected and sent to every task.
+their trigrams to those shards and get back sums of log probabilities. Only a bounded list of
+frequent words is collected and sent to every task, to give those short ids.
+
+Any other word goes by a 63-bit hash, and its own count lies in the shards whose bigrams hold it. A
+context that never saw the word only scales the word's own probability, so the context's shard
+answers with the factor. The word's shard, which the next trigram asks anyway, adds the rest.
 
 A frequent word is spread over several shards by the word before it, each with a copy of its
 bigrams. A shard that many documents ask is copied in turn.
@@ -19,21 +23,32 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import offsets_of, pack, ranges, rows_of, runs, text_portions, unpack
-from reelmart.llm.kneser_ney import WORD_BITS, WORD_MASK, Order, discounts, summed
+from reelmart.llm.kneser_ney import (
+    LISTED_IDS,
+    Order,
+    Unigrams,
+    discounts,
+    hashes_in,
+    places_in,
+    restored,
+    shortened,
+    summed,
+)
 from reelmart.llm.rows import filled_id, text_or_empty, valid_text
 from reelmart.llm.sampling import least_rows
 from reelmart.operators.joins import lookup
 from reelmart.runtime import freeing_shuffles, materialize, release
 
-# The id of a document's start and end, that of any word outside the vocabulary, and the first word.
+# The id of a document's start and end, that of a word known to be unseen, and the first word.
 _EDGE, _UNKNOWN, _FIRST_WORD = 0, 1, 2
 
-MAX_VOCABULARY = (1 << WORD_BITS) - _FIRST_WORD
+LISTED_WORDS = LISTED_IDS - _FIRST_WORD
 SHARD_WORDS = 2_000_000
 TASK_BYTES = 1 << 28
 WAVES = 3
@@ -47,12 +62,12 @@ _PORTION_BYTES = 1 << 22
 _UNITS_PER_NAT = 1_000_000
 _LEVELS_PER_NAT = 1_000
 _BLOCKS = "shard int, block binary"
-_BIGRAMS, _TRIGRAMS, _QUESTIONS = range(3)
+_WORDS, _BIGRAMS, _TRIGRAMS, _QUESTIONS = range(4)
 
 
 @dataclass(frozen=True)
 class _Lexicon:
-    """The vocabulary, most frequent first, and over how many of the shards each id is spread."""
+    """The listed words, most frequent first, and over how many of the shards each is spread."""
 
     words: Broadcast[pa.Array]
     sent_spreads: Broadcast[np.ndarray]
@@ -61,67 +76,86 @@ class _Lexicon:
 
     @property
     def spreads(self) -> np.ndarray:
-        """The number of shards of each id."""
+        """The number of shards of each listed id."""
         return self.sent_spreads.value
 
-    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """The text, the two words before and the id of each word, and of each text's end."""
-        text, numbers, forms = _words(texts)
+    def spreads_of(self, ids: np.ndarray) -> np.ndarray:
+        """The number of shards of any ids. A word too rare to be listed has one."""
+        return np.where(ids < LISTED_IDS, self.spreads.take(ids, mode="clip"), 1)
+
+    def ids_of(self, forms: pa.Array) -> np.ndarray:
+        """The id of each word. If all trusted words are listed, the unseen ones need no hash."""
         listed = pc.index_in(forms, self.words.value)
-        ids = pc.add(listed, _FIRST_WORD).fill_null(_UNKNOWN).to_numpy()
+        ids = pc.add(listed, _FIRST_WORD).fill_null(_UNKNOWN).to_numpy().astype(np.int64)
+        if self.unlisted_words:
+            others = forms.filter(listed.is_null()).cast(pa.binary()).to_pylist()
+            hashes = np.array([xxhash.xxh3_64_intdigest(form) >> 1 for form in others], np.int64)
+            ids[ids == _UNKNOWN] = np.maximum(hashes, LISTED_IDS)
+        return ids
+
+    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the trigram of each word, and of each text's end."""
+        text, numbers, forms = _words(texts)
+        ids = self.ids_of(forms)
         sizes = np.bincount(text, minlength=len(texts))
         padded = np.full(len(text) + 2 * len(texts) + 1, _EDGE, np.int64)
         starts = offsets_of(sizes + 2)[:-1] + 2
         padded[ranges(starts, sizes)] = ids[numbers]
         places = ranges(starts, sizes + 1)
         text = np.repeat(np.arange(len(texts)), sizes + 1)
-        return text, padded[places - 2], padded[places - 1], padded[places]
+        return text, np.stack([padded[places - 1], padded[places - 2], padded[places]])
 
-    def shard_of(self, far: np.ndarray, near: np.ndarray) -> np.ndarray:
-        """The shard that holds a context."""
-        return (near + far % self.spreads[near]) % self.shards
+    def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
+        """The shard that holds each trigram's context."""
+        near, far, _ = trigrams
+        return (near + far % self.spreads_of(near)) % self.shards
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Sharded counts of trigrams and of the distinct words before each bigram, and their totals."""
+    """Sharded counts of trigrams and of the distinct words before bigrams and words, and totals."""
 
     lexicon: _Lexicon
     trigrams: DataFrame
     bigrams: DataFrame
+    hashed_words: DataFrame
     trigram_discounts: np.ndarray
     bigram_discounts: np.ndarray
-    word_probabilities: Broadcast[np.ndarray]
+    unigrams: Unigrams
+    listed_probabilities: Broadcast[np.ndarray]
     shard_shares: np.ndarray
 
 
 def train_language_model(
-    trusted: DataFrame, max_vocabulary: int = MAX_VOCABULARY, shard_words: int = SHARD_WORDS
+    trusted: DataFrame, listed_words: int = LISTED_WORDS, shard_words: int = SHARD_WORDS
 ) -> LanguageModel:
     """Count the ``text`` of every trusted row, in shards of about ``shard_words`` words.
 
-    Words lie between ASCII white space, in lower case and without sentence punctuation. Those
-    beyond the ``max_vocabulary`` most frequent share one id and split its probability evenly. Null
+    Words lie between ASCII white space, in lower case and without sentence punctuation. All are
+    counted apart; how many are ``listed_words`` changes only the cost, not the model. Null
     counts as empty and a repeated row counts again. Without any text, all documents score alike.
     """
     with freeing_shuffles(trusted.sparkSession):
         texts = materialize(trusted.select(valid_text().alias("text")))
-        lexicon = _lexicon(texts, min(max_vocabulary, MAX_VOCABULARY), shard_words)
+        lexicon = _lexicon(texts, min(listed_words, LISTED_WORDS), shard_words)
         trigrams = _merged(_count_trigrams(texts, lexicon), lexicon.shards)
         release(texts)
         bigrams = _merged(_count_continuations(trigrams, lexicon), lexicon.shards)
+        hashed_words, hashed_tally, hashed_total = _count_hashed_words(bigrams, lexicon)
     totals = _totals(trigrams, bigrams, lexicon)
 
-    ids, counts = np.arange(len(lexicon.spreads)), totals["word"]
-    word_discounts = discounts([np.count_nonzero(counts == count) for count in range(1, 5)])
-    unigrams = Order(ids[counts > 0], counts[counts > 0], word_discounts)
+    counts = totals["word"]
+    tally = np.bincount(np.minimum(counts, 5), minlength=6)
+    unigrams = Unigrams(tally + hashed_tally, int(counts.sum()) + hashed_total)
     return LanguageModel(
         lexicon,
         trigrams,
         bigrams,
+        hashed_words,
         discounts(totals["trigram_count"][1:5]),
         discounts(totals["bigram_count"][1:5]),
-        trusted.sparkSession.sparkContext.broadcast(unigrams.interpolate(ids, 1 / len(ids))),
+        unigrams,
+        trusted.sparkSession.sparkContext.broadcast(unigrams.probabilities(counts)),
         (totals["shard"] + 1) / (totals["shard"] + 1).sum(),
     )
 
@@ -139,8 +173,11 @@ def perplexities(
     """
     size = documents.select(F.sum(F.octet_length(text_or_empty()))).first()[0] or 0
     copies = (size / waves * model.shard_shares // task_bytes).astype(np.int64) + 1
-    bigrams = _copied(model.bigrams, copies).withColumn("kind", F.lit(_BIGRAMS))
-    counts = bigrams.union(_copied(model.trigrams, copies).withColumn("kind", F.lit(_TRIGRAMS)))
+    tables = {_WORDS: model.hashed_words, _BIGRAMS: model.bigrams, _TRIGRAMS: model.trigrams}
+    counts = reduce(
+        DataFrame.union,
+        (_copied(table, copies).withColumn("kind", F.lit(kind)) for kind, table in tables.items()),
+    )
     texts = documents.select(filled_id().alias("key"), valid_text().alias("text"))
 
     def sums_of(wave: int) -> DataFrame:
@@ -210,7 +247,7 @@ def _portions_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[portion] for portion in text_portions(batch["text"], _PORTION_BYTES))
 
 
-def _lexicon(texts: DataFrame, max_vocabulary: int, shard_words: int) -> _Lexicon:
+def _lexicon(texts: DataFrame, listed_words: int, shard_words: int) -> _Lexicon:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in _portions_of(batches):
             _, numbers, forms = _words(portion["text"])
@@ -220,11 +257,11 @@ def _lexicon(texts: DataFrame, max_vocabulary: int, shard_words: int) -> _Lexico
     counted = texts.mapInArrow(count, "word string, uses long")
     counts = materialize(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
     distinct, total = counts.select(F.count("*"), F.coalesce(F.sum("uses"), F.lit(0))).first()
-    listed = least_rows(counts, max_vocabulary, 1 / F.col("uses"), "word").toArrow()
+    listed = least_rows(counts, listed_words, 1 / F.col("uses"), "word").toArrow()
     release(counts)
 
     uses = listed["uses"].to_numpy()
-    uses = np.concatenate([[texts.count(), total - uses.sum()], uses])
+    uses = np.concatenate([[texts.count(), 0], uses])
     shards = max(_FEWEST_SHARDS, math.ceil(total / shard_words))
     # No word is to fill more than a quarter of any shard.
     spreads = np.minimum(4 * shards * uses // max(total, 1) + 1, shards).astype(np.int32)
@@ -246,21 +283,27 @@ def _by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _pack_counts(grams: np.ndarray, counts: np.ndarray) -> bytes:
-    """Sorted n-grams as gaps: between contexts, and between the words of one context."""
-    context_gaps, words = np.diff(grams >> WORD_BITS, prepend=0), grams & WORD_MASK
-    return pack(context_gaps, np.where(context_gaps > 0, words, np.diff(words, prepend=0)), counts)
+    """Sorted n-grams, each id as a gap from the last one for as long as the ids before it stay."""
+    hashes, is_new, columns = hashes_in(grams), np.zeros(len(counts), bool), []
+    for ids in shortened(grams, hashes):
+        gaps = np.diff(ids, prepend=0)
+        columns.append(np.where(is_new, ids, gaps))
+        is_new |= gaps != 0
+    return pack(hashes, counts, *columns)
 
 
 def _unpack_counts(block: bytes) -> tuple[np.ndarray, np.ndarray]:
-    context_gaps, word_gaps, counts = unpack(block)
-    words = word_gaps.cumsum()
-    words -= np.maximum.accumulate((words - word_gaps) * (context_gaps > 0))
-    return context_gaps.cumsum() << WORD_BITS | words, counts
+    hashes, counts, *columns = unpack(block)
+    grams, is_new = np.cumsum(columns, axis=1), np.zeros(len(counts), bool)
+    for ids, gaps in zip(grams, columns):
+        ids -= np.maximum.accumulate((ids - gaps) * is_new)
+        is_new |= gaps != 0
+    return restored(grams, hashes), counts
 
 
-def _counted(shards: np.ndarray, grams: np.ndarray) -> pa.RecordBatch:
+def _counted(shards: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     blocks = {
-        shard: _pack_counts(*np.unique(grams[places], return_counts=True))
+        shard: _pack_counts(*summed([(grams.take(places, axis=1), counts[places])]))
         for shard, places in _by_shard(shards)
     }
     return _block_rows(blocks, blocks.values())
@@ -269,9 +312,8 @@ def _counted(shards: np.ndarray, grams: np.ndarray) -> pa.RecordBatch:
 def _count_trigrams(texts: DataFrame, lexicon: _Lexicon) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in _portions_of(batches):
-            _, far, near, word = lexicon.trigrams(portion["text"])
-            grams = (near << WORD_BITS | far) << WORD_BITS | word
-            yield _counted(lexicon.shard_of(far, near), grams)
+            text, grams = lexicon.trigrams(portion["text"])
+            yield _counted(lexicon.shard_of(grams), grams, np.ones_like(text))
 
     return texts.mapInArrow(count, _BLOCKS)
 
@@ -281,18 +323,51 @@ def _count_continuations(trigrams: DataFrame, lexicon: _Lexicon) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, block in rows_of(batches):
-            grams = _unpack_counts(block)[0]
-            grams = grams >> 2 * WORD_BITS << WORD_BITS | grams & WORD_MASK
-            grams, counts = np.unique(grams, return_counts=True)
-            spreads = lexicon.spreads[grams >> WORD_BITS]
-            origin = np.repeat(np.arange(len(grams)), spreads)
-            for shard, places in _by_shard(ranges(grams >> WORD_BITS, spreads) % lexicon.shards):
+            grams, counts = _unpack_counts(block)
+            grams, counts = summed([(grams[::2], np.ones_like(counts))])
+            spreads = lexicon.spreads_of(grams[0])
+            origin = np.repeat(np.arange(len(counts)), spreads)
+            for shard, places in _by_shard(ranges(grams[0], spreads) % lexicon.shards):
                 own = origin[places]
-                yield _block_rows([shard], [_pack_counts(grams[own], counts[own])])
+                yield _block_rows([shard], [_pack_counts(grams.take(own, axis=1), counts[own])])
 
     return trigrams.mapInArrow(count, _BLOCKS)
 
 
+def _count_hashed_words(bigrams: DataFrame, lexicon: _Lexicon) -> tuple[DataFrame, np.ndarray, int]:
+    """The number of distinct words before each unlisted word, for every shard that holds it.
+
+    How many of those words count 0 to 4 and more follows, and then the sum of their counts.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, block in rows_of(batches):
+            near, word = grams = _unpack_counts(block)[0]
+            hashes, own = hashes_in(grams), word[near % lexicon.shards == shard]
+            n = np.bincount(places_in(hashes, own), minlength=len(hashes) + 1)[:-1]
+            yield pa.record_batch({"shard": np.full(len(n), shard), "word": hashes, "n": n})
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shard, word, n = (column.to_numpy() for column in batch.columns)
+            yield _counted(shard, word[None], n)
+
+    tally, total = np.zeros(6, np.int64), 0
+    if not lexicon.unlisted_words:
+        return bigrams.limit(0), tally, total
+    parts = bigrams.mapInArrow(count, "shard long, word long, n long")
+    words = materialize(
+        parts.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list("shard").alias("shards"))
+    )
+    levels = words.groupBy(F.least("n", F.lit(5))).agg(F.count("*"), F.sum("n"))
+    for level, size, counted in levels.collect():
+        tally[level], total = size, total + counted
+    sent = words.select(F.explode("shards"), "word", "n").mapInArrow(packed, _BLOCKS)
+    blocks = _merged(sent, lexicon.shards)
+    release(words)
+    return blocks, tally, total
+
+
 def _merged(blocks: DataFrame, shards: int) -> DataFrame:
     """One stored block of counts for each shard."""
 
@@ -306,7 +381,7 @@ def _merged(blocks: DataFrame, shards: int) -> DataFrame:
 
 
 def _totals(trigrams: DataFrame, bigrams: DataFrame, lexicon: _Lexicon) -> dict[str, np.ndarray]:
-    """The counts of counts, the words in each shard and the distinct words before each word."""
+    """The counts of counts, each shard's words and the distinct words before each listed one."""
 
     def tallies(name: str, keys: np.ndarray, weights: np.ndarray | None = None) -> pa.RecordBatch:
         totals = np.bincount(keys, weights).astype(np.int64)
@@ -320,9 +395,10 @@ def _totals(trigrams: DataFrame, bigrams: DataFrame, lexicon: _Lexicon) -> dict[
                 yield tallies("trigram_count", counts[counts <= 4])
                 yield tallies("shard", np.array([shard]), counts.sum(keepdims=True))
             else:
-                is_first_copy = (grams >> WORD_BITS) % lexicon.shards == shard
+                near, word = grams
+                is_first_copy = near % lexicon.shards == shard
                 yield tallies("bigram_count", counts[is_first_copy & (counts <= 4)])
-                yield tallies("word", grams[is_first_copy] & WORD_MASK)
+                yield tallies("word", word[is_first_copy & (word < LISTED_IDS)])
 
     blocks = trigrams.select("*", F.lit(_TRIGRAMS)).union(bigrams.select("*", F.lit(_BIGRAMS)))
     tallied = blocks.mapInArrow(tally, "name string, key long, n long")
@@ -349,16 +425,18 @@ def _questions(texts: DataFrame, lexicon: _Lexicon, copies: np.ndarray) -> DataF
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in _portions_of(batches):
             keys = portion["key"].to_numpy()
-            text, far, near, word = lexicon.trigrams(portion["text"])
-            draw = hash((int(keys[0]), len(word)))
+            text, grams = lexicon.trigrams(portion["text"])
+            draw = hash((int(keys[0]), len(text)))
             blocks = {}
-            for shard, places in _by_shard(lexicon.shard_of(far, near)):
+            for shard, places in _by_shard(lexicon.shard_of(grams)):
+                own = grams.take(places, axis=1)
+                hashes = hashes_in(own)
+                near, far, word = shortened(own, hashes)
                 askers, asker = np.unique(text[places], return_inverse=True)
-                cells = near[places] * len(askers) + asker
+                cells = near * len(askers) + asker
                 order = np.argsort(cells)
-                gaps, places = np.diff(cells[order], prepend=0), places[order]
-                key_gaps = np.diff(keys[askers], prepend=0)
-                block = pack(np.array([draw]), key_gaps, gaps, far[places], word[places])
+                gaps, key_gaps = np.diff(cells[order], prepend=0), np.diff(keys[askers], prepend=0)
+                block = pack(np.array([draw]), hashes, key_gaps, gaps, far[order], word[order])
                 blocks[firsts[shard] + draw % copies[shard]] = block
             yield _block_rows(blocks, blocks.values())
 
@@ -368,27 +446,38 @@ def _questions(texts: DataFrame, lexicon: _Lexicon, copies: np.ndarray) -> DataF
 def _answers(blocks: DataFrame, model: LanguageModel) -> DataFrame:
     """A block for each one asked, with the sum and number of each document's log probabilities."""
     discount = {_BIGRAMS: model.bigram_discounts, _TRIGRAMS: model.trigram_discounts}
-    word_probabilities = model.word_probabilities
-    unknown_cost = math.log1p(model.lexicon.unlisted_words)
+    unigrams, listed = model.unigrams, model.listed_probabilities
+
+    def alone(ids: np.ndarray, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Each word's own probability, which is that of an unseen word if the shard lacks it."""
+        probability, is_hashed = listed.value.take(ids, mode="clip"), ids >= LISTED_IDS
+        probability[is_hashed] = unigrams.probabilities(counts[places_in(words, ids[is_hashed])])
+        return probability
 
-    def answer(block: bytes, orders: dict[int, Order]) -> pa.RecordBatch:
-        portion, key_gaps, cell_gaps, far, word = unpack(block)
+    def answer(block: bytes, orders: dict[int, Order], *held: np.ndarray) -> pa.RecordBatch:
+        portion, hashes, key_gaps, cell_gaps, far, word = unpack(block)
         near, asker = np.divmod(cell_gaps.cumsum(), len(key_gaps))
-        contexts = {_BIGRAMS: near, _TRIGRAMS: near << WORD_BITS | far}
-        probability = word_probabilities.value[word]
+        near, _, word = grams = restored(np.stack([near, far, word]), hashes)
+        probability = lowest = alone(word, *held)
         for kind, order in orders.items():
-            probability = order.interpolate(contexts[kind] << WORD_BITS | word, probability)
-        nats = unknown_cost * (word == _UNKNOWN) - np.log(probability)
+            probability = order.interpolate(grams if kind == _TRIGRAMS else grams[::2], probability)
+        # A hashed word's own probability counts one trigram later, in the shard sure to know it.
+        nats, is_deferred, is_due = -np.log(probability), word >= LISTED_IDS, near >= LISTED_IDS
+        nats[is_deferred] += np.log(lowest[is_deferred])
+        nats[is_due] -= np.log(alone(near[is_due], *held))
         surprise = np.bincount(asker, np.rint(nats * _UNITS_PER_NAT)).astype(np.int64)
         sums = pack(key_gaps, surprise, np.bincount(asker))
         return pa.record_batch({"portion": portion, "block": [sums]})
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in groupby(rows_of(batches), itemgetter(0)):
-            orders = {}
+            orders, held = {}, (np.empty(0, np.int64), np.zeros(1, np.int64))
             for _, block, kind in rows:
                 if kind == _QUESTIONS:
-                    yield answer(block, orders)
+                    yield answer(block, orders, *held)
+                elif kind == _WORDS:
+                    (words,), counts = _unpack_counts(block)
+                    held = words, np.append(counts, 0)
                 else:
                     orders[kind] = Order(*_unpack_counts(block), discount[kind])
 
@@ -401,9 +490,11 @@ def _added_up(answers: DataFrame) -> DataFrame:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in groupby(rows_of(batches), itemgetter(0)):
             key_gaps, surprises, events = zip(*(unpack(block) for _, block in rows))
-            keys = [gaps.cumsum() for gaps in key_gaps]
-            columns = [*summed(zip(keys, surprises)), summed(zip(keys, events))[1]]
-            yield pa.record_batch(columns, ["key", "surprise", "events"])
+            keys = np.concatenate([gaps.cumsum() for gaps in key_gaps])
+            order = np.argsort(keys)
+            keys, starts = np.unique(keys[order], return_index=True)
+            sums = [np.add.reduceat(np.concatenate(n)[order], starts) for n in (surprises, events)]
+            yield pa.record_batch([keys, *sums], ["key", "surprise", "events"])
 
     gathered = answers.repartition("portion").sortWithinPartitions("portion")
     return gathered.mapInArrow(add, "key long, surprise long, events long")

@@ -4,10 +4,12 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from reelmart.llm import queries
+from reelmart.llm.kneser_ney import LISTED_IDS, Order, summed
 from reelmart.llm.perplexity import judge_quality, perplexities, train_language_model
 from reelmart.llm.rows import with_listed_ids
 from tests.llm.corpus import ODD_ROWS, bag, cluttered, documents, frame, prose
@@ -19,10 +21,8 @@ DOCUMENTS = "doc_id long, text string, lang string"
 class Textbook:
     """An interpolated modified Kneser-Ney trigram model, one word at a time."""
 
-    def __init__(self, texts: list[str], vocabulary: int) -> None:
-        uses = Counter(word for text in texts for word in text.split())
-        self.words = set(sorted(uses, key=lambda word: (-uses[word], word))[:vocabulary])
-        self.unlisted = len(uses) - len(self.words)
+    def __init__(self, texts: list[str]) -> None:
+        self.words = {word for text in texts for word in text.split()}
         grams = Counter(gram for text in texts for gram in self.trigrams(text))
         self.following, self.discounts = defaultdict(dict), {}
         for order in (3, 2, 1):
@@ -51,10 +51,7 @@ class Textbook:
         return (count - discount[min(count, 3)] + taken * lower) / sum(seen.values())
 
     def perplexity(self, text: str) -> float:
-        chances = [
-            self.probability(gram) / (1 + self.unlisted * (gram[-1] == UNKNOWN))
-            for gram in self.trigrams(text)
-        ]
+        chances = [self.probability(gram) for gram in self.trigrams(text)]
         return math.exp(-sum(map(math.log, chances)) / len(chances))
 
 
@@ -70,7 +67,7 @@ def model(spark, trusted):
 
 
 def test_the_textbook_model_is_a_distribution(trusted):
-    textbook = Textbook(trusted, 700)
+    textbook = Textbook(trusted)
     for context in [("lo", "mi"), (EDGE, EDGE), (UNKNOWN, "ren")]:
         chances = [textbook.probability((*context, w)) for w in [*textbook.words, EDGE, UNKNOWN]]
         assert sum(chances) == pytest.approx(1)
@@ -78,7 +75,7 @@ def test_the_textbook_model_is_a_distribution(trusted):
 
 @pytest.mark.parametrize("task_bytes", [1_000, 10**9])
 def test_perplexities_equal_the_textbook_ones(spark, trusted, model, task_bytes):
-    dice, textbook = random.Random(2), Textbook(trusted, 700)
+    dice, textbook = random.Random(2), Textbook(trusted)
     texts = [*trusted[1:5], "lo", "never seen", *(prose(dice, 40, 3_000) for _ in range(30))]
     rows = frame(spark, DOCUMENTS, [(n - 9, text, "en") for n, text in enumerate(texts)])
     found = dict(perplexities(rows, model, task_bytes).select("doc_id", "perplexity").collect())
@@ -87,6 +84,25 @@ def test_perplexities_equal_the_textbook_ones(spark, trusted, model, task_bytes)
     assert model.lexicon.spreads.max() > 1
 
 
+@pytest.mark.parametrize("listed_words", [3, 10**6])
+def test_every_trusted_word_counts_however_few_are_listed(spark, trusted, listed_words):
+    model = train_language_model(documents(spark, enumerate(trusted)), listed_words, 500)
+    dice, textbook = random.Random(3), Textbook(trusted)
+    texts = [*trusted[1:9], *sorted(textbook.words), "qq", f"qq {prose(dice, 99, 9_000)}"]
+    rows = frame(spark, DOCUMENTS, [(n, text, "en") for n, text in enumerate(texts)])
+    found = dict(perplexities(rows, model).select("doc_id", "perplexity").collect())
+    assert found == pytest.approx(dict(enumerate(map(textbook.perplexity, texts))), rel=1e-5)
+
+
+def test_a_shard_holds_more_words_than_fit_a_third_of_a_number():
+    words = LISTED_IDS + np.arange(1_200_000) * 2**42
+    grams, ones = np.stack([words, words[::-1], words]), np.ones_like(words)
+    merged, counts = summed([(grams[:, ::-1], ones), (grams[:, :1], ones[:1])])
+    assert np.array_equal(merged, grams)
+    order = Order(merged, counts, np.array([0, 0.5, 0.5, 0.5]))
+    assert order.interpolate(grams[:, [0, -1]], np.zeros(2)).tolist() == [0.75, 0.5]
+
+
 def test_each_language_has_its_own_threshold_and_ties_stay(spark, trusted, model):
     rows = [(n, text, "en") for n, text in enumerate([trusted[2], trusted[2], trusted[2], "x y"])]
     rows += [(10, "Lo, mi. x", None), (11, "x y z", None)]
