@@ -6,6 +6,9 @@ shared q-grams in overlapping bands of diagonals so discards nearly all text and
 What remains is aligned. See Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding all
 epsilon-matches over a given length" (2006).
 
+An excerpt can start anywhere, so the same bound and alignment apply to every window along a band.
+For that, a passage is indexed with its margins: as far as the windows centred in it reach.
+
 The benchmark goes to the documents in blocks of bounded size, so no document is shuffled.
 """
 
@@ -38,10 +41,11 @@ _PORTION_BYTES = 1 << 20
 _HITS_AT_ONCE = 1 << 16
 _BANDS_AT_ONCE = 1 << 12
 
-# A hit is one number: its passage, then its diagonal, then its offset in the passage.
-_OFFSET_BITS = 10
-_DIAGONAL_BITS = 32
-_LONGEST_PASSAGE = 1 << _OFFSET_BITS
+# A hit is one number: its passage, then its diagonal, then its offset from the passage's margin.
+_OFFSET_BITS = 11
+_DIAGONAL_BITS = 31
+_OFFSETS = 1 << _OFFSET_BITS
+_LONGEST_PASSAGE = _OFFSETS // 2
 
 
 @dataclass(frozen=True)
@@ -49,21 +53,33 @@ class Matching:
     """What counts as a leak.
 
     Texts are compared in lower case, with one blank for whatever lies between words. An item is
-    cut into equal passages of at most ``passage_chars``, so that a part of a long one is found
-    too. A passage may differ by ``edit_rate`` of its length, but never by so much that it could
-    lose all its q-grams. Items under ``min_chars``, such as "yes", prove nothing and never match.
+    cut into equal passages of at most ``passage_chars``. A passage leaks if it occurs whole, or if
+    any ``window_chars`` in a row of the item do that have their middle in it. So an excerpt of
+    that length is found wherever it starts. A passage or window may differ by ``edit_rate`` of its
+    length, but never by so much that it could lose all its q-grams. Items under ``min_chars``,
+    such as "yes", prove nothing and never match.
     """
 
     edit_rate: float = 0.1
     q: int = 7
     passage_chars: int = 128
     min_chars: int = 24
+    window_chars: int = 64
 
     def __post_init__(self) -> None:
         if not 1 <= self.q <= min(8, self.min_chars, self.passage_chars // 2):
             raise ValueError("q must be between 1 and 8, and fit into the shortest passage.")
         if self.passage_chars > _LONGEST_PASSAGE:
             raise ValueError(f"Passages can have at most {_LONGEST_PASSAGE} characters.")
+        if not self.q <= self.window_chars <= _LONGEST_PASSAGE:
+            raise ValueError(f"Windows must have between q and {_LONGEST_PASSAGE} characters.")
+
+    def bounds(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The edits allowed in matches of these lengths, and the q-grams that must survive them."""
+        grams = lengths - self.q + 1
+        allowed = (lengths * self.edit_rate + 1e-9).astype(np.int64)
+        budgets = np.minimum(allowed, (grams - 1) // self.q)
+        return budgets, grams - self.q * budgets
 
 
 def find_leaks(
@@ -75,9 +91,10 @@ def find_leaks(
     """Each row's ``doc_id`` and its ``leaks`` of the ``benchmark``'s ``item_id`` and ``text``.
 
     A leak names the ``item_id``, its ``passage`` from 0, the fewest ``edits`` with which that
-    occurs, and the ``end`` of the first such place in characters. Null and empty texts on either
-    side match nothing. Ids are only carried along; a repeated document is searched again, and a
-    repeated item is reported once. Each ``block_chars`` of benchmark take a pass over the texts.
+    occurs, and the ``end`` of the first such place in characters. If the passage does not occur
+    whole, both are those of its best window. Null and empty texts on either side match nothing.
+    Ids are only carried along; a repeated document is searched again, and a repeated item is
+    reported once. Each ``block_chars`` of benchmark take a pass over the texts.
     """
     rows = documents.select("doc_id", valid_text().alias("text"))
     return _with_leaks(rows, benchmark, matching, block_chars).drop("text")
@@ -132,11 +149,35 @@ def _normalised(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return codes[places], cuts[:-1], np.maximum(cuts[1:] - 1, cuts[:-1]), in_own_text
 
 
+def _bands(
+    hits: np.ndarray, starts: np.ndarray, budgets: np.ndarray, needed_hits: np.ndarray
+) -> np.ndarray:
+    """The text, passage and first diagonal of each band that holds its passage's needed hits."""
+    diagonals = hits >> _OFFSET_BITS
+    # The loosest bound of any passage is checked first, since it needs no lookups.
+    later = diagonals[needed_hits.min() - 1 :]
+    first = np.flatnonzero(later - diagonals[: len(later)] <= budgets.max())
+    passage = diagonals[first] >> _DIAGONAL_BITS
+    last = first + needed_hits[passage] - 1
+    width = diagonals.take(last, mode="clip") - diagonals[first]
+    first = first[(last < len(hits)) & (width <= budgets[passage])]
+    diagonal = diagonals[first] % (1 << _DIAGONAL_BITS) - _OFFSETS
+    text = np.searchsorted(starts, diagonal + hits[first] % _OFFSETS, "right") - 1
+    bands = np.stack([text, diagonals[first] >> _DIAGONAL_BITS, diagonal], axis=1)
+    return bands[np.diff(bands, axis=0, prepend=-1).any(axis=1)]
+
+
+def _in_batches(rows: np.ndarray) -> Iterator[np.ndarray]:
+    """The columns of so many rows at a time as can be aligned together."""
+    for first in range(0, len(rows), _BANDS_AT_ONCE):
+        yield rows[first : first + _BANDS_AT_ONCE].T
+
+
 class _PassageIndex:
-    """The passages of some benchmark items, and where each q-gram occurs in them."""
+    """The passages of some benchmark items, and where each q-gram occurs in or around them."""
 
     def __init__(self, items: pa.Table, matching: Matching) -> None:
-        self.q = matching.q
+        self.q, self.window = matching.q, matching.window_chars
         self.codes, starts, ends, _ = _normalised(items["text"].to_pylist())
         sizes = ends - starts
         parts = np.where(sizes >= matching.min_chars, -(-sizes // matching.passage_chars), 0)
@@ -146,15 +187,18 @@ class _PassageIndex:
         self.starts = starts[item] + sizes[item] * self.numbers // parts[item]
         self.lengths = starts[item] + sizes[item] * (self.numbers + 1) // parts[item] - self.starts
 
-        grams = self.lengths - self.q + 1
-        allowed = (self.lengths * matching.edit_rate + 1e-9).astype(np.int64)
-        self.budgets = np.minimum(allowed, (grams - 1) // self.q)
-        self.needed_hits = grams - self.q * self.budgets
+        self.budgets, self.needed_hits = matching.bounds(self.lengths)
+        self.window_budgets, self.window_hits = matching.bounds(np.full(len(item), self.window))
+
+        self.margin_starts = np.maximum(self.starts - self.window // 2, starts[item])
+        margin_ends = np.minimum(self.starts + self.lengths + (self.window - 1) // 2, ends[item])
+        self.extents = margin_ends - self.margin_starts
+        grams = self.extents - self.q + 1
 
         self.slot_bits = min(int(grams.sum()).bit_length() + 4, 23)
         passage, offset = np.repeat(np.arange(len(grams)), grams), ranges(0, grams)
-        slots = self._slots(self.codes)[self.starts[passage] + offset]
-        first_diagonal = (passage << _DIAGONAL_BITS) + _LONGEST_PASSAGE - offset
+        slots = self._slots(self.codes)[self.margin_starts[passage] + offset]
+        first_diagonal = (passage << _DIAGONAL_BITS) + _OFFSETS - offset
         self.entries = (first_diagonal << _OFFSET_BITS | offset)[np.argsort(slots)]
         self.slot_sizes = np.bincount(slots, minlength=1 << self.slot_bits).astype(np.int32)
         self.slot_starts = offsets_of(self.slot_sizes).astype(np.int32)
@@ -162,12 +206,13 @@ class _PassageIndex:
     def search(self, texts: list[str]) -> pa.ListArray:
         """The leaks in each text."""
         codes, starts, ends, places = _normalised(texts)
+        whole_bands, window_bands = self._promising_bands(codes, starts)
         found = [np.empty((4, 0), np.int64)]
-        bands = self._promising_bands(codes, starts)
-        for first in range(0, len(bands), _BANDS_AT_ONCE):
-            text, passage, diagonal = bands[first : first + _BANDS_AT_ONCE].T
-            edits, end = self._align(codes, starts[text], ends[text], passage, diagonal)
-            found.append(np.stack([text, passage, edits, end])[:, edits <= self.budgets[passage]])
+        found += self._whole_matches(codes, starts, ends, whole_bands)
+        text, passage, _, _ = np.concatenate(found, axis=1)
+        pairs = window_bands[:, 0] << _DIAGONAL_BITS | window_bands[:, 1]
+        is_open = ~np.isin(pairs, text << _DIAGONAL_BITS | passage)
+        found += self._window_matches(codes, starts, ends, window_bands[is_open])
         found = np.concatenate(found, axis=1)
         found = found[:, np.lexsort(found[::-1])]
         text, passage, edits, end = found[:, run_starts(found[0] << _DIAGONAL_BITS | found[1])]
@@ -193,7 +238,7 @@ class _PassageIndex:
         sizes = self.slot_sizes[slots]
         positions = np.flatnonzero(sizes > 0)
         firsts, sizes = self.slot_starts[slots[positions]], sizes[positions]
-        overlap = 2 * self.lengths.max(initial=0)
+        overlap = 2 * self.extents.max(initial=0)
         for portion in portions(sizes, _HITS_AT_ONCE):
             own = slice(portion.start, portion.stop + overlap)
             hits = self.entries[ranges(firsts[own], sizes[own])]
@@ -201,41 +246,75 @@ class _PassageIndex:
             hits.sort()
             yield hits
 
-    def _promising_bands(self, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The text, passage and first diagonal of each band that holds as many hits as a match."""
-        openers = [np.empty(0, np.int64)]
+    def _promising_bands(self, codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The bands that hold as many hits as a whole passage, and those that do as a window."""
+        whole, windows = [np.empty((0, 3), np.int64)], [np.empty((0, 3), np.int64)]
         for hits in self._hits(codes):
-            diagonals = hits >> _OFFSET_BITS
-            # The loosest bound of any passage is checked first, since it needs no lookups.
-            later = diagonals[self.needed_hits.min() - 1 :]
-            first = np.flatnonzero(later - diagonals[: len(later)] <= self.budgets.max())
-            passage = diagonals[first] >> _DIAGONAL_BITS
-            last = first + self.needed_hits[passage] - 1
-            width = diagonals.take(last, mode="clip") - diagonals[first]
-            first = first[(last < len(hits)) & (width <= self.budgets[passage])]
-            diagonal = diagonals[first] % (1 << _DIAGONAL_BITS) - _LONGEST_PASSAGE
-            text = np.searchsorted(starts, diagonal + hits[first] % _LONGEST_PASSAGE, "right") - 1
-            bands = np.stack([text, diagonals[first] >> _DIAGONAL_BITS, diagonal], axis=1)
-            openers.append(bands[np.diff(bands, axis=0, prepend=-1).any(axis=1)].ravel())
-        return np.concatenate(openers).reshape(-1, 3)
+            whole.append(_bands(hits, starts, self.budgets, self.needed_hits))
+            windows.append(_bands(hits, starts, self.window_budgets, self.window_hits))
+        return np.concatenate(whole), np.concatenate(windows)
+
+    def _whole_matches(
+        self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, bands: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The text, passage, edits and end of the passages that occur in the bands."""
+        for text, passage, diagonal in _in_batches(bands):
+            first, budgets = self.starts[passage], self.budgets[passage]
+            diagonal = diagonal + first - self.margin_starts[passage]
+            sought = first, self.lengths[passage], budgets.max()
+            edits, end = self._align(codes, starts[text], ends[text], diagonal, *sought)
+            yield np.stack([text, passage, edits, end])[:, edits <= budgets]
+
+    def _window_matches(
+        self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, bands: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The text, passage, edits and end of the windows that occur in the bands."""
+        for batch in _in_batches(bands[self.extents[bands[:, 1]] >= self.window]):
+            windows = self._promising_windows(codes, *batch)
+            for text, passage, diagonal, first in _in_batches(windows):
+                budget = self.window_budgets[0]
+                sought = first, np.full(len(first), self.window), budget
+                edits, end = self._align(codes, starts[text], ends[text], diagonal, *sought)
+                yield np.stack([text, passage, edits, end])[:, edits <= budget]
+
+    def _promising_windows(
+        self, codes: np.ndarray, text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray
+    ) -> np.ndarray:
+        """The text, passage, diagonal and start of each window with enough q-grams in its band."""
+        extent, budget = self.extents[passage].max(), self.window_budgets[0]
+        offsets = np.arange(extent + budget)[:, None]
+        seen = codes.take(diagonal + offsets, mode="clip")
+        wanted = self.codes.take(self.margin_starts[passage] + offsets[:extent], mode="clip")
+        grams, in_window = extent - self.q + 1, self.window - self.q + 1
+        survives = np.zeros((grams + 1, len(passage)), bool)
+        for shift in range(budget + 1):
+            is_equal = seen[shift : shift + extent] == wanted
+            survives[1:] |= np.all([is_equal[n : n + grams] for n in range(self.q)], axis=0)
+        before = survives.cumsum(axis=0, dtype=np.int16)
+        is_promising = before[in_window:] - before[:-in_window] >= self.window_hits[0]
+        is_promising &= offsets[: len(is_promising)] + self.window <= self.extents[passage]
+        offset, band = np.nonzero(is_promising)
+        first = self.margin_starts[passage[band]] + offset
+        return np.stack([text[band], passage[band], diagonal[band] + offset, first], axis=1)
 
     def _align(
         self,
         codes: np.ndarray,
         starts: np.ndarray,
         ends: np.ndarray,
-        passage: np.ndarray,
         diagonal: np.ndarray,
+        first: np.ndarray,
+        lengths: np.ndarray,
+        reach: int,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits of each passage in the band around its diagonal, and where it ends."""
-        reach, lengths = self.budgets[passage].max(), self.lengths[passage]
+        """The fewest edits of each part of an item around its diagonal, and where it ends."""
         band = np.arange(2 * reach + 1, dtype=np.int16)[:, None]
         places = diagonal - reach + np.arange(lengths.max() + 2 * reach)[:, None]
         is_inside = (places >= starts) & (places < ends)
         text = np.where(is_inside, codes.take(places, mode="clip").astype(np.int32), -1)
-        wanted = self.codes.take(self.starts[passage] + places - places[0], mode="clip")
+        wanted = self.codes.take(first + places - places[0], mode="clip")
 
-        costs = np.zeros((len(band), len(passage)), np.int16)
+        costs = np.zeros((len(band), len(first)), np.int16)
         for row in range(lengths.max()):
             extended = costs + (text[row : row + len(band)] != wanted[row])
             np.minimum(extended[:-1], costs[1:] + 1, out=extended[:-1])

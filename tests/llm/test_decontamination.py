@@ -29,6 +29,18 @@ def _fewest_edits(passage: str, text: str) -> int:
     return int(costs.min())
 
 
+def _fewest_window_edits(item: str, middles: range, text: str) -> int:
+    """The fewest edits of any 64 characters of the item around one of the middles."""
+    windows = [item[n - 32 : n + 32] for n in middles if 32 <= n <= len(item) - 32]
+    letters, places = np.array([*map(ord, text)]), np.arange(len(text) + 1, dtype=np.int16)
+    costs = np.zeros((len(windows), len(text) + 1), np.int16)
+    for wanted in zip(*windows):
+        across = costs[:, :-1] + (letters != np.array([*map(ord, wanted)])[:, None])
+        costs = np.hstack([costs[:, :1] + 1, np.minimum(across, costs[:, 1:] + 1)])
+        costs = np.minimum.accumulate(costs - places, axis=1) + places
+    return int(costs.min(initial=64))
+
+
 def _edited(dice: random.Random, text: str, edits: int) -> str:
     for _ in range(edits):
         at = dice.randrange(len(text))
@@ -46,7 +58,7 @@ def test_no_match_within_the_budget_is_lost_and_none_beyond_it_is_found(spark, q
         for item in [dice.choice(items)[1]]
         for leak in [_edited(dice, item, dice.randrange(len(item) // 6 + 1))]
     ]
-    expected = []
+    expected, excerpts = [], []
     for item_id, item in items:
         parts = -(-len(item) // 128) if len(item) >= 24 else 0
         for number in range(parts):
@@ -54,12 +66,29 @@ def test_no_match_within_the_budget_is_lost_and_none_beyond_it_is_found(spark, q
             budget = min(len(passage) // 10, (len(passage) - q) // q)
             edits = [(doc_id, _fewest_edits(passage, _plain(text))) for doc_id, text in rows]
             expected += [(doc_id, item_id, number, n) for doc_id, n in edits if n <= budget]
+            middles = range(len(item) * number // parts, len(item) * (number + 1) // parts)
+            for doc_id in (doc_id for doc_id, n in edits if n > budget):
+                if (n := _fewest_window_edits(item, middles, _plain(rows[doc_id][1]))) <= 6:
+                    excerpts.append((doc_id, item_id, number, n))
     benchmark = frame(spark, ITEMS, items)
     found = find_leaks(documents(spark, rows), benchmark, Matching(q=q), block_chars)
-    assert bag(found.selectExpr("doc_id", "inline(leaks)").drop("end")) == bag(expected)
+    assert bag(found.selectExpr("doc_id", "inline(leaks)").drop("end")) == bag(expected + excerpts)
+    assert excerpts
     assert 50 < len({row[0] for row in expected}) < 140
 
 
+@pytest.mark.parametrize("edits", [0, 3])
+def test_an_excerpt_is_found_wherever_it_starts(spark, edits):
+    dice = random.Random(edits)
+    item = prose(dice, 60, 10**5)
+    # The item and its misspellings are made up for the test.
+    excerpts = [_edited(dice, item[n : n + 64], edits) for n in range(len(item) - 63)]
+    rows = [(n, f"{'xyz ' * (n % 3)}{text}{' zyx' * (n % 2)}") for n, text in enumerate(excerpts)]
+    too_short = [(-1 - n, item[n : n + 50]) for n in range(len(item) - 49)]
+    kept = drop_contaminated(documents(spark, rows + too_short), frame(spark, ITEMS, [(1, item)]))
+    assert bag(kept.select("doc_id", "text")) == bag(too_short)
+
+
 def test_case_and_punctuation_hide_nothing_and_odd_rows_are_clean(spark):
     filler = prose(random.Random(1), 300_000)
     shouted = QUESTION.upper().replace(" ", " |\n")
