@@ -5,8 +5,9 @@ learns from the notices with words left out at random, and learns the unknown cl
 paragraphs and near misses. Held-out examples calibrate the probabilities. A prediction counts as
 confirmed once the paragraph holds most of the terms of one of that family's templates.
 
-The model is sparse: it knows only terms of notices that are rare in ordinary text. A paragraph
-without any gets the intercepts, which say unknown, so only the few others are shuffled.
+The model is sparse: it knows the terms of the notices, less the function words that are common in
+ordinary text. A paragraph without any gets the intercepts, which say unknown, so only the others
+are shuffled.
 """
 
 from collections.abc import Mapping
@@ -28,11 +29,17 @@ MAX_PARAGRAPHS = 10_000
 MIN_PROBABILITY = 0.5
 MIN_SIMILARITY = 0.8
 
-# Ordinary paragraphs are those without such words, so that no real notice is learnt as unknown.
+# Ordinary paragraphs hold neither such words nor a template, so no notice is learnt as unknown.
 _LEGAL_WORDS = "(?i)licen[cs]|rights|rechte|droits|derechos|public domain|creative ?commons"
-# A term that more than this share of ordinary paragraphs holds is left out of the model.
+# A term that more than this share of ordinary paragraphs holds is left out of the model, but only
+# if it has nothing but function words. All other terms tell notices apart, however common they are.
 _COMMON_SHARE = 0.005
+_FUNCTION_WORDS = (
+    "a all alle and any are as be been by can for has have in into is it los may no of one or"
+    " shall should that the this to todos tous with you"
+).split()
 _VARIANTS = 24
+_LONG_NOTICE_WORDS = 20
 _PARAGRAPH = ["doc_id", "paragraph", "text_hash"]
 
 
@@ -54,7 +61,7 @@ def train_licence_model(
     families: Mapping[str, Family] = FAMILIES,
     max_paragraphs: int = MAX_PARAGRAPHS,
 ) -> LicenceModel:
-    """Learn the ``families`` against at most ``max_paragraphs`` paragraphs, drawn by hash."""
+    """Learn the ``families`` against at most ``max_paragraphs`` distinct texts, drawn by hash."""
     spark = documents.sparkSession
     names = [UNKNOWN, *(name for name in families if name != UNKNOWN)]
     wordings = [
@@ -63,9 +70,7 @@ def train_licence_model(
         for text in templates(family)
     ]
     notices = literal_table(spark, wordings, "label int, text string")
-    drawn = least_rows(_paragraphs(documents), max_paragraphs, luck_of(*_PARAGRAPH), *_PARAGRAPH)
-    ordinary = drawn.where(~F.col("text").rlike(_LEGAL_WORDS))
-    ordinary = materialize(ordinary.select(_terms(_words()).alias("terms")))
+    ordinary = _ordinary(_paragraphs(documents), notices, max_paragraphs)
 
     vocabulary = _vocabulary(notices, ordinary)
     known = F.split(F.lit("|".join(vocabulary)), r"\|")
@@ -193,15 +198,42 @@ def _terms(words: Column) -> Column:
     return F.array_compact(F.array_union(words, pairs))
 
 
+def _ordinary(paragraphs: DataFrame, notices: DataFrame, max_paragraphs: int) -> DataFrame:
+    """The stored ``terms`` of a sample of distinct paragraphs, less those that may be notices."""
+    hashes = materialize(paragraphs.select("text_hash").distinct())
+    chosen = least_rows(hashes, max_paragraphs, luck_of("text_hash"), "text_hash")
+    drawn = paragraphs.join(F.broadcast(chosen), "text_hash", "left_semi")
+    drawn = materialize(drawn.select("text_hash", "text").distinct())
+    plain = drawn.where(~F.col("text").rlike(_LEGAL_WORDS))
+    plain = materialize(plain.select("text_hash", _terms(_words()).alias("terms")))
+
+    term = F.explode("terms").alias("term")
+    wordings = notices.where("label > 0").distinct().withColumn("terms", _terms(_words()))
+    matching = (
+        plain.select("text_hash", term)
+        .join(F.broadcast(wordings.select("text", F.size("terms").alias("size"), term)), "term")
+        .groupBy("text_hash", "text", "size")
+        .count()
+        .where(F.col("count") / F.col("size") >= MIN_SIMILARITY)
+    )
+    ordinary = materialize(plain.join(matching, "text_hash", "left_anti").select("terms"))
+    release(hashes, drawn, plain)
+    return ordinary
+
+
 def _vocabulary(notices: DataFrame, ordinary: DataFrame) -> list[str]:
     uses = ordinary.select(F.explode("terms").alias("term")).groupBy("term").count()
     common = uses.where(F.col("count") > max(_COMMON_SHARE * ordinary.count(), 2))
+    common = common.where(F.forall(F.split("term", " "), lambda word: word.isin(_FUNCTION_WORDS)))
     terms = notices.select(F.explode(_terms(_words())).alias("term")).distinct()
     return sorted(row.term for row in terms.join(common, "term", "left_anti").collect())
 
 
 def _examples(notices: DataFrame, ordinary: DataFrame) -> DataFrame:
-    """Notices with a tenth of their words left out; as unknown, stray words and ordinary text."""
+    """Notices with a tenth of their words left out; as unknown, stray words and ordinary text.
+
+    A long notice is also learnt by its first half, so that one that breaks off is still reported.
+    """
     variants = notices.withColumn("variant", F.explode(F.sequence(F.lit(1), F.lit(_VARIANTS))))
 
     def with_chance(percent: int) -> Column:
@@ -211,9 +243,13 @@ def _examples(notices: DataFrame, ordinary: DataFrame) -> DataFrame:
         return F.transform(_words(), kept)
 
     worn = variants.select("label", _terms(with_chance(90)).alias("terms"), "variant")
+    size = F.size(_words())
+    opening = _terms(F.slice(with_chance(90), 1, (size / 2).cast("int")))
+    openings = variants.where(size >= _LONG_NOTICE_WORDS).select("label", opening, "variant")
     strays = variants.select(F.lit(0), F.array_compact(with_chance(40)), "variant")
     plain = ordinary.select(F.lit(0), "terms", F.hash("terms"))
-    return worn.union(strays).union(plain).withColumn("is_held_out", F.col("variant") % 4 == 0)
+    examples = worn.union(openings).union(strays).union(plain)
+    return examples.withColumn("is_held_out", F.col("variant") % 4 == 0)
 
 
 def _log_sum(logits: Column) -> Column:

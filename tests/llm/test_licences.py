@@ -54,6 +54,16 @@ def test_a_prediction_without_a_template_is_not_confirmed(spark, model):
     assert bag(find_notices(rows, model).select("family", "confirmed")) == [("bsd", False)]
 
 
+@pytest.mark.parametrize("lead", ["", "Page {}. "])
+def test_a_notice_in_a_third_of_the_documents_is_still_found(spark, lead):
+    dice = random.Random(3)
+    footers = ["Text is available under CC BY-SA 3.0", "Distributed under the GPL", "The end"]
+    rows = [(n, f"{prose(dice, 20)}\n{lead.format(n)}{footers[n % 3]}") for n in range(300)]
+    texts = documents(spark, rows)
+    found = scan_licences(texts, train_licence_model(texts)).select("doc_id", "licence")
+    assert bag(found) == bag((n, ["cc-by-sa", "gpl", "unknown"][n % 3]) for n in range(300))
+
+
 def test_odd_long_and_doubly_licensed_documents(spark, model):
     both = "Released under the MIT License.\nAll rights reserved."
     long = f"{prose(random.Random(1), 200_000)}. All rights reserved."
