@@ -251,6 +251,11 @@ def _search(blocks: DataFrame, buckets: _Buckets) -> DataFrame:
         return pa.record_batch(columns, [*_TEXT_KEY, "span", "boundary"])
 
     def search_bucket(bucket: int, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+        # A string that is alone in this bucket can have copies across the boundary.
+        for key in buckets.boundaries(bucket):
+            near = rows[rows[:, 0] == key[0]]
+            equal = near[(near[:, :DOCUMENT] == key).all(axis=1)]
+            yield span_rows(suffixes.spans(equal[~is_repeat(equal)]), key.tobytes())
         rows = rows[suffixes.may_overlap(rows)]
         is_copy = is_repeat(rows)
         found, rows = [suffixes.spans(rows[is_copy])], rows[~is_copy]
@@ -258,10 +263,6 @@ def _search(blocks: DataFrame, buckets: _Buckets) -> DataFrame:
             singles = singles[may_be_shared(singles[:, :DOCUMENT])]
             found.append(_merged(suffixes.spans(singles[is_repeat(singles)])))
         yield span_rows(_merged(np.concatenate(found)))
-        for key in buckets.boundaries(bucket):
-            near = rows[rows[:, 0] == key[0]]
-            equal = near[(near[:, :DOCUMENT] == key).all(axis=1)]
-            yield span_rows(suffixes.spans(equal), key.tobytes())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (bucket, settled), own in groupby(rows_of(batches), itemgetter(0, 1)):

@@ -5,10 +5,11 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelmart.llm import queries, suffix_dedup
 from reelmart.llm.suffix_dedup import remove_repeats
-from reelmart.llm.suffixes import multikey_quicksort
+from reelmart.llm.suffixes import Suffixes, anchors_of, key_hashes, multikey_quicksort
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, stored_rows
 
 
@@ -67,6 +68,19 @@ def test_ranges_are_sliced_when_the_sample_is_at_its_bound(spark, monkeypatch):
     assert _found(spark, rows, 50, 500) == bag(_expected(rows, 50))
 
 
+@pytest.mark.parametrize("first_above", [1, 3])
+def test_a_splitter_can_leave_a_single_occurrence_on_one_side(spark, monkeypatch, first_above):
+    text, suffixes = "fifty bytes that all four documents have in common", Suffixes(50)
+    data, origin = np.frombuffer(text.encode(), np.uint8), np.array([[first_above, 0, 0]])
+    (splitter,) = suffixes.of_texts(data, np.array([0, 50]), origin)
+    buckets = suffix_dedup._Buckets(suffixes, splitter, key_hashes(anchors_of(splitter)), 1)
+    monkeypatch.setattr(suffix_dedup, "_draw_buckets", lambda *_: buckets)
+    # With a task for each document, no copy is settled before the shuffle.
+    rows = spark.range(4, numPartitions=4).toDF("doc_id").withColumn("text", F.lit(text))
+    kept = dict(remove_repeats(rows).select("doc_id", F.length("kept")).collect())
+    assert kept == {0: 50, 1: 0, 2: 0, 3: 0}
+
+
 def test_long_texts_are_matched_to_their_last_byte(spark):
     text = prose(random.Random(2), 60_000, 10**6)
     rows = [(2, text), (1, text[-50:]), (3, text[65_000:200_000]), (0, text[:30])]
