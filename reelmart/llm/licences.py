@@ -5,6 +5,10 @@ learns from the notices with words left out at random, and learns the unknown cl
 paragraphs and near misses. Held-out examples calibrate the probabilities. A prediction counts as
 confirmed once the paragraph holds most of the terms of one of that family's templates.
 
+A paragraph is a line, with the lines that it wraps into: a break is undone where the words on its
+two sides are neighbours in a template. So notices are read whole at any width, and yet two notices
+on neighbouring lines stay apart.
+
 The model is sparse: it knows the terms of the notices, less the function words that are common in
 ordinary text. A paragraph without any gets the intercepts, which say unknown, so only the others
 are shuffled.
@@ -40,6 +44,8 @@ _FUNCTION_WORDS = (
 ).split()
 _VARIANTS = 24
 _LONG_NOTICE_WORDS = 20
+_FIRST_WORD = r"^[^\p{L}\p{N}]*+([\p{L}\p{N}]+)"
+_FIRST_WORD_BEFORE_STOP = r"^[^\p{L}\p{N}.]*+([\p{L}\p{N}]+)"
 _PARAGRAPH = ["doc_id", "paragraph", "text_hash"]
 
 
@@ -47,13 +53,15 @@ _PARAGRAPH = ["doc_id", "paragraph", "text_hash"]
 class LicenceModel:
     """Calibrated ``intercepts`` and each term's ``weights``, in the order of ``families``.
 
-    ``templates`` has each family's notices as lists of terms. The notices bound both tables.
+    ``templates`` has each family's notices as lists of terms. The notices bound both tables, and
+    the ``joints``, which are all their pairs of neighbouring words.
     """
 
     families: list[str]
     intercepts: list[float]
     weights: DataFrame
     templates: DataFrame
+    joints: list[str]
 
 
 def train_licence_model(
@@ -70,9 +78,11 @@ def train_licence_model(
         for text in templates(family)
     ]
     notices = literal_table(spark, wordings, "label int, text string")
-    ordinary = _ordinary(_paragraphs(documents), notices, max_paragraphs)
+    terms = notices.select(F.explode(_terms(_words())).alias("term")).distinct()
+    joints = sorted(row.term for row in terms.collect() if " " in row.term)
+    ordinary = _ordinary(_paragraphs(documents, joints), notices, max_paragraphs)
 
-    vocabulary = _vocabulary(notices, ordinary)
+    vocabulary = _vocabulary(terms, ordinary)
     known = F.split(F.lit("|".join(vocabulary)), r"\|")
     examples = materialize(
         _examples(notices, ordinary)
@@ -98,6 +108,7 @@ def train_licence_model(
         intercepts,
         materialize(literal_table(spark, weights, "term string, weights array<double>")),
         materialize(notices.groupBy("label").agg(F.collect_list(own_terms).alias("templates"))),
+        joints,
     )
 
 
@@ -107,16 +118,16 @@ def find_notices(
     min_probability: float = MIN_PROBABILITY,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """The lines that the classifier gives to a family with at least ``min_probability``.
+    """The paragraphs that the classifier gives to a family with at least ``min_probability``.
 
-    A row has ``doc_id``, ``paragraph`` from 0, ``family``, ``probability``, the ``similarity`` to
-    the nearest template and whether it is ``confirmed``. Of equally likely families, the one that
-    is listed first wins. A repeated row is reported once.
+    A row has ``doc_id``, the first line of the ``paragraph`` from 0, ``family``, ``probability``,
+    the ``similarity`` to the nearest template and whether it is ``confirmed``. Of equally likely
+    families, the one that is listed first wins. A repeated row is reported once.
     """
     words = F.col("words")
     following = F.slice(words, 2, F.size(words)).alias("following")
     known_terms = (
-        _paragraphs(documents)
+        _paragraphs(documents, model.joints)
         .select(*_PARAGRAPH, _words().alias("words"))
         .select(*_PARAGRAPH, F.inline(F.arrays_zip(words, following)))
         .selectExpr(*_PARAGRAPH, "explode(array(words, concat(words, ' ', following))) AS term")
@@ -180,14 +191,37 @@ def scan_licences(documents: DataFrame, model: LicenceModel) -> DataFrame:
     )
 
 
-def _paragraphs(documents: DataFrame) -> DataFrame:
-    lines = F.posexplode(F.split(text_or_empty(), "\n")).alias("paragraph", "text")
-    return documents.select("doc_id", lines).withColumn("text_hash", F.xxhash64("text"))
+def _paragraphs(documents: DataFrame, joints: list[str]) -> DataFrame:
+    """The lines, joined where a break parts one of the ``joints`` and follows no full stop."""
+    lines, starts = F.col("lines"), F.col("starts")
+
+    def opens(line: Column) -> Column:
+        ending = F.regexp_extract(F.reverse(F.get(lines, line - 1)), _FIRST_WORD_BEFORE_STOP, 1)
+        opening = F.regexp_extract(F.get(lines, line), _FIRST_WORD, 1)
+        pair = _folded(F.concat_ws(" ", F.reverse(ending), opening))
+        return ~pair.isin(joints)
+
+    def paragraph(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get(starts, number + 1), F.size(lines))
+        text = F.array_join(F.slice(lines, start + 1, end - start), " ")
+        return F.struct(start.alias("paragraph"), text.alias("text"))
+
+    return (
+        documents.select("doc_id", F.split(text_or_empty(), "\n").alias("lines"))
+        .withColumn("starts", F.filter(F.sequence(F.lit(0), F.size(lines) - 1), opens))
+        .select("doc_id", F.inline(F.transform(starts, paragraph)))
+        .withColumn("text_hash", F.xxhash64("text"))
+    )
+
+
+def _folded(text: Column) -> Column:
+    """The text in lower case, with the British spelling of licence made American."""
+    return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
 
 
 def _words() -> Column:
-    """The words of ``text`` in lower case, with the British spelling of licence made American."""
-    text = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
+    """The :func:`_folded` words of ``text``."""
+    text = _folded(F.col("text"))
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
@@ -221,11 +255,10 @@ def _ordinary(paragraphs: DataFrame, notices: DataFrame, max_paragraphs: int) ->
     return ordinary
 
 
-def _vocabulary(notices: DataFrame, ordinary: DataFrame) -> list[str]:
+def _vocabulary(terms: DataFrame, ordinary: DataFrame) -> list[str]:
     uses = ordinary.select(F.explode("terms").alias("term")).groupBy("term").count()
     common = uses.where(F.col("count") > max(_COMMON_SHARE * ordinary.count(), 2))
     common = common.where(F.forall(F.split("term", " "), lambda word: word.isin(_FUNCTION_WORDS)))
-    terms = notices.select(F.explode(_terms(_words())).alias("term")).distinct()
     return sorted(row.term for row in terms.join(common, "term", "left_anti").collect())
 
 

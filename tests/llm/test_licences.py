@@ -1,6 +1,7 @@
 """The licence classifier on wordings that it was not trained on."""
 
 import random
+import textwrap
 
 import pytest
 
@@ -35,6 +36,15 @@ SAMPLE_NOTICES = {
     "the MIT License": "mit",
     "the Apache License": "apache",
 }
+STANDARD_TEXTS = {
+    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
+    ' software and associated documentation files (the "Software"), to deal in the Software'
+    " without restriction.",
+    "bsd": "Redistribution and use in source and binary forms, with or without modification, are"
+    " permitted provided that the following conditions are met:",
+    "lgpl": "This library is free software; you can redistribute it and/or modify it under the"
+    " terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
+}
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +74,18 @@ def test_a_notice_in_a_third_of_the_documents_is_still_found(spark, lead):
     assert bag(found) == bag((n, ["cc-by-sa", "gpl", "unknown"][n % 3]) for n in range(300))
 
 
+def test_wrapped_notices_are_confirmed_at_any_width(spark, model):
+    rows, expected = [], []
+    for family, text in STANDARD_TEXTS.items():
+        for width in (20, 40, *range(70, 81)):
+            for line_break in ("\n", "\r\n * "):
+                lines = ["All rights reserved", *textwrap.wrap(text, width)]
+                expected.append((len(rows), [family, "proprietary"]))
+                rows.append((len(rows), line_break.join(lines)))
+    found = scan_licences(documents(spark, rows), model).select("doc_id", "families")
+    assert bag(found) == bag(expected)
+
+
 def test_odd_long_and_doubly_licensed_documents(spark, model):
     both = "Released under the MIT License.\nAll rights reserved."
     long = f"{prose(random.Random(1), 200_000)}. All rights reserved."
