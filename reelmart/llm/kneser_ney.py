@@ -14,6 +14,7 @@ from reelmart.llm.arrays import run_starts
 LISTED_IDS = 1 << 20
 
 _PENDING_GRAMS = 1 << 21
+_CONTEXTS_AT_ONCE = 1 << 16
 
 
 def discounts(counts_of_counts: Sequence[int]) -> np.ndarray:
@@ -40,11 +41,10 @@ def shortened(ids: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return short
 
 
-def restored(short: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The ids that were :func:`shortened` by all their ``hashes``."""
-    ids, is_hashed = short.copy(), short >= LISTED_IDS
-    ids[is_hashed] = hashes[short[is_hashed] - LISTED_IDS]
-    return ids
+def restore(ids: np.ndarray, hashes: np.ndarray) -> None:
+    """Put back, in place, the ids that were :func:`shortened` by all their ``hashes``."""
+    is_hashed = ids >= LISTED_IDS
+    ids[is_hashed] = hashes[ids[is_hashed] - LISTED_IDS]
 
 
 def places_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -61,10 +61,13 @@ def summed(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
     def merge(pending: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         grams, counts = map(np.hstack, zip(*pending))
         pending.clear()
-        keys = _sort_keys(grams)
+        keys = sort_keys(grams)
         order = np.argsort(keys)
         starts = run_starts(keys[order])
-        return grams.take(order[starts], axis=1), np.add.reduceat(counts[order], starts)
+        del keys
+        counts = np.add.reduceat(counts[order], starts)
+        order = order[starts]
+        return grams.take(order, axis=1), counts
 
     pending, unmerged = [], 0
     for part in parts:
@@ -94,15 +97,19 @@ class Order:
     def __init__(self, grams: np.ndarray, counts: np.ndarray, discount: np.ndarray) -> None:
         self.hashes = hashes_in(grams)
         self.base = LISTED_IDS + len(self.hashes) + 1
-        contexts, words = self._parted(grams)
-        starts = run_starts(contexts)
-        context = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(counts)))
-        taken = discount[np.minimum(counts, 3)]
-        totals = np.add.reduceat(counts, starts)
-        self.grams, self.contexts = context * self.base + words, contexts[starts]
+        self.contexts, self.grams = self._parted(grams)
+        starts = run_starts(self.contexts)
+        self.contexts = self.contexts[starts]
         # The last shares are those of an n-gram and of a context that were never seen.
-        self.own_share = np.append((counts - taken) / totals[context], 0.0)
-        self.passed_share = np.append(np.add.reduceat(taken, starts) / totals, 1.0)
+        self.own_share, self.passed_share = np.zeros(len(counts) + 1), np.ones(len(starts) + 1)
+        for first in range(0, len(starts), _CONTEXTS_AT_ONCE):
+            end = min(first + _CONTEXTS_AT_ONCE, len(starts))
+            own = slice(starts[first], starts[end] if end < len(starts) else len(counts))
+            cuts, taken = starts[first:end] - own.start, discount.take(counts[own], mode="clip")
+            sizes, totals = np.diff(cuts, append=len(taken)), np.add.reduceat(counts[own], cuts)
+            self.grams[own] += np.repeat(np.arange(first, end) * self.base, sizes)
+            self.own_share[own] = (counts[own] - taken) / np.repeat(totals, sizes)
+            self.passed_share[first:end] = np.add.reduceat(taken, cuts) / totals
 
     def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """The probabilities of n-grams, given those that the next ``lower`` order gives them."""
@@ -113,11 +120,14 @@ class Order:
 
     def _parted(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The context and the word of each n-gram, as one number each."""
-        near, *far, word = shortened(grams, self.hashes)
-        return near * self.base + far[0] if far else near, word
+        context = shortened(grams[0], self.hashes)
+        for far in grams[1:-1]:
+            context *= self.base
+            context += shortened(far, self.hashes)
+        return context, shortened(grams[-1], self.hashes)
 
 
-def _sort_keys(grams: np.ndarray) -> np.ndarray:
+def sort_keys(grams: np.ndarray) -> np.ndarray:
     """A number for each n-gram that compares as the n-gram does."""
     keys = np.zeros(grams.shape[1], np.int64)
     for ids in grams:

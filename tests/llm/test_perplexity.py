@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +95,23 @@ def test_every_trusted_word_counts_however_few_are_listed(spark, trusted, listed
     assert found == pytest.approx(dict(enumerate(map(textbook.perplexity, texts))), rel=1e-5)
 
 
+def test_unseen_words_travel_without_a_hash_though_some_trusted_ones_need_it(trusted, model):
+    unseen = pa.array([" ".join(f"unseen{n}" for n in range(5_000))])
+    assert (model.lexicon.trigrams(unseen)[1] >= LISTED_IDS).mean() < 0.02
+    words = model.lexicon.trigrams(pa.array(trusted))[1]
+    assert len(np.unique(words[words >= LISTED_IDS])) == model.lexicon.unlisted_words > 0
+
+
+def test_texts_that_share_an_id_across_partitions_are_scored_together(spark, trusted, model):
+    texts, textbook = [trusted[2], "never seen lo mi", trusted[2]], Textbook(trusted)
+    rows = spark.range(3, numPartitions=3).select(
+        F.lit(7).alias("doc_id"), F.lit(texts)[F.col("id")].alias("text"), F.lit("en").alias("lang")
+    )
+    nats = [-math.log(textbook.probability(g)) for text in texts for g in textbook.trigrams(text)]
+    expected = (7, "en", len(nats) - 3, pytest.approx(math.exp(np.mean(nats)), rel=1e-5))
+    assert perplexities(rows, model).collect() == [expected]
+
+
 def test_a_shard_holds_more_words_than_fit_a_third_of_a_number():
     words = LISTED_IDS + np.arange(1_200_000) * 2**42
     grams, ones = np.stack([words, words[::-1], words]), np.ones_like(words)
