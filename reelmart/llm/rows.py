@@ -46,7 +46,9 @@ def only_chosen(documents: DataFrame, identities: DataFrame) -> DataFrame:
     """
     keyed = documents.select(identity().alias("identity"), F.struct("*").alias("row"))
     once_each = keyed if has_unique_ids(documents) else keyed.dropDuplicates(["identity"])
-    return once_each.join(identities.toDF("identity"), "identity", "left_semi").select("row.*")
+    # Nearly every document is listed, and in memory the list takes many times its stored size.
+    chosen = identities.toDF("identity").hint("merge")
+    return once_each.join(chosen, "identity", "left_semi").select("row.*")
 
 
 def with_listed_ids(documents: DataFrame, listed: DataFrame) -> DataFrame:

@@ -88,7 +88,9 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     ones = _within(points, (max_distance + 1) // 2).toDF("a", "cell")
     others = _within(points, max_distance // 2).toDF("b", "cell")
     is_close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
-    return ones.join(others, "cell").where("a < b").where(is_close).select("a", "b").distinct()
+    # Spark sizes a side by its points, not by their dozens of cells each, and would broadcast it.
+    met = ones.join(others.hint("merge"), "cell")
+    return met.where("a < b").where(is_close).select("a", "b").distinct()
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -8,7 +8,8 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from reelmart.llm import queries
-from reelmart.llm.simhash import close_pairs, near_copy_groups
+from reelmart.llm.simhash import close_pairs, drop_near_copies, near_copy_groups
+from reelmart.runtime import materialize
 from tests.llm.corpus import ODD_ROWS, bag, documents, frame, prose, stored_rows
 
 
@@ -34,6 +35,10 @@ def _expected(rows: list[tuple]) -> list[tuple]:
     ]
 
 
+def _broadcasts(rows) -> bool:
+    return "BroadcastExchange" in rows._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("max_distance", [0, 1, 2, 3])
 def test_the_grid_finds_exactly_the_close_pairs(spark, max_distance):
     dice = random.Random(max_distance)
@@ -62,6 +67,18 @@ def test_groups_follow_chains_of_small_edits(spark):
     assert len({row.component_id for row in found if row.doc_id in range(12)}) < 12
 
 
+def test_the_cells_of_stored_fingerprints_are_not_broadcast(spark):
+    pairs = close_pairs(materialize(frame(spark, "fingerprint long", zip([0, 3, 255]))))
+    assert pairs.collect() == [(0, 3)]
+    assert not _broadcasts(pairs)
+
+
+def test_the_list_of_kept_documents_is_not_broadcast(spark):
+    kept = drop_near_copies(documents(spark, [(1, "lo mi ren"), (2, "Lo mi ren"), (3, "other")]))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+    assert not _broadcasts(kept)
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_copy_groups(documents(spark, [])).count() == 0
 
