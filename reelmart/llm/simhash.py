@@ -44,7 +44,8 @@ def near_copy_groups(
     """
     grouped = _grouped(documents, shingle_words, max_distance)
     firsts = grouped.groupBy("component").agg(F.min("identity.doc_id").alias("component_id"))
-    members = lookup(grouped, firsts, "component")
+    # There are nearly as many components as documents, however small their stored form looks.
+    members = lookup(grouped, firsts.hint("merge"), "component")
     return members.select("identity.doc_id", "fingerprint", "component_id")
 
 

@@ -79,6 +79,12 @@ def test_the_list_of_kept_documents_is_not_broadcast(spark):
     assert not _broadcasts(kept)
 
 
+def test_the_names_of_components_are_not_broadcast(spark):
+    groups = near_copy_groups(documents(spark, [(1, "lo mi ren"), (2, "Lo mi ren"), (3, "other")]))
+    assert {row.doc_id: row.component_id for row in groups.collect()} == {1: 1, 2: 1, 3: 3}
+    assert not _broadcasts(groups)
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_copy_groups(documents(spark, [])).count() == 0
 
