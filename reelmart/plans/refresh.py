@@ -127,14 +127,29 @@ def mart_summary(built: list[Table]) -> DataFrame:
     )
 
 
+def _codes_apart(rows: DataFrame) -> DataFrame:
+    """Each row as two: one with only its movie code, and one with all its other columns.
+
+    Counting distinct codes makes Spark shuffle the other aggregates once per task and code.
+    Figures without a code are added up to one row per task instead, still in a single scan.
+    """
+    has_figures = F.col("has_figures")
+    figures = [column for column in rows.columns if column != "movie_cd"]
+    return rows.withColumn("has_figures", F.explode(F.lit([False, True]))).select(
+        has_figures,
+        F.when(~has_figures, F.col("movie_cd")).alias("movie_cd"),
+        *(F.when(has_figures, F.col(column)).alias(column) for column in figures),
+    )
+
+
 def _summary(name: str, rows: DataFrame, figures: list[Column], totals: list[str]) -> DataFrame:
     sums = [
         (F.sum(column) if column in rows.columns else F.lit(None).cast("bigint")).alias(column)
         for column in totals
     ]
-    return rows.agg(
+    return _codes_apart(rows).agg(
         F.lit(name).alias("relation_name"),
-        F.count("*").alias("row_count"),
+        F.count_if("has_figures").alias("row_count"),
         F.count_distinct("movie_cd").alias("movies"),
         *figures,
         *sums,

@@ -1,4 +1,4 @@
-"""Comparing Spark's results with DuckDB's."""
+"""Comparing Spark's results with DuckDB's, and measuring what they shuffle."""
 
 import math
 from importlib import import_module
@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from reelmart import catalogue
 from reelmart.sources.datasets import SCHEMAS
@@ -64,3 +65,17 @@ def expected_rows(name: str, data_dir: str) -> pa.Table:
     """What DuckDB makes of a query's statement over a data folder."""
     with duckdb_over(data_dir) as connection:
         return connection.sql(expected_sql(name)).to_arrow_table()
+
+
+def shuffled_bytes(rows: DataFrame) -> int:
+    """Compute ``rows`` and return the bytes that their plan wrote to shuffles."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own, children = node.metrics().get("shuffleBytesWritten"), node.children()
+        below = sum(written(children.apply(place)) for place in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan().executedPlan())

@@ -2,8 +2,10 @@
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from reelmart.feeds.charts import DAILY, WEEKLY
+from reelmart.operators.columns import conform
 from reelmart.plans import maintenance, refresh, tables
 from reelmart.plans.backfill import backfill
 from reelmart.sources.warehouse import Table
@@ -18,6 +20,7 @@ from tests.rows import (
     weekly_answer,
     weekly_row,
 )
+from tests.support import shuffled_bytes
 
 
 @pytest.fixture
@@ -52,6 +55,34 @@ def test_a_rebuild_uses_its_own_dimension_and_keeps_nothing_earlier(warehouse, a
         assert values(table.read(), "movie_cd", "genre_nm") == [("1", "SF")]
 
 
+def test_the_summary_of_empty_marts_has_zero_counts_and_no_totals(warehouse, add_raw):
+    summary = refresh.mart_summary(refresh.rebuild_marts(warehouse))
+    assert values(summary.drop("relation_name")) == [(0, 0, 0, None, None)] * 3
+
+
+def test_the_summary_totals_rows_without_a_code_and_counts_a_movie_once(warehouse, add_raw):
+    repeated = daily_row("1", salesamt=5)
+    odd = daily_row(None, salesamt=7), daily_row("", "x", salesamt=-1)
+    add_raw("daily_boxoffice", repeated, repeated, daily_row("1", "20251002"), *odd)
+    add_raw("weekly_boxoffice", weekly_row(None, audicnt=3))
+    add_raw("movie_details", movie("1", genres=["SF"]), movie("1"), movie("1"))
+    assert values(refresh.mart_summary(refresh.rebuild_marts(warehouse))) == [
+        ("dim_movie", 2, 1, 1, None, None),
+        ("fact_daily_movie_stats", 6, 2, 2, 16, None),
+        ("fact_weekly_movie_stats", 1, 0, 0, None, 3),
+    ]
+
+
+def test_the_summary_shuffles_no_totals_per_movie(spark, warehouse):
+    def shuffled_with(sales) -> int:
+        fact = warehouse.table(tables.DAILY_FACT)
+        columns = {"movie_cd": F.col("id").cast("string"), "sales_amt": sales}
+        fact.replace(conform(spark.range(20_000).withColumns(columns), fact.spec.schema))
+        return shuffled_bytes(refresh.mart_summary([fact]))
+
+    assert shuffled_with(F.hash("id")) < 1.05 * shuffled_with(F.lit(0))
+
+
 def test_increments_append_later_periods_only(warehouse, add_raw):
     add_raw("daily_boxoffice", daily_row("stored", "20251002"), daily_row("undated", "x"))
     add_raw("weekly_boxoffice", weekly_row("stored", "202552"))
