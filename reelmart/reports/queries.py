@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.models.current import read_daily_chart, read_weekly_chart
 from reelmart.reports import estimates, genres, market, movies, people
+from reelmart.runtime import materialize
 from reelmart.sources.datasets import DataFolder, read_inputs
 from reelmart.sources.warehouse import Warehouse
 
@@ -49,7 +50,9 @@ def chart_rank_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     day before, and ``is_new`` marks a movie's first day only.
     """
     chart = read_daily_chart(spark, data_dir, "rank", "sales_amt", "audi_cnt")
-    return market.rebuilt_ranks(chart)
+    # The report goes over the chart three times. Unstored, each pass would fetch and sort the wide
+    # raw rows again to settle their restatements.
+    return market.rebuilt_ranks(materialize(chart))
 
 
 def weekly_chart_from_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -280,3 +280,22 @@ def test_only_the_missing_week_is_added_up_from_its_days(spark, tmp_path):
         ("202601", "B", 1, 2, 30, 1600, 5),
         ("202601", "C", 3, 1, 0, -100, 0),
     ]
+
+
+@pytest.mark.parametrize("rows", [[], [_day(None, D26, 1, 5), daily_row("A", "x")]])
+def test_no_rank_is_rebuilt_without_a_day_and_a_movie(spark, tmp_path, rows):
+    folder = awkward.write_folder(tmp_path, {"daily_boxoffice": rows})
+    assert values(catalogue.queries()["chart_rank_rebuild"](spark, folder)) == []
+
+
+def test_rebuilt_ranks_count_repeats_once_and_keep_odd_rows(spark, tmp_path):
+    # The calendar reform skipped this day, and some date formats move or refuse it.
+    skipped = date(1582, 10, 10)
+    rows = [_day("A", D26, 2, 5, 10), _day("", D26), _day("", D27, 1, -1, 0), _day("A", skipped)]
+    folder = awkward.write_folder(tmp_path, {"daily_boxoffice": rows * 2})
+    assert values(catalogue.queries()["chart_rank_rebuild"](spark, folder)) == [
+        (skipped, "A", None, 1, None, True, None),
+        (D26, "", None, 2, None, True, None),
+        (D26, "A", 2, 1, None, False, 100.0),
+        (D27, "", 1, 1, 1, False, None),
+    ]

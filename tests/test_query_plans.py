@@ -41,6 +41,11 @@ def test_restatements_are_dropped_before_the_only_shuffle(spark, awkward_dir, pl
     assert steps == ["WindowGroupLimit", "Exchange", "WindowGroupLimit"]
 
 
+def test_rebuilt_ranks_do_not_settle_restatements_in_every_pass(spark, awkward_dir, plan_of):
+    plan = plan_of(QUERIES["chart_rank_rebuild"](spark, awkward_dir))
+    assert not re.search("WindowGroupLimit|load_dt", plan)
+
+
 def test_a_report_reads_no_column_that_cannot_affect_it(spark, awkward_dir, plan_of):
     (columns,) = re.findall(
         "ReadSchema: (.*)", plan_of(QUERIES["rank_transitions"](spark, awkward_dir))
