Write the rows of stream_genre_totals straight from their cache

Symptom: stream_genre_totals read 2,167,014 rows from inputs that hold 1,230,653.
Evidence: Its 928,873 current chart rows were already cached, yet the merge copied them to scratch space and scanned that copy to write the table.
Fix: A merge writes cached rows from the cache. It still makes the recovery copy whenever a stored partition is replaced, but reads it only after a kill.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 616 -> 513 s, shuffle 1.87 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.22 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2140 -> 1737 s, shuffle 12.29 -> 12.29 GB, spill 0.00 -> 0.00 GB, read 20.18 -> 13.33 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 604 -> 480 s, shuffle 1.56 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 1.90 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -148,11 +148,20 @@ class Table:
 
         They are kept in scratch space until the swap has ended. If the job is killed within the
         swap, the next one that opens the table for writing does it again.
+
+        Cached rows are written from their cache, so the copy is read only after such a kill. If
+        they replace nothing, a kill can lose no stored row and they are not copied at all.
         """
+        if rows.is_cached and not covering and not self.stored_partitions_of(rows):
+            self.replace_partitions(rows)
+            return
         staged = materialize(project(rows, self.spec.schema))
         pending = {"rows": folder_of(staged), "covering": list(covering)}
         write_note(self.spark, self._merge_note, json.dumps(pending))
-        self.finish_merge()
+        if rows.is_cached:
+            self._swap_in(rows, covering)
+        else:
+            self.finish_merge()
         release(staged)
 
     def finish_merge(self) -> None:
@@ -160,8 +169,7 @@ class Table:
         if note := read_note(self.spark, self._merge_note):
             pending = json.loads(note)
             rows = self.spark.read.schema(self.spec.schema).parquet(pending["rows"])
-            self.replace_partitions(rows, pending["covering"])
-            write_note(self.spark, self._merge_note, "")
+            self._swap_in(rows, pending["covering"])
 
     def replace(self, rows: DataFrame) -> None:
         """Replace everything that the table holds."""
@@ -180,6 +188,10 @@ class Table:
     def _merge_note(self) -> str:
         return f"{self.location}/_pending_merge"
 
+    def _swap_in(self, rows: DataFrame, covering: Collection[Partition]) -> None:
+        self.replace_partitions(rows, covering)
+        write_note(self.spark, self._merge_note, "")
+
     def _partition(self) -> Column:
         partitioning = self.spec.partitioning
         return partitioning.value() if partitioning.value else F.col(partitioning.column)

@@ -4,6 +4,7 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from reelmart.feeds import schedule
 from reelmart.feeds.responses import requested_on
@@ -14,7 +15,7 @@ from reelmart.sources.service import Answer, Fetcher
 from reelmart.sources.warehouse import Table
 from reelmart.steps import relations, storage
 from reelmart.steps.values import format_request_keys
-from reelmart.streaming import monitors, snapshots
+from reelmart.streaming import charts, monitors, snapshots
 from tests import awkward
 from tests.rows import (
     csv_line,
@@ -95,6 +96,66 @@ def test_a_kill_within_the_swap_of_a_merge_loses_no_rows(spark, warehouse, monke
     assert values(upsert("2").read(), "movie_cd") == ["1", "2"]
 
 
+@pytest.fixture
+def genre_totals(spark, warehouse, tmp_path):
+    """Lands raw daily rows, runs the genre stream over them and returns its totals."""
+    details = frame(spark, "movie_details", movie("1", genres=["SF"]), movie("1"))
+
+    def genre_totals(*rows: dict) -> list:
+        _land(tmp_path, "daily_boxoffice", *rows)
+        stream = DataFolder(spark, str(tmp_path)).stream("daily_boxoffice")
+        totals = charts.keep_genre_totals(warehouse, stream, details).read()
+        return [(day.day, *figures) for day, *figures in values(totals.drop("audi_cnt"))]
+
+    return genre_totals
+
+
+def test_genre_totals_ignore_empty_batches_repeats_and_rows_without_a_key(genre_totals):
+    assert genre_totals() == []
+    assert genre_totals(daily_row(None, salesamt=1), daily_row("1", "x", salesamt=1)) == []
+    rows = [daily_row("1", salesamt=5), daily_row("")] * 2
+    for _ in range(2):
+        assert genre_totals(*rows) == [(1, None, 1, 0), (1, "SF", 1, 5)]
+
+
+def test_contributions_are_copied_only_for_stored_days_and_not_read_back(genre_totals, monkeypatch):
+    copies = []
+
+    def copy_and_discard_contributions(rows):
+        if "movie_cd" not in rows.columns:
+            return materialize(rows)
+        copies.append(values(rows, "sales_amt"))
+        return materialize(rows.limit(0))
+
+    monkeypatch.setattr("reelmart.sources.warehouse.materialize", copy_and_discard_contributions)
+    genre_totals(daily_row("1", salesamt=5))
+    genre_totals(daily_row("1", "20251002", salesamt=7))
+    assert copies == []
+    genre_totals(daily_row("2", salesamt=1))
+    totals = genre_totals(daily_row("1", load_dt="2025-10-03", salesamt=4))
+    assert copies == [[1, 5], [1, 4]]
+    assert totals == [(1, None, 1, 1), (1, "SF", 1, 4), (2, "SF", 1, 7)]
+
+
+@pytest.mark.parametrize("day", [1, 2], ids=["stored day", "new day"])
+def test_a_kill_within_the_swap_of_contributions_loses_no_rows(genre_totals, monkeypatch, day):
+    write = Table._write
+
+    def die_with_one_day_missing(table: Table, *arguments, **options) -> None:
+        write(table, *arguments, **options)
+        if table.spec is charts.GENRE_CONTRIBUTIONS:
+            table.clear(f"2025-10-0{day}")
+            raise InterruptedError
+
+    genre_totals(daily_row("1", salesamt=5))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "_write", die_with_one_day_missing)
+        genre_totals(daily_row("2", f"2025100{day}"), daily_row("2", "20251003"))
+    assert genre_totals(daily_row("3", f"2025100{day}"), daily_row("3", "20251003")) == sorted(
+        [(day, None, 2, 0), (1, "SF", 1, 5), (3, None, 2, 0)], key=lambda row: row[0]
+    )
+
+
 def test_only_stored_results_are_released(spark):
     stored = materialize(spark.range(3))
     path = folder_of(stored)
