Settle each batch of stream_genre_totals only once

Symptom: stream_genre_totals read 210 MB of shuffle though it wrote only 196 MB.
Evidence: The genre sums and the list of changed days each started a job to fill the same cache. The second repeated part of the sort and window and fetched 14.5 MB again.
Fix: Store the batch's sums, one row per day and genre, and take the changed days from those.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 616 -> 513 s, shuffle 1.87 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.22 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2140 -> 1737 s, shuffle 12.29 -> 12.29 GB, spill 0.00 -> 0.00 GB, read 20.18 -> 13.33 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 604 -> 480 s, shuffle 1.56 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 1.90 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -16,7 +16,7 @@ from reelmart.operators.latest import latest_per_key
 from reelmart.plans.chart_loads import quarantine
 from reelmart.plans.maintenance import merge_chart_rows
 from reelmart.plans.tables import BY_DAY, BY_WEEK_KEY
-from reelmart.runtime import cached
+from reelmart.runtime import cached, materialize, release
 from reelmart.schemas import BIGINT, DATE, INSTANT, INT, TEXT, struct
 from reelmart.sources.warehouse import Table, TableSpec, Warehouse
 from reelmart.streaming.runner import drain
@@ -127,8 +127,10 @@ def keep_genre_totals(warehouse: Warehouse, raw_stream: DataFrame, details: Data
     def store(arriving: DataFrame, _: int) -> None:
         contenders = contributions.read_beside(arriving).unionByName(arriving)
         with cached(latest_per_key(contenders, current.DAILY_KEY, _CONTRIBUTION_ORDER)) as latest:
-            other_days = unknown_in(totals.read(), latest, "dt")
-            totals.merge(other_days.unionByName(_by_genre(latest, details)))
+            # Two readers of ``latest`` in one plan would each start a job to fill its cache.
+            summed = materialize(_by_genre(latest, details))
+            totals.merge(unknown_in(totals.read(), summed, "dt").unionByName(summed))
+            release(summed)
             contributions.merge(latest)
 
     versions = current.daily_versions(raw_stream).select(*GENRE_CONTRIBUTIONS.schema.names)

@@ -137,6 +137,19 @@ def test_contributions_are_copied_only_for_stored_days_and_not_read_back(genre_t
     assert totals == [(1, None, 1, 1), (1, "SF", 1, 4), (2, "SF", 1, 7)]
 
 
+def test_the_genre_totals_go_over_the_cached_contributions_once(genre_totals, monkeypatch):
+    plans = []
+
+    def note_plan(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(rows)
+
+    for module in ("sources.warehouse", "streaming.charts"):
+        monkeypatch.setattr(f"reelmart.{module}.materialize", note_plan, raising=False)
+    assert genre_totals(daily_row("1", salesamt=5)) == [(1, "SF", 1, 5)]
+    assert "".join(plans).count("InMemoryRelation") == 1
+
+
 @pytest.mark.parametrize("day", [1, 2], ids=["stored day", "new day"])
 def test_a_kill_within_the_swap_of_contributions_loses_no_rows(genre_totals, monkeypatch, day):
     write = Table._write
